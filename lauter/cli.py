@@ -1,0 +1,265 @@
+"""The command line: one subcommand per job, for a scheduler to call.
+
+A job that fails ends with exit code 1. Each folder option can also be given as an environment
+variable, such as ``LAUTER_BRONZE`` for ``--bronze``.
+"""
+
+import argparse
+import importlib
+import inspect
+import logging
+import os
+import time
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lauter.errors import LauterError
+from lauter.history.changes import update_change_feed
+from lauter.history.versions import VersionHistory
+from lauter.plans.backfill import Backfill
+from lauter.plans.compaction import ROWS_PER_FILE, compact
+from lauter.plans.gate import QualityGate
+from lauter.plans.gold import GoldMarts, run_gold
+from lauter.plans.incremental import refresh_partitions, upsert_silver
+from lauter.plans.refresh import RETRIES, Lake, Run, land_or_fail, refresh
+from lauter.plans.silver import SilverTable, run_silver
+from lauter.quality.quarantine import quarantine_rejects
+from lauter.quality.validation import validate_silver
+from lauter.reports.warehouse import WarehouseExport
+from lauter.schemas import PLACE_SCHEMA, RESPONSE_SCHEMA
+from lauter.session import build_session
+from lauter.sources.bronze import BronzeStore
+from lauter.sources.paged_api import PagedSource, PagedUrl, crawl
+from lauter.sources.tables import read_table
+from lauter.streaming.running import catch_up, follow
+from lauter.streaming.snapshots import SnapshotFollower
+
+log = logging.getLogger("lauter")
+
+Query = Callable[[SparkSession, str], DataFrame]
+Command = Callable[[SparkSession, Namespace], None]
+
+_QUERY_PACKAGES = (
+    "plans",
+    "sources",
+    "operators",
+    "history",
+    "quality",
+    "reports",
+    "maps",
+    "matching",
+    "learning",
+    "streaming",
+)
+
+_FOLDERS = {
+    "source": "the collection's URL, which may hold {page}, or a Parquet log of its responses",
+    "bronze": "the folder of raw snapshots",
+    "silver": "the silver table",
+    "gold": "the folder of gold tables",
+    "run": "this run's journal; give the same folder again to resume the run",
+    "places": "a Parquet table of valid places",
+    "data": "a data folder with one <table>.parquet per input table",
+    "to": "the folder that the job writes",
+}
+
+_OPTIONS = {
+    "connections": {"type": int, "default": 8, "help": "requests to the source at a time"},
+    "log-responses": {"metavar": "PATH", "help": "also append a crawl's responses to this table"},
+    "transliterate": {"action": "store_true", "help": "spell all scripts in ASCII, not only Latin"},
+    "retries": {"type": int, "default": RETRIES, "help": "further attempts at a failed stage"},
+    "pause": {"type": float, "default": 300.0, "help": "seconds between attempts"},
+    "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size of a full file"},
+    "every": {"metavar": "INTERVAL", "help": "keep running and look this often, e.g. '1 minute'"},
+    "save": {"metavar": "PATH", "help": "write the result to a new Parquet table; else print it"},
+}
+
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def named_queries() -> dict[str, Query]:
+    """The queries that run on a data folder, by name."""
+    modules = [importlib.import_module(f"lauter.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _command(name: str, *options: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = (command, options)
+        return command
+
+    return register
+
+
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.source.startswith(("http://", "https://")) and "{page}" not in args.source:
+        return read_table(spark, args.source, RESPONSE_SCHEMA)
+    responses = crawl(spark, PagedSource(PagedUrl(args.source), args.connections), int(time.time()))
+    if args.log_responses:
+        responses.write.mode("append").parquet(args.log_responses)
+    return responses
+
+
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    bronze, silver = BronzeStore(spark, args.bronze), SilverTable(spark, args.silver)
+    return Lake(bronze, silver, GoldMarts(spark, args.gold))
+
+
+@_command("bronze", "source", "bronze", "connections", "log-responses")
+def _bronze(spark: SparkSession, args: Namespace) -> None:
+    """Crawl the source and land it as a raw snapshot."""
+    land_or_fail(_responses(spark, args), BronzeStore(spark, args.bronze))
+
+
+@_command("silver", "bronze", "silver", "transliterate")
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver with the newest snapshot, cleaned."""
+    bronze, silver = BronzeStore(spark, args.bronze), SilverTable(spark, args.silver)
+    run_silver(bronze, silver, transliterate=args.transliterate)
+
+
+@_command("gold", "silver", "gold")
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild both gold tables from silver."""
+    run_gold(SilverTable(spark, args.silver), GoldMarts(spark, args.gold))
+
+
+@_command(
+    "refresh",
+    *("source", "bronze", "silver", "gold", "run"),
+    *("connections", "log-responses", "transliterate", "retries", "pause"),
+)
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run bronze, silver and gold in turn, with retries."""
+    run = Run(spark, args.run, args.retries, args.pause)
+    refresh(_lake(spark, args), run, lambda: _responses(spark, args), args.transliterate)
+
+
+@_command("follow", "bronze", "silver", "gold", "to", "every")
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Refresh silver and gold whenever bronze publishes a newer snapshot."""
+    lake = _lake(spark, args)
+    job = SnapshotFollower(lake.bronze, lake.silver, lake.gold, args.to).job(lake.bronze.notices())
+    if args.every:
+        follow(spark, job, args.every).awaitTermination()
+    else:
+        catch_up(spark, job)
+
+
+@_command("gate", "bronze", "silver", "to")
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """Replace silver with the newest snapshot that passes the quality gate."""
+    QualityGate(BronzeStore(spark, args.bronze), args.to).publish(SilverTable(spark, args.silver))
+
+
+@_command("upsert", "bronze", "silver")
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the newest snapshot into silver, keeping breweries that it lacks."""
+    upsert_silver(BronzeStore(spark, args.bronze), SilverTable(spark, args.silver))
+
+
+@_command("refresh-partitions", "bronze", "silver")
+def _refresh_partitions(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite only the silver partitions that the newest snapshot changes."""
+    refresh_partitions(BronzeStore(spark, args.bronze), SilverTable(spark, args.silver))
+
+
+@_command("compact", "silver", "rows-per-file")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite silver into the fewest files."""
+    compact(SilverTable(spark, args.silver), rows_per_file=args.rows_per_file)
+
+
+@_command("folders", "silver")
+def _folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that silver now consists of, and those it no longer needs."""
+    silver = SilverTable(spark, args.silver)
+    for state, paths in (("current", silver.data_paths()), ("unused", silver.unused_folders())):
+        for path in paths:
+            print(state, path)
+
+
+@_command("backfill", "bronze", "to")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replay silver and the counts by type and country for every snapshot."""
+    Backfill(BronzeStore(spark, args.bronze), args.to).run()
+
+
+@_command("changes", "bronze", "to")
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Extend the feed of added, removed and changed records."""
+    update_change_feed(BronzeStore(spark, args.bronze), args.to)
+
+
+@_command("versions", "bronze", "to")
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Extend the version history of each brewery."""
+    VersionHistory(spark, args.to).merge(BronzeStore(spark, args.bronze))
+
+
+@_command("quarantine", "bronze", "to")
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Set aside the records that silver drops, with the reasons."""
+    quarantine_rejects(BronzeStore(spark, args.bronze), args.to)
+
+
+@_command("validate", "silver", "places", "to")
+def _validate(spark: SparkSession, args: Namespace) -> None:
+    """List and count the validation rules that silver breaks."""
+    places = read_table(spark, args.places, PLACE_SCHEMA)
+    validate_silver(SilverTable(spark, args.silver).read_existing(), places, args.to)
+
+
+@_command("export", "silver", "to")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Export silver to a new folder as a star schema in CSV."""
+    WarehouseExport(spark, args.to).write(SilverTable(spark, args.silver).read_existing())
+
+
+@_command("query", "data", "save")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query on a data folder."""
+    result = named_queries()[args.name](spark, args.data)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lauter", description="Jobs for a directory of breweries.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (command, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options:
+            subparser.add_argument(f"--{option}", **(_OPTIONS.get(option) or _folder_option(option)))
+    names = sorted(named_queries())
+    commands.choices["query"].add_argument("name", choices=names, metavar="NAME", help="%(choices)s")
+    return parser
+
+
+def _folder_option(name: str) -> dict:
+    preset = os.environ.get(f"LAUTER_{name.upper()}")
+    return {"default": preset, "required": not preset, "metavar": "PATH", "help": _FOLDERS[name]}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"lauter {args.command}")
+    command, _ = _COMMANDS[args.command]
+    try:
+        command(spark, args)
+    except LauterError as error:
+        log.error("%s failed: %s", args.command, error)
+        return 1
+    return 0

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.errors import TableNotFoundError
 from lauter.operators.cleaning import where_flag
 from lauter.operators.joins import union_all
 from lauter.operators.ranking import largest_first, top_k
@@ -74,9 +73,7 @@ def run_gold(silver: SilverTable, gold: GoldMarts) -> dict[str, int]:
 
     Nothing is carried over from earlier runs, so running again repairs a run that stopped.
     """
-    if not silver.exists():
-        raise TableNotFoundError(f"there is no silver table at {silver.root.path}")
-    breweries = silver.read()
+    breweries = silver.read_existing()
     marts = {
         "breweries_by_type_country": breweries_by_type_country(breweries),
         "top_states_active": top_active_states(breweries),

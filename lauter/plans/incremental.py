@@ -11,8 +11,7 @@ from lauter.plans.gold import MART_SCHEMAS, TYPE_KEY
 from lauter.plans.silver import SilverTable, as_partitioned, clean_snapshot, reading_whole
 from lauter.schemas import SILVER_SCHEMA, STATE_KEY, STRING, schema_of
 from lauter.sources.bronze import Bronze
-from lauter.sources.scratch import checkpoint, scratch_path
-from lauter.sources.tables import store_table
+from lauter.sources.scratch import checkpoint, materialize
 from lauter.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -87,7 +86,7 @@ def refresh_partitions(bronze: Bronze, silver: SilverTable) -> DataFrame:
     """
     snapshot = bronze.latest()
     with reading_whole(bronze, snapshot) as read:
-        new = store_table(clean_snapshot(read.rows), scratch_path(silver.spark, "cleaned"))
+        new = materialize(clean_snapshot(read.rows))
     comparison = checkpoint(compare_partitions(silver.read(), new))
     changed = comparison.where(F.col("action") != "untouched").select(*STATE_KEY)
     stale = [tuple(partition) for partition in changed.collect()]

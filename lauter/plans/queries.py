@@ -14,7 +14,6 @@ from lauter.plans.silver import SilverTable, clean_snapshot, run_silver
 from lauter.schemas import RECORD_FIELDS
 from lauter.sources.bronze import BronzeStore, BronzeTables
 from lauter.sources.catalog import load_table
-from lauter.sources.queries import bronze_store_of
 from lauter.sources.scratch import scratch_path
 
 
@@ -39,9 +38,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the newest JSON snapshot into the partitioned silver table, and return that."""
-    silver = SilverTable(spark, scratch_path(spark, "silver"))
-    run_silver(bronze_store_of(spark, data_dir), silver)
-    return silver.read()
+    lake = Lake.under(spark, scratch_path(spark, "lake"))
+    lake.bronze.import_tables(BronzeTables.load(spark, data_dir))
+    run_silver(lake.bronze, lake.silver)
+    return lake.silver.read()
 
 
 def count_by_type_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lauter.errors import CrawlFailedError
+from lauter.operators.joins import union_all
 from lauter.plans.bronze import run_bronze
-from lauter.plans.gold import GoldMarts, run_gold
+from lauter.plans.gold import MART_SCHEMAS, GoldMarts, run_gold
 from lauter.plans.silver import SilverTable, run_silver
 from lauter.sources.bronze import BronzeStore
 from lauter.sources.files import Location
@@ -38,6 +40,23 @@ class Lake:
             GoldMarts(spark, f"{path}/gold"),
         )
 
+    def inventory(self) -> DataFrame:
+        """Per stored ``layer``, its ``row_count`` and the ``breweries`` that those rows stand for."""
+        layers = {
+            "bronze": (self.bronze.records([self.bronze.latest()]), F.lit(1)),
+            "silver": (self.silver.read(), F.lit(1)),
+        }
+        for mart, schema in MART_SCHEMAS.items():
+            layers[mart] = (self.gold.read(mart), F.col(schema.names[-1]))
+        return union_all(
+            rows.agg(
+                F.lit(layer).alias("layer"),
+                F.count("*").alias("row_count"),
+                F.zeroifnull(F.sum(breweries)).alias("breweries"),
+            )
+            for layer, (rows, breweries) in layers.items()
+        )
+
 
 class Run:
     """One refresh, over however many starts it takes, with a journal of its attempts at ``path``.
@@ -81,7 +100,12 @@ class Run:
         (self.folder / f"{len(self.folder.names()) + 1:06d}.json").publish_text(json.dumps(entry))
 
 
-def refresh(lake: Lake, run: Run, source: Callable[[], DataFrame] | None = None) -> None:
+def refresh(
+    lake: Lake,
+    run: Run,
+    source: Callable[[], DataFrame] | None = None,
+    transliterate: bool = False,
+) -> None:
     """Land the source's crawls, clean the newest snapshot and rebuild gold.
 
     ``source`` gives a log of responses and is called anew for each attempt, so a retry crawls
@@ -90,7 +114,7 @@ def refresh(lake: Lake, run: Run, source: Callable[[], DataFrame] | None = None)
     """
     if source is not None:
         run.complete("bronze", lambda: land_or_fail(source(), lake.bronze))
-    run.complete("silver", lambda: run_silver(lake.bronze, lake.silver))
+    run.complete("silver", lambda: run_silver(lake.bronze, lake.silver, None, transliterate))
     run.complete("gold", lambda: run_gold(lake.silver, lake.gold))
 
 

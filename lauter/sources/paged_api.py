@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lauter.schemas import BOOLEAN, RESPONSE_SCHEMA, schema_of
 from lauter.sources.scratch import scratch_path
-from lauter.sources.tables import store_table
+from lauter.sources.tables import read_table, store_table
 
 Fetch = Callable[[int], tuple[int | None, str | None]]
 
@@ -64,13 +64,12 @@ class PagedUrl:
 
 
 @dataclass(frozen=True)
-class Crawler:
-    """Reads a whole collection into a log of responses, the input of the bronze job.
+class PagedSource:
+    """A paged collection and how gently to read it.
 
     ``connections`` bounds the load on the source. A page that fails is tried ``attempts`` times in
-    all, with a pause that doubles. Pages are fetched in waves of ``pages_per_task`` per connection,
-    and each wave is stored in the shared folder, so a lost executor repeats little and reading the
-    log never touches the source again.
+    all, with a pause that doubles. No task reads more than ``pages_per_task`` pages, so a lost
+    executor repeats little.
     """
 
     fetch: Fetch
@@ -79,18 +78,8 @@ class Crawler:
     pause_seconds: float = 1.0
     pages_per_task: int = 1000
 
-    def crawl(self, spark: SparkSession, crawl_id: int) -> DataFrame:
-        """Fetch pages from 1 until one is empty or keeps failing, and return every response."""
-        folder = scratch_path(spark, "crawl")
-        for wave in count():
-            first = 1 + wave * self.connections * self.pages_per_task
-            lanes = spark.range(first, first + self.connections, numPartitions=self.connections)
-            responses = lanes.mapInArrow(lambda starts: self._work(starts, crawl_id), _WAVE_SCHEMA)
-            if not store_table(responses, f"{folder}/wave={wave}").where("ends_crawl").isEmpty():
-                break
-        return spark.read.schema(RESPONSE_SCHEMA).parquet(folder).select(*RESPONSE_SCHEMA.names)
-
-    def _work(self, starts: Iterable[pa.RecordBatch], crawl_id: int) -> Iterator[pa.RecordBatch]:
+    def read_from(self, starts: Iterable[pa.RecordBatch], crawl_id: int) -> Iterator[pa.RecordBatch]:
+        """One task's responses, given its first page in the column ``id``."""
         for start in (page for batch in starts for page in batch["id"].to_pylist()):
             for turn in range(self.pages_per_task):
                 tries = self._read_page(crawl_id, start + turn * self.connections)
@@ -122,6 +111,22 @@ class Crawler:
         return tries
 
 
+def crawl(spark: SparkSession, source: PagedSource, crawl_id: int) -> DataFrame:
+    """Fetch pages from 1 until one is empty or keeps failing, and return the log of responses.
+
+    Pages are fetched in waves of one task per connection. Each wave is stored in the shared folder,
+    so using the log never touches the source again.
+    """
+    folder, tasks = scratch_path(spark, "crawl"), source.connections
+    for wave in count():
+        first = 1 + wave * tasks * source.pages_per_task
+        responses = spark.range(first, first + tasks, numPartitions=tasks).mapInArrow(
+            lambda starts: source.read_from(starts, crawl_id), _WAVE_SCHEMA
+        )
+        if not store_table(responses, f"{folder}/wave={wave}").where("ends_crawl").isEmpty():
+            return read_table(spark, folder, RESPONSE_SCHEMA)
+
+
 def _page_size(status: int | None, body: str | None) -> int | None:
     """The number of records in a response, or None if it is worth asking again."""
     try:

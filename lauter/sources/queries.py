@@ -11,8 +11,7 @@ from lauter.sources.scratch import scratch_path
 from lauter.sources.tables import read_json, read_table, write_table
 
 
-def bronze_store_of(spark: SparkSession, data_dir: str) -> BronzeStore:
-    """A new store of JSON snapshots that holds every finished object of a data folder."""
+def _stored_bronze(spark: SparkSession, data_dir: str) -> BronzeStore:
     store = BronzeStore(spark, scratch_path(spark, "bronze"))
     store.import_tables(BronzeTables.load(spark, data_dir))
     return store
@@ -20,14 +19,14 @@ def bronze_store_of(spark: SparkSession, data_dir: str) -> BronzeStore:
 
 def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every finished object as a JSON snapshot, and return all records as read back."""
-    store = bronze_store_of(spark, data_dir)
+    store = _stored_bronze(spark, data_dir)
     records = store.records(store.objects())
     return records.select(F.col("position").alias("seq"), "object_key", *RECORD_FIELDS)
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory as it stands: the raw records of the most recently finished JSON snapshot."""
-    store = bronze_store_of(spark, data_dir)
+    store = _stored_bronze(spark, data_dir)
     newest = store.latest()
     return store.records([newest]).select(
         F.col("position").alias("seq"),

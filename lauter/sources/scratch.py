@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import LauterError
+from lauter.sources.tables import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, which suits large results and loops.
+
+    Spark then prunes columns and plans with the true size. A checkpoint keeps the size estimate of
+    the plan behind it, and over repeated joins that estimate grows without bound.
+    """
+    return store_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder, registered as its checkpoint directory."""
     context = spark.sparkContext

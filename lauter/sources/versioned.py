@@ -24,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lauter.errors import TableNotFoundError
 from lauter.operators.joins import union_all
 from lauter.sources.files import Location
 from lauter.sources.tables import empty_table, write_table
@@ -69,10 +70,6 @@ class VersionedTable:
             return Version(folders={"": parts} if parts else {})
         return Version()
 
-    def exists(self) -> bool:
-        """Whether the table has been published, if only without rows."""
-        return bool(self.current().folders)
-
     def note(self, name: str, default: Any = None) -> Any:
         """What the newest commit says under ``name``."""
         return self.current().notes.get(name, default)
@@ -89,6 +86,13 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return union_all(scans).select(*self.schema.names)
 
+    def read_existing(self) -> DataFrame:
+        """Like ``read``, but a table that was never published is an error rather than empty."""
+        version = self.current()
+        if not version.folders:
+            raise TableNotFoundError(f"there is no table at {self.root.path}")
+        return self.read(version)
+
     def data_paths(self) -> list[str]:
         """The folders that hold the newest version, for tools that read Parquet themselves."""
         folders = self.current().folders

@@ -1,0 +1,63 @@
+"""A keyed table that takes each micro-batch at the cost of the batch, not of the table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lauter.functions.columns import ColumnOrName
+from lauter.operators.dedup import first_per_key
+from lauter.operators.joins import union_all
+from lauter.schemas import BIGINT, schema_of
+from lauter.sources.versioned import VersionedTable
+
+
+class UpsertTable:
+    """Holds per key the row that sorts first by ``order_by``, or else the one merged last.
+
+    A merge appends its rows, and a read picks the winners. Every ``compact_after`` merges, the
+    winners are written out as a whole, which keeps reads cheap. The batch id is committed with the
+    rows, so a batch that is replayed after a stop is merged once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        order_by: Sequence[ColumnOrName] = (),
+        compact_after: int = 16,
+    ) -> None:
+        self.columns = schema.names
+        self.keys = keys
+        self.order_by = [*order_by, F.desc("batch_id")]
+        self.compact_after = compact_after
+        self._stored = VersionedTable(spark, path, schema_of(schema, batch_id=BIGINT))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``only`` in its key columns."""
+        version = self._stored.current()
+        rows = self._stored.read(version)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        return (self._winners(rows) if len(version.folders) > 1 else rows).select(*self.columns)
+
+    def has_merged(self, batch_id: int) -> bool:
+        """Whether the table already holds this batch."""
+        return batch_id <= self._stored.note("batch_id", -1)
+
+    def merge(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert new keys, and update those for which ``rows`` has a better row."""
+        if self.has_merged(batch_id):
+            return
+        rows = rows.select(*self.columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        if len(self._stored.current().folders) < self.compact_after:
+            self._stored.append(self._winners(rows), batch_id=batch_id)
+        else:
+            everything = union_all([self._stored.read(), rows])
+            self._stored.replace(self._winners(everything), batch_id=batch_id)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, self.order_by)
