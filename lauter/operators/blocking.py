@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import all_of
 from lauter.operators.joins import join_groups, union_all
+from lauter.session import shuffle_partitions
 from lauter.sources.scratch import materialize
 
 BLOCK_SIZE = 64
@@ -84,12 +85,11 @@ class DistinctTexts:
         members = join_groups(self._rows, self.items, ["group", "text"]).select(
             "item", _tile_of(f"row.{key}", "copies"), "group", "row"
         )
-        tasks = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = (
             union_all([different.distinct(), same])
             .withColumn("tile_a", _all_tiles("copies_a"))
             .withColumn("tile_b", _all_tiles("copies_b"))
-            .repartition(tasks, "item_a", "tile_a")
+            .repartition(shuffle_partitions(matches.sparkSession), "item_a", "tile_a")
         )
         for side in "ab":
             keys = [f"item_{side}", f"tile_{side}"]

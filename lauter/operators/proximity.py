@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lauter.functions.columns import sum_of
 from lauter.functions.geo import AXES, chord_of, unit_vector
 from lauter.operators.joins import join_groups, union_all
+from lauter.session import shuffle_partitions
 from lauter.sources.scratch import checkpoint, materialize
 
 POSITION = ("latitude", "longitude")
@@ -209,5 +210,4 @@ def _squared(offsets: Iterable[Column]) -> Column:
 
 def _spread(pairs: DataFrame) -> DataFrame:
     """Share pairs of cells among all tasks. They are few bytes, but each stands for much work."""
-    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return pairs.repartition(tasks, "cell")
+    return pairs.repartition(shuffle_partitions(pairs.sparkSession), "cell")

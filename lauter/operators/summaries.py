@@ -1,11 +1,29 @@
-"""Grouped counts."""
+"""Counting rows."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
+class Counted:
+    """Rows that count themselves while a job uses them, which saves a second pass."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._unobserved = rows
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def total(self) -> int:
+        """The number of rows. Call it only after an action on ``rows`` has finished."""
+        try:
+            return self._observation.get["rows"]
+        except (Py4JJavaError, KeyError):
+            # When a stage turns out empty, Spark drops the plan below it, observations and all.
+            return self._unobserved.count()
+
+
 def count_by(
     rows: DataFrame, keys: Sequence[str], of: str = "*", into: str = "count"
 ) -> DataFrame:

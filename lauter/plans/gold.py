@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lauter.operators.cleaning import where_flag
 from lauter.operators.joins import union_all
 from lauter.operators.ranking import largest_first, top_k
-from lauter.operators.summaries import count_by
-from lauter.plans.silver import Counted, SilverTable, as_partitioned
+from lauter.operators.summaries import Counted, count_by
+from lauter.plans.silver import SilverTable, as_partitioned
 from lauter.schemas import BIGINT, STRING, schema_of
 from lauter.sources.tables import read_table, write_table
 

@@ -93,6 +93,8 @@ def refresh_partitions(bronze: Bronze, silver: SilverTable) -> DataFrame:
     if stale:
         rewritten = join_groups(new, changed, STATE_KEY, "left_semi")
         silver.replace_partitions(rewritten, stale, snapshot=snapshot.stamp)
+    elif silver.note("snapshot") != snapshot.stamp:
+        silver.annotate(snapshot=snapshot.stamp)
     log.info("silver: %s changed %d partitions", snapshot.object_key, len(stale))
     return comparison
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,7 @@ from lauter.operators.cleaning import (
     require,
 )
 from lauter.operators.dedup import first_per_key
+from lauter.operators.summaries import Counted
 from lauter.schemas import (
     ADDRESS_FIELDS,
     CITY_KEY,
@@ -58,19 +59,6 @@ class SilverReport:
     rows_kept: int
 
 
-class Counted:
-    """Rows that count themselves while a job uses them, which saves a second pass."""
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._unobserved = rows
-        self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
-
-    def total(self) -> int:
-        """The number of rows. Call it only after an action on ``rows`` has finished."""
-        return self._observation.get.get("rows") or self._unobserved.count()
-
-
 def normalize_records(records: DataFrame, to_ascii: TextStep = fold_accents) -> DataFrame:
     """Apply silver's text, address, coordinate and flag rules to raw records, dropping none.
 

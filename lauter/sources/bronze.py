@@ -159,7 +159,9 @@ class BronzeStore(Bronze):
 
     def notices(self) -> DataFrame:
         """The catalog as a stream with one row per published snapshot."""
-        return self.spark.readStream.schema(_CATALOG_SCHEMA).json((self.root / "catalog").path)
+        catalog = self.root / "catalog"
+        catalog.create_folder()
+        return self.spark.readStream.schema(_CATALOG_SCHEMA).json(catalog.path)
 
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The records, also with ``crawl_id`` and the ``page`` and ``position`` that make ``seq``."""

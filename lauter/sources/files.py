@@ -29,6 +29,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def create_folder(self) -> None:
+        """Make this a folder, unless it is one already."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder, hidden ones left out; none if it does not exist."""
         return sorted(self._entries())

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lauter.session import preferring
+from lauter.session import preferring, shuffle_partitions
 
 # A partitioned write pays per file, not per byte, so even a small table should use every core.
 _KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Splitting a shuffle slot splits every partition in it, so small ones should seldom share a slot
+# with a large one. Beyond this many slots, Spark tracks their sizes only roughly.
+_SHUFFLE_SLOTS = 2000
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole Parquet table at ``path``, leaving no stale partition.
@@ -24,7 +28,8 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if not partition_by:
         rows.write.mode("overwrite").parquet(path)
         return
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    slots = max(_SHUFFLE_SLOTS, shuffle_partitions(rows.sparkSession))
+    writer = rows.hint("rebalance", slots, *partition_by).write.partitionBy(*partition_by)
     with preferring(rows.sparkSession, _KEEP_WRITERS_APART):
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 

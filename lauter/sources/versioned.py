@@ -126,6 +126,11 @@ class VersionedTable:
         folders = {name: parts for name, parts in kept.items() if parts} | draft.folders
         self.commit(Version(draft.number, folders), **notes)
 
+    def annotate(self, **notes: Any) -> None:
+        """Publish other notes for the same rows."""
+        current = self.current()
+        self.commit(Version(current.number + 1, current.folders), **notes)
+
     def new_draft(self) -> tuple[Version, str]:
         """The next version, made of one folder that is yet to be written, and that folder."""
         number = self.current().number + 1

@@ -3,11 +3,18 @@
 import os
 from collections.abc import Iterator
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from lauter.session import build_session
 
+# Each example is a whole list of values and costs a Spark job, so a few go a long way.
+hypothesis.settings.register_profile(
+    "spark", max_examples=15, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -1,19 +1,22 @@
 """Building small inputs and comparing results."""
 
+import itertools
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from lauter.schemas import OBJECT_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA
+from lauter.schemas import OBJECT_SCHEMA, RECORD_SCHEMA, SILVER_SCHEMA, STRING, schema_of
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.catalog import TABLES
 from lauter.sources.tables import local_table
@@ -81,12 +84,25 @@ def silver_of(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return local_table(spark, rows, SILVER_SCHEMA)
 
 
+def apply_to(spark: SparkSession, function: Callable, texts: Iterable[str | None]) -> list:
+    """The results of a column function for some texts, in their order."""
+    rows = local_table(spark, ({"text": text} for text in texts), schema_of(text=STRING))
+    return [row[0] for row in rows.select(function("text")).collect()]
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a local folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def add_rows(data_dir: Path, table: str, rows: Iterable[dict]) -> None:
     """Add one Parquet file to a table of a data folder."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table]))
-    pq.write_table(content, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    number = len(list(folder.iterdir()))
+    pq.write_table(content, folder / ".unfinished")
+    (folder / ".unfinished").rename(folder / f"{number:04d}.parquet")
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
@@ -115,6 +131,17 @@ def assert_same(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         assert all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def groups_of(edges: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that chains of edges connect."""
+    group_of: dict = {}
+    for a, b in edges:
+        small, large = sorted((group_of.setdefault(a, {a}), group_of.setdefault(b, {b})), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
 def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that it ended with."""
     rows.collect()
@@ -134,6 +161,20 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def stopping(owner: type, method: str, after_calls: int = 0) -> Iterator[None]:
+    """Expect the block to be cut short at a call of ``method``, as if its process were ended."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) == after_calls:
+            raise KeyboardInterrupt
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, stop_or_call), pytest.raises(KeyboardInterrupt):
+        yield
+
+
 def _sorted_tuples(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
