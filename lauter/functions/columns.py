@@ -1,7 +1,7 @@
 """Small helpers for building column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -33,3 +33,8 @@ def sum_of(terms: Iterable[Column]) -> Column:
 def holds(condition: Column) -> Column:
     """The condition, with null counted as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -1,14 +1,16 @@
 """Taking JSON pages apart without rewriting them.
 
 ``from_json`` re-encodes what it reads, so ``48.4310`` comes out as ``48.431``. Bronze has to keep
-what the source sent. Here Spark's parser only judges whether a page is valid, and patterns then
-cut the valid text at the borders of its objects and members.
+what the source sent. Here Spark's parser only judges whether a page is valid, and the valid text
+is then cut at the borders of its objects and members.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import ColumnOrName, as_column, holds
+from lauter.functions.columns import ColumnOrName, as_column, let
 
 MAX_NESTING = 64
 
@@ -23,44 +25,53 @@ def _bracketed(levels: int) -> str:
 
 
 _NESTED = _bracketed(MAX_NESTING)
-_EMPTY_ARRAY = rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z"
-_ARRAY_OF_OBJECTS = rf"\A{_SPACE}\[(?:[ \t\r\n,]*+(?=\{{){_NESTED})*+{_SPACE}\]{_SPACE}\z"
-_ELEMENT = rf"(?=\{{){_NESTED}"
+_BORDER = rf"\}}{_SPACE},{_SPACE}\{{"
+_NEXT_ELEMENT = rf"\G[ \t\r\n,]*+({_NESTED})"
 _MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}(?=(.))(?:{_STRING}|{_NESTED}|[^,}}]++)"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "rejected",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Spark's parser ignores whatever follows the first value. So a page is parsed with a second page
+# behind it, and is whole only if the parser gets there. No source can know this field's name.
+_END_FIELD = f"end_{uuid4().hex}"
 
 # JSON kinds by the first character of a value; everything else is a number.
 _KINDS = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def is_empty_array(text: ColumnOrName) -> Column:
-    """Whether the text is a JSON array without elements; never null."""
-    return holds(as_column(text).rlike(_EMPTY_ARRAY))
+def count_objects(text: ColumnOrName) -> Column:
+    """The length of a whole, strictly valid JSON array of objects; null for any other text."""
+    both = F.concat(F.lit("["), text, F.lit(f',[{{"{_END_FIELD}":true}}]]'))
 
+    def length_if_whole(pages: Column) -> Column:
+        objects, end = F.get(pages, 0), F.get(F.get(pages, 1), 0)
+        return F.when(end[_END_FIELD] & F.forall(objects, F.isnotnull), F.array_size(objects))
+
+    parsed = F.from_json(both, f"array<array<struct<{_END_FIELD}: boolean>>>", _STRICT)
+    return let(parsed, length_if_whole)
 
-def count_objects(text: ColumnOrName) -> Column:
-    """The length of a whole, strictly valid JSON array of objects; null for any other text.
 
-    Objects nested more than ``MAX_NESTING`` levels deep count as invalid.
+def split_objects(text: ColumnOrName) -> Column:
+    """The elements of a valid JSON array of objects, each exactly as it was written.
+
+    Every border between two elements reads ``},{``. If cutting there gives as many pieces as the
+    array has elements, those are the elements. Otherwise the same characters also occur inside a
+    value, and a slower pattern follows the brackets, up to ``MAX_NESTING`` levels deep.
     """
-    text = as_column(text)
-    wrapped = F.concat(F.lit('{"items":'), text, F.lit("}"))
-    parsed = F.from_json(wrapped, "items array<struct<>>, rejected string", _STRICT)
-    # transform() names the parsed value, so that the text is parsed once and not once per use.
-    counted = F.transform(
-        F.array(parsed), lambda page: F.when(page["rejected"].isNull(), F.array_size(page["items"]))
-    )
-    return F.when(text.rlike(_ARRAY_OF_OBJECTS), counted[0])
+    inner, elements = F.btrim(text, F.lit("[] \t\r\n")), F.json_array_length(text)
 
+    def if_complete(pieces: Column) -> Column:
+        return F.when(F.array_size(pieces) == elements, pieces)
 
-def split_objects(text: ColumnOrName) -> Column:
-    """The elements of a valid JSON array of objects, each exactly as it was written."""
-    return F.regexp_extract_all(text, F.lit(_ELEMENT), 0)
+    def in_braces(parts: Column) -> Column:
+        between_borders = F.slice(parts, 2, F.array_size(parts) - 2)
+        return F.transform(between_borders, lambda part: F.concat(F.lit("{"), part, F.lit("}")))
+
+    cut = let(F.split(F.concat(F.lit("},"), inner, F.lit(",{")), _BORDER), in_braces)
+    followed = F.regexp_extract_all(inner, F.lit(_NEXT_ELEMENT), 1)
+    too_deep = F.raise_error(f"a record is nested more than {MAX_NESTING} levels deep")
+    found = F.coalesce(let(cut, if_complete), let(followed, if_complete), too_deep)
+    return F.when(as_column(text).contains("{"), found).otherwise(F.array())
 
 
 def to_json_line(json_object: ColumnOrName, **integers: ColumnOrName) -> Column:
@@ -68,11 +79,13 @@ def to_json_line(json_object: ColumnOrName, **integers: ColumnOrName) -> Column:
 
     Valid JSON has line breaks only between tokens, where a space means the same.
     """
-    one_line = F.regexp_replace(json_object, r"[\r\n]", " ")
-    members = F.substring(one_line, 1, F.length(json_object) - 1)
-    is_bare = as_column(json_object).rlike(rf"\A\{{{_SPACE}\}}")
-    added = F.to_json(F.struct(*(as_column(value).alias(name) for name, value in integers.items())))
-    return F.concat(members, F.when(is_bare, "").otherwise(","), F.substr(added, F.lit(2)))
+    json_object = as_column(json_object)
+    opened = F.substring(json_object, 1, F.length(json_object) - 1)
+    for line_break in "\r\n":
+        opened = F.replace(opened, F.lit(line_break), F.lit(" "))
+    comma = F.when(json_object.contains('"'), ",").otherwise("")
+    added = (F.concat(F.lit(f'"{name}":'), value) for name, value in integers.items())
+    return F.concat(opened, comma, F.concat_ws(",", *added), F.lit("}"))
 
 
 def outline_of(json_object: ColumnOrName) -> Column:

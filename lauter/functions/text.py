@@ -2,11 +2,12 @@
 
 import unicodedata
 from itertools import chain
+from string import ascii_letters, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import ColumnOrName, as_column
+from lauter.functions.columns import ColumnOrName, as_column, let
 
 _LATIN_LETTERS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 _COMBINING_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
@@ -39,17 +40,20 @@ ASCII_SPELLINGS = {
 }
 
 
-def _foldings() -> dict[str, str]:
-    table = dict(ASCII_SPELLINGS)
+_ONE_TO_MANY = {old: new for old, new in ASCII_SPELLINGS.items() if len(new) > 1}
+
+
+def _one_to_one() -> dict[str, str]:
+    """Each character that folds to a single one, which may in turn be spelt with several."""
+    table = {old: new for old, new in ASCII_SPELLINGS.items() if len(new) == 1}
     for letter in map(chr, chain(*_LATIN_LETTERS)):
         base = unicodedata.normalize("NFD", letter)[0]
         if base != letter:
-            table[letter] = ASCII_SPELLINGS.get(base, base)
+            table[letter] = table.get(base, base)
     return table
 
 
-_ONE_TO_ONE = {old: new for old, new in _foldings().items() if len(new) == 1}
-_ONE_TO_MANY = {old: new for old, new in _foldings().items() if len(new) > 1}
+_ONE_TO_ONE = _one_to_one()
 
 
 def is_ascii(text: ColumnOrName) -> Column:
@@ -63,16 +67,11 @@ def fold_accents(text: ColumnOrName) -> Column:
     Case, padding and other scripts are kept. Composed and decomposed accents fold alike.
     """
     text = as_column(text)
-    expanded = text
-    for old, new in _ONE_TO_MANY.items():
-        expanded = F.replace(expanded, F.lit(old), F.lit(new))
-    needs_expanding = text.rlike(f"[{''.join(_ONE_TO_MANY)}]")
     # translate() deletes the characters that have no counterpart, here the combining marks.
-    folded = F.translate(
-        F.when(needs_expanding, expanded).otherwise(text),
-        "".join(_ONE_TO_ONE) + _COMBINING_MARKS,
-        "".join(_ONE_TO_ONE.values()),
-    )
+    accented, plain = "".join(_ONE_TO_ONE), "".join(_ONE_TO_ONE.values())
+    folded = F.translate(text, accented + _COMBINING_MARKS, plain)
+    for old, new in _ONE_TO_MANY.items():
+        folded = F.replace(folded, F.lit(old), F.lit(new))
     return F.when(is_ascii(text), text).otherwise(folded)
 
 
@@ -88,7 +87,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def shape_of(text: ColumnOrName) -> Column:
     """The text with ASCII digits as ``9`` and ASCII letters as ``A``: ``KH9 0SB`` → ``AA9 9AA``."""
-    return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]", "A"), "[0-9]", "9")
+    return F.translate(text, ascii_letters + digits, "A" * len(ascii_letters) + "9" * len(digits))
 
 
 def words_of(text: ColumnOrName) -> Column:
@@ -97,12 +96,22 @@ def words_of(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def grams_of(text: ColumnOrName, length: int) -> Column:
+    """The distinct runs of ``length`` consecutive code points, without padding."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * length}))."), 1))
+
+
 def trigrams_of(text: ColumnOrName) -> Column:
-    """The distinct runs of three consecutive code points, without padding."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
+    """The distinct runs of three consecutive code points."""
+    return grams_of(text, 3)
 
 
 def jaccard(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Intersection over union of two arrays of distinct elements; null if both are empty."""
-    shared = F.array_size(F.array_intersect(left, right))
-    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
+
+    def ratio(sets: Column) -> Column:
+        both = F.array_size(sets[0]) + F.array_size(sets[1])
+        shared = F.array_size(F.array_intersect(sets[0], sets[1]))
+        return let(shared, lambda count: F.try_divide(count, both - count))
+
+    return let(F.array(left, right), ratio)

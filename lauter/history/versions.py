@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import holds
+from lauter.functions.columns import all_of, holds, sum_of
 from lauter.functions.text import is_filled
 from lauter.operators.joins import union_all
 from lauter.plans.silver import to_silver
-from lauter.schemas import INT, STRING, TIMESTAMP, schema_of
+from lauter.schemas import INT, POSITION, STRING, TIMESTAMP, schema_of
 from lauter.sources.bronze import Bronze, Snapshot
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
@@ -99,26 +99,39 @@ def fullest_records(timeline: Timeline) -> DataFrame:
     """For every id ever seen, each field's newest raw value that is not blank.
 
     Latitude and longitude are taken together, so that no position is mixed from two records.
+    Most records recur unchanged in every snapshot, so equal ones are merged first.
     """
-    recency = F.struct(-F.col("step"), "seq")
-
-    def newest(value: Column, usable: Column) -> Column:
-        return F.min_by(value, F.when(usable, recency))
-
-    point = newest(
-        F.struct("latitude", "longitude"), is_filled("latitude") & is_filled("longitude")
-    )
-    return (
+    seen_in = _step_bits(len(timeline))
+    variants = (
         timeline.records()
         .where(F.col("id").isNotNull())
         .join(timeline.steps.select("step", "last_modified"), "step")
-        .groupBy("id")
+        .groupBy("id", *FILLABLE_FIELDS, *POSITION)
         .agg(
-            *(newest(F.col(field), is_filled(field)).alias(field) for field in FILLABLE_FIELDS),
-            point["latitude"].alias("latitude"),
-            point["longitude"].alias("longitude"),
+            F.min(F.struct(-F.col("step"), "seq")).alias("recency"),
             F.min("last_modified").alias("first_seen"),
             F.max("last_modified").alias("last_seen"),
-            F.array_size(F.collect_set("step")).cast("bigint").alias("snapshots"),
+            *(F.bit_or(bit).alias(word) for word, bit in seen_in.items()),
         )
     )
+
+    def newest(value: Column, usable: Column) -> Column:
+        return F.min_by(value, F.when(usable, F.col("recency")))
+
+    point = newest(F.struct(*POSITION), all_of(map(is_filled, POSITION)))
+    return variants.groupBy("id").agg(
+        *(newest(F.col(field), is_filled(field)).alias(field) for field in FILLABLE_FIELDS),
+        *(point[axis].alias(axis) for axis in POSITION),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        sum_of(F.bit_count(F.bit_or(word)) for word in seen_in).cast("bigint").alias("snapshots"),
+    )
+
+
+def _step_bits(steps: int) -> dict[str, Column]:
+    """A row's ``step`` as one bit in as many 64-bit words as ``steps`` need, by name."""
+    bit = F.expr("shiftleft(1L, step % 64)")
+    return {
+        f"word_{word}": F.when(F.floor(F.col("step") / 64) == word, bit).otherwise(0)
+        for word in range(steps // 64 + 1)
+    }

@@ -37,7 +37,7 @@ def score_closure_risk(silver: DataFrame, later: DataFrame, model: CrossFitModel
         .select("id", "later_closed", fold_of("id"), label.alias("label"), terms.alias("terms"))
         .transform(hash_terms, _WIDTH)
     )
-    model.train(rows, _WIDTH, 2, regParam=0.001, standardization=False, maxIter=30)
+    model.train(rows, _WIDTH, 2, regParam=0.001, standardization=False, maxIter=20)
     risks = checkpoint(
         model.score(rows).select("id", "later_closed", F.col("chances")[1].alias("risk"))
     )

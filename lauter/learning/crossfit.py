@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import union_all
+from lauter.operators.summaries import count_by
 from lauter.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -45,8 +46,9 @@ class CrossFitModel:
     def train(self, rows: DataFrame, width: int, classes: int, **settings: object) -> None:
         """Fit and store the models. ``settings`` go to ``LogisticRegression``.
 
-        One featureless example per class is added. It weighs next to nothing among real examples,
-        and it yields a usable model even where a class, or every class, has none.
+        Equal examples are merged into one with their number as its weight, so each pass of the
+        optimiser costs only as much as there are different ones. One featureless example per class
+        is added, which yields a usable model even where a class, or every class, has none.
         """
         prior = self.spark.range(classes, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
@@ -55,8 +57,9 @@ class CrossFitModel:
 
         def fit(fold: int) -> None:
             examples = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
-            training = union_all([examples.select("features", "label"), prior])
-            LogisticRegression(**settings).fit(training).save(self._model_path(fold))
+            training = count_by(examples.select(*prior.columns).union(prior), prior.columns)
+            learner = LogisticRegression(weightCol="count", **settings)
+            learner.fit(training).save(self._model_path(fold))
 
         self._for_each_fold(fit)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from lauter.functions.geo import great_circle_km, is_located
 from lauter.functions.text import empty_to_null, jaccard, trigrams_of, words_of
 from lauter.learning.crossfit import CrossFitModel, fold_of, ranking_quality
+from lauter.schemas import POSITION
 from lauter.sources.scratch import checkpoint
 
+_TEXTS = ("name", "brewery_type", "postal_code", "city", "state")
 _NEARNESS_SCALES_KM = (0.1, 1.0, 10.0)
 
 
@@ -31,6 +33,7 @@ def score_matches(pairs: DataFrame, silver: DataFrame, model: CrossFitModel) ->
     for side in "ab":
         listings = silver.select(F.col("id").alias(f"id_{side}"), F.struct("*").alias(side))
         pairs = pairs.join(listings, f"id_{side}")
+    pairs = pairs.withColumns({side: _comparable(F.col(side)) for side in "ab"})
     # A comparison that cannot be made is 0, and a flag beside it tells that from a real 0.
     features = [
         part.cast("double")
@@ -47,7 +50,7 @@ def score_matches(pairs: DataFrame, silver: DataFrame, model: CrossFitModel) ->
             array_to_vector(F.array(*features)).alias("features"),
         )
     )
-    model.train(rows, len(features), 2, regParam=0.01, maxIter=30)
+    model.train(rows, len(features), 2, regParam=0.01, maxIter=12)
     scores = checkpoint(
         model.score(rows).select(*key, "verdict", F.col("chances")[1].alias("match_probability"))
     )
@@ -55,21 +58,27 @@ def score_matches(pairs: DataFrame, silver: DataFrame, model: CrossFitModel) ->
     return scores
 
 
-def _likenesses(a: Column, b: Column) -> list[Column]:
-    """Measures of how alike two silver rows are. Each is the same with the rows swapped."""
+def _comparable(listing: Column) -> Column:
+    """The parts of a silver row that are compared, in lower case and with empty text as null."""
+    texts = {name: empty_to_null(F.lower(listing[name])) for name in (*_TEXTS, "address")}
+    parts = {
+        "name_grams": trigrams_of(texts["name"]),
+        "name_words": F.array_distinct(words_of(texts["name"])),
+        "address_grams": trigrams_of(texts["address"]),
+        "house_number": F.regexp_substr(texts["address"], F.lit(r"\d+")),
+        "located": is_located(*(listing[axis] for axis in POSITION)),
+        **{axis: listing[axis] for axis in POSITION},
+        **texts,
+    }
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
-    def both(column: str) -> list[Column]:
-        return [empty_to_null(F.lower(row[column])) for row in (a, b)]
 
-    positions = [row[axis] for row in (a, b) for axis in ("latitude", "longitude")]
-    both_located = is_located(*positions[:2]) & is_located(*positions[2:])
-    distance = F.when(both_located, great_circle_km(*positions))
-    house_numbers = [empty_to_null(F.regexp_extract(text, r"\d+", 0)) for text in both("address")]
-    comparable = [*map(both, ("name", "brewery_type", "postal_code", "city", "state")), house_numbers]
+def _likenesses(a: Column, b: Column) -> list[Column]:
+    """Measures of how alike two comparable listings are. Swapping the two changes none of them."""
+    positions = [listing[axis] for listing in (a, b) for axis in POSITION]
+    distance = F.when(a["located"] & b["located"], great_circle_km(*positions))
     return [
-        jaccard(*map(trigrams_of, both("name"))),
-        jaccard(*(F.array_distinct(words_of(name)) for name in both("name"))),
-        jaccard(*map(trigrams_of, both("address"))),
-        *(left == right for left, right in comparable),
+        *(jaccard(a[part], b[part]) for part in ("name_grams", "name_words", "address_grams")),
+        *(a[part] == b[part] for part in (*_TEXTS, "house_number")),
         *(F.exp(-distance / scale) for scale in _NEARNESS_SCALES_KM),
     ]

@@ -21,52 +21,45 @@ from lauter.functions.geo import (
     unit_vector,
 )
 from lauter.operators.joins import join_groups
-from lauter.operators.proximity import POSITION
 from lauter.operators.ranking import top_k_per_group
-from lauter.sources.scratch import checkpoint
+from lauter.schemas import CITY_KEY, POSITION
+from lauter.sources.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
 _REGION_KM = 200
 _STEPS_PER_RADIUS = 2**22
 _POSTAL_DISTRICT = 5
+_SUMS = ("rows", *AXES)
+
+# What a row can say about its place, most telling first. The area is the start of the postal code.
+_CLUES = (
+    ("country", "state", "city"),
+    ("country", "state", "area"),
+    ("state", "city"),
+    ("city", "area"),
+    ("state", "area"),
+    ("country", "city"),
+    ("country", "state"),
+    ("country", "area"),
+    ("state",),
+    ("city",),
+    ("country",),
+)
 
 
 def estimate_positions(silver: DataFrame) -> DataFrame:
     """Per ``id``: a position learned without its own, and the ``error_km`` if it is ``located``."""
-    vector = unit_vector()
-    region = F.xxhash64(*(F.floor(vector[axis] / chord_of(_REGION_KM)) for axis in AXES))
-    steps = ((vector[axis] * _STEPS_PER_RADIUS).cast("bigint").alias(axis) for axis in AXES)
-    own = F.when(is_located(), F.struct(region.alias("region"), F.lit(1).alias("rows"), *steps))
-    clues = silver.select("id", *POSITION, own.alias("own"), _clues().alias("clues"))
-    clues = clues.select("id", *POSITION, "own", F.posexplode("clues").alias("vagueness", "clue"))
-    clues = clues.where(F.col("clue").isNotNull())
-
-    key, sums = ["vagueness", "clue"], ("rows", *AXES)
-    gazetteer = (
-        clues.where(F.col("own").isNotNull())
-        .groupBy(*key, "own.region")
-        .agg(*(F.sum(f"own.{name}").alias(name) for name in sums))
-        .transform(top_k_per_group, key, [F.desc("rows"), F.desc("region")], 2, "place")
-        .groupBy(*key)
-        .agg(F.collect_list(F.struct("region", *sums)).alias("regions"))
+    rows = _describe(silver)
+    places = materialize(
+        rows.groupBy("place", "own.region").agg(*(F.sum(f"own.{n}").alias(n) for n in _SUMS))
     )
-
-    def without_own(region: Column) -> Column:
-        is_own = holds(region["region"] == F.col("own.region"))
-        rows, *vector = (
-            (region[name] - F.when(is_own, F.col(f"own.{name}")).otherwise(0)).alias(name)
-            for name in sums
-        )
-        return F.struct(rows, region["region"].alias("region"), *vector)
-
-    guess = F.col("guess")
-    latitude, longitude = direction_of(*(guess[axis] for axis in AXES))
+    # A located row is one of the examples of each of its clues, so it needs a clue with two.
+    regions = F.when(F.col("own").isNull(), F.col("with_one")).otherwise(F.col("with_two"))
+    latitude, longitude = direction_of(*(F.col(f"guess.{axis}") for axis in AXES))
     return (
-        join_groups(clues, gazetteer, key, "left")
-        .withColumn("guess", F.array_max(F.transform("regions", without_own)))
-        .groupBy("id", *POSITION)
-        .agg(F.min_by(guess, F.when(guess["rows"] > 0, F.col("vagueness"))).alias("guess"))
+        join_groups(rows, _best_regions(places), ["place"], "left")
+        .withColumn("guess", F.array_max(F.transform(regions, _without_own)))
         .select(
             "id",
             is_located().alias("located"),
@@ -80,31 +73,65 @@ def estimate_positions(silver: DataFrame) -> DataFrame:
 def estimate_and_report(silver: DataFrame) -> DataFrame:
     """Estimate all positions, and log how far off the estimates of located rows are."""
     estimates = checkpoint(estimate_positions(silver))
-    examples, median = estimates.agg(F.count("error_km"), F.percentile_approx("error_km", 0.5)).first()
-    log.info("positions: held-out median error of %s km over %d examples", median, examples)
+    errors = estimates.agg(F.percentile_approx("error_km", 0.5), F.count("error_km")).first()
+    log.info("positions: held-out median error of %s km over %d examples", *errors)
     return estimates
 
 
-def _clues() -> Column:
-    """A hash for each thing a row says about its place, most telling first; null where it is silent."""
-    country, state, city = F.col("country"), F.col("state"), F.col("city")
-    code = F.upper(F.regexp_replace("postal_code", "[^0-9A-Za-z]", ""))
-    district = F.when(code.rlike("[0-9]"), F.left(code, F.lit(_POSTAL_DISTRICT)))
-    area = F.left(district, F.length(district) - 1)
-    combinations = [
-        (country, state, city),
-        (country, state, area),
-        (state, city),
-        (city, area),
-        (state, area),
-        (country, city),
-        (country, state),
-        (country, area),
-        (state,),
-        (city,),
-        (country,),
-        (F.lit("anywhere"),),
-    ]
-    return F.array(
-        *(F.when(all_of(part != "" for part in parts), F.xxhash64(*parts)) for parts in combinations)
+def _describe(silver: DataFrame) -> DataFrame:
+    """Each row's ``place`` as it names it, and what its ``own`` position adds to a region."""
+    code, district = F.col("code"), F.col("district")
+    region = F.xxhash64(*(F.floor(F.col(axis) / chord_of(_REGION_KM)) for axis in AXES))
+    steps = ((F.col(axis) * _STEPS_PER_RADIUS).cast("bigint").alias(axis) for axis in AXES)
+    own = F.when(is_located(), F.struct(region.alias("region"), F.lit(1).alias("rows"), *steps))
+    place = F.struct(*CITY_KEY, F.left(district, F.length(district) - 1).alias("area"))
+    return (
+        silver.withColumns(unit_vector())
+        .withColumn("code", F.upper(F.regexp_replace("postal_code", "[^0-9A-Za-z]", "")))
+        .withColumn("district", F.when(code.rlike("[0-9]"), F.left(code, F.lit(_POSTAL_DISTRICT))))
+        .select("id", *POSITION, place.alias("place"), own.alias("own"))
     )
+
+
+def _best_regions(places: DataFrame) -> DataFrame:
+    """Per ``place``, the regions of its most telling clue ``with_one`` example and ``with_two``."""
+    key = ["clue", "vagueness"]
+    clues = places.select("*", F.posexplode(_clues(F.col("place"))).alias("vagueness", "clue"))
+    clues = clues.where(F.col("clue").isNotNull())
+    gazetteer = (
+        clues.where(F.col("region").isNotNull())
+        .groupBy(*key, "region")
+        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .transform(top_k_per_group, key, [F.desc("rows"), F.desc("region")], 2, "rank")
+        .groupBy(*key)
+        .agg(
+            F.collect_list(F.struct("region", *_SUMS)).alias("regions"),
+            F.sum("rows").alias("examples"),
+        )
+    )
+    return (
+        join_groups(clues.select("place", *key), gazetteer, key)
+        .groupBy("place")
+        .agg(
+            F.min_by("regions", "vagueness").alias("with_one"),
+            F.min_by("regions", F.when(F.col("examples") > 1, F.col("vagueness"))).alias("with_two"),
+        )
+    )
+
+
+def _without_own(region: Column) -> Column:
+    """A region's sums less the row's own part, laid out so that the fullest region sorts last."""
+    is_own = holds(region["region"] == F.col("own.region"))
+    rows, *vector = (
+        (region[name] - F.when(is_own, F.col(f"own.{name}")).otherwise(0)).alias(name)
+        for name in _SUMS
+    )
+    return F.struct(rows, region["region"].alias("region"), *vector)
+
+
+def _clues(place: Column) -> Column:
+    """A hash for each of a place's clues; null where the place lacks a part of it."""
+    clues = ([place[part] for part in parts] for parts in _CLUES)
+    hashes = (F.when(all_of(part != "" for part in clue), F.xxhash64(*clue)) for clue in clues)
+    anywhere = F.lit(0)
+    return F.array(*hashes, anywhere)

@@ -12,7 +12,7 @@ from lauter.functions.listings import clean_place
 from lauter.functions.numbers import parse_number
 from lauter.functions.text import shape_of
 from lauter.operators.joins import join_groups
-from lauter.schemas import CITY_KEY
+from lauter.schemas import ADDRESS_FIELDS, CITY_KEY, POSITION
 from lauter.sources.scratch import checkpoint, materialize
 
 _AREA_DEGREES = 10
@@ -63,23 +63,24 @@ def _traits() -> dict[str, tuple[Column, Column]]:
     """Per trait, its value and the context in which that value is expected."""
     anywhere = F.lit("")
     country, state, city = (F.col(f"clean_{place}") for place in CITY_KEY)
-    area = (F.rint(parse_number(axis) / _AREA_DEGREES) for axis in ("latitude", "longitude"))
+    area = (F.rint(parse_number(axis) / _AREA_DEGREES) for axis in POSITION)
     return {
         "id_format": (F.regexp_replace("id", "[0-9a-f]+", "0"), anywhere),
         "type_spelling": (F.col("brewery_type"), anywhere),
         "name_length": (_magnitude("name"), anywhere),
         "name_symbols": (_symbols("name"), anywhere),
-        "address_length": (_magnitude(F.concat_ws("", "address_1", "address_2", "address_3")), anywhere),
+        "name_spacing": (_spacing("name"), anywhere),
+        "address_length": (_magnitude(F.concat_ws("", *ADDRESS_FIELDS)), anywhere),
         "country_spelling": (F.col("country"), country),
         "state_spelling": (F.col("state"), state),
         "city_spelling": (F.col("city"), city),
-        "missing_places": (F.array(*(place.isNull() for place in (country, state, city))), anywhere),
+        "missing_places": (F.array(*map(F.isnull, (country, state, city))), anywhere),
         "country_of_state": (country, state),
         "state_province": (clean_place("state_province").eqNullSafe(state), anywhere),
         "postal_format": (shape_of("postal_code"), country),
         "phone_format": (shape_of("phone"), country),
         "website_symbols": (_symbols("website_url"), anywhere),
-        "coordinate_format": (F.array(_number_form("latitude"), _number_form("longitude")), anywhere),
+        "coordinate_format": (F.array(*map(_number_form, POSITION)), anywhere),
         "position_in_state": (F.array(*area), F.array(country, state)),
     }
 
@@ -90,11 +91,18 @@ def _magnitude(text: Column | str) -> Column:
 
 
 def _symbols(text: str) -> Column:
-    """The set of characters in a text that are neither Latin letters, digits nor single spaces."""
-    odd = F.regexp_extract_all(text, F.lit(r"[^\p{IsLatin}\p{M}0-9 ]|^ | $|  "), 0)
+    """The set of characters in a text that are neither Latin letters, digits nor spaces."""
+    # ASCII is ruled out first, because looking up a character's script is slow.
+    odd = F.regexp_extract_all(text, F.lit(r"[^\w ](?<![\p{IsLatin}\p{M}])"), 0)
     return F.sort_array(F.array_distinct(odd))
 
 
+def _spacing(text: str) -> Column:
+    """Whether a text starts with a space, ends with one, and has two in a row."""
+    value = F.col(text)
+    return F.array(value.startswith(" "), value.endswith(" "), value.contains("  "))
+
+
 def _number_form(text: str) -> Column:
     """A number's notation without its minus sign and digits: ``-12,5`` → ``9,9``."""
     return F.coalesce(F.regexp_replace(text, r"-?[0-9]+", "9"), F.lit("none"))

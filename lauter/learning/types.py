@@ -11,6 +11,7 @@ from lauter.schemas import OPERATING_TYPES
 from lauter.sources.scratch import checkpoint
 
 _WIDTH = 2**12
+_OPTIONAL_FIELDS = ("address_1", "latitude", "phone", "website_url")
 
 
 def predict_types(records: DataFrame, model: CrossFitModel) -> DataFrame:
@@ -21,15 +22,18 @@ def predict_types(records: DataFrame, model: CrossFitModel) -> DataFrame:
     """
     types = F.lit(list(OPERATING_TYPES))
     known_type = F.when(clean_type().isin(*OPERATING_TYPES), clean_type())
-    details = {field: is_filled(field) for field in ("address_1", "latitude", "phone", "website_url")}
-    terms = F.concat(words_of(fold_accents("name")), facts(country=clean_place("country"), **details))
-    label = (F.array_position(types, known_type) - 1).cast("double")
+    details = {field: is_filled(field) for field in _OPTIONAL_FIELDS}
+    context = facts(country=clean_place("country"), **details)
     rows = records.select(
-        "id", known_type.alias("known_type"), fold_of("id"), label.alias("label"), terms.alias("terms")
+        "id",
+        fold_of("id"),
+        known_type.alias("known_type"),
+        (F.array_position(types, known_type) - 1).cast("double").alias("label"),
+        F.concat(words_of(fold_accents("name")), context).alias("terms"),
     ).transform(hash_terms, _WIDTH)
 
     model.train(
-        rows, _WIDTH, len(OPERATING_TYPES), regParam=0.002, standardization=False, maxIter=30
+        rows, _WIDTH, len(OPERATING_TYPES), regParam=0.002, standardization=False, maxIter=12
     )
     best = F.array_position("chances", F.array_max("chances")).cast("int")
     predictions = checkpoint(

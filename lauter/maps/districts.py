@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lauter.operators.components import connected_components
 from lauter.operators.joins import join_groups, union_all
-from lauter.operators.proximity import PAIR_BUDGET, POSITION, CellPairs, cell_of, distinct_points
+from lauter.operators.proximity import PAIR_BUDGET, CellPairs, cell_of, distinct_points
+from lauter.schemas import POSITION
 from lauter.sources.scratch import checkpoint, materialize
 
 

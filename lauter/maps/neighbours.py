@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from lauter.functions.geo import great_circle_km
 from lauter.operators.joins import join_groups
-from lauter.operators.proximity import (
-    PAIR_BUDGET,
-    POSITION,
-    distinct_points,
-    nearest_points,
-    weight_within,
-)
+from lauter.operators.proximity import PAIR_BUDGET, distinct_points, nearest_points, weight_within
 from lauter.operators.ranking import top_k_per_group
+from lauter.schemas import POSITION
 
 _MILLIMETRE_KM = 1e-6
 

@@ -8,9 +8,8 @@ from lauter.functions.geo import box_contains, great_circle_km, is_located
 from lauter.functions.text import is_filled
 from lauter.operators.cleaning import parse_numbers
 from lauter.operators.joins import join_groups
-from lauter.operators.proximity import POSITION
 from lauter.operators.ranking import lower_median
-from lauter.schemas import CITY_KEY, STATE_KEY
+from lauter.schemas import CITY_KEY, POSITION, STATE_KEY
 
 # Medians are first narrowed down to a strip of this many to the degree, some 25 m wide.
 _STRIPS_PER_DEGREE = 4096

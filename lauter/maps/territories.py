@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import AXES, unit_vector
-from lauter.operators.proximity import POSITION
 from lauter.operators.ranking import top_k
+from lauter.schemas import POSITION
 from lauter.sources.scratch import checkpoint
 
 _SAMPLE_SIZE = 4096

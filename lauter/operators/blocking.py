@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import all_of
+from lauter.functions.signatures import signature_of
+from lauter.functions.text import grams_of
 from lauter.operators.joins import join_groups, union_all
 from lauter.session import shuffle_partitions
 from lauter.sources.scratch import materialize
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 256
 _TILE_SIZE = 256
+_FOR_DIVIDING = ("block", "indexed", "divisible", "rest")
 
 
 def candidate_pairs(
@@ -26,9 +29,10 @@ def candidate_pairs(
     """Each ``indexed`` entry of a block, as struct ``a``, with every entry ``b`` of that block.
 
     ``divide`` replaces entries by their entries in smaller blocks. It must set ``item``, ``block``,
-    ``indexed`` and ``divisible``. It is applied to the seeds, and then to each block with more than
-    ``block_size`` indexed entries. A crowded block that cannot be divided consists of items that
-    nearly all match; it is cut into tiles, so that many tasks share it.
+    ``indexed``, ``divisible`` and the ``rest`` that is left to divide by. It is applied to the
+    seeds, and then to each block with more than ``block_size`` indexed entries. A crowded block
+    that cannot be divided consists of items that nearly all match; it is cut into tiles, so that
+    many tasks share it.
     """
     entries, settled = divide(seeds), []
     while True:
@@ -44,7 +48,7 @@ def candidate_pairs(
         settled.append(inside.where(~F.col("_divide")))
         entries = divide(inside.where("_divide").drop("_size", "_divide"))
 
-    content = F.struct(*entries.columns)
+    content = F.struct(*(name for name in entries.columns if name not in _FOR_DIVIDING))
     entries = union_all([entries.withColumn("_size", F.lit(1)), *settled]).fillna(1, "_size")
     indexed = entries.where("indexed").select(
         "block", _tile_of("item", "_size").alias("tile"), content.alias("a")
@@ -57,22 +61,29 @@ def candidate_pairs(
 class DistinctTexts:
     """The distinct texts of each group, so that copies of a text are compared only once.
 
-    ``items`` numbers them in ``item`` and gives each its ``text``, its ``copies``, and its group as
-    a first ``block``. Rows with a null group or text take no part.
+    ``items`` numbers them in ``item`` and gives each its ``text``, its ``copies``, its group as a
+    first ``block``, the hashes of its ``grams`` of ``gram_length``, and their ``signature``. Rows
+    with a null group or text take no part.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], text: Column) -> None:
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], text: Column, gram_length: int
+    ) -> None:
         in_group = all_of(F.col(column).isNotNull() for column in group)
         self._rows = rows.where(in_group & text.isNotNull()).select(
             F.struct(*group).alias("group"), text.alias("text"), F.struct("*").alias("row")
         )
         self.items = materialize(
-            self._rows.groupBy("group", "text")
+            self._rows.groupBy("text", "group")
             .agg(F.count("*").alias("copies"))
+            .withColumn("grams", F.transform(grams_of("text", gram_length), _hash))
+            .withColumn("signature", signature_of("grams"))
             .withColumns({"item": F.monotonically_increasing_id(), "block": F.xxhash64("group")})
         )
 
-    def row_pairs(self, matches: DataFrame, score: Column, key: str, of_equals: Column) -> DataFrame:
+    def row_pairs(
+        self, matches: DataFrame, score: Column, key: str, of_equals: Column
+    ) -> DataFrame:
         """The pairs of rows ``a`` and ``b``, lower ``key`` first, behind equal or matching texts.
 
         ``matches`` holds candidate pairs that passed, each always the same way round. Their
@@ -82,7 +93,7 @@ class DistinctTexts:
         different = matches.select("a.item", "a.copies", "b.item", "b.copies", score).toDF(*columns)
         repeated = self.items.where(F.col("copies") > 1)
         same = repeated.select("item", "copies", "item", "copies", of_equals).toDF(*columns)
-        members = join_groups(self._rows, self.items, ["group", "text"]).select(
+        members = join_groups(self._rows, self.items, ["text", "group"]).select(
             "item", _tile_of(f"row.{key}", "copies"), "group", "row"
         )
         pairs = (
@@ -108,6 +119,10 @@ class DistinctTexts:
         )
 
 
+def _hash(gram: Column) -> Column:
+    return F.xxhash64(gram)
+
+
 def _tile_of(member: str, size: str) -> Column:
     return F.pmod(F.xxhash64(member), F.ceil(F.col(size) / _TILE_SIZE))
 

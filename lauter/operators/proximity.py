@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from lauter.functions.columns import sum_of
 from lauter.functions.geo import AXES, chord_of, unit_vector
 from lauter.operators.joins import join_groups, union_all
+from lauter.schemas import POSITION
 from lauter.session import shuffle_partitions
 from lauter.sources.scratch import checkpoint, materialize
 
-POSITION = ("latitude", "longitude")
 PAIR_BUDGET = 128 * 128
 
 _CUTS_PER_LEVEL = 4

@@ -14,6 +14,7 @@ from lauter.schemas import (
     BIGINT,
     CITY_KEY,
     CLOSED,
+    POSITION,
     REQUIRED_FIELDS,
     SILVER_SCHEMA,
     UNUSED_FIELDS,
@@ -60,8 +61,7 @@ def merge_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record's coordinates as numbers, or null where they are not numeric."""
-    coordinates = ("latitude", "longitude")
-    return cleaning.parse_numbers(_raw(spark, data_dir).select("seq", *coordinates), coordinates)
+    return cleaning.parse_numbers(_raw(spark, data_dir).select("seq", *POSITION), POSITION)
 
 
 def active_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +108,4 @@ def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first raw record of each id in each stored object, with the number of its copies."""
-    return first_with_copies(_raw(spark, data_dir), ["object_key", "id"], "seq")
+    return first_with_copies(_raw(spark, data_dir), ["id", "object_key"], "seq")

@@ -7,6 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.functions.columns import all_of
+from lauter.functions.signatures import surely_missing
 from lauter.functions.text import jaccard, trigrams_of
 from lauter.operators.blocking import BLOCK_SIZE, DistinctTexts, candidate_pairs
 from lauter.operators.joins import join_groups
@@ -16,6 +18,10 @@ from lauter.sources.scratch import materialize
 # Dividing further would only find the same pairs more often.
 _DEEPEST_PREFIX = 3
 
+# What an entry keeps however often its block is divided.
+_TEXT_ENTRY = ("item", "copies", "text", "signature", "surplus")
+_SET_ENTRY = ("item", "copies", "text", "signature", "size")
+
 
 def edit_distance_pairs(
     rows: DataFrame,
@@ -28,22 +34,25 @@ def edit_distance_pairs(
     """All pairs of rows ``a``, ``b`` of a group whose texts are at most ``max_edits`` apart.
 
     ``score`` is their Levenshtein distance. The filter is that of Pass-Join (Li, Deng, Wang and
-    Feng, VLDB 2012): cut the shorter text into one segment more than there are edits, and one of the
-    segments must occur in the longer text, close to the same position.
+    Feng, VLDB 2012): cut the shorter text into one segment more than there are edits, and one of
+    the segments must occur in the longer text, close to the same position.
     """
-    texts = DistinctTexts(rows, group, text)
+    texts = DistinctTexts(rows, group, text, gram_length=2)
     seeds = texts.items.withColumn("surplus", F.explode(F.lit(list(range(max_edits + 1))))).select(
-        "item",
-        "copies",
-        "text",
-        "surplus",
+        *_TEXT_ENTRY,
         F.col("text").alias("rest"),
         (F.col("surplus") == 0).alias("indexed"),
         F.xxhash64("block", F.length("text") - F.col("surplus")).alias("block"),
     )
-    edits = F.levenshtein("a.text", "b.text", max_edits)
+    a, b = F.col("a"), F.col("b")
+    # An edit destroys at most two bigrams.
+    can_match = all_of(
+        surely_missing(one["signature"], other["signature"]) <= 2 * max_edits
+        for one, other in ((a, b), (b, a))
+    )
+    edits = F.levenshtein(a["text"], b["text"], max_edits)
     matches = candidate_pairs(seeds, partial(_by_segment, max_edits=max_edits), block_size).where(
-        ((F.col("b.surplus") > 0) | (F.col("a.item") < F.col("b.item"))) & (edits > 0)
+        can_match & ((b["surplus"] > 0) | (a["item"] < b["item"])) & (edits > 0)
     )
     return texts.row_pairs(matches, edits, key, F.lit(0))
 
@@ -74,10 +83,7 @@ def _by_segment(entries: DataFrame, max_edits: int) -> DataFrame:
         .withColumns({"start": border + shift, "size": size})
         .where((start >= 0) & (end <= F.length(rest)))
         .select(
-            "item",
-            "copies",
-            "text",
-            "surplus",
+            *_TEXT_ENTRY,
             F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
             (F.col("indexed") & (shift == 0)).alias("indexed"),
             F.xxhash64("block", segment, F.substr(rest, start + 1, F.col("size"))).alias("block"),
@@ -97,20 +103,21 @@ def trigram_similarity_pairs(
     """All pairs of rows ``a``, ``b`` of a group whose trigram sets are ``threshold`` alike or more.
 
     ``score`` is their Jaccard similarity. The filters are those of PPJoin (Xiao, Wang, Lin and Yu,
-    WWW 2008): with trigrams ordered from rare to common, two such sets share one of their first few.
+    WWW 2008): with trigrams ordered from rare to common, such sets share one of their first few.
     """
     bar = Fraction(str(threshold))
-    texts = DistinctTexts(rows.where(F.length(text) >= 3), group, text)
-    grams = F.transform(trigrams_of("text"), lambda gram: F.xxhash64(gram))
-    seeds = texts.items.select("item", "copies", "block", grams.alias("grams")).withColumns(
-        {"rest": F.col("grams"), "size": F.array_size("grams"), "shared": F.lit(0)}
+    texts = DistinctTexts(rows.where(F.length(text) >= 3), group, text, gram_length=3)
+    seeds = texts.items.withColumn("size", F.array_size("grams")).select(
+        *_SET_ENTRY, "block", F.col("grams").alias("rest"), F.lit(0).alias("shared")
     )
     a, b = F.col("a"), F.col("b")
     is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["item"] < b["item"]))
-    can_match = _reaches(F.least(a["most"], b["most"]), a["size"] + b["size"], bar / (1 + bar))
-    similarity = jaccard(a["grams"], b["grams"])
+    not_missing = b["size"] - surely_missing(b["signature"], a["signature"])
+    most = F.least(a["most"], b["most"], not_missing)
+    can_match = _reaches(most, a["size"] + b["size"], bar / (1 + bar))
+    similarity = jaccard(trigrams_of(a["text"]), trigrams_of(b["text"]))
     matches = candidate_pairs(seeds, partial(_by_rare_gram, bar=bar), block_size).where(
-        is_smaller & can_match & (similarity >= threshold)
+        can_match & is_smaller & (similarity >= threshold)
     )
     return texts.row_pairs(matches, similarity, key, F.lit(1.0))
 
@@ -123,13 +130,13 @@ def _by_rare_gram(entries: DataFrame, bar: Fraction) -> DataFrame:
     own trigrams than the larger, so fewer entries are ``indexed`` than probe.
     """
     grams = entries.select("block", "item", F.explode("rest").alias("gram"))
-    frequencies = grams.groupBy("block", "gram").count()
+    frequencies = grams.groupBy("gram", "block").count()
     ranked = (
-        join_groups(grams, frequencies, ["block", "gram"])
-        .groupBy("block", "item")
+        join_groups(grams, frequencies, ["gram", "block"])
+        .groupBy("item", "block")
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("rest"))
     )
-    ordered = materialize(entries.drop("rest").join(ranked, ["block", "item"]))
+    ordered = materialize(entries.drop("rest").join(ranked, ["item", "block"]))
     rest, passed, size = F.col("rest"), F.col("passed"), F.col("size")
     most = F.col("shared") + F.array_size(rest) - passed
     # The null at the end is the block of pairs that share nothing further.
@@ -138,10 +145,7 @@ def _by_rare_gram(entries: DataFrame, bar: Fraction) -> DataFrame:
         ordered.select("*", choices.alias("passed", "gram"))
         .where(_reaches(most, size, bar))
         .select(
-            "item",
-            "copies",
-            "grams",
-            "size",
+            *_SET_ENTRY,
             F.xxhash64("block", "gram").alias("block"),
             F.slice(rest, passed + 2, size).alias("rest"),
             (F.col("shared") + 1).alias("shared"),

@@ -29,7 +29,7 @@ def summarize_crawls(responses: DataFrame) -> DataFrame:
     pages = checkpoint(
         spread(responses, "response_id")
         .select("crawl_id", "page", "response_id", "fetched_at", verdict.alias("verdict"))
-        .groupBy("crawl_id", "page")
+        .groupBy("page", "crawl_id")
         .agg(
             F.count_distinct("response_id").alias("responses"),
             F.max("fetched_at").alias("fetched_at"),
@@ -68,7 +68,7 @@ def pages_read(responses: DataFrame, crawls: DataFrame, content: Column) -> Data
         .join(crawls.select("crawl_id", "stop_page"), "crawl_id")
         .where(_is_before_stop())
     )
-    last_tries = first_per_key(candidates, ["crawl_id", "page"], [F.desc("response_id")])
+    last_tries = first_per_key(candidates, ["page", "crawl_id"], [F.desc("response_id")])
     return last_tries.drop("response_id", "stop_page")
 
 

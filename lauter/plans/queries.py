@@ -39,7 +39,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the newest JSON snapshot into the partitioned silver table, and return that."""
     lake = Lake.under(spark, scratch_path(spark, "lake"))
-    lake.bronze.import_tables(BronzeTables.load(spark, data_dir))
+    tables = BronzeTables.load(spark, data_dir)
+    lake.bronze.import_tables(tables, [tables.latest()])
     run_silver(lake.bronze, lake.silver)
     return lake.silver.read()
 

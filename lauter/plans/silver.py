@@ -29,6 +29,7 @@ from lauter.schemas import (
     ADDRESS_FIELDS,
     CITY_KEY,
     CLOSED,
+    POSITION,
     REQUIRED_FIELDS,
     SILVER_SCHEMA,
     STATE_KEY,
@@ -73,7 +74,7 @@ def normalize_records(records: DataFrame, to_ascii: TextStep = fold_accents) ->
     return (
         records.transform(normalize, text_steps)
         .transform(merge_columns, ADDRESS_FIELDS, "address")
-        .transform(parse_numbers, ("latitude", "longitude"))
+        .transform(parse_numbers, POSITION)
         .transform(flag_unless_contains, "brewery_type", CLOSED, "active_status")
         .withColumn("active_status", F.col("active_status").cast("string"))
     )

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.json_text import members_of, outline_of, split_objects
+from lauter.functions.json_text import count_objects, members_of, outline_of, split_objects
 from lauter.functions.listings import is_closed, is_complete
 from lauter.operators.dedup import first_per_key
 from lauter.operators.joins import join_groups
 from lauter.operators.summaries import count_by
-from lauter.plans.crawls import pages_read, records_in_response, summarize_crawls
+from lauter.plans.crawls import HTTP_OK, pages_read, summarize_crawls
 from lauter.schemas import VALUE_FIELDS
 from lauter.sources.scratch import checkpoint
-from lauter.sources.timeline import Timeline
+from lauter.sources.timeline import COPY_KEY, Timeline
 
 _DROPPED, _CLOSED, _ACTIVE = range(3)
 
@@ -24,7 +24,7 @@ def reconcile_layers(timeline: Timeline) -> DataFrame:
     fate = F.when(~is_complete(), _DROPPED).when(is_closed(), _CLOSED).otherwise(_ACTIVE)
     totals = (
         timeline.records()
-        .groupBy("step", "id")
+        .groupBy(*COPY_KEY)
         .agg(F.count("*").alias("copies"), F.min_by(fate, "seq").alias("fate"))
         .groupBy("step")
         .agg(
@@ -71,9 +71,10 @@ def profile_json_fields(responses: DataFrame) -> DataFrame:
 
     Every readable response counts once, superseded ones and those of failed crawls too.
     """
-    readable = responses.where(records_in_response() > 0)
+    answered = responses.where(F.col("status") == HTTP_OK)
     outlines = (
-        first_per_key(readable, ["response_id"], ["crawl_id"])
+        first_per_key(answered, ["response_id"], ["crawl_id"])
+        .where(count_objects("body") > 0)
         .select("crawl_id", F.explode(split_objects("body")).alias("record"))
         .groupBy("crawl_id", outline_of("record").alias("outline"))
         .count()
@@ -97,7 +98,7 @@ def find_id_conflicts(records: DataFrame) -> DataFrame:
 
     Few ids repeat. They are found from two narrow columns, and only their records are compared.
     """
-    key = ["object_key", "id"]
+    key = ["id", "object_key"]
     identified = records.where(F.col("id").isNotNull())
     repeated = count_by(identified, key).where(F.col("count") > 1).select(*key)
     return (

@@ -8,7 +8,7 @@ from lauter.functions.listings import is_complete
 from lauter.operators.joins import join_groups
 from lauter.schemas import BOOLEAN, RAW_SCHEMA, REQUIRED_FIELDS, STRING, schema_of
 from lauter.sources.bronze import Bronze
-from lauter.sources.timeline import Timeline
+from lauter.sources.timeline import COPY_KEY, Timeline
 from lauter.sources.versioned import VersionedTable
 
 
@@ -18,11 +18,10 @@ def rejected_records(timeline: Timeline) -> DataFrame:
     ``recoverable`` marks an incomplete first copy whose id has a complete later one: a brewery
     that is lost although the snapshot describes it in full.
     """
-    key = ["step", "id"]
     records = timeline.records()
     repeated = (
         records.where(F.col("id").isNotNull())
-        .groupBy(*key)
+        .groupBy(*COPY_KEY)
         .agg(
             F.count("*").alias("copies"),
             F.min("seq").alias("first_seq"),
@@ -37,7 +36,7 @@ def rejected_records(timeline: Timeline) -> DataFrame:
     )
     missing = (F.when(F.isnull(field), F.lit(field)) for field in REQUIRED_FIELDS)
     rejects = (
-        join_groups(records, repeated, key, "left")
+        join_groups(records, repeated, COPY_KEY, "left")
         .where(reason.isNotNull())
         .select(
             *records.columns,

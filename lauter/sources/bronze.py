@@ -200,10 +200,16 @@ class BronzeStore(Bronze):
         (self.root / f"catalog/{landing}.json").publish_text("\n".join(entries))
         return landed
 
-    def import_tables(self, tables: BronzeTables) -> list[Snapshot]:
-        """Land every object of ``tables`` that is not here yet. ``seq`` becomes ``position``."""
+    def import_tables(
+        self, tables: BronzeTables, objects: Sequence[Snapshot] | None = None
+    ) -> list[Snapshot]:
+        """Land ``objects`` of ``tables``, by default all, unless they are here already.
+
+        A record's ``seq`` becomes its ``position``.
+        """
+        objects = tables.objects() if objects is None else objects
         present = {snapshot.stamp for snapshot in self.objects()}
-        missing = tables.counted([one for one in tables.objects() if one.stamp not in present])
+        missing = tables.counted([one for one in objects if one.stamp not in present])
         if not missing:
             return []
         record = F.struct(*LINE_SCHEMA.names)

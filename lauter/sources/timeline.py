@@ -11,6 +11,9 @@ from lauter.schemas import INT, OBJECT_SCHEMA, RECORD_FIELDS, STRING, TIMESTAMP,
 from lauter.sources.bronze import Bronze, BronzeTables, Snapshot
 from lauter.sources.tables import local_table
 
+# What the copies of one record share. Sorts are much faster when the most varied column leads.
+COPY_KEY = ("id", "step")
+
 _STEP_SCHEMA = schema_of(OBJECT_SCHEMA, step=INT, previous_key=STRING, next_modified=TIMESTAMP)
 
 
@@ -60,7 +63,7 @@ class Timeline:
 
         An id has at most one such row per snapshot, so a window over an id stays small.
         """
-        return first_per_key(self.records().where(F.col("id").isNotNull()), ["step", "id"], ["seq"])
+        return first_per_key(self.records().where(F.col("id").isNotNull()), COPY_KEY, ["seq"])
 
     def kept(self) -> DataFrame:
         """The records that silver keeps from each snapshot, still raw.
@@ -68,7 +71,7 @@ class Timeline:
         Completeness is judged before the shuffle, so fields that a job does not use stay out of it.
         """
         judged = self.records().where(F.col("id").isNotNull()).withColumn("complete", is_complete())
-        return first_per_key(judged, ["step", "id"], ["seq"]).where("complete").drop("complete")
+        return first_per_key(judged, COPY_KEY, ["seq"]).where("complete").drop("complete")
 
     def label(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace ``step`` by leading columns of ``steps``. Rows with another step are dropped."""
