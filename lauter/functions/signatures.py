@@ -1,6 +1,6 @@
 """Bit signatures of sets (Sandes, Teodoro and Melo, Information Systems 2020).
 
-Each element sets one of 128 bits. A bit that one signature has and another lacks proves that an
+Each element sets one of 256 bits. A bit that one signature has and another lacks proves that an
 element is missing from the second set. Counting such bits takes a few machine instructions and
 rules out nearly all unlike pairs before their sets or texts are compared.
 """
@@ -10,25 +10,26 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName, sum_of
 
-_WORDS = ("low", "high")
+SIGNATURE = tuple(f"signature_{word}" for word in range(4))
 
 
-def signature_of(hashes: ColumnOrName) -> Column:
-    """The signature of a set, given as an array of 64-bit hashes."""
+def signature_of(hashes: ColumnOrName) -> dict[str, Column]:
+    """The ``SIGNATURE`` columns of a set, given as an array of hashes."""
     zero, one = (F.lit(number).cast("bigint") for number in (0, 1))
 
-    def word(is_negative: bool) -> Column:
+    def word(index: int) -> Column:
         def add(bits: Column, element: Column) -> Column:
-            bit = F.call_function("shiftleft", one, element.bitwiseAND(63).cast("int"))
-            return F.when((element < 0) == is_negative, bits.bitwiseOR(bit)).otherwise(bits)
+            is_here = F.pmod(F.shiftright(element, 6), len(SIGNATURE)) == index
+            bit = F.call_function("shiftleft", one, element.bitwiseAND(63))
+            return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
 
         return F.aggregate(hashes, zero, add)
 
-    return F.struct(*(word(name == "low").alias(name) for name in _WORDS))
+    return {name: word(index) for index, name in enumerate(SIGNATURE)}
 
 
-def surely_missing(signature: Column, other: Column) -> Column:
-    """At least how many elements of the first set the other set lacks."""
+def surely_missing(one: Column, other: Column) -> Column:
+    """At least how many elements of one set the other lacks, given structs with their signatures."""
     return sum_of(
-        F.bit_count(signature[word].bitwiseAND(F.bitwise_not(other[word]))) for word in _WORDS
+        F.bit_count(one[word].bitwiseAND(F.bitwise_not(other[word]))) for word in SIGNATURE
     )

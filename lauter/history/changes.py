@@ -1,4 +1,4 @@
-"""A feed of added, removed and changed records, made from full copies of the directory."""
+"""What changes between the full copies of the directory: a feed of records, and its noise."""
 
 from collections.abc import Sequence
 from itertools import takewhile
@@ -24,16 +24,12 @@ def diff_snapshots(timeline: Timeline) -> DataFrame:
     """
     by_id = Window.partitionBy("id").orderBy("step")
     step, values, before = F.col("step"), F.col("values"), F.col("before")
-    sightings = (
-        timeline.first_copies()
-        .select("id", "step", F.struct(*VALUE_FIELDS).alias("values"))
-        .withColumns(
-            {
-                "before": F.lag(values).over(by_id),
-                "was_there": holds(F.lag(step).over(by_id) == step - 1),
-                "stays": holds(F.lead(step).over(by_id) == step + 1),
-            }
-        )
+    sightings = _sightings(timeline).withColumns(
+        {
+            "before": F.lag(values).over(by_id),
+            "was_there": holds(F.lag(step).over(by_id) == step - 1),
+            "stays": holds(F.lead(step).over(by_id) == step + 1),
+        }
     )
     differing = (F.when(~values[field].eqNullSafe(before[field]), field) for field in VALUE_FIELDS)
     fields = F.concat_ws(",", *differing)
@@ -62,6 +58,36 @@ def update_change_feed(bronze: Bronze, path: str) -> DataFrame:
     return feed.read()
 
 
+def count_reverted_changes(timeline: Timeline) -> DataFrame:
+    """Per snapshot and field: its ``changes``, and those ``reverted`` at the id's next sighting.
+
+    Real changes last. A high ``reverted_share`` marks a snapshot that was damaged in that field.
+    """
+    by_id = Window.partitionBy("id").orderBy("step")
+    values, before, after = F.col("values"), F.col("before"), F.col("after")
+
+    def change_of(field: str) -> Column:
+        is_reverted = after.isNotNull() & after[field].eqNullSafe(before[field])
+        change = F.struct(F.lit(field).alias("field"), is_reverted.alias("is_reverted"))
+        return F.when(~values[field].eqNullSafe(before[field]), change)
+
+    counts = (
+        _sightings(timeline)
+        .withColumns({"before": F.lag(values).over(by_id), "after": F.lead(values).over(by_id)})
+        .where(values != before)
+        .select("step", F.inline(F.array(*map(change_of, VALUE_FIELDS))))
+        .where(F.col("field").isNotNull())
+        .groupBy("step", "field")
+        .agg(F.count("*").alias("changes"), F.count_if("is_reverted").alias("reverted"))
+        .withColumn("reverted_share", F.col("reverted") / F.col("changes"))
+    )
+    return timeline.label(counts, "object_key")
+
+
+def _sightings(timeline: Timeline) -> DataFrame:
+    return timeline.first_copies().select("id", "step", F.struct(*VALUE_FIELDS).alias("values"))
+
+
 def _event(step: Column, change: str, fields: Column | None = None) -> Column:
     return F.struct(
         step.alias("step"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.history import trends
-from lauter.history.changes import update_change_feed
+from lauter.history.changes import count_reverted_changes, update_change_feed
 from lauter.history.versions import VersionHistory, fullest_records
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.scratch import scratch_path
@@ -15,6 +15,11 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_change_feed(BronzeTables.load(spark, data_dir), scratch_path(spark, "feed"))
 
 
+def reverted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot and field, how many of its changes the source took back at once."""
+    return count_reverted_changes(Timeline.load(spark, data_dir))
+
+
 def brewery_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every brewery: the past is loaded, and the newest snapshot merged in."""
     bronze = BronzeTables.load(spark, data_dir)
@@ -22,7 +27,7 @@ def brewery_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = VersionHistory(spark, scratch_path(spark, "versions"))
     history.merge(bronze, snapshots[:-1])
     history.merge(bronze, snapshots)
-    return history.read()
+    return history.read().drop("is_latest")
 
 
 def last_known_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +53,8 @@ def type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def openings_and_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """New listings, closures and reopenings per snapshot and state."""
     return trends.count_openings_and_closures(Timeline.load(spark, data_dir, skip_empty=True))
+
+
+def listing_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the breweries that each snapshot introduced stay listed and active."""
+    return trends.follow_cohorts(Timeline.load(spark, data_dir))

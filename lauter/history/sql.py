@@ -118,3 +118,33 @@ SELECT object_key, country, state,
        count(*) FILTER (was_closed AND NOT closed) AS reopenings
 FROM sightings GROUP BY ALL HAVING new_listings + closures + reopenings > 0
 """
+
+REVERTED_CHANGES = f"""
+WITH {ALL_SNAPSHOTS},
+cells AS (
+    SELECT id, step, object_key, unnest({list(VALUE_FIELDS)}) AS field,
+           [unnest([{", ".join(VALUE_FIELDS)}])] AS value
+    FROM first_copies WHERE id IS NOT NULL
+),
+changed AS (
+    SELECT *, lag(value) OVER in_order AS before, lead(value) OVER in_order AS after FROM cells
+    WINDOW in_order AS (PARTITION BY id, field ORDER BY step)
+    QUALIFY before IS NOT NULL AND value IS DISTINCT FROM before
+)
+SELECT object_key, field, count(*) AS changes,
+       count(*) FILTER (after IS NOT DISTINCT FROM before) AS reverted,
+       reverted / changes AS reverted_share
+FROM changed GROUP BY object_key, field
+"""
+
+LISTING_COHORTS = f"""
+WITH {ALL_SNAPSHOTS},
+firsts AS (
+    SELECT id, arg_min(object_key, step) AS cohort, min(step) AS first_step,
+           count(*) OVER (PARTITION BY min(step)) AS size
+    FROM kept GROUP BY id
+)
+SELECT cohort, object_key, (step - first_step)::INTEGER AS age, count(*) AS listed,
+       count(*) FILTER (NOT {IS_CLOSED}) AS active, listed / size AS retention
+FROM kept JOIN firsts USING (id) GROUP BY cohort, object_key, age, size
+"""

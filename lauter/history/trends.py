@@ -93,6 +93,30 @@ def count_openings_and_closures(timeline: Timeline) -> DataFrame:
     return timeline.label(events, "object_key")
 
 
+def follow_cohorts(timeline: Timeline) -> DataFrame:
+    """For the breweries that each snapshot first listed, how many every later one still lists.
+
+    ``cohort`` is the key of that first snapshot, and ``age`` counts the snapshots since.
+    """
+    first_listed = F.min("step").over(Window.partitionBy("id"))
+    cohort_size = F.max("listed").over(Window.partitionBy("first_step"))
+    counts = (
+        timeline.kept()
+        .select("id", "step", is_closed().alias("closed"))
+        .withColumn("first_step", first_listed)
+        .groupBy("first_step", "step")
+        .agg(F.count("*").alias("listed"), F.count_if(~F.col("closed")).alias("active"))
+        .withColumn("retention", F.col("listed") / cohort_size)
+        .withColumn("age", F.col("step") - F.col("first_step"))
+    )
+    cohorts = timeline.steps.select("step", "object_key").toDF("first_step", "cohort")
+    return (
+        timeline.label(counts, "object_key")
+        .join(cohorts, "first_step")
+        .select("cohort", "object_key", "age", "listed", "active", "retention")
+    )
+
+
 def _utc_day(instant: str) -> Column:
     """The UTC date of an instant, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

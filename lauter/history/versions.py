@@ -1,5 +1,7 @@
 """What is known about each brewery over time."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from lauter.functions.columns import all_of, holds, sum_of
 from lauter.functions.text import is_filled
 from lauter.operators.joins import union_all
 from lauter.plans.silver import to_silver
-from lauter.schemas import INT, POSITION, STRING, TIMESTAMP, schema_of
+from lauter.schemas import BOOLEAN, INT, POSITION, STRING, TIMESTAMP, schema_of
 from lauter.sources.bronze import Bronze, Snapshot
+from lauter.sources.tables import empty_table
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
 
@@ -33,16 +36,16 @@ HISTORY_SCHEMA = schema_of(
 )
 
 
-def extend_versions(stored: DataFrame, timeline: Timeline) -> DataFrame:
-    """Merge later snapshots into a history, closing and opening versions.
+def extend_versions(latest: DataFrame, timeline: Timeline) -> DataFrame:
+    """Continue each id's ``latest`` version over later snapshots, closing and opening versions.
 
     A version lasts while an id is in each successive cleaned snapshot with the same tracked values.
-    Stored versions that are still open enter as sightings at step 0, so they are continued or
-    closed by the same rule as any other.
+    A stored version that is still open enters as a sighting at step 0, so it is continued or
+    closed by the same rule as any other. ``is_latest`` marks each id's last version in the result.
     """
     values = F.struct(*TRACKED_COLUMNS).alias("values")
     is_open = F.col("valid_to").isNull()
-    old = stored.select(
+    old = latest.select(
         "id",
         values,
         "version",
@@ -55,29 +58,40 @@ def extend_versions(stored: DataFrame, timeline: Timeline) -> DataFrame:
     )
     new = to_silver(timeline.kept(), ["step"]).select("id", values, "step").join(spans, "step")
 
-    by_id = Window.partitionBy("id").orderBy(F.asc_nulls_first("step"), "version")
+    by_id = Window.partitionBy("id").orderBy(F.asc_nulls_first("step"))
 
     def continues(offset: int) -> Column:
         is_adjacent = F.lead("step", offset).over(by_id) == F.col("step") + offset
         return holds(is_adjacent & (F.lead("values", offset).over(by_id) == F.col("values")))
 
     end_of_run = F.when(F.col("ends"), F.col("valid_to")).otherwise(F.lead("valid_to").over(by_id))
+    superseded = F.zeroifnull(F.first("version").over(by_id) - 1)
     return (
         union_all([old, new])
         .withColumns({"starts": ~continues(-1), "ends": ~continues(1)})
         .where(F.col("starts") | F.col("ends"))
         .withColumn("valid_to", end_of_run)
         .where("starts")
-        .withColumn("version", F.row_number().over(by_id))
-        .select("id", "version", "values.*", "valid_from", "valid_to")
+        .select(
+            "id",
+            (superseded + F.row_number().over(by_id)).alias("version"),
+            "values.*",
+            "valid_from",
+            "valid_to",
+            F.lead("id").over(by_id).isNull().alias("is_latest"),
+        )
     )
 
 
 class VersionHistory(VersionedTable):
-    """A slowly changing dimension with one row per version of each brewery."""
+    """A slowly changing dimension with one row per version of each brewery.
+
+    The table is partitioned by ``is_latest``. A merge reads and replaces the latest versions and
+    only adds to the superseded ones, so its cost does not grow with the length of the history.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, HISTORY_SCHEMA)
+        super().__init__(spark, path, schema_of(HISTORY_SCHEMA, is_latest=BOOLEAN), ["is_latest"])
 
     def merge(self, bronze: Bronze, snapshots: list[Snapshot] | None = None) -> None:
         """Merge snapshots, by default all that have records; those merged before are skipped.
@@ -86,13 +100,23 @@ class VersionHistory(VersionedTable):
         rebuilt from all the given snapshots.
         """
         snapshots = bronze.snapshots(skip_empty=True) if snapshots is None else snapshots
-        done, stored = self.note("snapshots", []), self.read()
+        done = self.note("snapshots", [])
         new = [snapshot for snapshot in snapshots if snapshot.stamp not in done]
-        if new and done and new[0].stamp < done[-1]:
-            done, stored, new = [], stored.limit(0), snapshots
-        if new:
+        if not new:
+            return
+        if done and new[0].stamp > done[-1]:
+            versions = extend_versions(self.read().where("is_latest"), Timeline(bronze, new))
             done += [snapshot.stamp for snapshot in new]
-            self.replace(extend_versions(stored, Timeline(bronze, new)), snapshots=done)
+            self.replace_partitions(versions, [("true",)], snapshots=done)
+        else:
+            nothing = empty_table(self.spark, self.schema)
+            versions = extend_versions(nothing, Timeline(bronze, snapshots))
+            self.replace(versions, snapshots=[snapshot.stamp for snapshot in snapshots])
+
+    def as_of(self, instant: datetime) -> DataFrame:
+        """The version of each brewery that was valid at an instant."""
+        has_ended = holds(F.col("valid_to") <= instant)
+        return self.read().where((F.col("valid_from") <= instant) & ~has_ended)
 
 
 def fullest_records(timeline: Timeline) -> DataFrame:

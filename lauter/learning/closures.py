@@ -1,21 +1,22 @@
 """Which active breweries are likely to close."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import is_located
 from lauter.functions.listings import is_active, is_closed
 from lauter.functions.text import is_filled
-from lauter.learning.crossfit import CrossFitModel, fold_of, ranking_quality
+from lauter.learning.crossfit import CrossFitModel, Recipe, fold_of, ranking_quality
 from lauter.learning.features import facts, hash_terms
 from lauter.schemas import STATE_KEY
-from lauter.sources.scratch import checkpoint
 
 _WIDTH = 2**12
 
 
 def score_closure_risk(silver: DataFrame, later: DataFrame, model: CrossFitModel) -> DataFrame:
-    """Train ``model`` and give each active silver row its ``risk`` of closing.
+    """Give each active silver row its ``risk`` of closing, training ``model`` if it is new.
 
     ``later`` holds at most one raw record per id from a later snapshot. It supplies the outcome,
     ``later_closed``, and nothing else: every feature was known when silver was written.
@@ -37,9 +38,15 @@ def score_closure_risk(silver: DataFrame, later: DataFrame, model: CrossFitModel
         .select("id", "later_closed", fold_of("id"), label.alias("label"), terms.alias("terms"))
         .transform(hash_terms, _WIDTH)
     )
-    model.train(rows, _WIDTH, 2, regParam=0.001, standardization=False, maxIter=20)
-    risks = checkpoint(
-        model.score(rows).select("id", "later_closed", F.col("chances")[1].alias("risk"))
+    recipe = Recipe(
+        width=_WIDTH,
+        classes=2,
+        settings={"regParam": 0.001, "standardization": False, "maxIter": 20},
+        present=_risks,
+        assess=partial(ranking_quality, outcome="later_closed", score="risk"),
     )
-    model.publish_report(ranking_quality(risks, "later_closed", "risk"))
-    return risks
+    return model.apply(rows, recipe)
+
+
+def _risks(scored: DataFrame) -> DataFrame:
+    return scored.select("id", "later_closed", F.col("chances")[1].alias("risk"))

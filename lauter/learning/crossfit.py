@@ -6,9 +6,11 @@ other folds, so every score is a held-out score and quality can be read straight
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -20,10 +22,12 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import union_all
 from lauter.operators.summaries import count_by
 from lauter.sources.files import Location
+from lauter.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 FOLDS = 4
+_NO_FOLD = -1
 
 T = TypeVar("T")
 
@@ -33,8 +37,26 @@ def fold_of(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), FOLDS).alias("fold")
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """How to learn one kind of model, and what to make of its output.
+
+    ``settings`` go to ``LogisticRegression``. ``present`` turns rows with each class's probability,
+    in the array ``chances``, into the job's result. ``assess`` measures the quality of that result.
+    """
+
+    width: int
+    classes: int
+    settings: Mapping[str, object]
+    present: Callable[[DataFrame], DataFrame]
+    assess: Callable[[DataFrame], dict]
+
+
 class CrossFitModel:
-    """One logistic regression per fold, and a quality report, stored in a new folder at ``path``.
+    """One logistic regression per fold, and a quality report, stored at ``path``.
+
+    The first use trains the model, and every later one only scores with it. To train afresh, give
+    a new path. The model exists once ``model.json`` does, so a stopped training leaves none.
 
     Rows have a ``fold``, a ``features`` vector and a ``label`` from 0, which is null where unknown.
     """
@@ -42,48 +64,58 @@ class CrossFitModel:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.root = Location(spark, path)
+        self._card = self.root / "model.json"
+
+    def apply(self, rows: DataFrame, recipe: Recipe) -> DataFrame:
+        """Score ``rows`` with the stored model, after training it on them if there is none yet."""
+        if self._card.exists():
+            return recipe.present(self._score(rows, self._read_card()["folder"]))
+        folder = f"folds-{uuid4().hex[:8]}"
+        self._train(rows, recipe, folder)
+        result = checkpoint(recipe.present(self._score(rows, folder)))
+        report = recipe.assess(result)
+        log.info("held-out quality of %s: %s", self.root.path, report)
+        self._card.publish_text(json.dumps({"folder": folder, "held_out": report}, indent=1))
+        return result
 
-    def train(self, rows: DataFrame, width: int, classes: int, **settings: object) -> None:
-        """Fit and store the models. ``settings`` go to ``LogisticRegression``.
+    def report(self) -> dict:
+        """The held-out quality, as measured when the model was trained."""
+        return self._read_card()["held_out"]
+
+    def _train(self, rows: DataFrame, recipe: Recipe, folder: str) -> None:
+        """Fit and store the folds' models.
 
         Equal examples are merged into one with their number as its weight, so each pass of the
         optimiser costs only as much as there are different ones. One featureless example per class
         is added, which yields a usable model even where a class, or every class, has none.
         """
-        prior = self.spark.range(classes, numPartitions=1).select(
-            array_to_vector(F.array_repeat(F.lit(0.0), width)).alias("features"),
+        prior = self.spark.range(recipe.classes, numPartitions=1).select(
+            F.lit(_NO_FOLD).alias("fold"),
+            array_to_vector(F.array_repeat(F.lit(0.0), recipe.width)).alias("features"),
             F.col("id").cast("double").alias("label"),
         )
+        labelled = rows.where(F.col("label").isNotNull()).select(*prior.columns)
+        examples = checkpoint(count_by(labelled.union(prior), prior.columns))
 
         def fit(fold: int) -> None:
-            examples = rows.where(F.col("label").isNotNull() & (F.col("fold") != fold))
-            training = count_by(examples.select(*prior.columns).union(prior), prior.columns)
-            learner = LogisticRegression(weightCol="count", **settings)
-            learner.fit(training).save(self._model_path(fold))
+            learner = LogisticRegression(weightCol="count", **recipe.settings)
+            learner.fit(examples.where(F.col("fold") != fold)).save(self._path(folder, fold))
 
         self._for_each_fold(fit)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add each class's probability, as the array ``chances``, using the stored models."""
-
-        def apply(fold: int) -> DataFrame:
-            model = LogisticRegressionModel.load(self._model_path(fold))
+    def _score(self, rows: DataFrame, folder: str) -> DataFrame:
+        def score(fold: int) -> DataFrame:
+            model = LogisticRegressionModel.load(self._path(folder, fold))
             scored = model.transform(rows.where(F.col("fold") == fold))
             return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
-        return union_all(self._for_each_fold(apply)).drop("features")
+        return union_all(self._for_each_fold(score))
 
-    def publish_report(self, report: dict) -> None:
-        """Log the held-out quality and store it beside the models."""
-        log.info("held-out quality of %s: %s", self.root.path, report)
-        (self.root / "report.json").publish_text(json.dumps(report, indent=1))
-
-    def report(self) -> dict:
-        """The stored quality report."""
-        return json.loads((self.root / "report.json").read_bytes())
+    def _read_card(self) -> dict:
+        return json.loads(self._card.read_bytes())
 
-    def _model_path(self, fold: int) -> str:
-        return (self.root / f"without-fold-{fold}").path
+    def _path(self, folder: str, fold: int) -> str:
+        return (self.root / folder / f"without-fold-{fold}").path
 
     def _for_each_fold(self, work: Callable[[int], T]) -> list[T]:
         with ThreadPoolExecutor(FOLDS) as pool:

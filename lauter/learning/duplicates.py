@@ -1,15 +1,18 @@
 """Learning from manual verdicts whether two listings are the same brewery."""
 
+from functools import partial
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.geo import great_circle_km, is_located
 from lauter.functions.text import empty_to_null, jaccard, trigrams_of, words_of
-from lauter.learning.crossfit import CrossFitModel, fold_of, ranking_quality
+from lauter.learning.crossfit import CrossFitModel, Recipe, fold_of, ranking_quality
 from lauter.schemas import POSITION
 from lauter.sources.scratch import checkpoint
 
+_PAIR = ("id_a", "id_b")
 _TEXTS = ("name", "brewery_type", "postal_code", "city", "state")
 _NEARNESS_SCALES_KM = (0.1, 1.0, 10.0)
 
@@ -25,10 +28,10 @@ def latest_verdicts(verdicts: DataFrame) -> DataFrame:
 
 
 def score_matches(pairs: DataFrame, silver: DataFrame, model: CrossFitModel) -> DataFrame:
-    """Train ``model`` and give each pair whose listings are in silver a ``match_probability``.
+    """Give each pair whose listings are in silver a ``match_probability``.
 
-    Pairs without a ``verdict`` are scored too, so new candidates can be passed along with the
-    examples.
+    A new ``model`` is trained on the pairs that have a ``verdict``. The others are scored too, so
+    fresh candidates can be passed along with the examples, or later on their own.
     """
     for side in "ab":
         listings = silver.select(F.col("id").alias(f"id_{side}"), F.struct("*").alias(side))
@@ -40,22 +43,27 @@ def score_matches(pairs: DataFrame, silver: DataFrame, model: CrossFitModel) ->
         for likeness in _likenesses(F.col("a"), F.col("b"))
         for part in (F.zeroifnull(likeness.cast("double")), likeness.isNull())
     ]
-    key = ("id_a", "id_b")
     rows = checkpoint(
         pairs.select(
-            *key,
+            *_PAIR,
             "verdict",
-            fold_of(*key),
+            fold_of(*_PAIR),
             F.col("verdict").cast("double").alias("label"),
             array_to_vector(F.array(*features)).alias("features"),
         )
     )
-    model.train(rows, len(features), 2, regParam=0.01, maxIter=12)
-    scores = checkpoint(
-        model.score(rows).select(*key, "verdict", F.col("chances")[1].alias("match_probability"))
+    recipe = Recipe(
+        width=len(features),
+        classes=2,
+        settings={"regParam": 0.01, "maxIter": 12},
+        present=_probabilities,
+        assess=partial(ranking_quality, outcome="verdict", score="match_probability"),
     )
-    model.publish_report(ranking_quality(scores, "verdict", "match_probability"))
-    return scores
+    return model.apply(rows, recipe)
+
+
+def _probabilities(scored: DataFrame) -> DataFrame:
+    return scored.select(*_PAIR, "verdict", F.col("chances")[1].alias("match_probability"))
 
 
 def _comparable(listing: Column) -> Column:

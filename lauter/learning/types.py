@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from lauter.functions.listings import clean_place, clean_type
 from lauter.functions.text import fold_accents, is_filled, words_of
-from lauter.learning.crossfit import CrossFitModel, fold_of
+from lauter.learning.crossfit import CrossFitModel, Recipe, fold_of
 from lauter.learning.features import facts, hash_terms
 from lauter.schemas import OPERATING_TYPES
-from lauter.sources.scratch import checkpoint
 
 _WIDTH = 2**12
 _OPTIONAL_FIELDS = ("address_1", "latitude", "phone", "website_url")
 
 
 def predict_types(records: DataFrame, model: CrossFitModel) -> DataFrame:
-    """Train ``model`` on raw records, one per id, and give each a ``predicted_type``.
+    """Give raw records, one per id, a ``predicted_type``, training ``model`` if it is new.
 
     The examples are the records whose type is a known kind of working brewery. The words of the
     name say most; which details a listing gives says a little more.
@@ -32,20 +31,24 @@ def predict_types(records: DataFrame, model: CrossFitModel) -> DataFrame:
         F.concat(words_of(fold_accents("name")), context).alias("terms"),
     ).transform(hash_terms, _WIDTH)
 
-    model.train(
-        rows, _WIDTH, len(OPERATING_TYPES), regParam=0.002, standardization=False, maxIter=12
+    recipe = Recipe(
+        width=_WIDTH,
+        classes=len(OPERATING_TYPES),
+        settings={"regParam": 0.002, "standardization": False, "maxIter": 12},
+        present=_likeliest_types,
+        assess=_accuracy,
     )
+    return model.apply(rows, recipe)
+
+
+def _likeliest_types(scored: DataFrame) -> DataFrame:
     best = F.array_position("chances", F.array_max("chances")).cast("int")
-    predictions = checkpoint(
-        model.score(rows).select(
-            "id",
-            "known_type",
-            F.element_at(types, best).alias("predicted_type"),
-            F.array_max("chances").alias("confidence"),
-        )
+    return scored.select(
+        "id",
+        "known_type",
+        F.element_at(F.lit(list(OPERATING_TYPES)), best).alias("predicted_type"),
+        F.array_max("chances").alias("confidence"),
     )
-    model.publish_report(_accuracy(predictions))
-    return predictions
 
 
 def _accuracy(predictions: DataFrame) -> dict:

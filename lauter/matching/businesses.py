@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.operators.components import connected_components
+from lauter.functions.listings import is_active
+from lauter.operators.components import connected_components, link_equals
 from lauter.operators.joins import join_groups
+from lauter.schemas import STATE_KEY
 from lauter.sources.scratch import checkpoint, materialize
 
 _SHORTEST_PHONE = 7
@@ -23,24 +25,16 @@ def web_contact(url: str) -> Column:
 
 
 def linked_groups(records: DataFrame) -> DataFrame:
-    """Every id with the lowest id and the size of the group that chains of contacts link it to.
-
-    Each id is linked to the lowest id of each of its contacts. That connects the same groups as
-    linking all holders of a contact with each other, but with one edge per holder.
-    """
+    """Every id with the lowest id and the size of the group that chains of contacts link it to."""
     raw = records.where(F.col("id") != "").select("id", "phone", "website_url").distinct()
     # A phone contact has no dot and a web contact has one, so the two kinds cannot be confused.
     either = F.explode(F.array(phone_contact("phone"), web_contact("website_url")))
     listed = materialize(raw.select("id", either.alias("contact")))
-    held = listed.where(F.col("contact").isNotNull())
-    shared = (
-        held.groupBy("contact")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where(F.col("first") != F.col("last"))
-    )
-    edges = join_groups(held, shared, ["contact"]).select("id", "first")
+    edges = link_equals(listed.where(F.col("contact").isNotNull()), "id", ["contact"])
     members = checkpoint(connected_components(edges).toDF("id", "component"))
-    groups = members.groupBy("component").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(
+        F.min("id").alias("first"), F.count("*").alias("size")
+    )
     linked = join_groups(members, groups, ["component"])
     return (
         listed.select("id")
@@ -52,3 +46,25 @@ def linked_groups(records: DataFrame) -> DataFrame:
             F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def concentration_by_state(silver: DataFrame, groups: DataFrame) -> DataFrame:
+    """How each state's active breweries are divided among the businesses of ``linked_groups``.
+
+    ``concentration`` is the Herfindahl index, the sum of the squared shares: 1 for a monopoly and
+    near 0 for many small owners. A brewery without a group is a business of its own.
+    """
+    owned = F.col("owned")
+    return (
+        silver.where(is_active())
+        .join(groups, "id", "left")
+        .groupBy(F.coalesce("group_id", "id"), *STATE_KEY)
+        .agg(F.count("*").alias("owned"))
+        .groupBy(*STATE_KEY)
+        .agg(
+            F.sum(owned).alias("active"),
+            F.count("*").alias("businesses"),
+            (F.max(owned) / F.sum(owned)).alias("largest_share"),
+            (F.sum(owned**2) / F.sum(owned) ** 2).alias("concentration"),
+        )
+    )

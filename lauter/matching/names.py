@@ -7,15 +7,17 @@ from lauter.functions.columns import all_of, holds
 from lauter.operators.similarity import edit_distance_pairs, trigram_similarity_pairs
 from lauter.schemas import CITY_KEY, STATE_KEY
 
+MAX_EDITS = 2
 
-def misspelt_twins(silver: DataFrame, max_edits: int = 2, shortest_name: int = 5) -> DataFrame:
-    """Every pair of listings in one city whose names differ by a few typing errors or by case.
+# Shorter names are not compared, as any two of them are only a few edits apart.
+SHORTEST_NAME = 5
 
-    Very short names are left out, as any two of them are only a few edits apart.
-    """
+
+def misspelt_twins(silver: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+    """Every pair of listings in one city whose names differ by a few typing errors or by case."""
     has_city = all_of(F.col(place) != "" for place in CITY_KEY)
     name = F.lower("name")
-    listings = silver.where(has_city & (F.length(name) >= shortest_name))
+    listings = silver.where(has_city & (F.length(name) >= SHORTEST_NAME))
     pairs = edit_distance_pairs(
         listings.select("id", "name", "postal_code", *CITY_KEY), "id", CITY_KEY, name, max_edits
     )

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.matching.businesses import linked_groups
+from lauter.matching.businesses import concentration_by_state, linked_groups
+from lauter.matching.masters import count_masters, with_masters
 from lauter.matching.names import misspelt_twins, similar_names
 from lauter.sources.catalog import load_table
 
@@ -20,3 +21,20 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business behind each id, from phone numbers and websites shared in any snapshot."""
     return linked_groups(load_table(spark, data_dir, "bronze_records"))
+
+
+def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many businesses own each state's active breweries, and how dominant the largest are."""
+    silver = load_table(spark, data_dir, "silver_breweries")
+    return concentration_by_state(silver, linked_listing_groups(spark, data_dir))
+
+
+def master_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing, the one that stands for its brewery, and how many that brewery has."""
+    listings = with_masters(load_table(spark, data_dir, "silver_breweries"))
+    return listings.select("id", "master_id", "listings")
+
+
+def counts_without_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts by type and country, beside what they are when each brewery counts once."""
+    return count_masters(load_table(spark, data_dir, "silver_breweries"))

@@ -1,5 +1,7 @@
 """What the matching queries must return, worked out by brute force in DuckDB SQL."""
 
+from lauter.functions.sql import IS_LOCATED
+
 # DuckDB counts edits in bytes, so the characters of each pair are first mapped to single bytes.
 DUPLICATE_LISTING_PAIRS = """
 WITH named AS (
@@ -55,3 +57,43 @@ reached(origin, id) AS (
 SELECT origin AS id, min(reached.id) AS group_id, count(*) AS group_size
 FROM reached GROUP BY origin
 """
+
+MARKET_CONCENTRATION = f"""
+WITH owners AS (
+    SELECT country, state, count(*) AS owned,
+           count(*) / sum(count(*)) OVER (PARTITION BY country, state) AS share
+    FROM silver_breweries LEFT JOIN ({LINKED_LISTING_GROUPS}) USING (id)
+    WHERE active_status = 'true' GROUP BY country, state, coalesce(group_id, id)
+)
+SELECT country, state, sum(owned)::BIGINT AS active, count(*) AS businesses,
+       max(share) AS largest_share, sum(share * share) AS concentration
+FROM owners GROUP BY ALL
+"""
+
+MASTER_LISTINGS = f"""
+WITH RECURSIVE placed AS (
+    SELECT * FROM silver_breweries
+    WHERE trim(country, ' ') <> '' AND trim(state, ' ') <> '' AND trim(city, ' ') <> ''
+      AND trim(postal_code, ' ') <> ''
+),
+links AS (
+    SELECT a.id, b.id AS other FROM placed a JOIN placed b USING (country, state, city, postal_code)
+    LEFT JOIN ({DUPLICATE_LISTING_PAIRS})
+           ON id_a = least(a.id, b.id) AND id_b = greatest(a.id, b.id)
+    WHERE edits IS NOT NULL OR (lower(a.address) = lower(b.address) AND trim(a.address, ' ') <> '')
+),
+reached(origin, id) AS (
+    SELECT id, id FROM silver_breweries
+    UNION SELECT origin, other FROM reached JOIN links USING (id)
+)
+SELECT origin AS id,
+       first(s.id ORDER BY NOT {IS_LOCATED}, trim(address, ' ') = '', s.id) AS master_id,
+       count(*) AS listings
+FROM reached JOIN silver_breweries s ON s.id = reached.id GROUP BY origin
+"""
+
+COUNTS_WITHOUT_DUPLICATES = f"""
+SELECT brewery_type, nullif(country, '') AS country, count(*) AS listings,
+       count(*) FILTER (id = master_id) AS breweries
+FROM silver_breweries JOIN ({MASTER_LISTINGS}) USING (id) GROUP BY 1, 2
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lauter.functions.columns import all_of
 from lauter.functions.signatures import signature_of
 from lauter.functions.text import grams_of
-from lauter.operators.joins import join_groups, union_all
+from lauter.operators.joins import join_groups, pair_up, union_all
 from lauter.session import shuffle_partitions
 from lauter.sources.scratch import materialize
 
@@ -48,22 +48,20 @@ def candidate_pairs(
         settled.append(inside.where(~F.col("_divide")))
         entries = divide(inside.where("_divide").drop("_size", "_divide"))
 
-    content = F.struct(*(name for name in entries.columns if name not in _FOR_DIVIDING))
+    content = [name for name in entries.columns if name not in _FOR_DIVIDING]
     entries = union_all([entries.withColumn("_size", F.lit(1)), *settled]).fillna(1, "_size")
-    indexed = entries.where("indexed").select(
-        "block", _tile_of("item", "_size").alias("tile"), content.alias("a")
-    )
-    probing = entries.select("block", _all_tiles("_size").alias("tile"), content.alias("b"))
+    indexed = entries.where("indexed").withColumn("tile", _tile_of("item", "_size"))
+    probing = entries.withColumn("tile", _all_tiles("_size"))
     # Spark cannot see how much divide() multiplies rows, so it must not choose to broadcast them.
-    return probing.join(indexed.hint("merge"), ["block", "tile"]).select("a", "b")
+    return pair_up(indexed.hint("merge"), probing, ["block", "tile"], content)
 
 
 class DistinctTexts:
     """The distinct texts of each group, so that copies of a text are compared only once.
 
     ``items`` numbers them in ``item`` and gives each its ``text``, its ``copies``, its group as a
-    first ``block``, the hashes of its ``grams`` of ``gram_length``, and their ``signature``. Rows
-    with a null group or text take no part.
+    first ``block``, the hashes of its ``grams`` of ``gram_length``, and their signature. Rows with
+    a null group or text take no part.
     """
 
     def __init__(
@@ -77,10 +75,18 @@ class DistinctTexts:
             self._rows.groupBy("text", "group")
             .agg(F.count("*").alias("copies"))
             .withColumn("grams", F.transform(grams_of("text", gram_length), _hash))
-            .withColumn("signature", signature_of("grams"))
+            .withColumns(signature_of("grams"))
             .withColumns({"item": F.monotonically_increasing_id(), "block": F.xxhash64("group")})
         )
 
+    def text_pairs(self, candidates: DataFrame) -> DataFrame:
+        """Each pair of items ``a`` and ``b`` once, with their ``copies`` and their ``text``."""
+        pairs = candidates.select("a.item", "b.item").toDF("item_a", "item_b").distinct()
+        items = self.items.select("item", F.struct("item", "copies", "text"))
+        for side in "ab":
+            pairs = join_groups(pairs, items.toDF(f"item_{side}", side), [f"item_{side}"])
+        return pairs.select("a", "b")
+
     def row_pairs(
         self, matches: DataFrame, score: Column, key: str, of_equals: Column
     ) -> DataFrame:
@@ -120,7 +126,7 @@ class DistinctTexts:
 
 
 def _hash(gram: Column) -> Column:
-    return F.xxhash64(gram)
+    return F.hash(gram)
 
 
 def _tile_of(member: str, size: str) -> Column:

@@ -5,6 +5,8 @@ same pick are merged. The graph shrinks by a constant factor per pass whatever i
 of a million nodes takes about twenty passes, and finished components cost nothing further.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def link_equals(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Edges that connect all values of ``node`` which have the same ``keys``.
+
+    Each is linked to the lowest one. That connects the same nodes as linking them all with each
+    other, but takes one edge per row.
+    """
+    shared = (
+        rows.groupBy(*keys)
+        .agg(F.min(node).alias("_first"), F.max(node).alias("_last"))
+        .where(F.col("_first") != F.col("_last"))
+    )
+    return join_groups(rows, shared, keys).select(node, "_first").toDF("a", "b")
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
     offers = edges.select(

@@ -1,11 +1,13 @@
 """Keeping one whole row per key.
 
-Both operators reduce each input partition before the shuffle, so a key that holds a third of all
-rows sends one row per task and no more.
+Every operator reduces each input partition before the shuffle, so a key that holds a third of all
+rows does not flood the task that receives it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,18 @@ def first_with_copies(rows: DataFrame, keys: Sequence[str], order_by: str) -> Da
         .select(*keys, "first.*", "copies")
         .select(*rows.columns, "copies")
     )
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on each value of a non-null numeric ``key`` once, however late its copies come.
+
+    Spark's streaming de-duplication sends every copy to the task that holds the key's state, and
+    a stream cannot be sorted. So the copies within each Arrow batch are dropped beforehand.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch if len(firsts) == len(batch) else batch.take(firsts)
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])

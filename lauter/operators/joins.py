@@ -24,6 +24,24 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], content: Sequence[str]
+) -> DataFrame:
+    """Join on ``keys``, and give the columns ``content`` of the sides as structs ``a`` and ``b``.
+
+    The structs are formed after the join. A filter on their fields is therefore pushed into the
+    join as a test on plain columns, and a pair that fails it is never built.
+    """
+    names = {side: {column: f"{side}_{column}" for column in content} for side in "ab"}
+    left = left.select(*keys, *content).withColumnsRenamed(names["a"])
+    right = right.select(*keys, *content).withColumnsRenamed(names["b"])
+    structs = (
+        F.struct(*(F.col(new).alias(old) for old, new in names[side].items())).alias(side)
+        for side in "ab"
+    )
+    return left.join(right, list(keys)).select(*structs)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -7,8 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import all_of
-from lauter.functions.signatures import surely_missing
+from lauter.functions.signatures import SIGNATURE, surely_missing
 from lauter.functions.text import jaccard, trigrams_of
 from lauter.operators.blocking import BLOCK_SIZE, DistinctTexts, candidate_pairs
 from lauter.operators.joins import join_groups
@@ -19,8 +18,8 @@ from lauter.sources.scratch import materialize
 _DEEPEST_PREFIX = 3
 
 # What an entry keeps however often its block is divided.
-_TEXT_ENTRY = ("item", "copies", "text", "signature", "surplus")
-_SET_ENTRY = ("item", "copies", "text", "signature", "size")
+_TEXT_ENTRY = ("item", "copies", "text", *SIGNATURE, "surplus")
+_SET_ENTRY = ("item", *SIGNATURE, "size")
 
 
 def edit_distance_pairs(
@@ -46,10 +45,7 @@ def edit_distance_pairs(
     )
     a, b = F.col("a"), F.col("b")
     # An edit destroys at most two bigrams.
-    can_match = all_of(
-        surely_missing(one["signature"], other["signature"]) <= 2 * max_edits
-        for one, other in ((a, b), (b, a))
-    )
+    can_match = (surely_missing(a, b) <= 2 * max_edits) & (surely_missing(b, a) <= 2 * max_edits)
     edits = F.levenshtein(a["text"], b["text"], max_edits)
     matches = candidate_pairs(seeds, partial(_by_segment, max_edits=max_edits), block_size).where(
         can_match & ((b["surplus"] > 0) | (a["item"] < b["item"])) & (edits > 0)
@@ -112,13 +108,14 @@ def trigram_similarity_pairs(
     )
     a, b = F.col("a"), F.col("b")
     is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["item"] < b["item"]))
-    not_missing = b["size"] - surely_missing(b["signature"], a["signature"])
-    most = F.least(a["most"], b["most"], not_missing)
-    can_match = _reaches(most, a["size"] + b["size"], bar / (1 + bar))
-    similarity = jaccard(trigrams_of(a["text"]), trigrams_of(b["text"]))
-    matches = candidate_pairs(seeds, partial(_by_rare_gram, bar=bar), block_size).where(
-        can_match & is_smaller & (similarity >= threshold)
+    not_missing = (a["size"] - surely_missing(a, b), b["size"] - surely_missing(b, a))
+    most = F.least(a["most"], b["most"], *not_missing)
+    candidates = candidate_pairs(seeds, partial(_by_rare_gram, bar=bar), block_size).where(
+        is_smaller & _reaches(most, a["size"] + b["size"], bar / (1 + bar))
     )
+    # Two long texts meet in hundreds of blocks, so they are fetched and compared only afterwards.
+    similarity = jaccard(trigrams_of(a["text"]), trigrams_of(b["text"]))
+    matches = texts.text_pairs(candidates).where(similarity >= threshold)
     return texts.row_pairs(matches, similarity, key, F.lit(1.0))
 
 
@@ -131,10 +128,12 @@ def _by_rare_gram(entries: DataFrame, bar: Fraction) -> DataFrame:
     """
     grams = entries.select("block", "item", F.explode("rest").alias("gram"))
     frequencies = grams.groupBy("gram", "block").count()
+    # The count goes in front of the 32-bit hash, because numbers sort far faster than structs.
+    by_rarity = F.shiftleft("count", 32) + F.pmod("gram", 2**32)
     ranked = (
-        join_groups(grams, frequencies, ["gram", "block"])
+        join_groups(grams, materialize(frequencies), ["gram", "block"])
         .groupBy("item", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("rest"))
+        .agg(F.sort_array(F.collect_list(by_rarity)).alias("rest"))
     )
     ordered = materialize(entries.drop("rest").join(ranked, ["item", "block"]))
     rest, passed, size = F.col("rest"), F.col("passed"), F.col("size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lauter.errors import VerificationError
 from lauter.operators.joins import join_groups
 from lauter.operators.ranking import number_rows
-from lauter.sources.scratch import checkpoint
+from lauter.sources.scratch import checkpoint, materialize
 from lauter.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def compact(
     places = table.partition_by
     version = table.current()
     rows = table.read(version)
-    before = checkpoint(_inventory(rows, places, "rows_before", "files_before"))
+    before = materialize(_inventory(rows, places, "rows_before", "files_before"))
     needed = before.select(*places, F.ceil(F.col("rows_before") / rows_per_file).alias("_files"))
     files, most = needed.agg(F.sum("_files"), F.max("_files")).fillna(0).first()
 

@@ -87,7 +87,7 @@ def refresh_partitions(bronze: Bronze, silver: SilverTable) -> DataFrame:
     snapshot = bronze.latest()
     with reading_whole(bronze, snapshot) as read:
         new = materialize(clean_snapshot(read.rows))
-    comparison = checkpoint(compare_partitions(silver.read(), new))
+    comparison = materialize(compare_partitions(silver.read(), new))
     changed = comparison.where(F.col("action") != "untouched").select(*STATE_KEY)
     stale = [tuple(partition) for partition in changed.collect()]
     if stale:

@@ -10,7 +10,7 @@ from lauter.operators.joins import join_groups
 from lauter.operators.summaries import count_by
 from lauter.plans.crawls import HTTP_OK, pages_read, summarize_crawls
 from lauter.schemas import VALUE_FIELDS
-from lauter.sources.scratch import checkpoint
+from lauter.sources.scratch import checkpoint, materialize
 from lauter.sources.timeline import COPY_KEY, Timeline
 
 _DROPPED, _CLOSED, _ACTIVE = range(3)
@@ -43,7 +43,7 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
 
     An id comes twice when the directory changes during a crawl and its pages shift.
     """
-    crawls = checkpoint(summarize_crawls(responses))
+    crawls = materialize(summarize_crawls(responses))
     ids = F.from_json("body", "array<struct<id: string>>")["id"].alias("ids")
     repeats = (
         pages_read(responses, crawls, ids)
@@ -100,7 +100,7 @@ def find_id_conflicts(records: DataFrame) -> DataFrame:
     """
     key = ["id", "object_key"]
     identified = records.where(F.col("id").isNotNull())
-    repeated = count_by(identified, key).where(F.col("count") > 1).select(*key)
+    repeated = materialize(count_by(identified, key).where(F.col("count") > 1).select(*key))
     return (
         join_groups(identified, repeated, key, "left_semi")
         .groupBy(*key, *VALUE_FIELDS)

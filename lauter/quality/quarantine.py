@@ -8,6 +8,7 @@ from lauter.functions.listings import is_complete
 from lauter.operators.joins import join_groups
 from lauter.schemas import BOOLEAN, RAW_SCHEMA, REQUIRED_FIELDS, STRING, schema_of
 from lauter.sources.bronze import Bronze
+from lauter.sources.scratch import materialize
 from lauter.sources.timeline import COPY_KEY, Timeline
 from lauter.sources.versioned import VersionedTable
 
@@ -19,7 +20,7 @@ def rejected_records(timeline: Timeline) -> DataFrame:
     that is lost although the snapshot describes it in full.
     """
     records = timeline.records()
-    repeated = (
+    repeated = materialize(
         records.where(F.col("id").isNotNull())
         .groupBy(*COPY_KEY)
         .agg(
@@ -61,5 +62,5 @@ def quarantine_rejects(bronze: Bronze, path: str) -> DataFrame:
 
 def _quarantine_table(spark: SparkSession, path: str, records: DataFrame) -> VersionedTable:
     origin = schema_of(seq=records.schema["seq"].dataType, object_key=STRING)
-    schema = schema_of(origin, RAW_SCHEMA, reason=STRING, missing_fields=STRING, recoverable=BOOLEAN)
-    return VersionedTable(spark, path, schema, ["object_key"])
+    findings = schema_of(reason=STRING, missing_fields=STRING, recoverable=BOOLEAN)
+    return VersionedTable(spark, path, schema_of(origin, RAW_SCHEMA, findings), ["object_key"])

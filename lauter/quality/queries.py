@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.plans.gold import TYPE_KEY
-from lauter.quality import audits, drift, profiles
+from lauter.quality import audits, drift, profiles, repairs
 from lauter.quality.quarantine import quarantine_rejects
 from lauter.quality.sampling import stratified_sample
 from lauter.quality.validation import validate_silver
@@ -60,6 +60,23 @@ def domain_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The right position of breweries whose coordinates were swapped or lost a sign."""
+    return repairs.repair_coordinates(
+        load_table(spark, data_dir, "silver_breweries"), load_table(spark, data_dir, "known_places")
+    )
+
+
+def type_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The undocumented brewery types that split the gold counts, and what each probably means."""
+    return repairs.repair_types(load_table(spark, data_dir, "bronze_records"))
+
+
+def city_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A city for breweries that lack one, taken from others with the same postal code."""
+    return repairs.repair_cities(load_table(spark, data_dir, "silver_breweries"))
+
+
 def volume_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's records per snapshot, flagged where they depart from recent snapshots."""
     return drift.volume_drift(Timeline.load(spark, data_dir))

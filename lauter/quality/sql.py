@@ -169,3 +169,50 @@ SELECT object_key, pairs.* EXCLUDE (step),
        sum(abs(share - previous_share)) OVER (PARTITION BY step) / 2 AS distance
 FROM pairs JOIN snapshots USING (step) WHERE step > 1
 """
+
+COORDINATE_REPAIRS = """
+WITH tries AS (
+    SELECT *, unnest([
+        {turn: 0, slip: NULL, north: latitude, east: longitude},
+        {turn: 1, slip: 'swapped', north: longitude, east: latitude},
+        {turn: 2, slip: 'latitude_sign', north: -latitude, east: longitude},
+        {turn: 3, slip: 'longitude_sign', north: latitude, east: -longitude},
+        {turn: 4, slip: 'both_signs', north: -latitude, east: -longitude}
+    ], recursive := true)
+    FROM silver_breweries
+)
+SELECT id, latitude, longitude, slip, north AS repaired_latitude, east AS repaired_longitude
+FROM tries JOIN known_places USING (country, state)
+WHERE north BETWEEN min_latitude AND max_latitude AND east BETWEEN min_longitude AND max_longitude
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY turn) = 1 AND turn > 0
+"""
+
+# DuckDB counts edits in bytes, so characters outside ASCII are first made a single byte.
+TYPE_REPAIRS = f"""
+WITH strange AS (
+    SELECT {CLEAN_TYPE} AS kind, count(*) AS records FROM bronze_records
+    WHERE {CLEAN_TYPE} NOT IN {BREWERY_TYPES} GROUP BY kind
+),
+near AS (
+    SELECT kind, known,
+           levenshtein(regexp_replace(kind, '[^[:ascii:]]', '?', 'g'), known)::INTEGER AS edits
+    FROM strange, unnest({list(BREWERY_TYPES)}) AS types(known)
+    WHERE edits <= 2 AND 2 * edits < length(known)
+)
+SELECT kind AS brewery_type, records, known AS suggested_type, edits
+FROM strange LEFT JOIN near USING (kind)
+QUALIFY row_number() OVER (PARTITION BY kind ORDER BY edits, known) = 1
+"""
+
+CITY_REPAIRS = """
+WITH coded AS (
+    SELECT * FROM silver_breweries WHERE trim(country, ' ') <> '' AND trim(postal_code, ' ') <> ''
+),
+named AS (
+    SELECT country, postal_code, city AS suggested_city, count(*) AS votes,
+           count(*) / sum(count(*)) OVER (PARTITION BY country, postal_code) AS share
+    FROM coded WHERE trim(city, ' ') <> '' GROUP BY country, postal_code, city
+)
+SELECT id, named.* FROM coded JOIN named USING (country, postal_code)
+WHERE coalesce(trim(city, ' '), '') = '' AND share > 0.5
+"""

@@ -3,20 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import all_of
+from lauter.functions.columns import ColumnOrName, all_of
 from lauter.functions.geo import box_contains, is_located
 from lauter.functions.text import shape_of
-from lauter.schemas import BREWERY_TYPES, STATE_KEY
+from lauter.operators.cleaning import require
+from lauter.operators.joins import join_groups
+from lauter.schemas import BREWERY_TYPES, POSITION, STATE_KEY
 from lauter.sources.tables import store_table, write_table
 
 BOUNDS = ("min_latitude", "max_latitude", "min_longitude", "max_longitude")
 
 
+def with_known_areas(silver: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the postal ``masks`` and the bounding ``boxes`` of each row's state; null if unknown.
+
+    The few areas of each state are gathered into one row first, so no brewery is repeated.
+    """
+    has_box = all_of(F.col(bound).isNotNull() for bound in BOUNDS)
+    states = require(places, STATE_KEY).groupBy(*STATE_KEY).agg(
+        F.array_compact(F.flatten(F.collect_set("postal_masks"))).alias("masks"),
+        F.collect_set(F.when(has_box, F.struct(*BOUNDS))).alias("boxes"),
+    )
+    return join_groups(silver, states, STATE_KEY, "left")
+
+
+def is_in_state(latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """Whether one of the row's ``boxes`` holds the point."""
+    return F.exists("boxes", lambda box: box_contains(box, latitude, longitude))
+
+
 def _rules() -> dict[str, Column]:
-    """Per rule, whether a silver row joined to its state's ``masks`` and ``boxes`` breaks it."""
+    """Per rule, whether a silver row with its known areas breaks it."""
     masks, boxes = F.col("masks"), F.col("boxes")
     has_coordinate = F.col("latitude").isNotNull() | F.col("longitude").isNotNull()
-    is_inside = F.exists(boxes, lambda box: box_contains(box, "latitude", "longitude"))
     fits_a_mask = F.array_contains(masks, shape_of("postal_code"))
     return {
         "blank_name": F.trim("name") == "",
@@ -24,23 +43,15 @@ def _rules() -> dict[str, Column]:
         "unknown_place": boxes.isNull(),
         "postal_format": (F.array_size(masks) > 0) & ~fits_a_mask,
         "bad_coordinates": has_coordinate & ~is_located(),
-        "outside_state": is_located() & (F.array_size(boxes) > 0) & ~is_inside,
+        "outside_state": is_located() & (F.array_size(boxes) > 0) & ~is_in_state(*POSITION),
     }
 
 
 def find_violations(silver: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per brewery ``id`` and broken ``rule``.
-
-    The few areas of each state are gathered into one row, so all rules take a single join.
-    """
-    has_box = all_of(F.col(bound).isNotNull() for bound in BOUNDS)
-    states = places.groupBy(F.struct(*STATE_KEY).alias("place")).agg(
-        F.array_compact(F.flatten(F.collect_set("postal_masks"))).alias("masks"),
-        F.collect_set(F.when(has_box, F.struct(*BOUNDS))).alias("boxes"),
-    )
+    """One row per brewery ``id`` and broken ``rule``."""
     broken = F.array(*(F.when(condition, rule) for rule, condition in _rules().items()))
     return (
-        silver.join(states.select("place.*", "masks", "boxes"), list(STATE_KEY), "left")
+        with_known_areas(silver, places)
         .select("id", F.explode(broken).alias("rule"))
         .where(F.col("rule").isNotNull())
     )

@@ -5,7 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM interprets methods of more than 8,000 bytes. Spark splits such code only if told to.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -32,7 +32,7 @@ _WAVE_SCHEMA = schema_of(RESPONSE_SCHEMA, ends_crawl=BOOLEAN)
 _WAVE_ARROW_SCHEMA = to_arrow_schema(_WAVE_SCHEMA)
 _IDS_PER_CRAWL = 10**9
 
-# This is the only Python that executors run. Sending it along spares them the installation.
+# Sending this module along with the tasks spares executors the installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -78,7 +78,9 @@ class PagedSource:
     pause_seconds: float = 1.0
     pages_per_task: int = 1000
 
-    def read_from(self, starts: Iterable[pa.RecordBatch], crawl_id: int) -> Iterator[pa.RecordBatch]:
+    def read_from(
+        self, starts: Iterable[pa.RecordBatch], crawl_id: int
+    ) -> Iterator[pa.RecordBatch]:
         """One task's responses, given its first page in the column ``id``."""
         for start in (page for batch in starts for page in batch["id"].to_pylist()):
             for turn in range(self.pages_per_task):

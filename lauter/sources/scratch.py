@@ -26,10 +26,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, which suits large results and loops.
+    """Like ``checkpoint``, but as a Parquet table, which suits joins, large results and loops.
 
-    Spark then prunes columns and plans with the true size. A checkpoint keeps the size estimate of
-    the plan behind it, and over repeated joins that estimate grows without bound.
+    Spark then prunes columns and plans with the true size: it broadcasts the table if that is
+    under the session's threshold, and shuffles it otherwise. A checkpoint keeps the size estimate
+    of the plan behind it, and over repeated joins that estimate grows without bound.
     """
     return store_table(rows, scratch_path(rows.sparkSession, "table"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lauter.session import preferring, shuffle_partitions
+from lauter.session import COMPILABLE_CODE, preferring, shuffle_partitions
 
 # A partitioned write pays per file, not per byte, so even a small table should use every core.
 _KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -25,13 +25,14 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     Rows are rebalanced on the partition columns: a small partition becomes one file, and a very
     large one is split between as many tasks as it needs.
     """
-    if not partition_by:
-        rows.write.mode("overwrite").parquet(path)
-        return
-    slots = max(_SHUFFLE_SLOTS, shuffle_partitions(rows.sparkSession))
-    writer = rows.hint("rebalance", slots, *partition_by).write.partitionBy(*partition_by)
-    with preferring(rows.sparkSession, _KEEP_WRITERS_APART):
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    spark, settings = rows.sparkSession, COMPILABLE_CODE
+    if partition_by:
+        slots = max(_SHUFFLE_SLOTS, shuffle_partitions(spark))
+        rows = rows.hint("rebalance", slots, *partition_by)
+        settings = settings | _KEEP_WRITERS_APART
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with preferring(spark, settings):
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

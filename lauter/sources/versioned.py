@@ -59,12 +59,13 @@ class VersionedTable:
         self.root = Location(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._last_seen = 0
 
     def current(self) -> Version:
         """The newest committed version. A finished plain Parquet table counts as version 0."""
-        commits = (self.root / "_commits").names()
-        if commits:
-            return Version(**json.loads((self.root / "_commits" / commits[-1]).read_bytes()))
+        number = self._newest_number()
+        if number:
+            return Version(**json.loads(self._commit_file(number).read_bytes()))
         if (self.root / "_SUCCESS").exists():
             parts = [name for name in self.root.names() if not _VERSION_FOLDER.fullmatch(name)]
             return Version(folders={"": parts} if parts else {})
@@ -146,7 +147,19 @@ class VersionedTable:
     def commit(self, draft: Version, **notes: Any) -> None:
         """Publish a draft. This fails if another one was published since it was begun."""
         record = json.dumps(asdict(Version(draft.number, draft.folders, notes)), indent=1)
-        (self.root / "_commits" / f"{draft.number:08d}.json").publish_text(record)
+        self._commit_file(draft.number).publish_text(record)
+
+    def _commit_file(self, number: int) -> Location:
+        return self.root / f"_commits/{number:08d}.json"
+
+    def _newest_number(self) -> int:
+        """The commits are listed only once, as a stream adds one with every batch."""
+        if not self._last_seen:
+            names = (self.root / "_commits").names()
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._commit_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def _parts_without(self, folder: str, parts: list[str], stale: set[Partition]) -> list[str]:
         """The partition folders in or below ``parts`` that are not ``stale``."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lauter.functions.json_text import split_objects, to_json_line
+from lauter.operators.dedup import first_arrivals
 from lauter.plans.crawls import HTTP_OK, records_in_response
 from lauter.schemas import (
     BIGINT,
@@ -58,7 +59,7 @@ class ContinuousLanding:
         line = F.when(is_readable, to_json_line("text", **origin)).otherwise(F.col("text"))
         kind = F.when(records_in_response().isNull(), "quarantine").otherwise("record")
         return (
-            responses.dropDuplicates(["response_id"])
+            first_arrivals(responses, "response_id")
             .withColumn("kind", kind)
             .select("*", F.posexplode(texts).alias("index", "text"))
             .withColumn("position", F.col("index") + 1)
@@ -95,14 +96,14 @@ class SourceHealth:
         self.path = path
         self.window = window
         self.alert_percent = alert_percent
-        self.table = UpsertTable(spark, f"{path}/health", _HEALTH_SCHEMA, ["crawl_id", "window_start"])
+        key = ["crawl_id", "window_start"]
+        self.table = UpsertTable(spark, f"{path}/health", _HEALTH_SCHEMA, key)
 
     def job(self, responses: DataFrame) -> DataStreamWriter:
         """The job for a stream of responses. Each batch writes only the windows that it changed."""
         failures = F.col("timeouts") + F.col("errors")
         return (
-            responses.drop("body", "page")
-            .dropDuplicates(["response_id"])
+            first_arrivals(responses.drop("body", "page"), "response_id")
             .groupBy("crawl_id", F.window("fetched_at", self.window)["start"].alias("window_start"))
             .agg(
                 F.count("*").alias("responses"),

@@ -1,4 +1,4 @@
-"""A keyed table that takes each micro-batch at the cost of the batch, not of the table."""
+"""A keyed table that a micro-batch updates by appending to it instead of rewriting it."""
 
 from collections.abc import Sequence
 
