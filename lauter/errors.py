@@ -27,3 +27,7 @@ class TableNotFoundError(LauterError, FileNotFoundError):
 
 class VerificationError(LauterError):
     """Freshly written files do not hold what was meant to be written."""
+
+
+class MissingSettingError(LauterError):
+    """A job needs a folder or another setting that it was not given."""

@@ -11,25 +11,20 @@ from lauter.learning.types import predict_types
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.catalog import load_table
 from lauter.sources.scratch import scratch_path
-from lauter.sources.timeline import Timeline
-
-
-def _newest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = BronzeTables.load(spark, data_dir)
-    return Timeline(bronze, [bronze.latest()]).first_copies()
+from lauter.sources.timeline import newest_records
 
 
 def predict_brewery_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest type of every brewery in the newest snapshot, beside the type it states."""
     model = CrossFitModel(spark, scratch_path(spark, "type-model"))
-    return predict_types(_newest_records(spark, data_dir), model)
+    return predict_types(newest_records(BronzeTables.load(spark, data_dir)), model)
 
 
 def closure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each active silver brewery's chance of closing, learned from the newest snapshot."""
     model = CrossFitModel(spark, scratch_path(spark, "closure-model"))
     silver = load_table(spark, data_dir, "silver_breweries")
-    return score_closure_risk(silver, _newest_records(spark, data_dir), model)
+    return score_closure_risk(silver, newest_records(BronzeTables.load(spark, data_dir)), model)
 
 
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

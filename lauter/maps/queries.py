@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.functions.geo import is_located
-from lauter.functions.listings import is_active
 from lauter.maps import placement, views
 from lauter.maps.districts import find_districts
 from lauter.maps.neighbours import nearest_neighbours
@@ -14,7 +12,7 @@ from lauter.sources.tables import store_table
 
 
 def _active_on_the_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "silver_breweries").where(is_active() & is_located())
+    return views.active_and_located(load_table(spark, data_dir, "silver_breweries"))
 
 
 def nearest_active_brewery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ from lauter.schemas import STATE_KEY
 _QUANTILE_ACCURACY = 2000
 
 
+def active_and_located(silver: DataFrame) -> DataFrame:
+    """The breweries that are open and have a usable position."""
+    return silver.where(is_active() & is_located())
+
+
 def grid_density(silver: DataFrame, zooms: Sequence[int] = (1, 4, 16)) -> DataFrame:
     """Breweries and their commonest type per occupied cell, for each number of cells per degree."""
     cell = ["cells_per_degree", "cell_y", "cell_x"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lauter.errors import EmptySnapshotError
 from lauter.operators.joins import join_groups, union_all
-from lauter.plans.gold import MART_SCHEMAS, TYPE_KEY
+from lauter.plans.gold import MART_SCHEMAS, TYPE_KEY, breweries_by_type_country
 from lauter.plans.silver import SilverTable, as_partitioned, clean_snapshot, reading_whole
 from lauter.schemas import SILVER_SCHEMA, STATE_KEY, STRING, schema_of
 from lauter.sources.bronze import Bronze
@@ -147,6 +147,18 @@ def update_type_counts(counts: TypeCounts, old: DataFrame, new: DataFrame, stamp
     return ledger
 
 
+def advance_type_counts(counts: TypeCounts, bronze: Bronze, start: DataFrame) -> DataFrame:
+    """Bring the stored counts up to the newest snapshot, and return the ledger.
+
+    Counts that have not reached any snapshot yet begin as those of the silver rows ``start``.
+    """
+    newest, reached = bronze.latest(), counts.note("snapshot")
+    if reached is None:
+        counts.replace(breweries_by_type_country(start))
+    old = start if reached is None else clean_snapshot(bronze.records([bronze.find(reached)]))
+    return update_type_counts(counts, old, clean_snapshot(bronze.records([newest])), newest.stamp)
+
+
 def _fingerprint() -> Column:
     """Aggregate: two independent sums of row hashes, which do not depend on the order of rows."""
     # The hash skips nulls, so the null flags keep a value from passing for its neighbour's.

@@ -90,13 +90,9 @@ def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the stored counts by type and country on to the newest snapshot; return the ledger."""
-    bronze = BronzeTables.load(spark, data_dir)
-    newest = bronze.latest()
-    old = load_table(spark, data_dir, "silver_breweries")
     counts = incremental.TypeCounts(spark, scratch_path(spark, "counts"))
-    counts.replace(gold.breweries_by_type_country(old))
-    new = clean_snapshot(bronze.records([newest]))
-    return incremental.update_type_counts(counts, old, new, newest.stamp)
+    old = load_table(spark, data_dir, "silver_breweries")
+    return incremental.advance_type_counts(counts, BronzeTables.load(spark, data_dir), old)
 
 
 def medallion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lauter.functions.listings import clean_place
 from lauter.functions.text import is_ascii
 from lauter.operators.summaries import commonest, count_by
-from lauter.schemas import CITY_KEY
+from lauter.schemas import CITY_KEY, RECORD_FIELDS
 
 
-def profile_columns(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def profile_columns(
+    rows: DataFrame, keys: Sequence[str] = ("object_key",), fields: Sequence[str] = RECORD_FIELDS
+) -> DataFrame:
     """Per group and text field: nulls, blanks, distinct values, lengths and the commonest value."""
     value = F.col("value")
 

@@ -1,6 +1,6 @@
 """Keeping the records that silver would drop without a word."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import holds
@@ -51,7 +51,7 @@ def rejected_records(timeline: Timeline) -> DataFrame:
 
 def quarantine_rejects(bronze: Bronze, path: str) -> DataFrame:
     """Add the rejects of all snapshots not yet examined to the table at ``path``; return it."""
-    table = _quarantine_table(bronze.spark, path, bronze.records([]))
+    table = _quarantine_table(bronze, path)
     done = table.note("snapshots", [])
     new = [snapshot for snapshot in bronze.snapshots() if snapshot.object_key not in done]
     if new:
@@ -60,7 +60,8 @@ def quarantine_rejects(bronze: Bronze, path: str) -> DataFrame:
     return table.read()
 
 
-def _quarantine_table(spark: SparkSession, path: str, records: DataFrame) -> VersionedTable:
-    origin = schema_of(seq=records.schema["seq"].dataType, object_key=STRING)
+def _quarantine_table(bronze: Bronze, path: str) -> VersionedTable:
+    origin = schema_of(seq=bronze.seq_type, object_key=STRING)
     findings = schema_of(reason=STRING, missing_fields=STRING, recoverable=BOOLEAN)
-    return VersionedTable(spark, path, schema_of(origin, RAW_SCHEMA, findings), ["object_key"])
+    schema = schema_of(origin, RAW_SCHEMA, findings)
+    return VersionedTable(bronze.spark, path, schema, ["object_key"])

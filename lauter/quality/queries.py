@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.plans.gold import TYPE_KEY
 from lauter.quality import audits, drift, profiles, repairs
 from lauter.quality.quarantine import quarantine_rejects
-from lauter.quality.sampling import stratified_sample
+from lauter.quality.sampling import sample_for_checking
 from lauter.quality.validation import validate_silver
-from lauter.schemas import RECORD_FIELDS
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.catalog import load_table
 from lauter.sources.scratch import scratch_path
@@ -42,8 +40,7 @@ def rejected_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every raw field in every stored object."""
-    records = load_table(spark, data_dir, "bronze_records")
-    return profiles.profile_columns(records, ["object_key"], RECORD_FIELDS)
+    return profiles.profile_columns(load_table(spark, data_dir, "bronze_records"))
 
 
 def place_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +86,4 @@ def type_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty breweries of every type and country to check by hand, with their weights."""
-    silver = load_table(spark, data_dir, "silver_breweries")
-    sample = stratified_sample(silver, TYPE_KEY, "id", size=20)
-    return sample.select(*TYPE_KEY, "draw", "id", "name", "stratum_size", "weight")
+    return sample_for_checking(load_table(spark, data_dir, "silver_breweries"))

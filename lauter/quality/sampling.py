@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lauter.operators.joins import join_groups
 from lauter.operators.ranking import top_k_per_group
 from lauter.operators.summaries import count_by
+from lauter.plans.gold import TYPE_KEY
 
 
 def stratified_sample(
@@ -22,3 +23,9 @@ def stratified_sample(
     sizes = count_by(rows, strata, into="stratum_size")
     weight = F.col("stratum_size") / F.least(F.col("stratum_size"), F.lit(size))
     return join_groups(drawn, sizes, strata).withColumn("weight", weight)
+
+
+def sample_for_checking(silver: DataFrame, size: int = 20) -> DataFrame:
+    """``size`` breweries of every type and country, so that rare ones are checked too."""
+    sample = stratified_sample(silver, TYPE_KEY, "id", size)
+    return sample.select(*TYPE_KEY, "draw", "id", "name", "stratum_size", "weight")

@@ -30,9 +30,13 @@ class IdSketches(VersionedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, _SKETCH_SCHEMA)
 
+    def object_keys(self) -> list[str]:
+        """The objects that have been sketched."""
+        return [row.object_key for row in self.read().select("object_key").distinct().collect()]
+
     def add(self, records: DataFrame) -> None:
         """Sketch the objects in ``records`` that have no sketches yet. Pass objects whole."""
-        known = [row.object_key for row in self.read().select("object_key").distinct().collect()]
+        known = self.object_keys()
         # The sketch would skip an empty id, but it counts the id's hash.
         sketch = F.hll_sketch_agg(F.xxhash64("id"), _SKETCH_BITS)
         self.append(

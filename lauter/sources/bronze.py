@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from lauter.errors import SnapshotNotFoundError
 from lauter.operators.joins import union_all
@@ -42,7 +43,7 @@ class Snapshot:
 
     @property
     def stamp(self) -> str:
-        """Text that names the snapshot and sorts like its age, for tables to note what they hold."""
+        """Text that names the snapshot and sorts by age, for tables to note what they hold."""
         return f"{self.last_modified.isoformat(timespec='microseconds')} {self.object_key}"
 
 
@@ -62,6 +63,8 @@ def snapshots_in(listing: DataFrame) -> list[Snapshot]:
 class Bronze(ABC):
     """A history of snapshots, of which only those whose key starts with ``prefix`` count."""
 
+    seq_type: DataType
+
     def __init__(self, spark: SparkSession, prefix: str) -> None:
         self.spark = spark
         self.prefix = prefix
@@ -74,7 +77,7 @@ class Bronze(ABC):
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The raw fields of the snapshots' records, with ``object_key`` and ``seq``.
 
-        Within a snapshot, ``seq`` sorts in order of arrival.
+        Within a snapshot, ``seq`` sorts in order of arrival. Its type is ``seq_type``.
         """
 
     def snapshots(self, skip_empty: bool = False) -> list[Snapshot]:
@@ -97,6 +100,13 @@ class Bronze(ABC):
             raise SnapshotNotFoundError(f"bronze has no finished snapshot named {self.prefix}*")
         return snapshots[-1]
 
+    def find(self, stamp: str) -> Snapshot:
+        """The snapshot with this stamp."""
+        for snapshot in self.snapshots():
+            if snapshot.stamp == stamp:
+                return snapshot
+        raise SnapshotNotFoundError(f"bronze no longer holds the snapshot {stamp}")
+
     def counted(self, snapshots: Sequence[Snapshot]) -> list[Snapshot]:
         """The snapshots with ``records`` filled in. Those that lack it are counted in one scan."""
         unknown = [snapshot for snapshot in snapshots if snapshot.records is None]
@@ -112,6 +122,8 @@ class Bronze(ABC):
 class BronzeTables(Bronze):
     """Bronze as a listing of objects and a table of the records of all of them."""
 
+    seq_type = BIGINT
+
     def __init__(self, listing: DataFrame, rows: DataFrame, prefix: str = SNAPSHOT_PREFIX) -> None:
         super().__init__(listing.sparkSession, prefix)
         self.listing = listing
@@ -146,6 +158,8 @@ class BronzeStore(Bronze):
     JSON array or JSON Lines.
     """
 
+    seq_type = schema_of(page=BIGINT, position=BIGINT)
+
     def __init__(self, spark: SparkSession, path: str, prefix: str = SNAPSHOT_PREFIX) -> None:
         super().__init__(spark, prefix)
         self.root = Location(spark, path)
@@ -164,7 +178,7 @@ class BronzeStore(Bronze):
         return self.spark.readStream.schema(_CATALOG_SCHEMA).json(catalog.path)
 
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
-        """The records, also with ``crawl_id`` and the ``page`` and ``position`` that make ``seq``."""
+        """The records, also with their ``crawl_id``, ``page`` and ``position``."""
         scans = [self._read_file(snapshot) for snapshot in snapshots if snapshot.folder is None]
         scans.append(self._read_folders([one for one in snapshots if one.folder and one.records]))
         arrival = (F.col("_page").alias("page"), F.col("_position").alias("position"))

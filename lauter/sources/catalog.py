@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter import schemas
+from lauter.sources.tables import FILES_PER_BATCH, stream_files
 
 TABLES = {
     "api_pages": schemas.RESPONSE_SCHEMA,
@@ -21,12 +22,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Read an input table as a stream, in which each new Parquet file arrives once."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read an input table as a stream."""
     # A stream cannot start at a single file, but it can start at a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], files_per_batch)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

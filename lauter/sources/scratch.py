@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.errors import LauterError
+from lauter.errors import MissingSettingError
 from lauter.sources.tables import store_table
 
 _SETTING = "spark.checkpoint.dir"
@@ -49,7 +49,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     """A temporary folder that goes when the process ends. Only a one-machine session may use it."""
     if not master.startswith("local"):
-        raise LauterError(f"set {_SETTING} to a folder that every executor can reach")
+        raise MissingSettingError(f"set {_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="lauter-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

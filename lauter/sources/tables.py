@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from lauter.session import COMPILABLE_CODE, preferring, shuffle_partitions
 
+FILES_PER_BATCH = 1000
+
 # A partitioned write pays per file, not per byte, so even a small table should use every core.
 _KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -44,6 +46,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Read a Parquet table as a stream, in which each new file arrives once."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite an unpartitioned Parquet table and return it as stored."""
     write_table(rows, path)

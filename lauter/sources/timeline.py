@@ -77,3 +77,8 @@ class Timeline:
         """Replace ``step`` by leading columns of ``steps``. Rows with another step are dropped."""
         others = [column for column in rows.columns if column != "step"]
         return rows.join(self.steps.select("step", *columns), "step").select(*columns, *others)
+
+
+def newest_records(bronze: Bronze) -> DataFrame:
+    """The first raw record of each non-null id in the newest snapshot."""
+    return Timeline(bronze, [bronze.latest()]).first_copies()

@@ -9,8 +9,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lauter.functions.listings import clean_place, clean_type, is_closed, is_complete
+from lauter.operators.cleaning import require
 from lauter.operators.dedup import first_per_key
 from lauter.operators.joins import union_all
 from lauter.plans.gold import TYPE_KEY
@@ -24,13 +26,12 @@ from lauter.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from lauter.sources.bronze import Bronze
+from lauter.sources.bronze import Bronze, snapshots_in
 from lauter.sources.scratch import checkpoint
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.upserts import UpsertTable
 
-_ORIGIN = schema_of(OBJECT_SCHEMA, seq=BIGINT)
 _GROUP = schema_of(brewery_type=STRING, country=STRING)
 _ALERT_SCHEMA = schema_of(
     id=STRING, object_key=STRING, changed_at=TIMESTAMP, previous_key=STRING, event=STRING
@@ -41,6 +42,15 @@ def _current_first() -> list[Column]:
     return [F.desc("last_modified"), F.desc("object_key"), F.asc("seq")]
 
 
+def _current_in(records: DataFrame) -> DataFrame:
+    """Each id's current record within a batch, and whether it is ``complete``."""
+    return first_per_key(records.withColumn("complete", is_complete()), ["id"], _current_first())
+
+
+def _current_by_id(bronze: Bronze, path: str, schema: StructType) -> UpsertTable:
+    return UpsertTable(bronze.spark, path, schema, ["id"], _current_first())
+
+
 class RecordJob(ABC):
     """A job that keeps its tables and its checkpoint under ``path``.
 
@@ -50,10 +60,20 @@ class RecordJob(ABC):
     def __init__(self, bronze: Bronze, path: str) -> None:
         self.bronze = bronze
         self.path = path
+        self.origin = schema_of(OBJECT_SCHEMA, seq=bronze.seq_type)
 
     def job(self, records: DataFrame) -> DataStreamWriter:
         """The job for a stream of raw records."""
-        writer = records.where(F.col("id").isNotNull()).writeStream.foreachBatch(self._process)
+        writer = records.writeStream.foreachBatch(self._process)
+        return writer.option("checkpointLocation", f"{self.path}/checkpoint")
+
+    def job_on_notices(self, notices: DataFrame) -> DataStreamWriter:
+        """The job for a stream of bronze listing entries. It reads their records from bronze."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self._process(self.bronze.records(snapshots_in(batch)), batch_id)
+
+        writer = notices.writeStream.foreachBatch(process)
         return writer.option("checkpointLocation", f"{self.path}/checkpoint")
 
     @abstractmethod
@@ -62,7 +82,7 @@ class RecordJob(ABC):
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
         listed = Timeline(self.bronze, self.bronze.snapshots()).steps.select(*OBJECT_SCHEMA.names)
-        self.apply(listed.join(records, "object_key"), batch_id)
+        self.apply(listed.join(require(records, ["id"]), "object_key"), batch_id)
 
 
 class CurrentSilver(RecordJob):
@@ -74,12 +94,12 @@ class CurrentSilver(RecordJob):
 
     def __init__(self, bronze: Bronze, path: str) -> None:
         super().__init__(bronze, path)
-        schema = schema_of(SILVER_SCHEMA, _ORIGIN, complete=BOOLEAN)
-        self._current = UpsertTable(bronze.spark, f"{path}/silver", schema, ["id"], _current_first())
+        schema = schema_of(SILVER_SCHEMA, self.origin, complete=BOOLEAN)
+        self._current = _current_by_id(bronze, f"{path}/silver", schema)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        best = first_per_key(records, ["id"], _current_first()).withColumn("complete", is_complete())
-        self._current.merge(to_silver(best, [*_ORIGIN.names, "complete"]), batch_id)
+        cleaned = to_silver(_current_in(records), [*self.origin.names, "complete"])
+        self._current.merge(cleaned, batch_id)
 
     def read(self) -> DataFrame:
         """The silver columns, and the ``object_key`` and ``seq`` that they came from."""
@@ -92,14 +112,14 @@ class CurrentCounts(RecordJob):
 
     def __init__(self, bronze: Bronze, path: str) -> None:
         super().__init__(bronze, path)
-        members = schema_of(_ORIGIN, _GROUP, id=STRING, complete=BOOLEAN)
+        members = schema_of(self.origin, _GROUP, id=STRING, complete=BOOLEAN)
         counts = schema_of(_GROUP, count=BIGINT, active=BIGINT)
-        self._members = UpsertTable(bronze.spark, f"{path}/members", members, ["id"], _current_first())
+        self._members = _current_by_id(bronze, f"{path}/members", members)
         self._counts = VersionedTable(bronze.spark, f"{path}/counts", counts)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(
-            first_per_key(records.withColumn("complete", is_complete()), ["id"], _current_first())
+            _current_in(records)
             .withColumns({"brewery_type": clean_type(), "country": clean_place("country")})
             .select(*self._members.columns)
         )
@@ -136,7 +156,7 @@ class ClosureAlerts(RecordJob):
     def __init__(self, bronze: Bronze, path: str) -> None:
         super().__init__(bronze, path)
         key = ["id", "object_key"]
-        sightings = schema_of(_ORIGIN, id=STRING, closed=BOOLEAN)
+        sightings = schema_of(self.origin, id=STRING, closed=BOOLEAN)
         self._sightings = UpsertTable(bronze.spark, f"{path}/sightings", sightings, key, ["seq"])
         self._alerts = UpsertTable(bronze.spark, f"{path}/alerts", _ALERT_SCHEMA, key)
 

@@ -4,10 +4,12 @@ from datetime import timedelta
 
 import pytest
 
-from lauter.history.changes import update_change_feed
+from lauter.history.changes import count_reverted_changes, update_change_feed
+from lauter.history.trends import follow_cohorts
 from lauter.history.versions import VersionHistory
 from lauter.quality.quarantine import quarantine_rejects
 from lauter.sources.bronze import BronzeStore
+from lauter.sources.timeline import Timeline
 from tests.support import START, bronze_of, data_files, record, values
 
 DAYS = {
@@ -17,7 +19,11 @@ DAYS = {
     4: [record("a", name="Oast"), record("b")],
     5: [record("a", name="Oast"), record("b")],
 }
-ARRIVALS = [[(1, 2, 3, 4, 5)], [(1,), (1, 2), (1, 2, 3, 4), (1, 2, 3, 4, 5)], [(1, 4), (1, 2, 4, 5)]]
+ARRIVALS = [
+    [(1, 2, 3, 4, 5)],
+    [(1,), (1, 2), (1, 2, 3, 4), (1, 2, 3, 4, 5)],
+    [(1, 4), (1, 2, 4, 5)],
+]
 
 
 def day(number: int):
@@ -54,6 +60,42 @@ def test_the_history_is_the_same_however_the_snapshots_arrive(spark, tmp_path, a
         ("b", 1, "Kiln", day(1), day(2)),
         ("b", 2, "Kiln", day(4), None),
     ]
+    assert values(history.as_of(day(2)), "id", "version") == [("a", 1)]
+    assert values(history.as_of(day(4)), "id", "version") == [("a", 2), ("b", 2)]
+
+
+def test_a_merge_leaves_superseded_versions_where_they_are(spark, tmp_path):
+    days = {number: [record("a", name=f"Name {number}")] for number in range(1, 5)}
+    history, bronze = VersionHistory(spark, str(tmp_path)), bronze_of(spark, days)
+    history.merge(bronze, bronze.snapshots()[:3])
+    superseded = {file for file in history.read().inputFiles() if "is_latest=false" in file}
+    history.merge(bronze)
+    assert superseded and superseded < set(history.read().inputFiles())
+    assert values(history.read(), "version", "name", "is_latest") == [
+        (number, f"Name {number}", number == 4) for number in days
+    ]
+
+
+def test_a_change_is_reverted_if_the_next_sighting_undoes_it(spark):
+    days = {
+        1: [record("glitch"), record("real")],
+        2: [record("glitch", phone="1"), record("real", phone="1")],
+        3: [record("real", phone="1")],
+        4: [record("glitch")],
+    }
+    bronze = bronze_of(spark, days)
+    assert values(count_reverted_changes(Timeline(bronze, bronze.snapshots()))) == [
+        ("breweries_2", "phone", 2, 1, 0.5),
+        ("breweries_4", "phone", 1, 0, 0.0),
+    ]
+
+
+def test_a_brewery_that_returns_stays_in_its_first_cohort(spark):
+    bronze = bronze_of(spark, DAYS)
+    cohorts = follow_cohorts(Timeline(bronze, bronze.snapshots()))
+    assert values(cohorts, "cohort", "age", "retention") == [
+        ("breweries_1", age, retention) for age, retention in [(0, 1), (1, 0.5), (3, 1), (4, 1)]
+    ]
 
 
 def test_no_record_is_quarantined_twice(spark, tmp_path):

@@ -5,8 +5,8 @@ import importlib.util
 
 import pytest
 
-from lauter.cli import named_queries
 from lauter.errors import CrawlFailedError, SnapshotNotFoundError
+from lauter.queries import named_queries
 from lauter.sources.catalog import TABLES
 from tests.awkward import write_awkward_tables
 from tests.support import add_rows, assert_same, run_sql

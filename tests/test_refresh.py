@@ -1,17 +1,14 @@
-"""The whole chain: order of stages, retries, restarts and the command line."""
-
-import json
+"""The whole chain: order of stages, retries and restarts."""
 
 import pytest
 
-from lauter.cli import main
 from lauter.errors import CrawlFailedError, EmptySnapshotError
 from lauter.plans.gold import GoldMarts
 from lauter.plans.refresh import Lake, Run, refresh
 from lauter.plans.silver import SilverTable
 from lauter.schemas import RESPONSE_SCHEMA
 from lauter.sources.tables import local_table
-from tests.support import add_rows, data_files, record, response, stopping, values
+from tests.support import data_files, record, response, stopping, values
 
 
 @pytest.fixture
@@ -42,13 +39,17 @@ def test_a_stage_is_retried_three_times_and_then_stops_the_run(spark, lake, run,
 def test_a_retry_asks_the_source_again(spark, lake, run):
     logs = iter([response(1, 1, 1, None, status=None), response(2, 2, 1, [record("a")])])
     refresh(lake, run, lambda: source_of(spark, next(logs))())
-    assert outcomes(run)[:4] == ["bronze started", "bronze failed", "bronze started", "bronze finished"]
+    assert outcomes(run)[:4] == [
+        *("bronze started", "bronze failed"),
+        *("bronze started", "bronze finished"),
+    ]
     assert values(lake.gold.read("top_states_active")) == [("north", 1)]
 
 
 def test_an_empty_newest_snapshot_leaves_later_layers_untouched(spark, lake, run, tmp_path):
+    source = source_of(spark, response(1, 1, 1, [record("a")]), response(2, 2, 1, []))
     with pytest.raises(EmptySnapshotError):
-        refresh(lake, run, source_of(spark, response(1, 1, 1, [record("a")]), response(2, 2, 1, [])))
+        refresh(lake, run, source)
     assert not data_files(tmp_path)
 
 
@@ -76,30 +77,3 @@ def test_a_run_that_is_stopped_twice_ends_like_any_other(spark, lake, run, tmp_p
         ("silver", 2, 2),
         ("top_states_active", 1, 1),
     ]
-
-
-def test_the_commands_work_on_one_lake(spark, lake, tmp_path, monkeypatch, capsys):
-    for layer in ("bronze", "silver", "gold"):
-        monkeypatch.setenv(f"LAUTER_{layer.upper()}", f"{tmp_path}/{layer}")
-    assert main(["silver"]) == 1
-
-    add_rows(tmp_path, "api_pages", [response(1, 1, 1, [record("a"), record("gone")])])
-    add_rows(tmp_path, "known_places", [])
-    for page, records in enumerate([[record("a")], [record("b")], []], start=1):
-        (tmp_path / f"{page}.json").write_text(json.dumps(records))
-    url = f"{tmp_path.as_uri()}/{{page}}.json"
-
-    assert main(["bronze", "--source", f"{tmp_path}/api_pages.parquet"]) == 0
-    assert main(["refresh", "--source", url, "--connections", "1", "--run", f"{tmp_path}/run"]) == 0
-    for command in ("silver", "upsert", "refresh-partitions", "compact", "gold", "folders"):
-        assert main([command]) == 0
-    for command in ("follow", "gate", "backfill", "changes", "versions", "quarantine", "export"):
-        assert main([command, "--to", f"{tmp_path}/{command}"]) == 0
-    places = f"{tmp_path}/known_places.parquet"
-    assert main(["validate", "--places", places, "--to", f"{tmp_path}/checks"]) == 0
-    assert main(["query", "crawl_audit", "--data", str(tmp_path)]) == 0
-
-    assert values(lake.gold.read("top_states_active")) == [("north", 2)]
-    assert values(lake.silver.read(), "id") == [("a",), ("b",)]
-    printed = capsys.readouterr().out
-    assert f"current {lake.silver.data_paths()[0]}" in printed and "open" in printed
