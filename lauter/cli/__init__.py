@@ -7,12 +7,9 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from lauter.cli import analyses, layers, streams
 from lauter.cli.settings import Settings
 from lauter.errors import LauterError
-from lauter.session import build_session
 
 log = logging.getLogger("lauter")
 
@@ -27,9 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"lauter {options.command}")
     try:
-        options.action(Settings(spark, options))
+        options.action(Settings(options))
     except LauterError as error:
         log.error("%s failed: %s", options.command, error)
         return 1

@@ -125,6 +125,13 @@ def query(settings: Settings) -> None:
     _deliver(run(settings.spark, settings.folder("data")), settings)
 
 
+@commands.taking()
+def queries(settings: Settings) -> None:
+    """Say what each named query computes."""
+    for name, function in named_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def _deliver(result: DataFrame, settings: Settings) -> None:
     if settings.options.save:
         write_table(result, settings.options.save)

@@ -9,6 +9,7 @@ import time
 from argparse import Action, Namespace
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ from lauter.plans.gold import GoldMarts
 from lauter.plans.refresh import RETRIES
 from lauter.plans.silver import SilverTable
 from lauter.schemas import PLACE_SCHEMA, RESPONSE_SCHEMA, VERDICT_SCHEMA
+from lauter.session import build_session
 from lauter.sources.bronze import BronzeStore
 from lauter.sources.paged_api import PagedSource, PagedUrl, crawl
 from lauter.sources.tables import read_table
@@ -50,11 +52,15 @@ _OPTIONS = {
 
 @dataclass(frozen=True)
 class Settings:
-    """A command's session and options. Tables are opened only when the command asks for them."""
+    """A command's options. The session and tables are opened only when the command needs them."""
 
-    spark: SparkSession
     options: Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session that is running already, or else a new one."""
+        return SparkSession.getActiveSession() or build_session(f"lauter {self.options.command}")
+
     def folder(self, name: str) -> str:
         """The value of a folder option, or else of its environment variable."""
         path = getattr(self.options, name) or os.environ.get(_variable(name))

@@ -20,11 +20,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(operator.or_, conditions)
-
-
 def sum_of(terms: Iterable[Column]) -> Column:
     """The row-wise sum of one or more columns."""
     return reduce(operator.add, terms)

@@ -29,7 +29,7 @@ def signature_of(hashes: ColumnOrName) -> dict[str, Column]:
 
 
 def surely_missing(one: Column, other: Column) -> Column:
-    """At least how many elements of one set the other lacks, given structs with their signatures."""
+    """At least how many elements of one set the other lacks, given structs with signatures."""
     return sum_of(
         F.bit_count(one[word].bitwiseAND(F.bitwise_not(other[word]))) for word in SIGNATURE
     )

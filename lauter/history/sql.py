@@ -109,7 +109,8 @@ OPENINGS_AND_CLOSURES = f"""
 WITH {FILLED_SNAPSHOTS},
 sightings AS (
     SELECT step, object_key, {place_key("country")} AS country, {place_key("state")} AS state,
-           {IS_CLOSED} AS closed, lag({IS_CLOSED}) OVER (PARTITION BY id ORDER BY step) AS was_closed
+           {IS_CLOSED} AS closed,
+           lag({IS_CLOSED}) OVER (PARTITION BY id ORDER BY step) AS was_closed
     FROM kept
 )
 SELECT object_key, country, state,

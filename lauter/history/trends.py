@@ -109,7 +109,7 @@ def follow_cohorts(timeline: Timeline) -> DataFrame:
         .withColumn("retention", F.col("listed") / cohort_size)
         .withColumn("age", F.col("step") - F.col("first_step"))
     )
-    cohorts = timeline.steps.select("step", "object_key").toDF("first_step", "cohort")
+    cohorts = timeline.lookup("step", "object_key").toDF("first_step", "cohort")
     return (
         timeline.label(counts, "object_key")
         .join(cohorts, "first_step")

@@ -53,8 +53,8 @@ def extend_versions(latest: DataFrame, timeline: Timeline) -> DataFrame:
         F.when(is_open, 0).alias("step"),
         F.coalesce("valid_to", F.lit(timeline.snapshots[0].last_modified)).alias("valid_to"),
     )
-    spans = timeline.steps.select(
-        "step", F.col("last_modified").alias("valid_from"), F.col("next_modified").alias("valid_to")
+    spans = timeline.lookup("step", "last_modified", "next_modified").toDF(
+        "step", "valid_from", "valid_to"
     )
     new = to_silver(timeline.kept(), ["step"]).select("id", values, "step").join(spans, "step")
 
@@ -129,7 +129,7 @@ def fullest_records(timeline: Timeline) -> DataFrame:
     variants = (
         timeline.records()
         .where(F.col("id").isNotNull())
-        .join(timeline.steps.select("step", "last_modified"), "step")
+        .join(timeline.lookup("step", "last_modified"), "step")
         .groupBy("id", *FILLABLE_FIELDS, *POSITION)
         .agg(
             F.min(F.struct(-F.col("step"), "seq")).alias("recency"),

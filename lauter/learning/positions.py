@@ -109,12 +109,13 @@ def _best_regions(places: DataFrame) -> DataFrame:
             F.sum("rows").alias("examples"),
         )
     )
+    has_two = F.col("examples") > 1
     return (
         join_groups(clues.select("place", *key), gazetteer, key)
         .groupBy("place")
         .agg(
             F.min_by("regions", "vagueness").alias("with_one"),
-            F.min_by("regions", F.when(F.col("examples") > 1, F.col("vagueness"))).alias("with_two"),
+            F.min_by("regions", F.when(has_two, F.col("vagueness"))).alias("with_two"),
         )
     )
 

@@ -28,7 +28,9 @@ def surprise_scores(records: DataFrame) -> DataFrame:
     """
     traits = _traits()
     hashes = (
-        F.struct(F.xxhash64(F.lit(name), context).alias("context"), F.xxhash64(value).alias("value"))
+        F.struct(
+            F.xxhash64(F.lit(name), context).alias("context"), F.xxhash64(value).alias("value")
+        )
         for name, (value, context) in traits.items()
     )
     described = materialize(
@@ -56,7 +58,8 @@ def surprise_scores(records: DataFrame) -> DataFrame:
             oddest["bits"].alias("oddest_bits"),
         )
     )
-    return described.drop("traits").join(findings, "seq", "left").fillna(0, ["score", "oddest_bits"])
+    scored = described.drop("traits").join(findings, "seq", "left")
+    return scored.fillna(0, ["score", "oddest_bits"])
 
 
 def _traits() -> dict[str, tuple[Column, Column]]:

@@ -20,9 +20,9 @@ def find_districts(
 ) -> DataFrame:
     """Per ``id``: whether it ``is_core``, and its ``district_id`` and ``district_size``, if any.
 
-    A row is core if ``least_rows`` rows, itself included, are within the radius. Chains of near core
-    rows form a district, named after their lowest id. Another row joins the lowest-named district
-    that has a core row near it.
+    A row is core if ``least_rows`` rows, itself included, are within the radius. Chains of near
+    core rows form a district, named after their lowest id. Another row joins the lowest-named
+    district that has a core row near it.
     """
     rows = located.select("id", *POSITION)
     points = _with_units(distinct_points(rows), radius_km, least_rows)
@@ -99,4 +99,5 @@ def _name_districts(cores: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("name"))
-    return join_groups(members, names, ["component"]).select("unit", "name").toDF("other_unit", "name")
+    named = join_groups(members, names, ["component"])
+    return named.select(F.col("unit").alias("other_unit"), "name")

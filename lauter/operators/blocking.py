@@ -92,7 +92,7 @@ class DistinctTexts:
     ) -> DataFrame:
         """The pairs of rows ``a`` and ``b``, lower ``key`` first, behind equal or matching texts.
 
-        ``matches`` holds candidate pairs that passed, each always the same way round. Their
+        ``matches`` holds candidate pairs that passed, each always in the same order. Their
         ``score`` is passed on, and rows with the same text score ``of_equals``.
         """
         columns = ("item_a", "copies_a", "item_b", "copies_b", "score")

@@ -1,33 +1,48 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node picks the neighbour, or itself, with the lowest hash, and nodes with the
-same pick are merged. The graph shrinks by a constant factor per pass whatever its shape, so a chain
-of a million nodes takes about twenty passes, and finished components cost nothing further.
+same pick are merged. The graph shrinks by a constant factor per pass whatever its shape, and
+finished components cost nothing further.
+
+Before a pass, each task rewires the edges that it holds into stars around their lowest hash. Chains
+that lie within one task then go in a single pass, which saves the many small passes at the end.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import join_groups
 from lauter.sources.scratch import checkpoint, materialize
 
+_ENDS = ("a", "b")
+
+# A task holds this many Arrow batches at once, which by default is a million edges.
+_BATCHES_IN_MEMORY = 100
+
+# Sending this module along with the tasks spares executors the installation of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to another, and the node that stands for its ``component``.
 
     ``edges`` has two non-null columns of one type. Direction, repeats and loops do not matter.
     """
-    edges = _simplified(edges.toDF("a", "b"))
+    edges = _rewired(edges.toDF(*_ENDS), seed=0)
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        # A star collapses in two passes with the same hash; a chain needs fresh ones.
-        leaders = checkpoint(_pick_leaders(edges, seed=len(passes) // 2))
-        for end in ("a", "b"):
-            edges = _relabel(edges, end, leaders)
-        edges = _simplified(edges)
+        leaders = checkpoint(_pick_leaders(edges, seed=len(passes)))
         passes.append(leaders)
+        for end in _ENDS:
+            edges = _relabel(edges, end, leaders)
+        edges = _rewired(edges, seed=len(passes))
 
     components = passes.pop()
     for leaders in reversed(passes):
@@ -49,10 +64,14 @@ def link_equals(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     return join_groups(rows, shared, keys).select(node, "_first").toDF("a", "b")
 
 
+def _hashes(seed: int) -> list[Column]:
+    return [F.xxhash64(F.lit(seed), end) for end in _ENDS]
+
+
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    hash_a, hash_b = _hashes(seed)
     offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
+        F.explode(F.array(*_ENDS)).alias("node"),
         F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(hash_a, hash_b).alias("hash"),
     )
@@ -65,6 +84,33 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+def _rewired(edges: DataFrame, seed: int) -> DataFrame:
+    """Stored edges that connect the same nodes, and are never more than before."""
+    ordered = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+    simple = ordered.where(F.col("a") != F.col("b")).distinct()
+    return materialize(simple.select("*", *_hashes(seed)).mapInArrow(_as_stars, simple.schema))
+
+
+def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of one task's edges to the node with the lowest hash that it can reach."""
+    for chunk in batched(batches, _BATCHES_IN_MEMORY):
+        a, b, hash_a, hash_b = pa.Table.from_batches(chunk).columns
+        by_hash = np.argsort(np.concatenate([hash_a, hash_b]))
+        nodes = pa.concat_arrays(a.chunks + b.chunks).take(by_hash).dictionary_encode()
+        numbers = np.empty_like(by_hash)
+        numbers[by_hash] = nodes.indices
+        lowest = _lowest_reachable(*np.split(numbers, 2), len(nodes.dictionary))
+        leaves = np.flatnonzero(lowest != np.arange(len(lowest)))
+        yield pa.record_batch([nodes.dictionary.take(n) for n in (lowest[leaves], leaves)], _ENDS)
+
+
+def _lowest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that the edges ``a``-``b`` connect each with."""
+    lowest = np.arange(size)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest

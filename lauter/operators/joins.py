@@ -6,6 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A metadata row is a key, a time and a few numbers, so this many stay within some ten megabytes.
+_MOST_BROADCAST_ROWS = 100_000
+
+
+def as_lookup(metadata: DataFrame, size: int) -> DataFrame:
+    """Prepare ``size`` rows about snapshots or crawls for a join to their records.
+
+    They are broadcast, whatever the session's threshold, because a shuffle on so few keys would
+    send the records to a handful of tasks. With many keys, an ordinary join does well.
+    """
+    return F.broadcast(metadata) if size <= _MOST_BROADCAST_ROWS else metadata
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

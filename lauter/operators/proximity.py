@@ -29,7 +29,7 @@ _DEEPEST_LEVEL = 14
 
 
 def distinct_points(rows: DataFrame) -> DataFrame:
-    """One row per position: a ``point`` number, its rows as ``weight``, their ``first_id``, x, y, z.
+    """Per position: a ``point`` number, its rows as ``weight``, their ``first_id``, x, y and z.
 
     However many rows share a position, the searches see it once.
     """
@@ -102,7 +102,7 @@ class CellPairs:
         ``origins`` may stand in for ``members`` on the first side. The result is large and is meant
         to be aggregated at once, in the stage that produces it.
         """
-        others = self.members.select(F.col("cell").alias("other_cell"), F.struct("*").alias("other"))
+        others = self.members.select("cell", F.struct("*")).toDF("other_cell", "other")
         return (
             _spread(self._mixed)
             .join(self.members if origins is None else origins, "cell")
@@ -151,11 +151,12 @@ def nearest_points(
         .groupBy("point")
         .agg(_squared([F.sqrt(least) + tie]).alias("limit"))
     )
+    neighbour = F.struct("other.first_id", "other.latitude", "other.longitude")
     return (
         pairs.near_points(pairs.members.join(checkpoint(limits), "point"))
         .where(is_other & (F.col("gap") <= F.col("limit")))
         .groupBy("point")
-        .agg(F.min(F.struct("other.first_id", "other.latitude", "other.longitude")).alias("nearest"))
+        .agg(F.min(neighbour).alias("nearest"))
     )
 
 

@@ -16,7 +16,10 @@ class Counted:
         self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
 
     def total(self) -> int:
-        """The number of rows. Call it only after an action on ``rows`` has finished."""
+        """The number of rows. Call it only after an action on ``rows`` has finished.
+
+        It is never too low, but rows can count twice if a lost executor's work was repeated.
+        """
         try:
             return self._observation.get["rows"]
         except (Py4JJavaError, KeyError):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lauter.functions.json_text import split_objects, to_json_line
+from lauter.operators.joins import as_lookup
 from lauter.plans.crawls import pages_read, summarize_crawls
 from lauter.schemas import BIGINT, schema_of
 from lauter.sources.bronze import BronzeStore, Snapshot, snapshot_name
@@ -69,7 +70,7 @@ def _land(responses: DataFrame, crawls: list[Row], store: BronzeStore) -> list[S
         store.spark, map(Row.asDict, crawls), schema_of(crawl_id=BIGINT, stop_page=BIGINT)
     )
     lines = (
-        pages_read(responses, stops, F.col("body"))
+        pages_read(responses, as_lookup(stops, len(crawls)), F.col("body"))
         .select("crawl_id", "page", F.posexplode(split_objects("body")).alias("index", "record"))
         .withColumns({"_page": F.col("page"), "_position": F.col("index") + 1})
         .withColumn("line", to_json_line("record", _page="_page", _position="_position"))

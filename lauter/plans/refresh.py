@@ -41,7 +41,7 @@ class Lake:
         )
 
     def inventory(self) -> DataFrame:
-        """Per stored ``layer``, its ``row_count`` and the ``breweries`` that those rows stand for."""
+        """Per stored ``layer``, its ``row_count`` and the ``breweries`` that they stand for."""
         layers = {
             "bronze": (self.bronze.records([self.bronze.latest()]), F.lit(1)),
             "silver": (self.silver.read(), F.lit(1)),
@@ -78,7 +78,8 @@ class Run:
 
     def complete(self, stage: str, work: Callable[[], object]) -> None:
         """Do a stage unless it has finished before. Raise its error when no retry is left."""
-        if any((entry["stage"], entry["outcome"]) == (stage, "finished") for entry in self.journal()):
+        finished = {entry["stage"] for entry in self.journal() if entry["outcome"] == "finished"}
+        if stage in finished:
             log.info("%s: finished in an earlier start", stage)
             return
         for retries_left in range(self.retries, -1, -1):

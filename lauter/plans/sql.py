@@ -85,7 +85,8 @@ chosen AS (
     ORDER BY finished_at DESC, crawl_id DESC LIMIT 1
 ),
 first_copies AS (
-    SELECT * FROM (SELECT page, position, {ELEMENT_FIELDS} FROM crawled JOIN chosen USING (crawl_id))
+    SELECT *
+    FROM (SELECT page, position, {ELEMENT_FIELDS} FROM crawled JOIN chosen USING (crawl_id))
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY page, position) = 1
 ),
 silver AS (SELECT {SILVER_COLUMNS} FROM first_copies WHERE {IS_COMPLETE})

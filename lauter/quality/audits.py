@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lauter.functions.json_text import count_objects, members_of, outline_of, split_objects
 from lauter.functions.listings import is_closed, is_complete
 from lauter.operators.dedup import first_per_key
-from lauter.operators.joins import join_groups
+from lauter.operators.joins import as_lookup, join_groups
 from lauter.operators.summaries import count_by
 from lauter.plans.crawls import HTTP_OK, pages_read, summarize_crawls
 from lauter.schemas import VALUE_FIELDS
@@ -46,7 +46,7 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
     crawls = materialize(summarize_crawls(responses))
     ids = F.from_json("body", "array<struct<id: string>>")["id"].alias("ids")
     repeats = (
-        pages_read(responses, crawls, ids)
+        pages_read(responses, as_lookup(crawls, crawls.count()), ids)
         .select("crawl_id", F.explode("ids").alias("id"))
         .transform(count_by, ["crawl_id", "id"], of="id")
         .where(F.col("count") > 1)

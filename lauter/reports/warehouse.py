@@ -65,7 +65,8 @@ class WarehouseExport:
         for name, rows in tables.items():
             writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
             writer.csv((self.root / name).path)
-        counts = self._verify({name: self._read(name, rows.schema) for name, rows in tables.items()})
+        written = {name: self._read(name, rows.schema) for name, rows in tables.items()}
+        counts = self._verify(written)
         if counts[FACTS] != silver.count():
             raise VerificationError(f"{counts[FACTS]} facts were exported, not {silver.count()}")
         manifest = {

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from lauter.errors import SnapshotNotFoundError
-from lauter.operators.joins import union_all
+from lauter.operators.joins import as_lookup, union_all
 from lauter.schemas import BIGINT, OBJECT_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, STRING, schema_of
 from lauter.sources.catalog import load_table
 from lauter.sources.files import Location, utc_instant
@@ -198,7 +198,7 @@ class BronzeStore(Bronze):
             f"{index}-{re.sub(r'[^A-Za-z0-9_.-]', '_', snapshot.object_key):.100}"
             for index, snapshot in enumerate(snapshots)
         ]
-        targets = self._as_table([replace(one, folder=n) for one, n in zip(snapshots, labels)])
+        targets = self._lookup([replace(one, folder=n) for one, n in zip(snapshots, labels)])
         (
             lines.join(targets.select(on, "folder"), on)
             .sortWithinPartitions("folder", "_page", "_position")
@@ -245,7 +245,7 @@ class BronzeStore(Bronze):
             basePath=data.path,
         )
         folder = F.concat(F.lit("landing="), "landing", F.lit("/folder="), "folder")
-        return lines.withColumn("folder", folder).join(self._as_table(snapshots), "folder")
+        return lines.withColumn("folder", folder).join(self._lookup(snapshots), "folder")
 
     def _read_file(self, snapshot: Snapshot) -> DataFrame:
         file = self.root / snapshot.object_key
@@ -258,5 +258,6 @@ class BronzeStore(Bronze):
             }
         )
 
-    def _as_table(self, snapshots: Sequence[Snapshot]) -> DataFrame:
-        return local_table(self.spark, map(asdict, snapshots), _CATALOG_SCHEMA)
+    def _lookup(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        entries = local_table(self.spark, map(asdict, snapshots), _CATALOG_SCHEMA)
+        return as_lookup(entries, len(snapshots))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.listings import is_complete
 from lauter.operators.dedup import first_per_key
+from lauter.operators.joins import as_lookup
 from lauter.schemas import INT, OBJECT_SCHEMA, RECORD_FIELDS, STRING, TIMESTAMP, schema_of
 from lauter.sources.bronze import Bronze, BronzeTables, Snapshot
 from lauter.sources.tables import local_table
@@ -50,11 +51,15 @@ class Timeline:
     def __len__(self) -> int:
         return len(self.snapshots)
 
+    def lookup(self, *columns: str) -> DataFrame:
+        """Some columns of ``steps``, ready to be joined to a large table."""
+        return as_lookup(self.steps.select(*columns), len(self))
+
     def records(self) -> DataFrame:
         """Every raw record, with ``step`` and ``seq``."""
         return (
             self.bronze.records(self.snapshots)
-            .join(self.steps.select("object_key", "step"), "object_key")
+            .join(self.lookup("object_key", "step"), "object_key")
             .select("step", "seq", *RECORD_FIELDS)
         )
 
@@ -76,7 +81,7 @@ class Timeline:
     def label(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace ``step`` by leading columns of ``steps``. Rows with another step are dropped."""
         others = [column for column in rows.columns if column != "step"]
-        return rows.join(self.steps.select("step", *columns), "step").select(*columns, *others)
+        return rows.join(self.lookup("step", *columns), "step").select(*columns, *others)
 
 
 def newest_records(bronze: Bronze) -> DataFrame:

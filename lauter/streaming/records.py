@@ -27,7 +27,7 @@ from lauter.schemas import (
     schema_of,
 )
 from lauter.sources.bronze import Bronze, snapshots_in
-from lauter.sources.scratch import checkpoint
+from lauter.sources.scratch import materialize
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming.upserts import UpsertTable
@@ -81,7 +81,7 @@ class RecordJob(ABC):
         """Take in a batch of records with their ``last_modified``. It may come a second time."""
 
     def _process(self, records: DataFrame, batch_id: int) -> None:
-        listed = Timeline(self.bronze, self.bronze.snapshots()).steps.select(*OBJECT_SCHEMA.names)
+        listed = Timeline(self.bronze, self.bronze.snapshots()).lookup(*OBJECT_SCHEMA.names)
         self.apply(listed.join(require(records, ["id"]), "object_key"), batch_id)
 
 
@@ -118,7 +118,7 @@ class CurrentCounts(RecordJob):
         self._counts = VersionedTable(bronze.spark, f"{path}/counts", counts)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        arrived = checkpoint(
+        arrived = materialize(
             _current_in(records)
             .withColumns({"brewery_type": clean_type(), "country": clean_place("country")})
             .select(*self._members.columns)
@@ -162,7 +162,7 @@ class ClosureAlerts(RecordJob):
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         self._sightings.merge(records.withColumn("closed", is_closed()), batch_id)
-        touched = records.select("id").distinct()
+        touched = materialize(records.select("id").distinct())
         by_id = Window.partitionBy("id").orderBy("last_modified", "object_key")
         due = (
             self._sightings.read(only=touched)

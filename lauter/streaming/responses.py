@@ -119,5 +119,5 @@ class SourceHealth:
         )
 
     def _apply(self, windows: DataFrame, batch_id: int) -> None:
-        # The state moves on only if the batch is run, so run it even when the merge will be skipped.
+        # The state moves on only if the batch is run, so run it even if the merge is skipped.
         self.table.merge(checkpoint(windows), batch_id)

@@ -32,7 +32,17 @@ _TEXTS = {
     "state": [None, "", "North", "NÖRTH", "01", "1", "Alder/Overwick", "50%41", "a=b", "Ζ", "{x}*"],
 }
 _SILVER = {
-    "name": ["", " ", "aaa", "aaaa", "Hop Kiln", "hop kilns", "HOP KILN", "🍺op Kiln", "a,\"b\"\\\n"],
+    "name": [
+        "",
+        " ",
+        "aaa",
+        "aaaa",
+        "Hop Kiln",
+        "hop kilns",
+        "HOP KILN",
+        "🍺op Kiln",
+        "a,\"b\"\\\n",
+    ],
     "brewery_type": ["micro", "micro", "closed", "", "café", "bar"],
     "active_status": ["true", "true", "true", "false", "TRUE"],
     "address": ["", "1 Mühlweg, "],
@@ -136,7 +146,12 @@ def _page(pick: random.Random) -> str:
 def _responses(pick: random.Random) -> list[dict]:
     """Crawls that end, stay open or are empty, and one that fails on each kind of bad page."""
     tries = [(1, page, _page(pick), 200) for page in range(1, 30, 2)]
-    tries += [(1, 3, None, None), (1, 3, _page(pick), 200), (1, 20, " [\n] ", 200), (1, 22, "", 500)]
+    tries += [
+        (1, 3, None, None),
+        (1, 3, _page(pick), 200),
+        (1, 20, " [\n] ", 200),
+        (1, 22, "", 500),
+    ]
     tries += [(2, 1, "[]", 200), (3, 1, "[]", 500), (3, 2, _page(pick), 200)]
     for crawl_id, body in enumerate(_NOT_PAGES, start=10):
         tries += [(crawl_id, 1, _page(pick), 200), (crawl_id, 2, body, 200)]

@@ -87,7 +87,11 @@ def test_the_newest_file_is_chosen_by_time_and_prefix(store, tmp_path):
 
 @pytest.mark.parametrize(
     "text",
-    ['[{"id": "z"}, {"id": "a"}]', '\n[\n {"id": "z"},\n {"id": "a"}\n]', '{"id": "z"}\n{"id": "a"}'],
+    [
+        '[{"id": "z"}, {"id": "a"}]',
+        '\n[\n {"id": "z"},\n {"id": "a"}\n]',
+        '{"id": "z"}\n{"id": "a"}',
+    ],
 )
 def test_single_file_snapshots_are_read_in_their_order(store, tmp_path, text):
     (tmp_path / "breweries_1.json").write_text(text)

@@ -69,6 +69,13 @@ def test_a_failed_job_ends_with_code_1_and_says_why(spark, tmp_path, caplog):
     assert "no finished snapshot" in caplog.text
 
 
+def test_every_query_is_described(capsys):
+    assert main(["queries"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.partition(":")[0] for line in lines] == list(named_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_the_table_commands_work_on_one_lake(spark, tmp_path, monkeypatch, capsys):
     name_layers(monkeypatch, tmp_path)
     add_rows(tmp_path, "api_pages", [response(1, 1, 1, [record("a"), record("gone")])])

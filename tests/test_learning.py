@@ -40,11 +40,15 @@ def test_types_are_predicted_well_above_the_baseline(spark, data_root):
 
 
 def test_a_brewery_s_own_type_does_not_sway_its_prediction(spark, new_model):
-    others = [record(str(n), name=f"Kiln {n % 2}", brewery_type=("bar", "nano")[n % 2]) for n in range(40)]
+    others = [
+        record(str(n), name=f"Kiln {n % 2}", brewery_type=("bar", "nano")[n % 2]) for n in range(40)
+    ]
     results = []
     for own_type in (" BAR ", "large"):
         model = new_model()
-        records = bronze_of(spark, {1: [record("x", name=None, brewery_type=own_type), *others]}).rows
+        records = bronze_of(
+            spark, {1: [record("x", name=None, brewery_type=own_type), *others]}
+        ).rows
         results.append(predict_types(records, model).where("id = 'x'").first())
     assert [row.known_type for row in results] == ["bar", "large"]
     assert results[0].predicted_type == results[1].predicted_type
@@ -64,8 +68,14 @@ def test_a_brewery_s_own_outcome_does_not_sway_its_risk(spark, new_model):
     silver = silver_of(spark, [*map(brewery, "abcdefgh"), brewery("shut", active_status="false")])
     risks = []
     for own_type in ("micro", "Temporarily CLOSED"):
-        later = [record("a", brewery_type=own_type), record("b", brewery_type=None), *map(record, "def")]
-        risks.append(values(score_closure_risk(silver, bronze_of(spark, {1: later}).rows, new_model())))
+        later = [
+            record("a", brewery_type=own_type),
+            record("b", brewery_type=None),
+            *map(record, "def"),
+        ]
+        risks.append(
+            values(score_closure_risk(silver, bronze_of(spark, {1: later}).rows, new_model()))
+        )
     assert [row[1] for row in risks[1]] == [True, None, None, False, False, False, None, None]
     assert risks[0][0][2] == pytest.approx(risks[1][0][2])
 
@@ -76,20 +86,29 @@ def test_matches_are_ranked_well(spark, data_root):
 
 
 def test_the_last_decided_verdict_of_a_pair_counts(spark):
-    given = [("a", "b", True), ("b", "a", False), ("a", "b", None), ("c", "a", None), ("a", "a", True)]
+    given = [
+        ("a", "b", True),
+        ("b", "a", False),
+        ("a", "b", None),
+        ("c", "a", None),
+        ("a", "a", True),
+    ]
     rows = (dict(zip(VERDICT_SCHEMA.names, (n, *row, START))) for n, row in enumerate(given))
     verdicts = latest_verdicts(local_table(spark, rows, VERDICT_SCHEMA))
     assert values(verdicts) == [("a", "b", False), ("a", "c", None)]
 
 
 def test_swapping_two_listings_keeps_their_match_probability(spark, new_model):
-    left = [{"name": f"Kiln {n}", "address": "1 Lane", "latitude": 1.0, "longitude": 1.0} for n in range(20)]
+    site = {"address": "1 Lane", "latitude": 1.0, "longitude": 1.0}
+    left = [{"name": f"Kiln {n}", **site} for n in range(20)]
     right = [{"name": f"Kiln {n}s" if n % 2 else "", "city": None} for n in range(20)]
     verdicts = [(f"a{n}", f"b{n}", n % 2 == 1) for n in range(20)] + [("a0", "unlisted", True)]
     pairs = spark.createDataFrame(verdicts, "id_a string, id_b string, verdict boolean")
     scores = []
     for a, b in ((left, right), (right, left)):
-        rows = [brewery(f"{key}{n}", **side[n]) for key, side in (("a", a), ("b", b)) for n in range(20)]
+        rows = [
+            brewery(f"{key}{n}", **side[n]) for key, side in (("a", a), ("b", b)) for n in range(20)
+        ]
         scored = score_matches(pairs, silver_of(spark, rows), new_model())
         scores.append(dict(values(scored, "id_a", "match_probability")))
     assert len(scores[0]) == 20
@@ -135,4 +154,5 @@ def test_planted_faults_score_highest(spark):
     records += [record(f"f{n:02x}", **usual | fault) for n, fault in enumerate(faults.values())]
     scores = surprise_scores(bronze_of(spark, {1: records}).rows)
     assert scores.count() == len(records)
-    assert [row[1] for row in values(scores.where("score > 0"), "id", "oddest_trait")] == list(faults)
+    unusual = values(scores.where("score > 0"), "id", "oddest_trait")
+    assert [trait for _, trait in unusual] == list(faults)

@@ -20,7 +20,16 @@ from lauter.plans.incremental import (
 )
 from lauter.plans.silver import SilverTable
 from lauter.sources.versioned import VersionedTable
-from tests.support import assert_same, brewery, bronze_of, data_files, record, silver_of, stopping, values
+from tests.support import (
+    assert_same,
+    brewery,
+    bronze_of,
+    data_files,
+    record,
+    silver_of,
+    stopping,
+    values,
+)
 
 
 @pytest.fixture
@@ -50,7 +59,9 @@ def test_an_upsert_names_its_actions_and_can_be_repeated(spark, silver):
     ]
     once = silver.read()
     assert set(values(upsert_silver(bronze, silver), "action")) == {("unchanged",), ("retained",)}
-    assert set(values(upsert_silver(bronze_of(spark, {2: []}), silver), "action")) == {("retained",)}
+    assert set(values(upsert_silver(bronze_of(spark, {2: []}), silver), "action")) == {
+        ("retained",)
+    }
     assert_same(silver.read(), once)
 
 
@@ -64,13 +75,18 @@ def test_only_changed_partitions_are_written(spark, silver):
     with stopping(SilverTable, "commit"):
         refresh_partitions(bronze, silver)
 
-    assert values(refresh_partitions(bronze, silver), "state", "old_rows", "new_rows", "action") == [
+    comparison = refresh_partitions(bronze, silver)
+    assert values(comparison, "state", "old_rows", "new_rows", "action") == [
         (None, 0, 1, "added"),
         ("edited", 1, 1, "rewritten"),
         ("gone", 1, 0, "dropped"),
         ("same", 1, 1, "untouched"),
     ]
-    assert values(silver.read(), "id", "city") == [("edited", None), ("new", None), ("same", "ford")]
+    assert values(silver.read(), "id", "city") == [
+        ("edited", None),
+        ("new", None),
+        ("same", "ford"),
+    ]
     assert untouched in silver.read().inputFiles()
     version = silver.current()
     assert set(values(refresh_partitions(bronze, silver), "action")) == {("untouched",)}
@@ -83,7 +99,11 @@ def test_only_changed_partitions_are_written(spark, silver):
         ({"latitude": 1.0}, {"longitude": 1.0}, "rewritten"),
         ({"postal_code": None}, {"postal_code": ""}, "rewritten"),
         ({"address": "ab", "city": "c"}, {"address": "a", "city": "bc"}, "rewritten"),
-        ({"latitude": 0.0, "longitude": math.nan}, {"latitude": -0.0, "longitude": math.nan}, "untouched"),
+        (
+            {"latitude": 0.0, "longitude": math.nan},
+            {"latitude": -0.0, "longitude": math.nan},
+            "untouched",
+        ),
     ],
 )
 def test_partitions_are_compared_value_by_value(spark, old, new, action):
@@ -92,8 +112,12 @@ def test_partitions_are_compared_value_by_value(spark, old, new, action):
 
 
 def test_count_changes_are_applied_once(spark, tmp_path):
-    old = silver_of(spark, [brewery("stays"), brewery("moves", brewery_type="nano"), brewery("goes")])
-    new = silver_of(spark, [brewery("stays", name="New"), brewery("moves"), brewery("x", country="")])
+    old = silver_of(
+        spark, [brewery("stays"), brewery("moves", brewery_type="nano"), brewery("goes")]
+    )
+    new = silver_of(
+        spark, [brewery("stays", name="New"), brewery("moves"), brewery("x", country="")]
+    )
     counts = TypeCounts(spark, str(tmp_path))
     counts.replace(breweries_by_type_country(old))
     assert values(update_type_counts(counts, old, new, "day 1")) == [
@@ -130,7 +154,9 @@ def test_compaction_leaves_the_fewest_files(fragmented):
 
 def test_compaction_that_loses_rows_is_not_published(fragmented, monkeypatch):
     assign = compaction._assign_files
-    monkeypatch.setattr(compaction, "_assign_files", lambda *args: assign(*args).where("id <> 'full0'"))
+    monkeypatch.setattr(
+        compaction, "_assign_files", lambda *args: assign(*args).where("id <> 'full0'")
+    )
     with pytest.raises(VerificationError):
         compaction.compact(fragmented, rows_per_file=10)
 
@@ -142,7 +168,10 @@ def test_a_restarted_backfill_does_only_what_is_missing(spark, tmp_path, caplog)
         backfill.run()
     assert len(data_files(tmp_path)) == 1
     for _ in range(2):
-        assert values(backfill.run(), "object_key", "count") == [("breweries_1", 1), ("breweries_3", 2)]
+        assert values(backfill.run(), "object_key", "count") == [
+            ("breweries_1", 1),
+            ("breweries_3", 2),
+        ]
     assert len(data_files(tmp_path)) == 4
     assert "skipping breweries_2" in caplog.text
 

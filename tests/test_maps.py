@@ -13,7 +13,7 @@ from tests.support import groups_of, values
 
 
 def towns(seed: int) -> np.ndarray:
-    """Dense and sparse clusters, also on the date line and at a pole, with repeats and near ties."""
+    """Dense and sparse clusters, also on the date line and at a pole, with repeats and ties."""
     random = np.random.default_rng(seed)
     clusters = [
         ((50, 10), 0.01, 400),
@@ -64,7 +64,9 @@ def test_neighbours_are_exact(spark, seed, budget):
             assert distance == pytest.approx(others[int(nearest_id)], abs=1e-9)
 
 
-@pytest.mark.parametrize(("seed", "least_rows", "budget"), [(3, 4, PAIR_BUDGET), (4, 4, 12), (5, 9, 50)])
+@pytest.mark.parametrize(
+    ("seed", "least_rows", "budget"), [(3, 4, PAIR_BUDGET), (4, 4, 12), (5, 9, 50)]
+)
 def test_districts_are_exact(spark, seed, least_rows, budget):
     points = towns(seed)
     near = distances_of(points) <= 1

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lauter.matching.businesses import phone_contact, web_contact
 from lauter.operators.components import connected_components
 from lauter.operators.similarity import edit_distance_pairs, trigram_similarity_pairs
-from tests.support import apply_to, groups_of, values
+from tests.support import apply_to, groups_of, settings, values
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -29,13 +29,21 @@ def trigram_similarity(a: str, b: str) -> float:
 def misspelt_names(count: int) -> list[tuple]:
     """Rows of id, group and text, where the texts are a few names with random typing errors."""
     pick = random.Random(3)
-    names = ["", "ab", "aaaaa", "hop 🍺 kiln", "old kiln brewing company", "new kiln brewing company"]
+    names = [
+        "",
+        "ab",
+        "aaaaa",
+        "hop 🍺 kiln",
+        "old kiln brewing company",
+        "new kiln brewing company",
+    ]
     rows = [("no text", 0, None), ("no group", None, "ab")]
     for number in range(count):
         text = pick.choice(names)
         for _ in range(pick.randrange(4)):
             at = pick.choice([0, len(text), pick.randint(0, len(text))])
-            text = text[:at] + pick.choice(["", "a", "b", "é", "🍺"]) + text[at + pick.randrange(2) :]
+            inserted = pick.choice(["", "a", "b", "é", "🍺"])
+            text = text[:at] + inserted + text[at + pick.randrange(2) :]
         rows.append((str(number), number % 5 // 4, text))
     return rows
 
@@ -81,8 +89,10 @@ def test_groups_that_match_throughout_are_paired_in_full(spark):
     ],
     ids=["empty", "chain", "star", "random"],
 )
-def test_components_equal_a_graph_search(spark, edges):
-    found = connected_components(spark.createDataFrame(edges, "x bigint, y bigint"))
+@pytest.mark.parametrize("in_one_task", ["true", "false"])
+def test_components_equal_a_graph_search(spark, edges, in_one_task):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        found = connected_components(spark.createDataFrame(edges, "x bigint, y bigint"))
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     expected = [sorted(group) for group in groups_of(edges) if len(group) > 1]
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(expected)

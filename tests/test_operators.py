@@ -23,7 +23,9 @@ def test_require_lets_blanks_pass(spark):
 
 
 def test_merging_skips_null_parts_and_keeps_empty_ones(spark):
-    rows = spark.createDataFrame([("x", "", "z"), (None, None, None)], "a string, b string, c string")
+    rows = spark.createDataFrame(
+        [("x", "", "z"), (None, None, None)], "a string, b string, c string"
+    )
     assert values(merge_columns(rows, ["a", "b", "c"], "a")) == [("",), ("x, , z",)]
 
 
@@ -62,7 +64,11 @@ def test_null_keys_join(spark):
 def test_counts_and_ties(spark):
     rows = spark.createDataFrame([(name,) for name in [None, None, "b", "b", "a", "a", "c"]], ["s"])
     counts = count_by(rows, ["s"])
-    assert [row.s for row in top_k(counts, largest_first("count", "s"), 3).collect()] == ["a", "b", None]
+    assert [row.s for row in top_k(counts, largest_first("count", "s"), 3).collect()] == [
+        "a",
+        "b",
+        None,
+    ]
     assert counts.agg(commonest("s", "count")).first()[0] == "a"
     assert values(count_by(rows, ["s"], of="s"))[0] == (None, 0)
 

@@ -32,7 +32,9 @@ def data_dir(data_root):
 def skewed(spark):
     """Rows of which a third have the key 0."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
-    return spark.range(300_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    return spark.range(300_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("v")
+    )
 
 
 def test_cleaning_takes_one_shuffle_and_no_python(spark, data_dir):

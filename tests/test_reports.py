@@ -80,7 +80,11 @@ def test_distinct_estimates_are_close(spark, data_root):
 def test_sketches_grow_by_object_and_count_empty_ids(spark, tmp_path):
     sketches = IdSketches(spark, str(tmp_path))
     second = bronze_of(spark, {2: [record("a", state="South"), record("b")]}).rows
-    for records in (bronze_of(spark, {1: [record("a"), record(""), record(None)]}).rows, second, second):
+    for records in (
+        bronze_of(spark, {1: [record("a"), record(""), record(None)]}).rows,
+        second,
+        second,
+    ):
         sketches.add(records)
     assert values(sketches.estimate(), "level", "state", "records", "breweries") == [
         ("country", None, 4, 3),
@@ -106,7 +110,9 @@ def test_extents_are_values_near_the_true_quantiles(spark, data_root):
 
 def test_a_sample_is_repeatable_and_weighs_up_to_the_table(spark):
     strata = [None] * 50 + [""] * 3 + ["vale"] * 20
-    silver = silver_of(spark, [brewery(str(n), country=country) for n, country in enumerate(strata)])
+    silver = silver_of(
+        spark, [brewery(str(n), country=country) for n, country in enumerate(strata)]
+    )
     sample = stratified_sample(silver, ["country"], "id", 20)
     draws = [(c, n + 1) for c, size in ((None, 20), ("", 3), ("vale", 20)) for n in range(size)]
     assert values(sample, "country", "draw") == draws

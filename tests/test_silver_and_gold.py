@@ -58,7 +58,11 @@ def test_from_a_snapshot_to_both_marts(spark, lake):
 
     written = run_gold(lake.silver, lake.gold)
     assert written == {"breweries_by_type_country": 5, "top_states_active": 3}
-    assert lake.gold.read("top_states_active").collect() == [("limburg", 2), ("sao paulo", 1), (None, 1)]
+    assert lake.gold.read("top_states_active").collect() == [
+        ("limburg", 2),
+        ("sao paulo", 1),
+        (None, 1),
+    ]
     assert ("micro", "vale", 2) in values(lake.gold.read("breweries_by_type_country"))
 
 

@@ -19,7 +19,16 @@ from lauter.streaming.running import catch_up, follow
 from lauter.streaming.snapshots import SnapshotFollower
 from lauter.streaming.upserts import UpsertTable
 from tests.awkward import write_awkward_tables
-from tests.support import add_rows, assert_same, bronze_of, record, response, run_sql, snapshot_rows, values
+from tests.support import (
+    add_rows,
+    assert_same,
+    bronze_of,
+    record,
+    response,
+    run_sql,
+    snapshot_rows,
+    values,
+)
 
 
 def crash_at(owner: type, method: str, after_calls: int, start) -> None:
@@ -38,7 +47,8 @@ def crash_at(owner: type, method: str, after_calls: int, start) -> None:
 
 def forget_last_batch(path) -> None:
     """Leave a checkpoint as if the job had stopped just after its sink took the last batch."""
-    last = max(int(file.name) for file in (path / "checkpoint/commits").glob("[0-9]*") if file.name.isdigit())
+    commits = (path / "checkpoint/commits").iterdir()
+    last = max(int(file.name) for file in commits if file.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (path / "checkpoint/commits" / name).unlink()
 
@@ -59,7 +69,9 @@ def awkward_dir(tmp_path_factory):
     ],
     ids=["silver", "counts", "alerts"],
 )
-def test_record_jobs_survive_stops_between_and_after_commits(spark, awkward_dir, tmp_path, kind, statement):
+def test_record_jobs_survive_stops_between_and_after_commits(
+    spark, awkward_dir, tmp_path, kind, statement
+):
     tables = kind(BronzeTables.load(spark, awkward_dir), str(tmp_path))
 
     def start():
@@ -102,7 +114,11 @@ def test_a_late_record_corrects_what_was_stored(spark, tmp_path):
     days = {
         1: [record("a"), record("b")],
         2: [record("a", brewery_type="closed")],
-        3: [record("b", name=None), record("a", brewery_type="closed"), record("b", brewery_type="Closed 2")],
+        3: [
+            record("b", name=None),
+            record("a", brewery_type="closed"),
+            record("b", brewery_type="Closed 2"),
+        ],
     }
     _, records = snapshot_rows(days)
     late = records[2:4]
