@@ -115,7 +115,7 @@ def distinct(settings: Settings) -> None:
     bronze, sketches = settings.bronze(), census.IdSketches(settings.spark, settings.folder("to"))
     known = sketches.object_keys()
     sketches.add(bronze.records([one for one in bronze.snapshots() if one.object_key not in known]))
-    _deliver(sketches.estimate(), settings)
+    _deliver(sketches.estimate(), settings, "approx_distinct_breweries")
 
 
 @commands.taking("data", "save", names=named_queries())
@@ -132,8 +132,8 @@ def queries(settings: Settings) -> None:
         print(f"{name}: {function.__doc__}")
 
 
-def _deliver(result: DataFrame, settings: Settings) -> None:
+def _deliver(result: DataFrame, settings: Settings, name: str | None = None) -> None:
     if settings.options.save:
-        write_table(result, settings.options.save)
+        write_table(result, f"{settings.options.save}/{name or settings.options.name}")
     else:
         result.show(truncate=40)

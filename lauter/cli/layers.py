@@ -28,7 +28,7 @@ def refresh(settings: Settings) -> None:
     log.info("refreshing from %s", settings.folder("source").partition("?")[0])
     lake = refreshing.Lake(settings.bronze(), settings.silver(), settings.gold())
     run = refreshing.Run(settings.spark, settings.folder("run"), options.retries, options.pause)
-    refreshing.refresh(lake, run, settings.responses, options.transliterate)
+    refreshing.refresh(lake, run, settings.responses)
 
 
 @commands.taking(*_CRAWL, "bronze")
@@ -41,7 +41,7 @@ def bronze(settings: Settings) -> None:
 @commands.taking("bronze", "silver", "transliterate")
 def silver(settings: Settings) -> None:
     """Replace silver with the newest snapshot, cleaned."""
-    run_silver(settings.bronze(), settings.silver(), transliterate=settings.options.transliterate)
+    run_silver(settings.bronze(), settings.silver())
 
 
 @commands.taking("silver", "gold")
@@ -50,19 +50,19 @@ def gold(settings: Settings) -> None:
     run_gold(settings.silver(), settings.gold())
 
 
-@commands.taking("bronze", "silver", "to")
+@commands.taking("bronze", "silver", "to", "transliterate")
 def gate(settings: Settings) -> None:
     """Replace silver with the newest snapshot that passes the quality gate."""
     QualityGate(settings.bronze(), settings.folder("to")).publish(settings.silver())
 
 
-@commands.taking("bronze", "silver")
+@commands.taking("bronze", "silver", "transliterate")
 def upsert(settings: Settings) -> None:
     """Merge the newest snapshot into silver, keeping breweries that it lacks."""
     incremental.upsert_silver(settings.bronze(), settings.silver())
 
 
-@commands.taking("bronze", "silver")
+@commands.taking("bronze", "silver", "transliterate")
 def refresh_partitions(settings: Settings) -> None:
     """Rewrite only the silver partitions that the newest snapshot changes."""
     incremental.refresh_partitions(settings.bronze(), settings.silver())

@@ -46,7 +46,7 @@ _OPTIONS = {
     "pause": {"type": float, "default": 300.0, "help": "seconds between attempts"},
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size of a full file"},
     "every": {"metavar": "INTERVAL", "help": "keep running and look this often, e.g. '1 minute'"},
-    "save": {"metavar": "PATH", "help": "store the result as this Parquet table; else print it"},
+    "save": {"metavar": "PATH", "help": "write the result to the table PATH/NAME; else print it"},
 }
 
 
@@ -95,7 +95,8 @@ class Settings:
 
     def silver(self) -> SilverTable:
         """The silver table, which need not exist yet."""
-        return SilverTable(self.spark, self.folder("silver"))
+        transliterate = getattr(self.options, "transliterate", False)
+        return SilverTable(self.spark, self.folder("silver"), transliterate=transliterate)
 
     def breweries(self) -> DataFrame:
         """The rows of the silver table."""

@@ -16,7 +16,7 @@ RESPONSE_JOBS = {"landing": ContinuousLanding, "health": SourceHealth}
 RECORD_JOBS = {"silver": CurrentSilver, "counts": CurrentCounts, "alerts": ClosureAlerts}
 
 
-@commands.taking("bronze", "silver", "gold", "to", "every")
+@commands.taking("bronze", "silver", "gold", "to", "every", "transliterate")
 def follow(settings: Settings) -> None:
     """Refresh silver and gold whenever bronze publishes a newer snapshot."""
     bronze = settings.bronze()

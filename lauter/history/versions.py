@@ -91,7 +91,8 @@ class VersionHistory(VersionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, schema_of(HISTORY_SCHEMA, is_latest=BOOLEAN), ["is_latest"])
+        schema = schema_of(HISTORY_SCHEMA, is_latest=BOOLEAN)
+        super().__init__(spark, path, schema, ["is_latest"], rebalance=False)
 
     def merge(self, bronze: Bronze, snapshots: list[Snapshot] | None = None) -> None:
         """Merge snapshots, by default all that have records; those merged before are skipped.

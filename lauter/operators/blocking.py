@@ -24,17 +24,16 @@ _FOR_DIVIDING = ("block", "indexed", "divisible", "rest")
 
 
 def candidate_pairs(
-    seeds: DataFrame, divide: Callable[[DataFrame], DataFrame], block_size: int = BLOCK_SIZE
+    entries: DataFrame, divide: Callable[[DataFrame], DataFrame], block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each ``indexed`` entry of a block, as struct ``a``, with every entry ``b`` of that block.
 
-    ``divide`` replaces entries by their entries in smaller blocks. It must set ``item``, ``block``,
-    ``indexed``, ``divisible`` and the ``rest`` that is left to divide by. It is applied to the
-    seeds, and then to each block with more than ``block_size`` indexed entries. A crowded block
-    that cannot be divided consists of items that nearly all match; it is cut into tiles, so that
-    many tasks share it.
+    Entries have an ``item``, a ``block``, the flags ``indexed`` and ``divisible``, and the ``rest``
+    that is left to divide by. While a block has more than ``block_size`` indexed entries,
+    ``divide`` replaces them by entries in smaller blocks. A crowded block that cannot be divided
+    consists of items that nearly all match; it is cut into tiles, so that many tasks share it.
     """
-    entries, settled = divide(seeds), []
+    settled = []
     while True:
         crowded = materialize(
             entries.groupBy("block")

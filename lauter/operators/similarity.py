@@ -32,9 +32,9 @@ def edit_distance_pairs(
 ) -> DataFrame:
     """All pairs of rows ``a``, ``b`` of a group whose texts are at most ``max_edits`` apart.
 
-    ``score`` is their Levenshtein distance. The filter is that of Pass-Join (Li, Deng, Wang and
-    Feng, VLDB 2012): cut the shorter text into one segment more than there are edits, and one of
-    the segments must occur in the longer text, close to the same position.
+    ``score`` is their Levenshtein distance. Texts are blocked by group and length, and then as in
+    Pass-Join (Li, Deng, Wang and Feng, VLDB 2012): cut the shorter text into one segment more than
+    there are edits, and one segment must occur in the longer text, close to the same position.
     """
     texts = DistinctTexts(rows, group, text, gram_length=2)
     seeds = texts.items.withColumn("surplus", F.explode(F.lit(list(range(max_edits + 1))))).select(
@@ -42,6 +42,7 @@ def edit_distance_pairs(
         F.col("text").alias("rest"),
         (F.col("surplus") == 0).alias("indexed"),
         F.xxhash64("block", F.length("text") - F.col("surplus")).alias("block"),
+        F.lit(True).alias("divisible"),
     )
     a, b = F.col("a"), F.col("b")
     # An edit destroys at most two bigrams.
@@ -110,7 +111,8 @@ def trigram_similarity_pairs(
     is_smaller = (a["size"] < b["size"]) | ((a["size"] == b["size"]) & (a["item"] < b["item"]))
     not_missing = (a["size"] - surely_missing(a, b), b["size"] - surely_missing(b, a))
     most = F.least(a["most"], b["most"], *not_missing)
-    candidates = candidate_pairs(seeds, partial(_by_rare_gram, bar=bar), block_size).where(
+    divide = partial(_by_rare_gram, bar=bar)
+    candidates = candidate_pairs(divide(seeds), divide, block_size).where(
         is_smaller & _reaches(most, a["size"] + b["size"], bar / (1 + bar))
     )
     # Two long texts meet in hundreds of blocks, so they are fetched and compared only afterwards.

@@ -1,7 +1,9 @@
 """Replaying silver and the main gold table for every stored snapshot."""
 
 import logging
+import math
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +18,24 @@ from lauter.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_MOST_RECORDS_PER_JOB = 100_000_000
+
+_VERSION_SCHEMA = schema_of(OBJECT_SCHEMA, SILVER_SCHEMA)
 _COUNT_SCHEMA = schema_of(OBJECT_SCHEMA, MART_SCHEMAS["breweries_by_type_country"])
 
 
 class Backfill:
     """The tables ``silver`` and ``counts`` under ``path``, with one partition per snapshot.
 
-    ``snapshots_per_job`` snapshots are replayed together and committed together. Each table notes
-    which snapshots it holds, so a restart does only the others.
+    Up to ``snapshots_per_job`` snapshots are replayed and committed together; very large ones go
+    singly. Each table notes which snapshots it holds, so a restart does only the others.
     """
 
     def __init__(self, bronze: Bronze, path: str, snapshots_per_job: int = 8) -> None:
         self.bronze = bronze
         self.snapshots_per_job = snapshots_per_job
         self.silver = VersionedTable(
-            bronze.spark, f"{path}/silver", schema_of(OBJECT_SCHEMA, SILVER_SCHEMA), ["object_key"]
+            bronze.spark, f"{path}/silver", _VERSION_SCHEMA, ["object_key"], rebalance=False
         )
         self.counts = VersionedTable(bronze.spark, f"{path}/counts", _COUNT_SCHEMA, ["object_key"])
 
@@ -53,8 +58,9 @@ class Backfill:
     ) -> None:
         done = table.note("snapshots", [])
         missing = [snapshot for snapshot in snapshots if snapshot.object_key not in done]
-        for start in range(0, len(missing), self.snapshots_per_job):
-            batch = missing[start : start + self.snapshots_per_job]
+        largest = max((snapshot.records for snapshot in missing), default=1)
+        per_job = min(self.snapshots_per_job, math.ceil(_MOST_RECORDS_PER_JOB / largest))
+        for batch in batched(missing, per_job):
             done += [snapshot.object_key for snapshot in batch]
             table.append(build(batch), snapshots=done)
             log.info("backfill: %s holds %d snapshots", table.root.path, len(done))

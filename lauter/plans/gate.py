@@ -3,13 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lauter.errors import DamagedSnapshotError
 from lauter.plans.silver import SilverTable, run_silver
 from lauter.quality.audits import reconcile_layers
 from lauter.schemas import BIGINT, STRING, schema_of
-from lauter.sources.bronze import Bronze, Snapshot
+from lauter.sources.bronze import Bronze, Snapshot, naming_damage
 from lauter.sources.tables import local_table
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
@@ -30,8 +31,10 @@ class Thresholds:
     kept_percent: int = 85
     size_percent: int = 80
 
-    def judge(self, bronze_rows: int, silver_rows: int, served_rows: int) -> str:
-        """``published``, or the first reason to refuse the snapshot."""
+    def judge(self, bronze_rows: int | None, silver_rows: int | None, served_rows: int) -> str:
+        """``published``, or the first reason to refuse. An unreadable snapshot has no counts."""
+        if bronze_rows is None:
+            return "damaged"
         if bronze_rows == 0:
             return "empty"
         if 100 * silver_rows < self.kept_percent * bronze_rows:
@@ -60,7 +63,7 @@ class QualityGate:
         sizes = self._sizes(snapshots)
         served, served_rows, verdicts = None, 0, []
         for snapshot in snapshots:
-            bronze_rows, silver_rows = sizes[snapshot.object_key]
+            bronze_rows, silver_rows = sizes.get(snapshot.object_key, (None, None))
             verdict = self.thresholds.judge(bronze_rows, silver_rows, served_rows)
             if verdict == PUBLISHED:
                 served, served_rows = snapshot, silver_rows
@@ -78,10 +81,20 @@ class QualityGate:
         return self.verdicts.read()
 
     def _sizes(self, snapshots: list[Snapshot]) -> dict[str, tuple[int, int]]:
-        """Bronze and silver rows per snapshot. Only snapshots not judged before are read."""
-        known = self.verdicts.read().collect()
-        judged = {row.object_key for row in known}
-        new = [snapshot for snapshot in snapshots if snapshot.object_key not in judged]
+        """Bronze and silver rows per readable snapshot. Those counted before are not read again."""
+        known = self.verdicts.read().where(F.col("bronze_rows").isNotNull()).collect()
+        counted = {row.object_key for row in known}
+        new = [snapshot for snapshot in snapshots if snapshot.object_key not in counted]
         if new:
-            known += reconcile_layers(Timeline(self.bronze, new)).collect()
+            known += self._count(new)
         return {row.object_key: (row.bronze_rows, row.silver_rows) for row in known}
+
+    def _count(self, snapshots: list[Snapshot]) -> list[Row]:
+        """Count the snapshots in one job. If that meets damage, find it by counting them singly."""
+        try:
+            with naming_damage(snapshots):
+                return reconcile_layers(Timeline(self.bronze, snapshots)).collect()
+        except DamagedSnapshotError:
+            if len(snapshots) == 1:
+                return []
+            return [row for snapshot in snapshots for row in self._count([snapshot])]

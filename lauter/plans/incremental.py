@@ -45,7 +45,8 @@ def upsert_silver(bronze: Bronze, silver: SilverTable) -> DataFrame:
     target = SilverTable(silver.spark, silver.root.path, schema_of(SILVER_SCHEMA, action=STRING))
     try:
         with reading_whole(bronze, snapshot) as read:
-            draft = target.stage(merge_by_id(silver.read(), clean_snapshot(read.rows)))
+            incoming = clean_snapshot(read.rows, silver.spelling(bronze, snapshot))
+            draft = target.stage(merge_by_id(silver.read(), incoming))
     except EmptySnapshotError as error:
         log.warning("silver: nothing to merge, %s", error)
         return silver.read().withColumn("action", F.lit("retained"))
@@ -86,7 +87,7 @@ def refresh_partitions(bronze: Bronze, silver: SilverTable) -> DataFrame:
     """
     snapshot = bronze.latest()
     with reading_whole(bronze, snapshot) as read:
-        new = materialize(clean_snapshot(read.rows))
+        new = materialize(clean_snapshot(read.rows, silver.spelling(bronze, snapshot)))
     comparison = materialize(compare_partitions(silver.read(), new))
     changed = comparison.where(F.col("action") != "untouched").select(*STATE_KEY)
     stale = [tuple(partition) for partition in changed.collect()]

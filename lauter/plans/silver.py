@@ -5,8 +5,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,21 +32,35 @@ from lauter.schemas import (
     SILVER_SCHEMA,
     STATE_KEY,
 )
-from lauter.sources.bronze import Bronze, Snapshot
+from lauter.sources.bronze import Bronze, Snapshot, naming_damage
 from lauter.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 FOLDED_FIELDS = ("name", *CITY_KEY)
 
-_DAMAGE_SIGNS = ("MALFORMED_RECORD_IN_PARSING", "PATH_NOT_FOUND")
-
 
 class SilverTable(VersionedTable):
-    """The silver table: Parquet partitioned by country and then by state."""
+    """The silver table: Parquet partitioned by country and then by state.
+
+    With ``transliterate``, the jobs that write it spell all scripts in ASCII, not only Latin.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = SILVER_SCHEMA) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = SILVER_SCHEMA,
+        transliterate: bool = False,
+    ) -> None:
         super().__init__(spark, path, schema, STATE_KEY)
+        self.transliterate = transliterate
+
+    def spelling(self, bronze: Bronze, snapshot: Snapshot) -> TextStep:
+        """The step that turns a snapshot's names and places into ASCII for this table."""
+        if self.transliterate:
+            return Transliterator.for_table(bronze.records([snapshot]), FOLDED_FIELDS)
+        return fold_accents
 
 
 @dataclass(frozen=True)
@@ -109,16 +121,12 @@ def reading_whole(bronze: Bronze, snapshot: Snapshot) -> Iterator[Counted]:
 
     The job must run an action on the records inside the block, and publish only after it.
     """
-    try:
+    with naming_damage([snapshot]):
         records = bronze.records([snapshot])
         if not snapshot.records and records.isEmpty():
             raise EmptySnapshotError(f"{snapshot.object_key} has no records")
         counted = Counted(records)
         yield counted
-    except (PySparkException, Py4JJavaError) as error:
-        if any(sign in str(error) for sign in _DAMAGE_SIGNS):
-            raise DamagedSnapshotError(f"{snapshot.object_key} is not whole JSON") from error
-        raise
     if snapshot.records and counted.total() < snapshot.records:
         raise DamagedSnapshotError(
             f"{snapshot.object_key} holds {counted.total()} of its {snapshot.records} records"
@@ -126,22 +134,15 @@ def reading_whole(bronze: Bronze, snapshot: Snapshot) -> Iterator[Counted]:
 
 
 def run_silver(
-    bronze: Bronze,
-    silver: SilverTable,
-    snapshot: Snapshot | None = None,
-    transliterate: bool = False,
+    bronze: Bronze, silver: SilverTable, snapshot: Snapshot | None = None
 ) -> SilverReport:
     """Replace silver with a cleaned snapshot, by default the newest.
 
-    If the snapshot is missing, empty or damaged, the job fails and the old table stays. With
-    ``transliterate``, names and places in other scripts are spelt in ASCII as well.
+    If the snapshot is missing, empty or damaged, the job fails and the old table stays.
     """
     snapshot = snapshot or bronze.latest()
     with reading_whole(bronze, snapshot) as read:
-        to_ascii = fold_accents
-        if transliterate:
-            to_ascii = Transliterator.for_table(bronze.records([snapshot]), FOLDED_FIELDS)
-        kept = Counted(clean_snapshot(read.rows, to_ascii))
+        kept = Counted(clean_snapshot(read.rows, silver.spelling(bronze, snapshot)))
         draft = silver.stage(kept.rows)
     report = SilverReport(snapshot, read.total(), kept.total())
     silver.commit(draft, snapshot=snapshot.stamp)

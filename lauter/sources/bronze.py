@@ -9,16 +9,19 @@ Only the listing, one entry per stored object, is ever held in memory.
 import json
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from lauter.errors import SnapshotNotFoundError
+from lauter.errors import DamagedSnapshotError, SnapshotNotFoundError
 from lauter.operators.joins import as_lookup, union_all
 from lauter.schemas import BIGINT, OBJECT_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, STRING, schema_of
 from lauter.sources.catalog import load_table
@@ -27,19 +30,22 @@ from lauter.sources.tables import empty_table, local_table, read_json
 
 SNAPSHOT_PREFIX = "breweries_"
 
-_CATALOG_SCHEMA = schema_of(OBJECT_SCHEMA, records=BIGINT, crawl_id=BIGINT, folder=STRING)
+_CATALOG_SCHEMA = schema_of(
+    OBJECT_SCHEMA, records=BIGINT, crawl_id=BIGINT, folder=STRING, bytes=BIGINT
+)
 LINE_SCHEMA = schema_of(RAW_SCHEMA, _page=BIGINT, _position=BIGINT)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A finished object in bronze. The last three fields are known only where it was catalogued."""
+    """A finished object in bronze. The last four fields are known only where it was catalogued."""
 
     object_key: str
     last_modified: datetime
     records: int | None = None
     crawl_id: int | None = None
     folder: str | None = None
+    bytes: int | None = None
 
     @property
     def stamp(self) -> str:
@@ -60,6 +66,18 @@ def snapshots_in(listing: DataFrame) -> list[Snapshot]:
     ]
 
 
+@contextmanager
+def naming_damage(snapshots: Sequence[Snapshot]) -> Iterator[None]:
+    """Turn Spark's failure to parse the snapshots inside the block into a short, clear error."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if "MALFORMED_RECORD_IN_PARSING" not in str(error):
+            raise
+        suspects = " or ".join(snapshot.object_key for snapshot in snapshots)
+        raise DamagedSnapshotError(f"{suspects} is not whole JSON") from error
+
+
 class Bronze(ABC):
     """A history of snapshots, of which only those whose key starts with ``prefix`` count."""
 
@@ -206,9 +224,10 @@ class BronzeStore(Bronze):
             .write.partitionBy("folder")
             .text((self.root / f"data/landing={landing}").path)
         )
+        folders = (f"landing={landing}/folder={label}" for label in labels)
         landed = [
-            replace(snapshot, folder=f"landing={landing}/folder={label}")
-            for snapshot, label in zip(snapshots, labels)
+            replace(snapshot, folder=folder, bytes=(self.root / "data" / folder).size())
+            for snapshot, folder in zip(snapshots, folders)
         ]
         entries = (json.dumps(asdict(snapshot), default=datetime.isoformat) for snapshot in landed)
         (self.root / f"catalog/{landing}.json").publish_text("\n".join(entries))
@@ -238,6 +257,12 @@ class BronzeStore(Bronze):
         if not snapshots:
             return empty_table(self.spark, schema_of(LINE_SCHEMA, _CATALOG_SCHEMA))
         data = self.root / "data"
+        for snapshot in snapshots:
+            # JSON Lines that lost whole lines or files would still parse.
+            if (data / snapshot.folder).size() < snapshot.bytes:
+                raise DamagedSnapshotError(
+                    f"{snapshot.object_key} has lost some of its {snapshot.records} records"
+                )
         lines = read_json(
             self.spark,
             [(data / snapshot.folder).path for snapshot in snapshots],

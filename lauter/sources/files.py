@@ -46,6 +46,11 @@ class Location:
             if status.isFile()
         }
 
+    def size(self) -> int:
+        """The bytes of all files in or below this place; 0 if it does not exist."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
     def read_bytes(self, limit: int | None = None) -> bytes:
         """The content of a small file, or the first ``limit`` bytes of any file."""
         system, path = self._resolve()

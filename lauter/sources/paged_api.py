@@ -22,6 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lauter import __version__
 from lauter.schemas import BOOLEAN, RESPONSE_SCHEMA, schema_of
 from lauter.sources.scratch import scratch_path
 from lauter.sources.tables import read_table, store_table
@@ -31,6 +32,7 @@ Fetch = Callable[[int], tuple[int | None, str | None]]
 _WAVE_SCHEMA = schema_of(RESPONSE_SCHEMA, ends_crawl=BOOLEAN)
 _WAVE_ARROW_SCHEMA = to_arrow_schema(_WAVE_SCHEMA)
 _IDS_PER_CRAWL = 10**9
+_HEADERS = {"Accept": "application/json", "User-Agent": f"lauter/{__version__}"}
 
 # Sending this module along with the tasks spares executors the installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +55,7 @@ class PagedUrl:
         return f"{self.url}{'&' if '?' in self.url else '?'}page={page}"
 
     def __call__(self, page: int) -> tuple[int | None, str | None]:
-        request = Request(self.address(page), headers={"Accept": "application/json"})
+        request = Request(self.address(page), headers=_HEADERS)
         try:
             with urlopen(request, timeout=self.timeout_seconds) as response:
                 return response.status or 200, response.read().decode("utf-8-sig", "replace")

@@ -21,14 +21,17 @@ _KEEP_WRITERS_APART = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 _SHUFFLE_SLOTS = 2000
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> None:
     """Replace the whole Parquet table at ``path``, leaving no stale partition.
 
     Rows are rebalanced on the partition columns: a small partition becomes one file, and a very
-    large one is split between as many tasks as it needs.
+    large one is split between as many tasks as it needs. Where a write fills only a few large
+    partitions, ``rebalance=False`` saves that shuffle.
     """
     spark, settings = rows.sparkSession, COMPILABLE_CODE
-    if partition_by:
+    if partition_by and rebalance:
         slots = max(_SHUFFLE_SLOTS, shuffle_partitions(spark))
         rows = rows.hint("rebalance", slots, *partition_by)
         settings = settings | _KEEP_WRITERS_APART

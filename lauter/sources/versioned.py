@@ -53,12 +53,18 @@ class VersionedTable:
     """A Parquet table with a declared schema whose every change is atomic."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.rebalance = rebalance
         self._last_seen = 0
 
     def current(self) -> Version:
@@ -100,13 +106,19 @@ class VersionedTable:
         return [(self.root / name / part).path for name in folders for part in folders[name]]
 
     def unused_folders(self) -> list[str]:
-        """The folders of superseded versions and of writes that were overtaken."""
+        """The folders of superseded versions and partitions, and of writes that were overtaken."""
         current = self.current()
-        return [
-            (self.root / name).path
+        unused = [
+            self.root / name
             for name in filter(_VERSION_FOLDER.fullmatch, self.root.names())
             if name not in current.folders and name < f"v{current.number + 1:08d}"
         ]
+        for name, parts in current.folders.items():
+            if name and parts != _WHOLE_FOLDER:
+                in_use = set(map(_partition_values, parts))
+                replaced = self._parts_without(name, _WHOLE_FOLDER, in_use)
+                unused += [self.root / name / part for part in replaced]
+        return [folder.path for folder in unused]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -141,7 +153,7 @@ class VersionedTable:
     def stage(self, rows: DataFrame) -> Version:
         """Write ``rows`` as a draft, which can be read and checked but is not yet the table."""
         draft, path = self.new_draft()
-        write_table(rows.select(*self.schema.names), path, self.partition_by)
+        write_table(rows.select(*self.schema.names), path, self.partition_by, self.rebalance)
         return draft
 
     def commit(self, draft: Version, **notes: Any) -> None:

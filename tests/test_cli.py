@@ -108,7 +108,7 @@ def test_the_table_commands_work_on_one_lake(spark, tmp_path, monkeypatch, capsy
 def test_each_report_runs_on_the_stored_layers(spark, lake, tmp_path, name):
     assert name in named_queries()
     assert main(["report", name, "--save", str(tmp_path)]) == 0
-    assert not spark.read.parquet(str(tmp_path)).isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/{name}").isEmpty()
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -116,14 +116,14 @@ def test_a_model_is_trained_once_and_then_reused(spark, lake, tmp_path, name):
     for turn in ("first", "second"):
         assert main(["score", name, f"--model={tmp_path}/model", f"--save={tmp_path}/{turn}"]) == 0
     assert len(list(tmp_path.glob("model/folds-*"))) == 1
-    first, second = (spark.read.parquet(f"{tmp_path}/{turn}") for turn in ("first", "second"))
+    first, second = (spark.read.parquet(str(table)) for table in tmp_path.glob(f"*/{name}"))
     assert values(first) == values(second) != []
 
 
 def test_snapshots_are_sketched_once(spark, lake, tmp_path):
     for _ in range(2):
-        assert main(["distinct", f"--to={tmp_path}/sketches", f"--save={tmp_path}/estimates"]) == 0
-    world = spark.read.parquet(f"{tmp_path}/estimates").where("level = 'world'")
+        assert main(["distinct", f"--to={tmp_path}/sketches", f"--save={tmp_path}"]) == 0
+    world = spark.read.parquet(f"{tmp_path}/approx_distinct_breweries").where("level = 'world'")
     assert values(world, "records", "breweries") == [(18, 8)]
 
 

@@ -19,6 +19,7 @@ from lauter.plans.incremental import (
     upsert_silver,
 )
 from lauter.plans.silver import SilverTable
+from lauter.sources.bronze import BronzeStore
 from lauter.sources.versioned import VersionedTable
 from tests.support import (
     assert_same,
@@ -59,9 +60,8 @@ def test_an_upsert_names_its_actions_and_can_be_repeated(spark, silver):
     ]
     once = silver.read()
     assert set(values(upsert_silver(bronze, silver), "action")) == {("unchanged",), ("retained",)}
-    assert set(values(upsert_silver(bronze_of(spark, {2: []}), silver), "action")) == {
-        ("retained",)
-    }
+    after_nothing = upsert_silver(bronze_of(spark, {2: []}), silver)
+    assert set(values(after_nothing, "action")) == {("retained",)}
     assert_same(silver.read(), once)
 
 
@@ -196,3 +196,25 @@ def test_refused_snapshots_leave_silver_untouched(spark, silver, tmp_path):
 
     QualityGate(bronze_of(spark, days | {6: full[:8]}), str(tmp_path)).publish(silver)
     assert silver.read().count() == 8
+
+
+def test_the_gate_passes_over_damaged_snapshots(spark, silver, tmp_path):
+    store = BronzeStore(spark, f"{tmp_path}/bronze")
+    store.import_tables(bronze_of(spark, {day: [record(f"day {day}")] for day in (1, 2)}))
+    # The damage is made up for the test.
+    next(tmp_path.glob("bronze/data/*/*breweries_1/part-*")).write_text("")
+    (tmp_path / "bronze/breweries_3").write_text('[{"id": "cut off"')
+    verdicts = QualityGate(store, f"{tmp_path}/gate").publish(silver)
+    assert values(verdicts, "object_key", "verdict", "serving_key") == [
+        ("breweries_1", "damaged", None),
+        ("breweries_2", "published", "breweries_2"),
+        ("breweries_3", "damaged", "breweries_2"),
+    ]
+    assert values(silver.read(), "id") == [("day 2",)]
+
+
+@pytest.mark.parametrize("update", [upsert_silver, refresh_partitions])
+def test_updates_keep_a_transliterated_table_in_ascii(spark, tmp_path, update):
+    silver = SilverTable(spark, str(tmp_path), transliterate=True)
+    update(bronze_of(spark, {1: [record("a", name="Пиво")]}), silver)
+    assert values(silver.read(), "name") == [("Pivo",)]

@@ -64,11 +64,8 @@ def test_null_keys_join(spark):
 def test_counts_and_ties(spark):
     rows = spark.createDataFrame([(name,) for name in [None, None, "b", "b", "a", "a", "c"]], ["s"])
     counts = count_by(rows, ["s"])
-    assert [row.s for row in top_k(counts, largest_first("count", "s"), 3).collect()] == [
-        "a",
-        "b",
-        None,
-    ]
+    leaders = top_k(counts, largest_first("count", "s"), 3).collect()
+    assert [row.s for row in leaders] == ["a", "b", None]
     assert counts.agg(commonest("s", "count")).first()[0] == "a"
     assert values(count_by(rows, ["s"], of="s"))[0] == (None, 0)
 

@@ -80,11 +80,8 @@ def test_distinct_estimates_are_close(spark, data_root):
 def test_sketches_grow_by_object_and_count_empty_ids(spark, tmp_path):
     sketches = IdSketches(spark, str(tmp_path))
     second = bronze_of(spark, {2: [record("a", state="South"), record("b")]}).rows
-    for records in (
-        bronze_of(spark, {1: [record("a"), record(""), record(None)]}).rows,
-        second,
-        second,
-    ):
+    first = bronze_of(spark, {1: [record("a"), record(""), record(None)]}).rows
+    for records in (first, second, second):
         sketches.add(records)
     assert values(sketches.estimate(), "level", "state", "records", "breweries") == [
         ("country", None, 4, 3),

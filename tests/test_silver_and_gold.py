@@ -10,7 +10,7 @@ from lauter.errors import (
 )
 from lauter.plans.gold import run_gold
 from lauter.plans.refresh import Lake
-from lauter.plans.silver import run_silver
+from lauter.plans.silver import SilverTable, run_silver
 from tests.support import brewery, bronze_of, record, silver_of, values
 
 RECORDS = [
@@ -68,7 +68,7 @@ def test_from_a_snapshot_to_both_marts(spark, lake):
 
 def test_silver_can_spell_all_scripts_in_ascii(spark, lake):
     bronze = bronze_of(spark, {1: [record("a", name="Пиво 🍺", state="Αττική")]})
-    run_silver(bronze, lake.silver, transliterate=True)
+    run_silver(bronze, SilverTable(spark, lake.silver.root.path, transliterate=True))
     assert values(lake.silver.read(), "name", "state") == [("Pivo", "attike")]
 
 

@@ -82,6 +82,8 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path, stale):
     kept = {("old", state) for state in STATES if state not in stale}
     assert set(values(table.read(), "id", "state")) == kept | {("new", stale[0])}
     assert len(data_files(tmp_path)) == len(STATES) + 1
+    assert len(table.unused_folders()) == len(stale)
+    assert not set(table.unused_folders()) & set(table.data_paths())
 
 
 def test_a_plain_table_is_adopted_as_it_is(spark, tmp_path):
