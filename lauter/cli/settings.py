@@ -74,10 +74,8 @@ class Settings:
         if not source.startswith(("http://", "https://")) and "{page}" not in source:
             return read_table(self.spark, source, RESPONSE_SCHEMA)
         pages = PagedSource(PagedUrl(source), self.options.connections)
-        responses = crawl(self.spark, pages, crawl_id=int(time.time()))
-        if self.options.log_responses:
-            responses.write.mode("append").parquet(self.options.log_responses)
-        return responses
+        crawl_id = int(time.time())
+        return crawl(self.spark, pages, crawl_id, self.options.log_responses)
 
     def bronze(self) -> BronzeStore:
         """The store of raw snapshots."""

@@ -12,10 +12,13 @@ from lauter.functions.listings import clean_place
 from lauter.functions.numbers import parse_number
 from lauter.functions.text import shape_of
 from lauter.operators.joins import join_groups
+from lauter.operators.ranking import top_k
 from lauter.schemas import ADDRESS_FIELDS, CITY_KEY, POSITION
 from lauter.sources.scratch import checkpoint, materialize
 
 _AREA_DEGREES = 10
+_SEEN = ["context", "value"]
+_COMMON_VALUES = 100_000
 
 # A value must be at least four times rarer than usual to count at all.
 _LEAST_BITS = 2
@@ -27,30 +30,18 @@ def surprise_scores(records: DataFrame) -> DataFrame:
     An ordinary record scores 0 and has no oddest trait.
     """
     traits = _traits()
-    hashes = (
-        F.struct(
-            F.xxhash64(F.lit(name), context).alias("context"), F.xxhash64(value).alias("value")
-        )
-        for name, (value, context) in traits.items()
-    )
-    described = materialize(
-        records.withColumns({f"clean_{place}": clean_place(place) for place in CITY_KEY}).select(
-            "seq", "object_key", "id", F.array(*hashes).alias("traits")
-        )
-    )
+    described = materialize(_describe(records, traits))
     observed = described.select("seq", F.posexplode("traits").alias("trait", "seen")).select(
         "seq", "trait", "seen.*"
     )
-    counts = checkpoint(observed.groupBy("context", "value").count())
-    usual = F.sum(F.col("count") * F.log2("count")) / F.sum("count")
-    rare = (
-        join_groups(counts, counts.groupBy("context").agg(usual.alias("usual")), ["context"])
-        .select("context", "value", F.round(F.col("usual") - F.log2("count"), 3).alias("bits"))
-        .where(F.col("bits") >= _LEAST_BITS)
-    )
+    surprises = materialize(_surprises(observed))
+    is_rare = F.col("bits") >= _LEAST_BITS
+    # Nearly all observations are of a few common values. They go before the join can shuffle them.
+    ordinary = top_k(surprises.where(~is_rare), [F.desc("count")], _COMMON_VALUES).select(*_SEEN)
     oddest = F.max(F.struct("bits", "trait"))
     findings = (
-        observed.join(materialize(rare), ["context", "value"])
+        observed.join(F.broadcast(ordinary), _SEEN, "left_anti")
+        .join(surprises.where(is_rare), _SEEN)
         .groupBy("seq")
         .agg(
             F.round(F.sum("bits"), 3).alias("score"),
@@ -62,6 +53,27 @@ def surprise_scores(records: DataFrame) -> DataFrame:
     return scored.fillna(0, ["score", "oddest_bits"])
 
 
+def _describe(records: DataFrame, traits: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """Each record's ``traits``, as hashes of their ``context`` and their ``value``."""
+    hashes = (
+        F.struct(
+            F.xxhash64(F.lit(name), context).alias("context"), F.xxhash64(value).alias("value")
+        )
+        for name, (value, context) in traits.items()
+    )
+    cleaned = records.withColumns({f"clean_{place}": clean_place(place) for place in CITY_KEY})
+    return cleaned.select("seq", "object_key", "id", F.array(*hashes).alias("traits"))
+
+
+def _surprises(observed: DataFrame) -> DataFrame:
+    """Each value's ``count`` in its context, and by how many ``bits`` it is rarer than usual."""
+    counts = checkpoint(observed.groupBy(*_SEEN).count())
+    usual = F.sum(F.col("count") * F.log2("count")) / F.sum("count")
+    contexts = counts.groupBy("context").agg(usual.alias("usual"))
+    bits = F.round(F.col("usual") - F.log2("count"), 3)
+    return join_groups(counts, contexts, ["context"]).select(*counts.columns, bits.alias("bits"))
+
+
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Per trait, its value and the context in which that value is expected."""
     anywhere = F.lit("")

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.json_text import count_objects, members_of, outline_of, split_objects
+from lauter.functions.json_text import members_of, outline_of, split_objects
 from lauter.functions.listings import is_closed, is_complete
 from lauter.operators.dedup import first_per_key
 from lauter.operators.joins import as_lookup, join_groups
 from lauter.operators.summaries import count_by
-from lauter.plans.crawls import HTTP_OK, pages_read, summarize_crawls
+from lauter.plans.crawls import pages_read, records_in_response, summarize_crawls
 from lauter.schemas import VALUE_FIELDS
+from lauter.sources.catalog import spread
 from lauter.sources.scratch import checkpoint, materialize
 from lauter.sources.timeline import COPY_KEY, Timeline
 
@@ -69,16 +70,16 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
 def profile_json_fields(responses: DataFrame) -> DataFrame:
     """Per crawl, each top-level field and JSON kind that the source sent, and whether it is new.
 
-    Every readable response counts once, superseded ones and those of failed crawls too.
+    Every readable response counts once, superseded ones and those of failed crawls too. Bodies are
+    cut down to outlines before the copies of a response are shuffled together.
     """
-    answered = responses.where(F.col("status") == HTTP_OK)
-    outlines = (
-        first_per_key(answered, ["response_id"], ["crawl_id"])
-        .where(count_objects("body") > 0)
-        .select("crawl_id", F.explode(split_objects("body")).alias("record"))
-        .groupBy("crawl_id", outline_of("record").alias("outline"))
-        .count()
-        .transform(checkpoint)
+    outlined = F.when(records_in_response() > 0, F.transform(split_objects("body"), outline_of))
+    outlines = checkpoint(
+        spread(responses, "response_id")
+        .select("response_id", "crawl_id", outlined.alias("outlines"))
+        .transform(first_per_key, ["response_id"], ["crawl_id"])
+        .select("crawl_id", F.explode("outlines").alias("outline"))
+        .transform(count_by, ["crawl_id", "outline"])
     )
     objects = outlines.groupBy("crawl_id").agg(F.sum("count").alias("objects"))
     first_crawl = F.min("crawl_id").over(Window.partitionBy("field", "kind"))

@@ -78,7 +78,7 @@ class PagedSource:
     connections: int = 8
     attempts: int = 3
     pause_seconds: float = 1.0
-    pages_per_task: int = 1000
+    pages_per_task: int = 250
 
     def read_from(
         self, starts: Iterable[pa.RecordBatch], crawl_id: int
@@ -115,19 +115,25 @@ class PagedSource:
         return tries
 
 
-def crawl(spark: SparkSession, source: PagedSource, crawl_id: int) -> DataFrame:
-    """Fetch pages from 1 until one is empty or keeps failing, and return the log of responses.
+def crawl(
+    spark: SparkSession, source: PagedSource, crawl_id: int, log_path: str | None = None
+) -> DataFrame:
+    """Fetch pages from 1 until one is empty or keeps failing, and return the responses.
 
     Pages are fetched in waves of one task per connection. Each wave is stored in the shared folder,
-    so using the log never touches the source again.
+    so using the result never touches the source again. It is also appended to the table at
+    ``log_path``, if any, where the response streams see it while the crawl goes on.
     """
     folder, tasks = scratch_path(spark, "crawl"), source.connections
     for wave in count():
         first = 1 + wave * tasks * source.pages_per_task
-        responses = spark.range(first, first + tasks, numPartitions=tasks).mapInArrow(
+        fetched = spark.range(first, first + tasks, numPartitions=tasks).mapInArrow(
             lambda starts: source.read_from(starts, crawl_id), _WAVE_SCHEMA
         )
-        if not store_table(responses, f"{folder}/wave={wave}").where("ends_crawl").isEmpty():
+        responses = store_table(fetched, f"{folder}/wave={wave}")
+        if log_path:
+            responses.drop("ends_crawl").write.mode("append").parquet(log_path)
+        if not responses.where("ends_crawl").isEmpty():
             return read_table(spark, folder, RESPONSE_SCHEMA)
 
 

@@ -20,7 +20,8 @@ def source_of(folder, sizes: list[int], **settings) -> PagedSource:
 
 def test_pages_are_read_in_waves_up_to_the_first_empty_one(spark, tmp_path):
     source = source_of(tmp_path, [2] * 13 + [0] * 20, connections=3, pages_per_task=2)
-    responses = crawl(spark, source, crawl_id=7)
+    responses = crawl(spark, source, crawl_id=7, log_path=f"{tmp_path}/log")
+    assert values(spark.read.parquet(f"{tmp_path}/log")) == values(responses)
     assert values(responses, "page") == [(page,) for page in range(1, 17)]
     assert responses.select("response_id").distinct().count() == 16
     summary = summarize_crawls(responses)
