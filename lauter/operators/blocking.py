@@ -81,6 +81,8 @@ class DistinctTexts:
     def text_pairs(self, candidates: DataFrame) -> DataFrame:
         """Each pair of items ``a`` and ``b`` once, with their ``copies`` and their ``text``."""
         pairs = candidates.select("a.item", "b.item").toDF("item_a", "item_b").distinct()
+        # The pairs are few bytes but much work, so Spark must not gather them into a few tasks.
+        pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "item_b", "item_a")
         items = self.items.select("item", F.struct("item", "copies", "text"))
         for side in "ab":
             pairs = join_groups(pairs, items.toDF(f"item_{side}", side), [f"item_{side}"])

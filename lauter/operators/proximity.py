@@ -20,12 +20,13 @@ from lauter.functions.geo import AXES, chord_of, unit_vector
 from lauter.operators.joins import join_groups, union_all
 from lauter.schemas import POSITION
 from lauter.session import shuffle_partitions
-from lauter.sources.scratch import checkpoint, materialize
+from lauter.sources.scratch import materialize
 
 PAIR_BUDGET = 128 * 128
 
 _CUTS_PER_LEVEL = 4
 _DEEPEST_LEVEL = 14
+_ROUNDING = 1e-14
 
 
 def distinct_points(rows: DataFrame) -> DataFrame:
@@ -63,6 +64,7 @@ class CellPairs:
         carry: Sequence[str] = (),
         budget: int = PAIR_BUDGET,
     ) -> None:
+        self.radius_km = radius_km
         self.reach = chord_of(radius_km) ** 2
         members = [points.withColumn("cell", cell_of(radius_km))]
         settled = []
@@ -96,19 +98,24 @@ class CellPairs:
         self.whole = union_all(settled).where("whole")
         self._mixed = union_all(settled).where(~F.col("whole")).select("cell", "other_cell")
 
-    def near_points(self, origins: DataFrame | None = None) -> DataFrame:
+    def near_points(self, limits: DataFrame | None = None) -> DataFrame:
         """The near pairs that are not in ``whole``: a member, the ``other`` one and their ``gap``.
 
-        ``origins`` may stand in for ``members`` on the first side. The result is large and is meant
-        to be aggregated at once, in the stage that produces it.
+        ``limits`` narrows the search to some values of ``point``, each with a ``limit`` on the gap.
+        The result is large and is meant to be aggregated at once, in the stage that produces it.
         """
+        origins, reach = _spread(self._mixed), F.lit(self.reach)
+        if limits is None:
+            origins = origins.join(self.members, "cell")
+        else:
+            origins = origins.join(self.members.join(limits, "point"), "cell")
+            reach = F.least(reach, "limit")
         others = self.members.select("cell", F.struct("*")).toDF("other_cell", "other")
         return (
-            _spread(self._mixed)
-            .join(self.members if origins is None else origins, "cell")
+            origins.where(_gap_to(F.col("other_cell"), self.radius_km) <= reach)
             .join(others, "other_cell")
             .withColumn("gap", _squared(F.col(axis) - F.col(f"other.{axis}") for axis in AXES))
-            .where(F.col("gap") <= self.reach)
+            .where(F.col("gap") <= reach)
         )
 
 
@@ -153,8 +160,8 @@ def nearest_points(
     )
     neighbour = F.struct("other.first_id", "other.latitude", "other.longitude")
     return (
-        pairs.near_points(pairs.members.join(checkpoint(limits), "point"))
-        .where(is_other & (F.col("gap") <= F.col("limit")))
+        pairs.near_points(materialize(limits))
+        .where(is_other)
         .groupBy("point")
         .agg(F.min(neighbour).alias("nearest"))
     )
@@ -205,6 +212,13 @@ def _within(pairs: DataFrame, reach: float) -> DataFrame:
     )
 
 
+def _gap_to(cell: Column, radius_km: float) -> Column:
+    """A lower bound on the gap between a point and any point of a grid cell."""
+    side = chord_of(radius_km) / 2 / F.pow(F.lit(_CUTS_PER_LEVEL), cell["level"])
+    from_centre = (F.abs(F.col(axis) - (cell[axis] + 0.5) * side) for axis in AXES)
+    return _squared(F.greatest(offset - side / 2 - _ROUNDING, F.lit(0.0)) for offset in from_centre)
+
+
 def _squared(offsets: Iterable[Column]) -> Column:
     return sum_of(offset * offset for offset in offsets)
 

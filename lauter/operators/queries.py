@@ -29,7 +29,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its Latin accents and typographic punctuation spelt in ASCII."""
-    documents = spread(load_table(spark, data_dir, "documents"), "doc_id")
+    documents = spread(load_table(spark, data_dir, "documents"))
     return cleaning.normalize(documents, {"text": [fold_accents]})
 
 

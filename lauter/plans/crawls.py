@@ -23,11 +23,11 @@ def summarize_crawls(responses: DataFrame) -> DataFrame:
 
     Only the last response to a page counts. A crawl stops at its lowest page without records. Its
     ``outcome`` is ``ended`` if that page is an empty array, ``failed`` if it is anything else, and
-    ``open`` if there is no such page. Bodies are parsed once and never shuffled.
+    ``open`` if there is no such page. Bodies are parsed once, and only the verdicts are grouped.
     """
     verdict = F.struct("response_id", "status", records_in_response().alias("records"))
     pages = checkpoint(
-        spread(responses, "response_id")
+        spread(responses)
         .select("crawl_id", "page", "response_id", "fetched_at", verdict.alias("verdict"))
         .groupBy("page", "crawl_id")
         .agg(

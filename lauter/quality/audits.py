@@ -75,7 +75,7 @@ def profile_json_fields(responses: DataFrame) -> DataFrame:
     """
     outlined = F.when(records_in_response() > 0, F.transform(split_objects("body"), outline_of))
     outlines = checkpoint(
-        spread(responses, "response_id")
+        spread(responses)
         .select("response_id", "crawl_id", outlined.alias("outlines"))
         .transform(first_per_key, ["response_id"], ["crawl_id"])
         .select("crawl_id", F.explode("outlines").alias("outline"))
@@ -113,6 +113,7 @@ def find_id_conflicts(records: DataFrame) -> DataFrame:
             F.concat_ws(",", *map(_name_if_varied, VALUE_FIELDS)).alias("conflicting_fields"),
             F.min("seq").alias("kept_seq"),
         )
+        .select("object_key", "id", "copies", "variants", "conflicting_fields", "kept_seq")
     )
 
 

@@ -29,10 +29,10 @@ def stream_table(
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], files_per_batch)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Share a scan that has fewer splits than there are cores among all of them.
 
     This is worth a shuffle before heavy work on long texts. A large table is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -2,6 +2,9 @@
 
 Which record of an id is current follows from its snapshot and its ``seq`` alone. So each job keeps
 the best record seen so far in a table, where a late or repeated record simply loses.
+
+Tables suit this better than per-key streaming state. Every snapshot repeats nearly all ids, so
+batches are large, and one columnar scan costs far less than a state lookup for each id.
 """
 
 from abc import ABC, abstractmethod

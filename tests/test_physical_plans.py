@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators import queries as steps
-from lauter.operators.joins import join_groups
+from lauter.operators.joins import as_lookup, join_groups
 from lauter.plans import queries as layers
 from lauter.plans.silver import clean_snapshot
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.queries import partitioned_scan
 from lauter.sources.tables import write_table
+from lauter.sources.timeline import Timeline
 from tests.support import data_files, executed_plan, settings
 
 SMALL_PARTITIONS = {
@@ -60,6 +61,18 @@ def test_a_scan_of_some_places_prunes_folders(spark, data_dir):
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[\(\(country", plan)
 
 
+def test_records_are_never_shuffled_by_their_few_snapshots(spark, data_dir):
+    with settings(spark, SMALL_PARTITIONS):
+        plan = executed_plan(Timeline.load(spark, data_dir).records())
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_long_list_is_not_broadcast(spark):
+    with settings(spark, SMALL_PARTITIONS):
+        joined = spark.range(10).join(as_lookup(spark.range(200_000), 200_000), "id")
+        assert "Broadcast" not in executed_plan(joined)
+
+
 def test_a_hot_key_is_split_when_its_aggregate_is_joined_back(spark, skewed):
     with settings(spark, SMALL_PARTITIONS):
         joined = join_groups(skewed, skewed.groupBy("key").count(), ["key"])

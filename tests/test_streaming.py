@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lauter.operators.dedup import first_arrivals
 from lauter.plans.gold import GoldMarts
 from lauter.plans.refresh import Lake
 from lauter.schemas import INT, STRING, schema_of
@@ -181,3 +182,13 @@ def test_an_upsert_table_compacts_itself(spark, tmp_path):
         table.merge(spark.createDataFrame(rows, schema), batch_id)
     assert values(table.read()) == [("a", 2), ("b", 1)]
     assert all("v00000003" in file for file in table.read().inputFiles())
+
+
+def test_copies_of_a_response_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
+    add_rows(tmp_path, "api_pages", [response(n % 3, 1, 1, []) for n in range(9000)])
+    responses = first_arrivals(stream_table(spark, str(tmp_path), "api_pages"), "response_id")
+    writer = responses.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
