@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lauter.errors import TableNotFoundError
-from lauter.operators.joins import union_all
 from lauter.sources.files import Location
 from lauter.sources.tables import empty_table, write_table
 
@@ -83,15 +82,12 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits do not affect the result."""
-        scans = [
-            self.spark.read.schema(self.schema)
-            .option("basePath", (self.root / folder).path)
-            .parquet(*((self.root / folder / part).path for part in parts))
-            for folder, parts in (version or self.current()).folders.items()
-        ]
-        if not scans:
+        paths = self.data_paths(version)
+        if not paths:
             return empty_table(self.spark, self.schema)
-        return union_all(scans).select(*self.schema.names)
+        # The second option lets one scan take partitions from below several version folders.
+        reader = self.spark.read.options(basePath=self.root.path, ignoreInvalidPartitionPaths=True)
+        return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def read_existing(self) -> DataFrame:
         """Like ``read``, but a table that was never published is an error rather than empty."""
@@ -100,9 +96,9 @@ class VersionedTable:
             raise TableNotFoundError(f"there is no table at {self.root.path}")
         return self.read(version)
 
-    def data_paths(self) -> list[str]:
-        """The folders that hold the newest version, for tools that read Parquet themselves."""
-        folders = self.current().folders
+    def data_paths(self, version: Version | None = None) -> list[str]:
+        """The folders that hold a version, by default the newest. Other tools can read them too."""
+        folders = (version or self.current()).folders
         return [(self.root / name / part).path for name in folders for part in folders[name]]
 
     def unused_folders(self) -> list[str]:

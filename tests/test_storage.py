@@ -11,7 +11,7 @@ from lauter.schemas import SILVER_SCHEMA, STATE_KEY
 from lauter.session import preferring
 from lauter.sources.scratch import materialize, scratch_path
 from lauter.sources.tables import read_json, read_table, write_table
-from tests.support import brewery, data_files, settings, silver_of, values
+from tests.support import brewery, data_files, executed_plan, settings, silver_of, values
 
 STATES = ["01", "1", "a/b", "new york", "50%", "%41", "a+b", "a=b", "{x}*", "tab\t", "ζ", None]
 
@@ -86,6 +86,16 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path, stale):
     assert not set(table.unused_folders()) & set(table.data_paths())
 
 
+def test_a_table_of_many_appends_is_read_in_one_pruned_scan(spark, tmp_path):
+    table = SilverTable(spark, str(tmp_path))
+    for batch in "abc":
+        table.append(silver_of(spark, [brewery(batch), brewery(batch.upper(), state="south")]))
+    northern = table.read().where("state = 'north'")
+    assert values(northern, "id") == [("a",), ("b",), ("c",)]
+    plan = executed_plan(northern)
+    assert plan.count("FileScan") == 1 and "DataFilters: []" in plan
+
+
 def test_a_plain_table_is_adopted_as_it_is(spark, tmp_path):
     write_table(silver_of(spark, [brewery("a"), brewery("b", state="x")]), str(tmp_path), STATE_KEY)
     table = SilverTable(spark, str(tmp_path))
