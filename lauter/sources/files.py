@@ -24,6 +24,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}") if name else self
 
+    def qualified(self) -> "Location":
+        """The same place by an absolute path that names its file system."""
+        system, path = self._resolve()
+        return Location(self.spark, system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         system, path = self._resolve()
