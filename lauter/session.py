@@ -1,7 +1,10 @@
 """Spark session settings."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +22,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PREFERENCE_LOCK = Lock()
+_PREFERENCE_USERS: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+
 
 def build_session(
     name: str = "lauter", settings: Mapping[str, str] | None = None
@@ -39,12 +45,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block, unless the session has chosen its own."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply SQL settings inside a ``with`` block, unless the session has chosen its own.
+
+    Blocks may overlap in several threads. A setting then stays until the last of them has ended.
+    """
+    with _PREFERENCE_LOCK:
+        users = _PREFERENCE_USERS.setdefault(spark, Counter())
+        held = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not users[key]:
+                spark.conf.set(key, settings[key])
+        users.update(held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _PREFERENCE_LOCK:
+            users.subtract(held)
+            for key in held:
+                if not users[key]:
+                    spark.conf.unset(key)

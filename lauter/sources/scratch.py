@@ -9,10 +9,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import MissingSettingError
+from lauter.session import preferring
 from lauter.sources.tables import store_table
 
 _SETTING = "spark.checkpoint.dir"
 
+# Once a table is stored, Spark can free the shuffles behind it instead of waiting for a collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -32,7 +36,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     under the session's threshold, and shuffles it otherwise. A checkpoint keeps the size estimate
     of the plan behind it, and over repeated joins that estimate grows without bound.
     """
-    return store_table(rows, scratch_path(rows.sparkSession, "table"))
+    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+        return store_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def _shared_folder(spark: SparkSession) -> str:
