@@ -12,22 +12,14 @@ from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName, as_column, let
 
-MAX_NESTING = 64
-
+_WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def _bracketed(levels: int) -> str:
-    """A pattern for an array or object whose brackets go at most ``levels`` deep."""
-    inner = f"|{_bracketed(levels - 1)}" if levels > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-_NESTED = _bracketed(MAX_NESTING)
 _BORDER = rf"\}}{_SPACE},{_SPACE}\{{"
-_NEXT_ELEMENT = rf"\G[ \t\r\n,]*+({_NESTED})"
-_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}(?=(.))(?:{_STRING}|{_NESTED}|[^,}}]++)"
+_UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
+_FLAT_OBJECT = rf'\A\{{(?:{_STRING}|[^"\[{{]++)*+\z'
+_FLAT_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}(?=(.))(?:{_STRING}|[^,}}]++)"
+_MEMBER = rf"(?s)\A({_STRING}){_SPACE}:{_SPACE}((.).*)"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -56,45 +48,117 @@ def split_objects(text: ColumnOrName) -> Column:
 
     Every border between two elements reads ``},{``. If cutting there gives as many pieces as the
     array has elements, those are the elements. Otherwise the same characters also occur inside a
-    value, and a slower pattern follows the brackets, up to ``MAX_NESTING`` levels deep.
+    value, and the slower ``split_parts`` counts the brackets.
     """
-    inner, elements = F.btrim(text, F.lit("[] \t\r\n")), F.json_array_length(text)
+    inner = F.btrim(text, F.lit(f"[]{_WHITE_SPACE}"))
 
-    def if_complete(pieces: Column) -> Column:
-        return F.when(F.array_size(pieces) == elements, pieces)
-
-    def in_braces(parts: Column) -> Column:
+    def if_complete(parts: Column) -> Column:
         between_borders = F.slice(parts, 2, F.array_size(parts) - 2)
-        return F.transform(between_borders, lambda part: F.concat(F.lit("{"), part, F.lit("}")))
+        in_braces = F.transform(between_borders, lambda one: F.concat(F.lit("{"), one, F.lit("}")))
+        return F.when(F.array_size(parts) - 2 == F.json_array_length(text), in_braces)
+
+    cut = let(F.split(F.concat(F.lit("},"), inner, F.lit(",{")), _BORDER), if_complete)
+    return F.coalesce(cut, split_parts(text))
+
+
+def split_parts(text: ColumnOrName) -> Column:
+    """The elements of a valid JSON array, or the members of an object, as they were written.
+
+    The text is cut at each comma outside strings before which all brackets are closed.
+    """
+
+    def scan(state: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        opened, closed = (F.regexp_count(bare, F.lit(kind)) for kind in (r"[\[{]", r"[\]}]"))
+        change = F.when(piece.rlike(r"[\[\]{}]"), opened - closed).otherwise(0)
+        at = state["at"] + F.octet_length(piece) + 1
+
+        def advanced(depth: Column) -> Column:
+            cuts = F.when(depth == 0, F.concat(state["cuts"], F.array(at))).otherwise(state["cuts"])
+            return F.struct(depth.alias("depth"), at.alias("at"), cuts.alias("cuts"))
+
+        return let(state["depth"] + change, advanced)
+
+    def parts_of(content: Column) -> Column:
+        pieces = F.regexp_extract_all(content.cast("string"), F.lit(_UP_TO_COMMA), 0)
+        start = F.expr("named_struct('depth', 0, 'at', 0, 'cuts', array(0))")
+
+        def between(cuts: Column) -> Column:
+            def part(end: Column, index: Column) -> Column:
+                written = F.substring(content, cuts[index] + 1, end - cuts[index] - 1)
+                return _trimmed(written.cast("string"))
+
+            return F.transform(F.slice(cuts, 2, F.array_size(cuts) - 1), part)
+
+        return let(F.aggregate(pieces, start, scan)["cuts"], between)
 
-    cut = let(F.split(F.concat(F.lit("},"), inner, F.lit(",{")), _BORDER), in_braces)
-    followed = F.regexp_extract_all(inner, F.lit(_NEXT_ELEMENT), 1)
-    too_deep = F.raise_error(f"a record is nested more than {MAX_NESTING} levels deep")
-    found = F.coalesce(let(cut, if_complete), let(followed, if_complete), too_deep)
-    return F.when(as_column(text).contains("{"), found).otherwise(F.array())
+    inside = F.regexp_extract(_trimmed(text), r"(?s).(.*).", 1)
+    return let(_trimmed(inside).cast("binary"), parts_of)
 
 
-def to_json_line(json_object: ColumnOrName, **integers: ColumnOrName) -> Column:
-    """A valid JSON object on one line, with further whole-number members at its end.
+def written_members(json_object: ColumnOrName) -> Column:
+    """The ``field`` and written ``value`` of each member of a valid JSON object, in their order."""
+
+    def taken_apart(member: Column) -> Column:
+        name, value = (F.regexp_extract(member, _MEMBER, group) for group in (1, 2))
+        return F.struct(as_text(name).alias("field"), value.alias("value"))
+
+    return F.transform(split_parts(json_object), taken_apart)
+
+
+def as_text(value: Column) -> Column:
+    """The content of a written JSON string, null for ``null``, and any other value as it stands."""
+
+    def of(value: Column) -> Column:
+        decoded = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
+        return (
+            F.when(~value.startswith('"'), F.when(value != "null", value))
+            .when(value.contains("\\"), decoded)
+            .otherwise(F.btrim(value, F.lit('"')))
+        )
+
+    return let(value, of)
+
+
+def field_of_objects(text: ColumnOrName, field: str) -> Column:
+    """The field with this alphanumeric name ``as_text``, for each object of a valid JSON array.
+
+    Spark's parser gives the same wherever the field is a string or null and its name not escaped.
+    """
+
+    def of(json_object: Column) -> Column:
+        named = F.filter(written_members(json_object), lambda member: member["field"] == field)
+        return as_text(F.try_element_at(named, F.lit(-1))["value"])
+
+    unusual = as_column(text).rlike(rf'"{field}"{_SPACE}:{_SPACE}[^"n]|\\u00[3-7]')
+    parsed = F.from_json(text, f"array<struct<{field}: string>>")[field]
+    return F.when(unusual, F.transform(split_objects(text), of)).otherwise(parsed)
+
+
+def to_json_line(json_object: ColumnOrName, **values: ColumnOrName) -> Column:
+    """One line of JSON with some numbers or JSON values and, as ``record``, a valid JSON object.
 
     Valid JSON has line breaks only between tokens, where a space means the same.
     """
-    json_object = as_column(json_object)
-    opened = F.substring(json_object, 1, F.length(json_object) - 1)
+    record = as_column(json_object)
     for line_break in "\r\n":
-        opened = F.replace(opened, F.lit(line_break), F.lit(" "))
-    comma = F.when(json_object.contains('"'), ",").otherwise("")
-    added = (F.concat(F.lit(f'"{name}":'), value) for name, value in integers.items())
-    return F.concat(opened, comma, F.concat_ws(",", *added), F.lit("}"))
+        record = F.replace(record, F.lit(line_break), F.lit(" "))
+    members = (
+        F.concat(F.lit(f'"{name}":'), value) for name, value in {**values, "record": record}.items()
+    )
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def outline_of(json_object: ColumnOrName) -> Column:
-    """A valid JSON object with each top-level value cut down to its first character.
+    """The names of a valid JSON object's members, each followed by its value's first character.
 
     Records of the same layout have equal outlines, so they can be counted before the much dearer
     ``members_of`` is applied.
     """
-    return F.regexp_replace(json_object, _MEMBER, "$1$2")
+    flat = F.regexp_replace(json_object, _FLAT_MEMBER, "$1$2")
+    members = F.transform(split_parts(json_object), lambda m: F.regexp_replace(m, _MEMBER, "$1$3"))
+    is_flat = as_column(json_object).rlike(_FLAT_OBJECT)
+    return F.when(is_flat, flat).otherwise(F.array_join(members, ","))
 
 
 def members_of(outline: ColumnOrName) -> Column:
@@ -118,3 +182,7 @@ def members_of(outline: ColumnOrName) -> Column:
             F.filter(kept, lambda old: old["field"] != new["field"]), new
         ),
     )
+
+
+def _trimmed(text: ColumnOrName) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lauter.functions.json_text import split_objects, to_json_line
 from lauter.operators.joins import as_lookup
-from lauter.plans.crawls import pages_read, summarize_crawls
+from lauter.plans.crawls import pages_read, summarize_crawls, summarize_pages
 from lauter.schemas import BIGINT, schema_of
 from lauter.sources.bronze import BronzeStore, Snapshot, snapshot_name
+from lauter.sources.catalog import spread
 from lauter.sources.files import utc_instant
 from lauter.sources.tables import local_table
 
@@ -42,15 +43,17 @@ def run_bronze(responses: DataFrame, store: BronzeStore) -> BronzeReport:
     """Land each crawl in ``responses`` that neither failed nor is in the store already.
 
     A snapshot is named after the end of its crawl. Its records are the source's own text, unknown
-    fields included, plus ``_page`` and ``_position``. A failed crawl is reported and lands nothing.
+    fields included, with their page and position. A failed crawl is reported and lands nothing.
     """
-    summary = summarize_crawls(responses).withColumn("finished_at", F.unix_micros("finished_at"))
+    responses = spread(responses)
+    pages = summarize_pages(responses)
+    summary = summarize_crawls(pages).withColumn("finished_at", F.unix_micros("finished_at"))
     crawls = sorted(summary.collect())
-    stored = {snapshot.crawl_id: snapshot for snapshot in store.objects()}
+    stored = {snapshot.crawl_id: snapshot for snapshot in store.ever_landed()}
     new = [crawl for crawl in crawls if crawl.crawl_id not in stored]
     successes = [crawl for crawl in new if crawl.outcome != "failed"]
     report = BronzeReport(
-        landed=_land(responses, successes, store) if successes else [],
+        landed=_land(responses, pages, successes, store) if successes else [],
         landed_before=[stored[crawl.crawl_id] for crawl in crawls if crawl.crawl_id in stored],
         failures=[
             CrawlFailure(crawl.crawl_id, crawl.stop_page, crawl.stop_status)
@@ -65,15 +68,17 @@ def run_bronze(responses: DataFrame, store: BronzeStore) -> BronzeReport:
     return report
 
 
-def _land(responses: DataFrame, crawls: list[Row], store: BronzeStore) -> list[Snapshot]:
+def _land(
+    responses: DataFrame, pages: DataFrame, crawls: list[Row], store: BronzeStore
+) -> list[Snapshot]:
     stops = local_table(
         store.spark, map(Row.asDict, crawls), schema_of(crawl_id=BIGINT, stop_page=BIGINT)
     )
     lines = (
-        pages_read(responses, as_lookup(stops, len(crawls)), F.col("body"))
+        pages_read(responses, pages, as_lookup(stops, len(crawls)))
         .select("crawl_id", "page", F.posexplode(split_objects("body")).alias("index", "record"))
-        .withColumns({"_page": F.col("page"), "_position": F.col("index") + 1})
-        .withColumn("line", to_json_line("record", _page="_page", _position="_position"))
+        .withColumn("position", F.col("index") + 1)
+        .withColumn("line", to_json_line("record", page="page", position="position"))
     )
     ends = [utc_instant(crawl.finished_at) for crawl in crawls]
     snapshots = [

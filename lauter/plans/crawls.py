@@ -7,36 +7,46 @@ from lauter.functions.columns import holds
 from lauter.functions.json_text import count_objects
 from lauter.operators.dedup import first_per_key
 from lauter.operators.joins import join_groups
-from lauter.sources.catalog import spread
 from lauter.sources.scratch import checkpoint
 
 HTTP_OK = 200
 
+# The most rows of the broadcast bitmap. Each has 64 bits.
+_BITMAP_WORDS = 1 << 20
+
 
 def records_in_response() -> Column:
     """The number of records in a response; null unless it is a 200 with an array of objects."""
     return F.when(F.col("status") == HTTP_OK, count_objects("body"))
 
 
-def summarize_crawls(responses: DataFrame) -> DataFrame:
-    """One row per crawl that says where it stopped, why, and how much it had read by then.
+def summarize_pages(responses: DataFrame) -> DataFrame:
+    """Per crawl and page: its ``rows`` and ``responses``, and what the last response brought.
 
-    Only the last response to a page counts. A crawl stops at its lowest page without records. Its
-    ``outcome`` is ``ended`` if that page is an empty array, ``failed`` if it is anything else, and
-    ``open`` if there is no such page. Bodies are parsed once, and only the verdicts are grouped.
+    Bodies are parsed once, and only the verdicts are grouped.
     """
     verdict = F.struct("response_id", "status", records_in_response().alias("records"))
-    pages = checkpoint(
-        spread(responses)
-        .select("crawl_id", "page", "response_id", "fetched_at", verdict.alias("verdict"))
+    return checkpoint(
+        responses.select("crawl_id", "page", "response_id", "fetched_at", verdict.alias("verdict"))
         .groupBy("page", "crawl_id")
         .agg(
+            F.count("*").alias("rows"),
             F.count_distinct("response_id").alias("responses"),
             F.max("fetched_at").alias("fetched_at"),
             F.max("verdict").alias("last"),
         )
-        .select("crawl_id", "page", "responses", "fetched_at", "last.status", "last.records")
+        .select("*", "last.status", "last.records")
+        .drop("last")
     )
+
+
+def summarize_crawls(pages: DataFrame) -> DataFrame:
+    """From ``summarize_pages``, where each crawl stopped, why, and how much it had read by then.
+
+    Only the last response to a page counts. A crawl stops at its lowest page without records. Its
+    ``outcome`` is ``ended`` if that page is an empty array, ``failed`` if it is anything else, and
+    ``open`` if there is no such page.
+    """
     good = holds(F.col("records") > 0)
     stop = F.min(F.when(~good, F.struct("page", "status", "records")))
     stops = pages.groupBy("crawl_id").agg(
@@ -61,15 +71,29 @@ def summarize_crawls(responses: DataFrame) -> DataFrame:
     )
 
 
-def pages_read(responses: DataFrame, crawls: DataFrame, content: Column) -> DataFrame:
-    """``crawl_id``, ``page`` and the ``content`` of each page before its crawl's ``stop_page``."""
+def pages_read(responses: DataFrame, pages: DataFrame, crawls: DataFrame) -> DataFrame:
+    """``crawl_id``, ``page`` and the last ``body`` of each page before its crawl's ``stop_page``.
+
+    A page with one row in the log needs no shuffle. The others are marked in a bitmap of bounded
+    size. A page that only shares a bit with one of them is shuffled needlessly, but unharmed.
+    """
+    slot = F.xxhash64("crawl_id", "page")
+    word, bit = F.pmod(F.shiftright(slot, 6), _BITMAP_WORDS), F.pmod(slot, 64).cast("int")
+    bitmap = (
+        pages.where(F.col("rows") > 1)
+        .groupBy(word.alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    )
     candidates = (
-        responses.select("crawl_id", "page", "response_id", content)
-        .join(crawls.select("crawl_id", "stop_page"), "crawl_id")
+        responses.join(crawls.select("crawl_id", "stop_page"), "crawl_id")
         .where(_is_before_stop())
+        .join(F.broadcast(bitmap), word == F.col("word"), "left")
+    )
+    contested = holds(F.getbit("bits", bit) == 1)
+    last_tries = first_per_key(
+        candidates.where(contested), ["page", "crawl_id"], [F.desc("response_id")]
     )
-    last_tries = first_per_key(candidates, ["page", "crawl_id"], [F.desc("response_id")])
-    return last_tries.drop("response_id", "stop_page")
+    return candidates.where(~contested).union(last_tries).select("crawl_id", "page", "body")
 
 
 def _is_before_stop() -> Column:

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lauter.functions.json_text import members_of, outline_of, split_objects
+from lauter.functions.json_text import field_of_objects, members_of, outline_of, split_objects
 from lauter.functions.listings import is_closed, is_complete
 from lauter.operators.dedup import first_per_key
 from lauter.operators.joins import as_lookup, join_groups
 from lauter.operators.summaries import count_by
-from lauter.plans.crawls import pages_read, records_in_response, summarize_crawls
+from lauter.plans.crawls import pages_read, records_in_response, summarize_crawls, summarize_pages
 from lauter.schemas import VALUE_FIELDS
 from lauter.sources.catalog import spread
 from lauter.sources.scratch import checkpoint, materialize
@@ -44,11 +44,12 @@ def audit_crawls(responses: DataFrame) -> DataFrame:
 
     An id comes twice when the directory changes during a crawl and its pages shift.
     """
-    crawls = materialize(summarize_crawls(responses))
-    ids = F.from_json("body", "array<struct<id: string>>")["id"].alias("ids")
+    responses = spread(responses)
+    pages = summarize_pages(responses)
+    crawls = materialize(summarize_crawls(pages))
     repeats = (
-        pages_read(responses, as_lookup(crawls, crawls.count()), ids)
-        .select("crawl_id", F.explode("ids").alias("id"))
+        pages_read(responses, pages, as_lookup(crawls, crawls.count()))
+        .select("crawl_id", F.explode(field_of_objects("body", "id")).alias("id"))
         .transform(count_by, ["crawl_id", "id"], of="id")
         .where(F.col("count") > 1)
         .transform(count_by, ["crawl_id"], into="repeated_ids")

@@ -26,6 +26,7 @@ from lauter.operators.joins import as_lookup, union_all
 from lauter.schemas import BIGINT, OBJECT_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, STRING, schema_of
 from lauter.sources.catalog import load_table
 from lauter.sources.files import Location, utc_instant
+from lauter.sources.json_files import read_json_file
 from lauter.sources.tables import empty_table, local_table, read_json
 
 SNAPSHOT_PREFIX = "breweries_"
@@ -33,7 +34,7 @@ SNAPSHOT_PREFIX = "breweries_"
 _CATALOG_SCHEMA = schema_of(
     OBJECT_SCHEMA, records=BIGINT, crawl_id=BIGINT, folder=STRING, bytes=BIGINT
 )
-LINE_SCHEMA = schema_of(RAW_SCHEMA, _page=BIGINT, _position=BIGINT)
+_LINE_SCHEMA = schema_of(page=BIGINT, position=BIGINT, record=RAW_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -172,6 +173,7 @@ class BronzeStore(Bronze):
         bronze/catalog/<landing>.json
         bronze/data/landing=<landing>/folder=<n>-breweries_2025-03-04_04-45-01.json/part-...
 
+    A line reads ``{"page": 1, "position": 1, "record": {...}}``, so the record keeps its own names.
     A single file put directly into the folder by another tool is a snapshot too. It may hold one
     JSON array or JSON Lines.
     """
@@ -181,14 +183,34 @@ class BronzeStore(Bronze):
     def __init__(self, spark: SparkSession, path: str, prefix: str = SNAPSHOT_PREFIX) -> None:
         super().__init__(spark, prefix)
         self.root = Location(spark, path)
+        self._files_read: dict[str, DataFrame] = {}
 
     def objects(self) -> list[Snapshot]:
+        retired = self._retired_stamps()
+        return [snapshot for snapshot in self.ever_landed() if snapshot.stamp not in retired]
+
+    def ever_landed(self) -> list[Snapshot]:
+        """The finished objects, and those that have been retired since."""
         found = [Snapshot(name, modified) for name, modified in self.root.files().items()]
         catalog = self.root / "catalog"
         if catalog.exists():
             found += snapshots_in(read_json(self.spark, catalog.path, _CATALOG_SCHEMA))
         return found
 
+    def retire(self, snapshots: Sequence[Snapshot]) -> None:
+        """Take snapshots out of bronze. Their JSON stays until a retention job expires it."""
+        stamps = json.dumps([snapshot.stamp for snapshot in snapshots])
+        (self.root / f"retired/{uuid4().hex[:12]}.json").publish_text(stamps)
+
+    def retired_paths(self) -> list[str]:
+        """The files and folders of retired snapshots, which no job reads any more."""
+        retired = self._retired_stamps()
+        return [
+            (self.root / (f"data/{one.folder}" if one.folder else one.object_key)).path
+            for one in self.ever_landed()
+            if one.stamp in retired and one.records != 0
+        ]
+
     def notices(self) -> DataFrame:
         """The catalog as a stream with one row per published snapshot."""
         catalog = self.root / "catalog"
@@ -199,7 +221,7 @@ class BronzeStore(Bronze):
         """The records, also with their ``crawl_id``, ``page`` and ``position``."""
         scans = [self._read_file(snapshot) for snapshot in snapshots if snapshot.folder is None]
         scans.append(self._read_folders([one for one in snapshots if one.folder and one.records]))
-        arrival = (F.col("_page").alias("page"), F.col("_position").alias("position"))
+        arrival = self.seq_type.names
         return union_all(scans).select(
             F.struct(*arrival).alias("seq"), "object_key", *RECORD_FIELDS, "crawl_id", *arrival
         )
@@ -207,7 +229,7 @@ class BronzeStore(Bronze):
     def land(self, lines: DataFrame, snapshots: Sequence[Snapshot], on: str) -> list[Snapshot]:
         """Write several snapshots in one job and then publish them in one step.
 
-        ``lines`` has each record's JSON ``line``, its ``_page`` and ``_position``, and the column
+        ``lines`` has each record's JSON ``line``, its ``page`` and ``position``, and the column
         ``on``, ``object_key`` or ``crawl_id``, that tells which of ``snapshots`` it belongs to.
         Each snapshot must state its number of ``records``, which readers later check.
         """
@@ -219,7 +241,7 @@ class BronzeStore(Bronze):
         targets = self._lookup([replace(one, folder=n) for one, n in zip(snapshots, labels)])
         (
             lines.join(targets.select(on, "folder"), on)
-            .sortWithinPartitions("folder", "_page", "_position")
+            .sortWithinPartitions("folder", "page", "position")
             .select("folder", "line")
             .write.partitionBy("folder")
             .text((self.root / f"data/landing={landing}").path)
@@ -241,21 +263,26 @@ class BronzeStore(Bronze):
         A record's ``seq`` becomes its ``position``.
         """
         objects = tables.objects() if objects is None else objects
-        present = {snapshot.stamp for snapshot in self.objects()}
+        present = {snapshot.stamp for snapshot in self.ever_landed()}
         missing = tables.counted([one for one in objects if one.stamp not in present])
         if not missing:
             return []
-        record = F.struct(*LINE_SCHEMA.names)
+        line = F.struct("page", "position", F.struct(*RECORD_FIELDS).alias("record"))
         lines = (
             tables.records(missing)
-            .withColumns({"_page": F.lit(1), "_position": F.col("seq")})
-            .withColumn("line", F.to_json(record, {"ignoreNullFields": "false"}))
+            .withColumns({"page": F.lit(1), "position": F.col("seq")})
+            .withColumn("line", F.to_json(line, {"ignoreNullFields": "false"}))
         )
         return self.land(lines, missing, on="object_key")
 
+    def _retired_stamps(self) -> set[str]:
+        folder = self.root / "retired"
+        lists = (json.loads((folder / name).read_bytes()) for name in folder.names())
+        return {stamp for stamps in lists for stamp in stamps}
+
     def _read_folders(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         if not snapshots:
-            return empty_table(self.spark, schema_of(LINE_SCHEMA, _CATALOG_SCHEMA))
+            return empty_table(self.spark, schema_of(self.seq_type, RAW_SCHEMA, _CATALOG_SCHEMA))
         data = self.root / "data"
         for snapshot in snapshots:
             # JSON Lines that lost whole lines or files would still parse.
@@ -266,22 +293,18 @@ class BronzeStore(Bronze):
         lines = read_json(
             self.spark,
             [(data / snapshot.folder).path for snapshot in snapshots],
-            schema_of(LINE_SCHEMA, landing=STRING, folder=STRING),
+            schema_of(_LINE_SCHEMA, landing=STRING, folder=STRING),
             basePath=data.path,
         )
         folder = F.concat(F.lit("landing="), "landing", F.lit("/folder="), "folder")
-        return lines.withColumn("folder", folder).join(self._lookup(snapshots), "folder")
+        records = lines.select("page", "position", "record.*", folder.alias("folder"))
+        return records.join(self._lookup(snapshots), "folder")
 
     def _read_file(self, snapshot: Snapshot) -> DataFrame:
-        file = self.root / snapshot.object_key
-        is_lines = file.read_bytes(1024).lstrip(b"\xef\xbb\xbf \t\r\n").startswith(b"{")
-        return read_json(self.spark, file.path, RAW_SCHEMA, multiLine=not is_lines).withColumns(
-            {
-                "_page": F.col("_metadata.file_block_start"),
-                "_position": F.monotonically_increasing_id(),
-                "object_key": F.lit(snapshot.object_key),
-            }
-        )
+        if snapshot.stamp not in self._files_read:
+            file = self.root / snapshot.object_key
+            self._files_read[snapshot.stamp] = read_json_file(self.spark, file.path, RAW_SCHEMA)
+        return self._files_read[snapshot.stamp].withColumn("object_key", F.lit(snapshot.object_key))
 
     def _lookup(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         entries = local_table(self.spark, map(asdict, snapshots), _CATALOG_SCHEMA)

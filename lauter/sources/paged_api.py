@@ -141,6 +141,6 @@ def _page_size(status: int | None, body: str | None) -> int | None:
     """The number of records in a response, or None if it is worth asking again."""
     try:
         records = json.loads(body) if status == 200 and body else None
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     return len(records) if isinstance(records, list) else None

@@ -8,11 +8,13 @@ import pytest
 
 from lauter.errors import SnapshotNotFoundError
 from lauter.plans.bronze import CrawlFailure, run_bronze
+from lauter.plans.crawls import pages_read, summarize_crawls, summarize_pages
+from lauter.quality.audits import audit_crawls
 from lauter.schemas import RESPONSE_SCHEMA
 from lauter.sources.bronze import BronzeStore
 from lauter.sources.files import Location
 from lauter.sources.tables import local_table
-from tests.support import START, bronze_of, record, response, values
+from tests.support import START, bronze_of, record, response, shuffled_bytes, values
 
 
 @pytest.fixture
@@ -35,10 +37,10 @@ def test_a_snapshot_keeps_order_nulls_unknown_fields_and_written_numbers(store,
         response(4, 1, 6, []),
         response(5, 1, 7, "", status=500, fetched_at=late),
     )
-    (file,) = tmp_path.rglob("part-*")
+    (file,) = (file for file in tmp_path.rglob("part-*") if '"page":1,' in file.read_text())
     assert list(map(json.loads, file.read_text().splitlines()))[:2] == [
-        {"id": "a", "city": None, "_page": 1, "_position": 1},
-        {"id": "b", "tags": ["x"], "_page": 1, "_position": 2},
+        {"page": 1, "position": 1, "record": {"id": "a", "city": None}},
+        {"page": 1, "position": 2, "record": {"id": "b", "tags": ["x"]}},
     ]
     stored = store.records(report.landed)
     assert values(stored, "id", "latitude", "name")[2] == ("c", "48.4310", '{"a":  [1.0]}')
@@ -91,6 +93,9 @@ def test_the_newest_file_is_chosen_by_time_and_prefix(store, tmp_path):
         '[{"id": "z"}, {"id": "a"}]',
         '\n[\n {"id": "z"},\n {"id": "a"}\n]',
         '{"id": "z"}\n{"id": "a"}',
+        '[{"id": "z"}]\r\n[{"id": "a"}]\r\n',
+        '\ufeff[{"id": "z"},\n{"id": "a"}]',
+        pytest.param("\n" * 1100 + '{"id": "z"}\n{"id": "a"}', id="after-blank-lines"),
     ],
 )
 def test_single_file_snapshots_are_read_in_their_order(store, tmp_path, text):
@@ -105,3 +110,33 @@ def test_importing_tables_twice_adds_nothing(spark, store):
     assert sorted(snapshot.records for snapshot in store.import_tables(tables)) == [0, 1]
     assert store.import_tables(tables) == []
     assert [one.object_key for one in store.snapshots(skip_empty=True)] == ["breweries_1"]
+
+
+def test_deep_records_and_clashing_names_land_unchanged(store, tmp_path):
+    deep = "[" * 500 + '{"p":1},{"q":2}' + "]" * 500
+    texts = [f'{{"id":"a","name":{deep}}}', '{"id":"b","_page":"home","page":[],"record":0}']
+    page = f"[{','.join(texts)}]"
+    report = land(store, response(1, 1, 1, [{"id": "h"}]), response(2, 2, 7, page))
+    assert values(store.records(report.landed), "id", "page", "position", "name") == [
+        ("a", 7, 1, deep),
+        ("b", 7, 2, None),
+        ("h", 1, 1, None),
+    ]
+    stored = "".join(file.read_text() for file in tmp_path.rglob("part-*"))
+    assert all(text in stored for text in texts)
+
+
+def test_ids_that_are_written_differently_do_not_repeat(spark):
+    log = [response(1, 1, 1, '[{"id": 1.0}, {"id": 1.00}, {"id": 7}, {"id": "7"}]')]
+    assert values(audit_crawls(local_table(spark, log, RESPONSE_SCHEMA)), "repeated_ids") == [(1,)]
+
+
+def test_only_the_bodies_of_retried_and_repeated_pages_are_shuffled(spark):
+    log = [response(page, 1, page, [{"id": "x" * 10_000}]) for page in range(1, 201)]
+    responses = local_table(spark, [*log, log[0], response(999, 1, 2, [{}])], RESPONSE_SCHEMA)
+    pages = summarize_pages(responses)
+    read = pages_read(responses, pages, summarize_crawls(pages).hint("broadcast"))
+    assert values(read, "page", "body") == [
+        (row["page"], "[{}]" if row["page"] == 2 else row["body"]) for row in log
+    ]
+    assert 10_000 < shuffled_bytes(read) < 100_000

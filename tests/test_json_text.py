@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lauter.functions.json_text import (
-    MAX_NESTING,
     count_objects,
+    field_of_objects,
     members_of,
     outline_of,
     split_objects,
+    split_parts,
     to_json_line,
 )
 from tests.support import apply_to
@@ -53,7 +54,7 @@ def test_anything_but_a_whole_array_of_objects_is_refused(spark):
 
 def test_large_and_deep_pages_are_read(spark):
     large = json.dumps([{"name": '\\"' * 50_000}] + [{"id": n} for n in range(50_000)])
-    deep = '[{"a":' + "[" * (MAX_NESTING - 1) + "]" * (MAX_NESTING - 1) + "}]"
+    deep = '[{"a":' + "[" * 900 + "]" * 900 + "}]"
     assert apply_to(spark, count_objects, [large, large[:-1], deep]) == [50_001, None, 1]
     assert list(map(len, apply_to(spark, split_objects, [large, deep]))) == [50_001, 1]
 
@@ -61,10 +62,41 @@ def test_large_and_deep_pages_are_read(spark):
 def test_lines_keep_the_written_form(spark):
     texts = ['{"x":\r\n1.50e0, "é": "\\u00e9"}', "{\n}"]
     lines = apply_to(spark, lambda text: to_json_line(text, n=F.lit(7)), texts)
-    assert lines == ['{"x":  1.50e0, "é": "\\u00e9","n":7}', '{ "n":7}']
+    assert lines == ['{"n":7,"record":{"x":  1.50e0, "é": "\\u00e9"}}', '{"n":7,"record":{ }}']
 
 
 def test_the_last_of_a_repeated_name_counts(spark):
     text = '{"a": 1, "A": [], "\\u0061": "one"}'
     (members,) = apply_to(spark, lambda column: members_of(outline_of(column)), [text])
     assert sorted(members) == [("A", "array"), ("a", "string")]
+
+
+def test_records_of_any_depth_are_split_and_outlined(spark):
+    inner = '[{"p": 1}, {"inner": true, "id": 5}]'
+    deep = '{"id": "é", "deep": ' + '{"a": [' * 250 + inner + "]}" * 250 + ', "last": null}'
+    assert apply_to(spark, split_objects, [f"[{deep} ,\n{{}}]"]) == [[deep, "{}"]]
+    (members,) = apply_to(spark, lambda column: members_of(outline_of(column)), [deep])
+    assert dict(members) == {"id": "string", "deep": "object", "last": "null"}
+
+
+def test_parts_end_only_at_commas_outside_strings_and_brackets(spark):
+    texts = ["[]", " { } ", '[1.0, "🍺,\\"]" , [2,{"a":3}]]', '{"a,": [1,2],"b":"["}']
+    assert apply_to(spark, split_parts, texts) == [
+        [],
+        [],
+        ["1.0", '"🍺,\\"]"', '[2,{"a":3}]'],
+        ['"a,": [1,2]', '"b":"["'],
+    ]
+
+
+def test_a_field_is_read_as_it_was_written(spark):
+    pages = [
+        '[{"id": "a"}, {"id": null}, {}]',
+        '[{"id": 1.0}, {"id": 1.00}, {"x": {"id": 2}}, {"id": 3, "id": "\\u00e9\\""}, {"id": ""}]',
+        '[{"\\u0069d": 1e1}]',
+    ]
+    assert apply_to(spark, lambda page: field_of_objects(page, "id"), pages) == [
+        ["a", None, None],
+        ["1.0", "1.00", None, 'é"', ""],
+        ["1e1"],
+    ]
