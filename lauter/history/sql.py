@@ -145,7 +145,9 @@ firsts AS (
            count(*) OVER (PARTITION BY min(step)) AS size
     FROM kept GROUP BY id
 )
-SELECT cohort, object_key, (step - first_step)::INTEGER AS age, count(*) AS listed,
+SELECT cohort, object_key, (step - first_step)::INTEGER AS age, count(brewery_type) AS listed,
        count(*) FILTER (NOT {IS_CLOSED}) AS active, listed / size AS retention
-FROM kept JOIN firsts USING (id) GROUP BY cohort, object_key, age, size
+FROM firsts JOIN snapshots ON step >= first_step
+LEFT JOIN (SELECT id, step, brewery_type FROM kept) USING (id, step)
+GROUP BY cohort, object_key, age, size
 """

@@ -96,16 +96,24 @@ def count_openings_and_closures(timeline: Timeline) -> DataFrame:
 def follow_cohorts(timeline: Timeline) -> DataFrame:
     """For the breweries that each snapshot first listed, how many every later one still lists.
 
-    ``cohort`` is the key of that first snapshot, and ``age`` counts the snapshots since.
+    ``cohort`` is the key of that first snapshot, and ``age`` counts the snapshots since. A snapshot
+    that lost a whole cohort has a row of zeros for it.
     """
     first_listed = F.min("step").over(Window.partitionBy("id"))
     cohort_size = F.max("listed").over(Window.partitionBy("first_step"))
-    counts = (
+    found = checkpoint(
         timeline.kept()
         .select("id", "step", is_closed().alias("closed"))
         .withColumn("first_step", first_listed)
         .groupBy("first_step", "step")
         .agg(F.count("*").alias("listed"), F.count_if(~F.col("closed")).alias("active"))
+    )
+    steps_since = F.explode(F.sequence("first_step", F.lit(len(timeline))))
+    counts = (
+        found.where(F.col("step") == F.col("first_step"))
+        .select("first_step", steps_since.alias("step"))
+        .join(found, ["first_step", "step"], "left")
+        .fillna(0)
         .withColumn("retention", F.col("listed") / cohort_size)
         .withColumn("age", F.col("step") - F.col("first_step"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.functions.listings import clean_type
+from lauter.functions.listings import clean_type, is_closed
 from lauter.functions.text import fold_accents
 from lauter.functions.transliteration import Transliterator
 from lauter.operators import cleaning
@@ -96,7 +96,8 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _raw(spark, data_dir)
         .transform(cleaning.merge_columns, ADDRESS_FIELDS, "address")
-        .transform(cleaning.flag_unless_contains, "brewery_type", CLOSED, "active_status")
+        .transform(cleaning.parse_numbers, POSITION)
+        .withColumn("active_status", ~is_closed())
         .transform(cleaning.conform, schema_of(schema_of(seq=BIGINT), SILVER_SCHEMA))
     )
 

@@ -48,9 +48,9 @@ SELECT * EXCLUDE (address_1, address_2, address_3, state_province, phone, websit
 FROM bronze_records
 """
 
-CONFORM_SCHEMA = """
+CONFORM_SCHEMA = f"""
 SELECT seq, id, name, brewery_type,
-       CAST(NOT contains(brewery_type, 'closed') AS VARCHAR) AS active_status,
+       CAST(NOT {IS_CLOSED} AS VARCHAR) AS active_status,
        concat_ws(', ', address_1, address_2, address_3) AS address,
        city, state, postal_code, country,
        TRY_CAST(latitude AS DOUBLE) AS latitude, TRY_CAST(longitude AS DOUBLE) AS longitude

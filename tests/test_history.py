@@ -94,8 +94,9 @@ def test_a_brewery_that_returns_stays_in_its_first_cohort(spark):
     bronze = bronze_of(spark, DAYS)
     cohorts = follow_cohorts(Timeline(bronze, bronze.snapshots()))
     assert values(cohorts, "cohort", "age", "retention") == [
-        ("breweries_1", age, retention) for age, retention in [(0, 1), (1, 0.5), (3, 1), (4, 1)]
+        ("breweries_1", age, retention) for age, retention in enumerate([1, 0.5, 0, 1, 1])
     ]
+    assert values(cohorts.where("age = 2"), "listed", "active") == [(0, 0)]
 
 
 def test_no_record_is_quarantined_twice(spark, tmp_path):
