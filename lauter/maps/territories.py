@@ -2,8 +2,8 @@
 
 MLlib's k-means draws its first centres in a way that depends on how the input is partitioned, and
 may leave clusters empty. Territories have to be the same on every run and all in use. So the first
-centres come from a small sample chosen by hash, and every pass over the table adds up whole
-numbers, which gives the same sums in any order.
+centres are drawn from all points by their hashes, and every later pass adds up whole numbers, which
+gives the same sums in any order.
 """
 
 import numpy as np
@@ -15,10 +15,6 @@ from lauter.operators.ranking import top_k
 from lauter.schemas import POSITION
 from lauter.sources.scratch import checkpoint
 
-_SAMPLE_SIZE = 4096
-_SEEDINGS = 8
-_SAMPLE_PASSES = 25
-_MOST_PASSES = 200
 _FIXED_POINT = 2.0**52
 
 
@@ -36,9 +32,10 @@ def divide_into_territories(
     rows = located.select("id", "latitude", longitude.alias("longitude"))
     points = checkpoint(rows.groupBy(*POSITION).count().withColumns(unit_vector()))
 
-    positions, vectors, weights = _sample(points, seed)
+    lowest = np.array(top_k(points.select(*POSITION, *AXES), POSITION, k + 1).collect(), float)
+    positions, vectors = np.hsplit(lowest.reshape(-1, len(POSITION) + len(AXES)), [len(POSITION)])
     if len(vectors) > k:
-        vectors = _converge(points, _first_centres(vectors, weights, k, seed), tolerance)
+        vectors = _converge(points, _first_centres(points, k, seed), tolerance)
         x, y, z = vectors.T
         positions = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)]).T
     centres = (
@@ -48,51 +45,56 @@ def divide_into_territories(
     return _assign(rows.withColumns(unit_vector()), vectors).select("id", "territory", *centres)
 
 
-def _sample(points: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions, vectors and weights of a priority sample, which keeps every heavy point."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), *POSITION), 2**30) + 1) / 2**30
-    ranked = points.select(*POSITION, *AXES, "count", (F.col("count") / uniform).alias("priority"))
-    rows = top_k(ranked, [F.desc("priority"), *POSITION], _SAMPLE_SIZE).collect()
-    sample = np.array(rows, dtype=float).reshape(-1, len(ranked.columns))
-    stands_for = sample[-1, 6] if len(rows) == _SAMPLE_SIZE else 0
-    return sample[:, :2], sample[:, 2:5], np.maximum(sample[:, 5], stands_for)
-
-
-def _first_centres(vectors: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(seed)
-    runs = []
-    for _ in range(_SEEDINGS):
-        centres, gaps = np.empty((k, 3)), np.full(len(vectors), 4.0)
-        for index in range(k):
-            centres[index] = vectors[np.argmax(weights * gaps / random.exponential(size=len(gaps)))]
-            gaps = np.minimum(gaps, np.square(vectors - centres[index]).sum(axis=1))
-        for _ in range(_SAMPLE_PASSES):
-            nearest = np.argmax(vectors @ centres.T, axis=1)
-            sums = np.array([np.bincount(nearest, weights * axis, k) for axis in vectors.T]).T
-            centres = _directions(sums, centres)
-        runs.append((np.linalg.norm(sums, axis=1).sum(), centres))
-    return max(runs, key=lambda run: run[0])[1]
+def _first_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
+    """k-means++ over all points. Each pass draws a third as many centres as there are already.
+
+    A point's chance goes with its rows and its squared gap to the centres so far. Dividing that by
+    an exponential variate from its hash, and taking the greatest, makes the draw repeatable.
+    """
+    centres = np.empty((0, len(AXES)))
+    while len(centres) < k:
+        hashed = F.xxhash64(F.lit(seed), F.lit(len(centres)), *POSITION)
+        uniform = (F.pmod(hashed, 2**40) + 0.5) / 2**40
+        priority = F.col("count") * F.coalesce("gap", F.lit(1.0)) / -F.log(uniform)
+        wanted = min(max(len(centres) // 3, 1), k - len(centres))
+        drawn = _new_centres(_assign(points, centres), priority, wanted)
+        if not len(drawn):
+            break
+        centres = np.vstack([centres, drawn])
+    return centres
+
+
+def _new_centres(assigned: DataFrame, priority: Column, wanted: int) -> np.ndarray:
+    """The vectors of the points with the greatest priority that are no centres yet."""
+    apart = assigned.where(~F.col("gap").eqNullSafe(0.0))
+    rows = top_k(apart, [priority.desc(), *POSITION], wanted).select(*AXES).collect()
+    return np.array(rows, float).reshape(-1, len(AXES))
 
 
 def _converge(points: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
-    """Lloyd's passes over all points. Each pass is one aggregation into a row per territory."""
+    """Lloyd's passes over all points. Each pass is one aggregation into a row per territory.
+
+    They end when every centre is in use and moving them would save too little. Until then each pass
+    lowers the cost by a fixed share, unless only rounding errors are left to remove.
+    """
     exact = [(F.col(axis) * _FIXED_POINT).cast("bigint").cast("decimal(17)") for axis in AXES]
-    for _ in range(_MOST_PASSES):
+    tried = set()
+    while centres.tobytes() not in tried:
+        tried.add(centres.tobytes())
         assigned = _assign(points, centres)
         totals = assigned.groupBy("territory").agg(
             *(F.sum(value * F.col("count")) for value in (F.col("gap"), *exact))
         )
-        sums, cost, unused = np.zeros_like(centres), 0.0, set(range(len(centres)))
+        sums, cost, used = np.zeros_like(centres), 0.0, np.zeros(len(centres), bool)
         for territory, gaps, *vector in sorted(totals.collect()):
             sums[territory - 1] = np.array(vector, dtype=float) / _FIXED_POINT
             cost += gaps
-            unused.remove(territory - 1)
+            used[territory - 1] = True
         moved = _directions(sums, centres)
         saving = np.linalg.norm(sums, axis=1) @ np.square(moved - centres).sum(axis=1)
-        if unused:
-            farthest = top_k(assigned, [F.desc("gap"), *POSITION], len(unused))
-            moved[sorted(unused)] = farthest.select(*AXES).collect()
+        if not used.all():
+            farthest = _new_centres(assigned, F.col("gap"), int((~used).sum()))
+            moved = np.vstack([moved[used], farthest])
         elif saving <= tolerance * cost:
             break
         centres = moved

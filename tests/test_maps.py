@@ -109,6 +109,13 @@ def test_territories_are_settled_and_repeatable(spark):
     assert values(territories.divide_into_territories(table.repartition(3))) == found
 
 
+def test_lone_remote_points_get_territories_however_many_others_there_are(spark):
+    crowd = np.random.default_rng(3).normal((50, 10), 1e-4, (30_000, 2))
+    points = np.vstack([[(-40, 170), (0, -100)], crowd])
+    found = values(territories.divide_into_territories(table_of(spark, points), k=3))
+    assert np.allclose([row[2:] for row in found[:2]], points[:2])
+
+
 def test_few_points_get_a_territory_each(spark):
     points = [(1, 2), (1, 2), (90, 5), (90, 6), (3, 180), (3, -180)]
     found = values(territories.divide_into_territories(table_of(spark, points)))
@@ -123,7 +130,7 @@ def test_territories_can_be_centimetres_wide(spark):
 
 
 def test_unused_centres_are_put_to_work(spark, monkeypatch):
-    monkeypatch.setattr(territories, "_first_centres", lambda vectors, *_: vectors[[0, 0, 0, 0]])
+    monkeypatch.setattr(territories, "_first_centres", lambda *_: np.eye(3)[[0, 0, 0, 0]])
     points = towns(9)
     found = values(territories.divide_into_territories(table_of(spark, points), k=4))
     check_territories(points, found, 4)
