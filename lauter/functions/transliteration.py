@@ -1,10 +1,15 @@
 """Spelling any script in ASCII, with the ICU rules that ship with Spark.
 
-Transliteration goes character by character. Spark finds the characters that a table uses, ICU
-spells each of them once, and the resulting lookup runs as an ordinary column expression. The
-lookup is bounded by the size of Unicode, however large the table is.
+Spark finds the characters that a table uses, each of them is spelt once, and the resulting lookup
+runs as an ordinary column expression. The lookup is bounded by the size of Unicode, however large
+the table is. Letters for which ICU has no rule are spelt after their Unicode names.
+
+Some characters change their neighbour: an Indic vowel sign or a small kana replaces the vowel
+before it. Their spellings carry marks, which a few patterns then resolve over the whole text.
 """
 
+import re
+import unicodedata
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +28,46 @@ _SPELL_OUT = str.maketrans(
     _DIGRAPHS | {letter.upper(): sound.title() for letter, sound in _DIGRAPHS.items()}
 )
 
-_SYLLABLE_BORDER = r"(?<=\p{IsHan})(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])(?=\p{IsHan})"
+# The sounds of the Sinhala vowel signs, whose Unicode names describe only their shapes.
+_SINHALA_VOWELS = {
+    "ා": "a",
+    "ැ": "ae",
+    "ෑ": "ae",
+    "ි": "i",
+    "ී": "i",
+    "ු": "u",
+    "ූ": "u",
+    "ෘ": "ru",
+    "ෙ": "e",
+    "ේ": "e",
+    "ෛ": "ai",
+    "ො": "o",
+    "ෝ": "o",
+    "ෞ": "au",
+    "ෟ": "lu",
+    "ෲ": "ru",
+    "ෳ": "lu",
+}
+_VIRAMA_CLASS = 9
+
+# Private-use marks: before a vowel that may yield, before a sound that takes its place, and around
+# a stand-in for a letter without a sound, which shows only if the word would otherwise vanish.
+_MARKS = _YIELDS, _TAKES_OVER, _SILENT, _SILENT_END = "\ue000\ue001\ue002\ue003"
+_SILENT_RUN = f"(?:{_SILENT}[^{_SILENT_END}]*+{_SILENT_END})++"
+
+# Iteration marks repeat a character, some Thai and Lao vowels are written before the consonant that
+# they follow, and each Chinese character is a word.
+_BEFORE_SPELLING = {
+    r"(\p{Lo})[々ゝヽ]": "$1$1",
+    r"([เ-ไເ-ໄ])(\p{Lo})": "$2$1",
+    r"(?<=\p{IsHan})(?=[\p{L}\p{N}])|(?<=[\p{L}\p{N}])(?=\p{IsHan})": " ",
+}
+_AFTER_SPELLING = {
+    f"(?<=sh|ch|j){_YIELDS}i{_TAKES_OVER}y|{_YIELDS}[aeiou]{_TAKES_OVER}": "",
+    f"{_SILENT}tsu{_SILENT_END}(?=([bcdfghjkprstz]))": "$1",
+    f"(?<=[A-Za-z]){_SILENT_RUN}|{_SILENT_RUN}(?=[A-Za-z])|[{_MARKS}]": "",
+}
+
 _FIRST_SLOT = 0xE000
 
 
@@ -32,19 +76,21 @@ class Transliterator:
     """A column function that spells text in ASCII: ``Пивоварня`` → ``Pivovarnia``.
 
     Latin text comes out as from ``fold_accents``. Each Chinese character becomes a word of its
-    own. Characters without a spelling, such as emoji, are left out.
+    own. No word of letters vanishes, but symbols without a spelling, such as emoji, do.
     """
 
     spellings: dict[str, str]
 
     @classmethod
     def for_characters(cls, spark: SparkSession, characters: Iterable[str]) -> "Transliterator":
-        """A transliterator for the given non-ASCII characters."""
-        alphabet = sorted(set(characters))
+        """A transliterator for the given characters, and for what folding leaves of them."""
+        forms = (form for one in characters for form in (one, unicodedata.normalize("NFD", one)[0]))
+        alphabet = sorted({form for form in forms if not form.isascii()})
         rules = spark._jvm.com.ibm.icu.text.Transliterator
         latin = rules.getInstance(_TO_LATIN).transliterate("\n".join(alphabet))
         plain = rules.getInstance(_TO_ASCII).transliterate(latin.translate(_SPELL_OUT))
-        return cls(dict(zip(alphabet, plain.encode("ascii", "ignore").decode().split("\n"))))
+        proposals = plain.encode("ascii", "ignore").decode().split("\n")
+        return cls(dict(zip(alphabet, map(_spelling, alphabet, proposals))))
 
     @classmethod
     def for_table(cls, rows: DataFrame, columns: Sequence[str]) -> "Transliterator":
@@ -62,7 +108,7 @@ class Transliterator:
         # translated to a stand-in whose code point gives its position in an array.
         slots = "".join(chr(_FIRST_SLOT + index) for index in range(len(self.spellings)))
         spellings = F.split(F.lit("\n".join(self.spellings.values())), "\n")
-        source = F.regexp_replace(fold_accents(text), _SYLLABLE_BORDER, " ")
+        source = _rewritten(fold_accents(text), _BEFORE_SPELLING)
 
         def spell(character: Column) -> Column:
             slot = F.translate(character, "".join(self.spellings), slots)
@@ -70,4 +116,52 @@ class Transliterator:
             return F.when(is_ascii(character), character).otherwise(known)
 
         spelt = F.array_join(F.transform(F.split(source, ""), spell), "")
-        return F.when(is_ascii(text), as_column(text)).otherwise(spelt)
+        return F.when(is_ascii(text), as_column(text)).otherwise(_rewritten(spelt, _AFTER_SPELLING))
+
+
+def _rewritten(text: Column, replacements: dict[str, str]) -> Column:
+    for pattern, replacement in replacements.items():
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
+
+
+def _spelling(character: str, proposal: str) -> str:
+    """A character's spelling with its marks, given what ICU makes of it in isolation."""
+    name, category = unicodedata.name(character, ""), unicodedata.category(character)
+    sound = re.sub("[^A-Za-z ]", "", proposal).strip()
+    if category == "Nd":
+        return str(unicodedata.digit(character))
+    if category[0] not in "LM":
+        return proposal
+    if unicodedata.combining(character) == _VIRAMA_CLASS:
+        return _TAKES_OVER
+    if "VOWEL SIGN" in name:
+        return _TAKES_OVER + (_SINHALA_VOWELS.get(character) or _named_sound(character))
+    if re.search("SUBJOINED LETTER|CONSONANT SIGN", name):
+        return _TAKES_OVER + _with_yielding_vowel(_named_sound(character))
+    if category[0] == "M":
+        if re.search("ANUSVARA|BINDU|BINDI|TIPPI|NIKAHIT|NIGGAHITA", name):
+            return "m"
+        return "h" if "VISARGA" in name else sound
+    if re.search("ANA LETTER SMALL TU", name):
+        return f"{_SILENT}tsu{_SILENT_END}"
+    if re.search("ANA LETTER SMALL [YW]?[AEIOU]$", name):
+        return _TAKES_OVER + _named_sound(character)
+    if not sound and (category == "Lm" or name.endswith("SIGN")):
+        return _SILENT + _named_sound(character) + _SILENT_END
+    return _with_yielding_vowel(sound or _named_sound(character))
+
+
+def _named_sound(character: str) -> str:
+    """The shortest word of a character's own name: KHMER LETTER KA gives ``ka``."""
+    name = unicodedata.name(character, "").removesuffix("YANNA")
+    own = re.split("LETTER|SYLLABLE|SYLLABICS|CHARACTER|VOWEL|SIGN ", name)[-1]
+    words = [] if "IDEOGRAPH-" in name else re.findall("[A-Z][A-Z0-9]*", own)
+    if not words:
+        return f"u{ord(character):x}"
+    sound = re.sub(r"([a-z])\1", r"\1", min(words, key=len).lower())
+    return sound.title() if character.isupper() else sound
+
+
+def _with_yielding_vowel(sound: str) -> str:
+    return re.sub("(?<=[^aeiou])(?=[aeiou]$)", _YIELDS, sound)

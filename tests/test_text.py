@@ -77,6 +77,10 @@ def test_transliteration_spells_other_scripts(spark):
         "Ζυθοποιία": "Zythopoiia",
         "霧鹿麦酒 Co.": "wu lu mai jiu Co.",
         "양조장": "yangjojang",
+        "サッポロビール きょうと しゃちょう ファン": "sapporobiru kyouto shachou fan",
+        "दिल्ली मुंबई ४२": "dilli mumbai 42",
+        "កម្ពុជា ລາວ ལྷ་ས ලංකා": "kampuca lawo lhasa lamka",
+        "Пермь ь": "Perm soft",
         "Weißbräu Žatec’s": "Weissbrau Zatec's",
         "🍺Ｈop\n": "Hop\n",
         "": "",
@@ -92,3 +96,9 @@ def test_transliteration_always_gives_ascii(spark, values):
     spelt = apply_to(spark, Transliterator.for_characters(spark, foreign), values)
     assert all(text.isascii() for text in spelt)
     assert all(after == before for before, after in zip(values, spelt) if before.isascii())
+
+
+def test_no_letter_vanishes_or_becomes_a_placeholder(spark):
+    letters = [letter for letter in map(chr, range(0x80, 0x21000, 7)) if letter.isalpha()]
+    spelt = apply_to(spark, Transliterator.for_characters(spark, letters), letters)
+    assert [pair for pair in zip(letters, spelt) if not pair[1].replace(" ", "").isalnum()] == []
