@@ -31,3 +31,7 @@ class VerificationError(LauterError):
 
 class MissingSettingError(LauterError):
     """A job needs a folder or another setting that it was not given."""
+
+
+class UnstorablePlaceError(LauterError):
+    """A country or state is too long to be the name of a folder."""

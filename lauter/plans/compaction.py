@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lauter.errors import VerificationError
 from lauter.operators.joins import join_groups
 from lauter.operators.ranking import number_rows
-from lauter.sources.scratch import checkpoint, materialize
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.published import PublishedTable
+from lauter.sources.scratch import materialize
+from lauter.sources.versioned import Version, few_partitions
 
 log = logging.getLogger(__name__)
 
@@ -17,27 +18,69 @@ ROWS_PER_FILE = 100_000
 
 
 def compact(
-    table: VersionedTable, key: str = "id", rows_per_file: int = ROWS_PER_FILE
+    table: PublishedTable, key: str = "id", rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Give each partition the fewest files that hold at most ``rows_per_file`` rows each.
 
-    ``key`` is a column with many values, by which large partitions are shared among tasks. The new
-    files become the table only after their row counts have been read back and found right. Returns
-    ``row_count``, ``files_before`` and ``files_after`` per partition.
+    Partitions that have those already keep their files. ``key`` is a column with many values, by
+    which large partitions are shared among tasks. The new files become part of the table only after
+    their row counts have been read back and found right. Returns ``row_count``, ``files_before``
+    and ``files_after`` per partition.
     """
     places = table.partition_by
-    version = table.current()
-    rows = table.read(version)
-    before = materialize(_inventory(rows, places, "rows_before", "files_before"))
-    needed = before.select(*places, F.ceil(F.col("rows_before") / rows_per_file).alias("_files"))
-    files, most = needed.agg(F.sum("_files"), F.max("_files")).fillna(0).first()
+    before = materialize(_inventory(table.read(), places))
+    fewest = F.ceil(F.col("row_count") / rows_per_file)
+    is_due = (F.col("files") > fewest) | (F.col("largest") > rows_per_file)
+    due = few_partitions(before.where(is_due).select(*places))
+    table.settle()
 
+    if due is None or due:
+        notes = table.current().notes | {"rows_per_file": rows_per_file}
+        rows = table.read_partitions(due) if due else table.read()
+        sizes = before.where(is_due) if due else before
+        needed = sizes.select(*places, fewest.alias("_files"))
+        draft = _rewrite(table, rows, needed, key, rows_per_file)
+        expected = sizes.select(*places, "row_count", fewest)
+        written = materialize(_inventory(table.read(draft), places).drop("largest"))
+        mismatch = expected.exceptAll(written).union(written.exceptAll(expected)).first()
+        if mismatch:
+            raise VerificationError(f"compaction did not reproduce a partition: {mismatch}")
+        if due:
+            table.commit_partitions(draft, due, **notes)
+        else:
+            table.commit(draft, **notes)
+        log.info("compacted %s partitions of %s", len(due) if due else "all", table.plain.path)
+    files = (F.col("files").alias("files_before"), fewest.alias("files_after"))
+    return before.select(*places, "row_count", *files)
+
+
+def _inventory(rows: DataFrame, places: tuple[str, ...]) -> DataFrame:
+    """Per partition of a freshly read table: its rows, its files and the rows of the largest."""
+    return (
+        rows.select(*places, F.input_file_name().alias("file"))
+        .groupBy(*places, "file")
+        .count()
+        .groupBy(*places)
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("files"),
+            F.max("count").alias("largest"),
+        )
+    )
+
+
+def _rewrite(
+    table: PublishedTable, rows: DataFrame, needed: DataFrame, key: str, rows_per_file: int
+) -> Version:
+    """Write a draft in which each partition has the ``_files`` that ``needed`` states."""
+    places = table.partition_by
+    files, most = needed.agg(F.sum("_files"), F.max("_files")).first()
     if most > 1:
         assigned = _assign_files(join_groups(rows, needed, places), places, key, rows_per_file)
     else:
         assigned = rows.withColumn("_file", F.lit(0))
     draft, path = table.new_draft()
-    writers = max(1, min(files, 4 * table.spark.sparkContext.defaultParallelism))
+    writers = min(files, 4 * table.spark.sparkContext.defaultParallelism)
     (
         assigned.repartition(writers, *places, "_file")
         .select(*rows.columns)
@@ -45,24 +88,7 @@ def compact(
         .partitionBy(*places)
         .parquet(path)
     )
-
-    after = _inventory(table.read(draft), places, "row_count", "files_after")
-    report = checkpoint(join_groups(before, after, places, "full"))
-    mismatch = report.where(~F.col("row_count").eqNullSafe(F.col("rows_before"))).first()
-    if mismatch:
-        raise VerificationError(f"compaction changed the row count of a partition: {mismatch}")
-    table.commit(draft, **version.notes)
-    log.info("compacted %s into %d files", table.root.path, files)
-    return report.select(*places, "row_count", "files_before", "files_after")
-
-
-def _inventory(rows: DataFrame, places: tuple[str, ...], total: str, files: str) -> DataFrame:
-    """The rows and data files of each partition of a freshly read table."""
-    return (
-        rows.select(*places, F.input_file_name().alias("file"))
-        .groupBy(*places)
-        .agg(F.count("*").alias(total), F.count_distinct("file").alias(files))
-    )
+    return draft
 
 
 def _assign_files(

@@ -77,6 +77,8 @@ class QualityGate:
         self.alerts.replace(table.where(F.col("verdict") != PUBLISHED))
         if served and silver.note("snapshot") != served.stamp:
             run_silver(self.bronze, silver, served)
+        elif served:
+            silver.settle()
         self.verdicts.replace(table)
         return self.verdicts.read()
 

@@ -1,6 +1,7 @@
 """Bringing stored tables up to a new snapshot without rebuilding them."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,50 +10,55 @@ from lauter.errors import EmptySnapshotError
 from lauter.operators.joins import join_groups, union_all
 from lauter.plans.gold import MART_SCHEMAS, TYPE_KEY, breweries_by_type_country
 from lauter.plans.silver import SilverTable, as_partitioned, clean_snapshot, reading_whole
-from lauter.schemas import SILVER_SCHEMA, STATE_KEY, STRING, schema_of
+from lauter.schemas import SILVER_SCHEMA, STATE_KEY
 from lauter.sources.bronze import Bronze
 from lauter.sources.scratch import checkpoint, materialize
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.versioned import VersionedTable, few_partitions
 
 log = logging.getLogger(__name__)
 
 
-def merge_by_id(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One silver row per id on either side, preferring ``incoming``, and the ``action`` taken."""
-    values = F.struct(*SILVER_SCHEMA.names[1:])
-    old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "retained")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
-    )
-    return (
-        stored.select("id", values.alias("old"))
-        .join(incoming.select("id", values.alias("new")), "id", "full")
-        .select("id", F.coalesce(new, old).alias("merged"), action.alias("action"))
-        .select("id", "merged.*", "action")
+def compare_by_id(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``incoming`` silver rows, each with its ``action`` and the ``old_place`` of its id."""
+    values, old = F.struct(*SILVER_SCHEMA.names[1:]), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old == values, "unchanged").otherwise("updated")
+    old_place = F.struct(*(old[place].alias(place) for place in STATE_KEY))
+    return incoming.join(stored.select("id", values.alias("old")), "id", "left").select(
+        *SILVER_SCHEMA.names, action.alias("action"), old_place.alias("old_place")
     )
 
 
 def upsert_silver(bronze: Bronze, silver: SilverTable) -> DataFrame:
     """Merge the newest snapshot into silver, keeping breweries that the source no longer sends.
 
-    Returns the stored table with each row's ``action``. That column is written into the same
-    files, where readers that use the silver schema do not see it.
+    Only the partitions that a new or changed brewery enters or leaves are written. Returns the
+    stored table with each row's ``action``.
     """
     snapshot = bronze.latest()
-    target = SilverTable(silver.spark, silver.root.path, schema_of(SILVER_SCHEMA, action=STRING))
+    silver.settle()
     try:
         with reading_whole(bronze, snapshot) as read:
-            incoming = clean_snapshot(read.rows, silver.spelling(bronze, snapshot))
-            draft = target.stage(merge_by_id(silver.read(), incoming))
+            incoming = clean_snapshot(read.rows, silver.transliterate)
+            delivered = materialize(compare_by_id(silver.read(), incoming))
     except EmptySnapshotError as error:
         log.warning("silver: nothing to merge, %s", error)
         return silver.read().withColumn("action", F.lit("retained"))
-    target.commit(draft, merged=snapshot.stamp)
+
+    changed = delivered.where(F.col("action") != "unchanged")
+    left = changed.where(F.col("action") == "updated").select("old_place.*")
+    stale = few_partitions(changed.select(*STATE_KEY).union(left).distinct())
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return union_all([stored.join(changed, "id", "left_anti"), changed])
+
+    if stale is None:
+        silver.replace(merged(silver.read()), merged=snapshot.stamp)
+    elif stale:
+        rewritten = merged(silver.read_partitions(stale))
+        silver.replace_partitions(rewritten, stale, merged=snapshot.stamp)
     log.info("silver: merged %s", snapshot.object_key)
-    return target.read(draft)
+    actions = delivered.select("id", "action")
+    return silver.read().join(actions, "id", "left").fillna({"action": "retained"})
 
 
 def compare_partitions(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -86,17 +92,21 @@ def refresh_partitions(bronze: Bronze, silver: SilverTable) -> DataFrame:
     nothing and can simply be repeated.
     """
     snapshot = bronze.latest()
+    silver.settle()
     with reading_whole(bronze, snapshot) as read:
-        new = materialize(clean_snapshot(read.rows, silver.spelling(bronze, snapshot)))
+        new = materialize(clean_snapshot(read.rows, silver.transliterate))
     comparison = materialize(compare_partitions(silver.read(), new))
     changed = comparison.where(F.col("action") != "untouched").select(*STATE_KEY)
-    stale = [tuple(partition) for partition in changed.collect()]
-    if stale:
+    stale = few_partitions(changed)
+    if stale is None:
+        silver.replace(new, snapshot=snapshot.stamp)
+    elif stale:
         rewritten = join_groups(new, changed, STATE_KEY, "left_semi")
         silver.replace_partitions(rewritten, stale, snapshot=snapshot.stamp)
     elif silver.note("snapshot") != snapshot.stamp:
         silver.annotate(snapshot=snapshot.stamp)
-    log.info("silver: %s changed %d partitions", snapshot.object_key, len(stale))
+    written = "all" if stale is None else len(stale)
+    log.info("silver: %s replaced %s partitions", snapshot.object_key, written)
     return comparison
 
 
@@ -123,7 +133,9 @@ def group_moves(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def update_type_counts(counts: TypeCounts, old: DataFrame, new: DataFrame, stamp: str) -> DataFrame:
+def update_type_counts(
+    counts: TypeCounts, old: DataFrame, new: DataFrame, stamp: str, **notes: Any
+) -> DataFrame:
     """Apply the difference between two silver tables to the stored counts, and return the ledger.
 
     ``stamp`` is that of the snapshot behind ``new``. Counts that have reached it already are left
@@ -144,20 +156,26 @@ def update_type_counts(counts: TypeCounts, old: DataFrame, new: DataFrame, stamp
     )
     if is_due:
         remaining = ledger.where(F.col("new_count") > 0).withColumnRenamed("new_count", "count")
-        counts.replace(remaining, snapshot=stamp)
+        counts.replace(remaining, snapshot=stamp, **notes)
     return ledger
 
 
-def advance_type_counts(counts: TypeCounts, bronze: Bronze, start: DataFrame) -> DataFrame:
+def advance_type_counts(
+    counts: TypeCounts, bronze: Bronze, start: DataFrame, transliterate: bool = False
+) -> DataFrame:
     """Bring the stored counts up to the newest snapshot, and return the ledger.
 
-    Counts that have not reached any snapshot yet begin as those of the silver rows ``start``.
+    Counts that have not reached any snapshot yet begin as those of the silver rows ``start``. If
+    ``transliterate`` differs from the last run, breweries move to their country's new spelling.
     """
     newest, reached = bronze.latest(), counts.note("snapshot")
+    old = start
     if reached is None:
         counts.replace(breweries_by_type_country(start))
-    old = start if reached is None else clean_snapshot(bronze.records([bronze.find(reached)]))
-    return update_type_counts(counts, old, clean_snapshot(bronze.records([newest])), newest.stamp)
+    else:
+        old = clean_snapshot(bronze.records([bronze.find(reached)]), counts.note("transliterated"))
+    new = clean_snapshot(bronze.records([newest]), transliterate)
+    return update_type_counts(counts, old, new, newest.stamp, transliterated=transliterate)
 
 
 def _fingerprint() -> Column:

@@ -1,19 +1,22 @@
 """The silver job: turn a raw snapshot into the de-duplicated, normalised and typed table."""
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lauter.errors import DamagedSnapshotError, EmptySnapshotError
-from lauter.functions.text import empty_to_null, fold_accents
+from lauter.errors import DamagedSnapshotError, EmptySnapshotError, UnstorablePlaceError
+from lauter.functions.text import empty_to_null, fold_accents, is_ascii
 from lauter.functions.transliteration import Transliterator
 from lauter.operators.cleaning import (
-    TextStep,
     conform,
     flag_unless_contains,
     merge_columns,
@@ -33,34 +36,62 @@ from lauter.schemas import (
     STATE_KEY,
 )
 from lauter.sources.bronze import Bronze, Snapshot, naming_damage
-from lauter.sources.versioned import VersionedTable
+from lauter.sources.published import PublishedTable
+from lauter.sources.scratch import materialize
+from lauter.sources.versioned import Version
 
 log = logging.getLogger(__name__)
 
 FOLDED_FIELDS = ("name", *CITY_KEY)
 
+# How file systems refuse a folder, and the bytes that most of them allow in its name.
+_NO_FOLDER = re.compile("Mkdirs failed|name too long|PathComponentTooLong")
+_LONGEST_FOLDER_NAME = 255
 
-class SilverTable(VersionedTable):
+
+class SilverTable(PublishedTable):
     """The silver table: Parquet partitioned by country and then by state.
 
-    With ``transliterate``, the jobs that write it spell all scripts in ASCII, not only Latin.
+    With ``transliterate``, names and places of all scripts are spelt in ASCII, not only Latin ones.
+    The table remembers that, and every later job follows it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType = SILVER_SCHEMA,
-        transliterate: bool = False,
-    ) -> None:
-        super().__init__(spark, path, schema, STATE_KEY)
-        self.transliterate = transliterate
+    def __init__(self, spark: SparkSession, path: str, transliterate: bool = False) -> None:
+        super().__init__(spark, path, SILVER_SCHEMA, STATE_KEY)
+        self._asked_to_transliterate = transliterate
+
+    @property
+    def transliterate(self) -> bool:
+        """Whether the rows that are written from now on are spelt in ASCII."""
+        return self._asked_to_transliterate or self.note("transliterated", False)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        super().replace(spell_in_ascii(rows) if self.transliterate else rows, **notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        super().append(spell_in_ascii(rows) if self.transliterate else rows, **notes)
 
-    def spelling(self, bronze: Bronze, snapshot: Snapshot) -> TextStep:
-        """The step that turns a snapshot's names and places into ASCII for this table."""
-        if self.transliterate:
-            return Transliterator.for_table(bronze.records([snapshot]), FOLDED_FIELDS)
-        return fold_accents
+    def settle(self) -> None:
+        """Also spell the stored rows, if the table is to be transliterated but is not yet."""
+        super().settle()
+        current = self.current()
+        if current.number and self.transliterate and not self.note("transliterated"):
+            self.replace(self.read(), **current.notes)
+
+    def stage(self, rows: DataFrame) -> Version:
+        try:
+            return super().stage(rows)
+        except (PySparkException, Py4JJavaError) as error:
+            overlong = _NO_FOLDER.search(str(error)) and _with_overlong_place(rows).first()
+            if not overlong:
+                raise
+            raise UnstorablePlaceError(
+                f"brewery {overlong.id!r} has a country or state that is too long for a folder name"
+                f" on this file system: {overlong.country!r}, {overlong.state!r}"
+            ) from error
+
+    def commit(self, draft: Version, **notes: Any) -> None:
+        super().commit(draft, **notes | {"transliterated": self.transliterate})
 
 
 @dataclass(frozen=True)
@@ -72,16 +103,16 @@ class SilverReport:
     rows_kept: int
 
 
-def normalize_records(records: DataFrame, to_ascii: TextStep = fold_accents) -> DataFrame:
+def normalize_records(records: DataFrame) -> DataFrame:
     """Apply silver's text, address, coordinate and flag rules to raw records, dropping none.
 
     Names keep their case for display. Places become lower-case ASCII, because they are grouping
     keys and folder names. Types keep their accents.
     """
     text_steps = {
-        "name": (to_ascii, F.trim),
+        "name": (fold_accents, F.trim),
         "brewery_type": (F.trim, F.lower),
-        **dict.fromkeys(CITY_KEY, (to_ascii, F.trim, F.lower)),
+        **dict.fromkeys(CITY_KEY, (fold_accents, F.trim, F.lower)),
     }
     return (
         records.transform(normalize, text_steps)
@@ -97,22 +128,33 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
     return normalize(rows, dict.fromkeys(STATE_KEY, (empty_to_null,)))
 
 
-def to_silver(
-    kept: DataFrame, also: Sequence[str] = (), to_ascii: TextStep = fold_accents
-) -> DataFrame:
+def to_silver(kept: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Already chosen raw records in the silver schema, followed by the columns ``also``."""
     schema = StructType([*SILVER_SCHEMA, *(kept.schema[column] for column in also)])
-    return conform(as_partitioned(normalize_records(kept, to_ascii)), schema)
+    return conform(as_partitioned(normalize_records(kept)), schema)
 
 
-def clean_snapshot(records: DataFrame, to_ascii: TextStep = fold_accents) -> DataFrame:
+def clean_snapshot(records: DataFrame, transliterate: bool = False) -> DataFrame:
     """The silver rows of one snapshot's records.
 
     The first copy of an id stands for it, and is dropped if it lacks a required field, even when a
     later copy is complete. The quarantine job shows which breweries are lost this way.
     """
     first_copies = first_per_key(require(records, ["id"]), ["id"], ["seq"])
-    return to_silver(require(first_copies, REQUIRED_FIELDS), to_ascii=to_ascii)
+    cleaned = to_silver(require(first_copies, REQUIRED_FIELDS))
+    return spell_in_ascii(materialize(cleaned)) if transliterate else cleaned
+
+
+def spell_in_ascii(rows: DataFrame) -> DataFrame:
+    """Spell the names and places of silver rows in ASCII. ASCII values stay as they are."""
+    to_ascii = Transliterator.for_table(rows, FOLDED_FIELDS)
+
+    def spelt(field: str) -> Column:
+        trimmed = F.trim(to_ascii(field))
+        cleaned = F.lower(trimmed) if field in CITY_KEY else trimmed
+        return F.when(is_ascii(field), F.col(field)).otherwise(cleaned)
+
+    return as_partitioned(rows.withColumns({field: spelt(field) for field in FOLDED_FIELDS}))
 
 
 @contextmanager
@@ -142,7 +184,7 @@ def run_silver(
     """
     snapshot = snapshot or bronze.latest()
     with reading_whole(bronze, snapshot) as read:
-        kept = Counted(clean_snapshot(read.rows, silver.spelling(bronze, snapshot)))
+        kept = Counted(clean_snapshot(read.rows, silver.transliterate))
         draft = silver.stage(kept.rows)
     report = SilverReport(snapshot, read.total(), kept.total())
     silver.commit(draft, snapshot=snapshot.stamp)
@@ -153,3 +195,13 @@ def run_silver(
         report.rows_kept,
     )
     return report
+
+
+def _with_overlong_place(rows: DataFrame) -> DataFrame:
+    """Spark escapes some punctuation and control characters in folder names with three bytes."""
+    names = (
+        F.concat(F.lit(f"{place}="), F.regexp_replace(place, r"[\p{Punct}\p{Cntrl}]", "%XX"))
+        for place in STATE_KEY
+    )
+    longest = F.greatest(*map(F.octet_length, names))
+    return rows.where(longest > _LONGEST_FOLDER_NAME).orderBy(longest.desc())

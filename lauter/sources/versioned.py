@@ -4,9 +4,9 @@ Spark's own overwrite first removes a table and then writes it, so a job that st
 to read, and no job can read the table it replaces. Here every write goes to a new folder. A small
 commit file then names the folders that make up the table::
 
-    silver/_commits/00000002.json
-    silver/v00000001-5f3a9c1e/country=.../state=.../part-....parquet
-    silver/v00000002-c04b77d2/country=.../state=.../part-....parquet
+    table/_commits/00000002.json
+    table/v00000001-5f3a9c1e/country=.../state=.../part-....parquet
+    table/v00000002-c04b77d2/country=.../state=.../part-....parquet
 
 Readers follow the newest commit, so they see the old table or the new one and never a mix. Nothing
 is ever deleted: ``unused_folders`` tells a retention job what it may expire. A table takes one
@@ -15,7 +15,7 @@ writer at a time.
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import unquote
@@ -24,7 +24,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lauter.errors import TableNotFoundError
 from lauter.sources.files import Location
 from lauter.sources.tables import empty_table, write_table
 
@@ -33,6 +32,7 @@ Partition = tuple[str | None, ...]
 _VERSION_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{8}")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_FOLDER = [""]
+_MOST_SINGLE_PARTITIONS = 50_000
 
 
 @dataclass(frozen=True)
@@ -65,15 +65,13 @@ class VersionedTable:
         self.partition_by = tuple(partition_by)
         self.rebalance = rebalance
         self._last_seen = 0
+        self._listings: dict[str, list[str]] = {}
 
     def current(self) -> Version:
-        """The newest committed version. A finished plain Parquet table counts as version 0."""
+        """The newest committed version. Before the first commit it is 0 and has no rows."""
         number = self._newest_number()
         if number:
             return Version(**json.loads(self._commit_file(number).read_bytes()))
-        if (self.root / "_SUCCESS").exists():
-            parts = [name for name in self.root.names() if not _VERSION_FOLDER.fullmatch(name)]
-            return Version(folders={"": parts} if parts else {})
         return Version()
 
     def note(self, name: str, default: Any = None) -> Any:
@@ -89,15 +87,23 @@ class VersionedTable:
         reader = self.spark.read.options(basePath=self.root.path, ignoreInvalidPartitionPaths=True)
         return reader.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def read_existing(self) -> DataFrame:
-        """Like ``read``, but a table that was never published is an error rather than empty."""
-        version = self.current()
-        if not version.folders:
-            raise TableNotFoundError(f"there is no table at {self.root.path}")
-        return self.read(version)
+    def read_partitions(
+        self, wanted: Collection[Partition], version: Version | None = None
+    ) -> DataFrame:
+        """Like ``read``, but no folder of another partition is opened."""
+        version = version or self.current()
+        return self.read(Version(version.number, self._select(version, set(wanted).__contains__)))
+
+    def partitions(self, version: Version) -> dict[Partition, set[str]]:
+        """The partitions of a version, each with the version folders that hold its rows."""
+        found: dict[Partition, set[str]] = {}
+        for name, parts in version.folders.items():
+            for part in self._listed(name, parts):
+                found.setdefault(_partition_values(part), set()).add(name)
+        return found
 
     def data_paths(self, version: Version | None = None) -> list[str]:
-        """The folders that hold a version, by default the newest. Other tools can read them too."""
+        """The folders that hold a version, by default the newest."""
         folders = (version or self.current()).folders
         return [(self.root / name / part).path for name in folders for part in folders[name]]
 
@@ -110,10 +116,9 @@ class VersionedTable:
             if name not in current.folders and name < f"v{current.number + 1:08d}"
         ]
         for name, parts in current.folders.items():
-            if name and parts != _WHOLE_FOLDER:
-                in_use = set(map(_partition_values, parts))
-                replaced = self._parts_without(name, _WHOLE_FOLDER, in_use)
-                unused += [self.root / name / part for part in replaced]
+            if parts != _WHOLE_FOLDER:
+                replaced = set(self._listed(name, _WHOLE_FOLDER)).difference(parts)
+                unused += [self.root / name / part for part in sorted(replaced)]
         return [folder.path for folder in unused]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -128,12 +133,13 @@ class VersionedTable:
         self, rows: DataFrame, stale: Collection[Partition], **notes: Any
     ) -> None:
         """Drop the ``stale`` partitions and add ``rows``. All other files stay as they are."""
-        kept = self.current().folders
-        if stale:
-            kept = {name: self._parts_without(name, kept[name], set(stale)) for name in kept}
-        draft = self.stage(rows)
-        folders = {name: parts for name, parts in kept.items() if parts} | draft.folders
-        self.commit(Version(draft.number, folders), **notes)
+        self.commit_partitions(self.stage(rows), stale, **notes)
+
+    def commit_partitions(self, draft: Version, stale: Collection[Partition], **notes: Any) -> None:
+        """Publish a draft together with the current partitions that are not ``stale``."""
+        current, stale = self.current(), set(stale)
+        kept = self._select(current, lambda one: one not in stale) if stale else current.folders
+        self.commit(Version(draft.number, kept | draft.folders), **notes)
 
     def annotate(self, **notes: Any) -> None:
         """Publish other notes for the same rows."""
@@ -169,18 +175,29 @@ class VersionedTable:
             self._last_seen += 1
         return self._last_seen
 
-    def _parts_without(self, folder: str, parts: list[str], stale: set[Partition]) -> list[str]:
-        """The partition folders in or below ``parts`` that are not ``stale``."""
-        kept = []
-        for part in parts:
-            values = _partition_values(part)
-            if len(values) < len(self.partition_by):
-                names = (self.root / folder / part).names()
-                below = [f"{part}/{name}".lstrip("/") for name in names]
-                kept += self._parts_without(folder, below, stale)
-            elif values not in stale:
-                kept.append(part)
-        return kept
+    def _select(self, version: Version, test: Callable[[Partition], bool]) -> dict[str, list[str]]:
+        """The ``folders`` of those partitions of a version that pass a test."""
+        selected = {
+            name: [part for part in self._listed(name, parts) if test(_partition_values(part))]
+            for name, parts in version.folders.items()
+        }
+        return {name: parts for name, parts in selected.items() if parts}
+
+    def _listed(self, folder: str, parts: list[str]) -> list[str]:
+        """``parts`` as single partitions. Spark lists a whole folder, once and in parallel."""
+        if parts != _WHOLE_FOLDER or not self.partition_by:
+            return parts
+        if folder not in self._listings:
+            files = self.read(Version(folders={folder: parts})).inputFiles()
+            levels = (file.split("/")[-1 - len(self.partition_by) : -1] for file in files)
+            self._listings[folder] = sorted({unquote("/".join(names)) for names in levels})
+        return self._listings[folder]
+
+
+def few_partitions(values: DataFrame) -> list[Partition] | None:
+    """Rows of partition values as a list, or None if they are too many to be replaced singly."""
+    rows = values.limit(_MOST_SINGLE_PARTITIONS + 1).collect()
+    return list(map(tuple, rows)) if len(rows) <= _MOST_SINGLE_PARTITIONS else None
 
 
 def _partition_values(part: str) -> Partition:

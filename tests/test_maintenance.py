@@ -13,12 +13,14 @@ from lauter.plans.gate import QualityGate, Thresholds
 from lauter.plans.gold import breweries_by_type_country
 from lauter.plans.incremental import (
     TypeCounts,
+    advance_type_counts,
     compare_partitions,
     refresh_partitions,
     update_type_counts,
     upsert_silver,
 )
 from lauter.plans.silver import SilverTable
+from lauter.sources import versioned
 from lauter.sources.bronze import BronzeStore
 from lauter.sources.versioned import VersionedTable
 from tests.support import (
@@ -149,6 +151,7 @@ def test_compaction_leaves_the_fewest_files(fragmented):
     ]
     (folder,) = fragmented.data_paths()
     assert max(pq.read_metadata(file).num_rows for file in data_files(Path(folder))) == 10
+    assert len(data_files(fragmented.plain.path)) == 15
     assert fragmented.note("snapshot") == "kept"
 
 
@@ -218,3 +221,52 @@ def test_updates_keep_a_transliterated_table_in_ascii(spark, tmp_path, update):
     silver = SilverTable(spark, str(tmp_path), transliterate=True)
     update(bronze_of(spark, {1: [record("a", name="Пиво")]}), silver)
     assert values(silver.read(), "name") == [("Pivo",)]
+
+
+def test_later_jobs_follow_the_stored_spelling(spark, silver, tmp_path):
+    silver.replace(silver_of(spark, [brewery("old", state="αττική", country="ελλάς")]))
+    days = {n: [record(str(n), state="Αττική", country="Ελλάς")] for n in (1, 2)}
+    upsert_silver(bronze_of(spark, {1: days[1]}), SilverTable(spark, silver.plain.path, True))
+    upsert_silver(bronze_of(spark, days), silver)
+    assert values(silver.read(), "state", "country") == [("attike", "ellas")] * 3
+
+    counts = TypeCounts(spark, f"{tmp_path}/counts")
+    advance_type_counts(counts, bronze_of(spark, days), silver.read(), silver.transliterate)
+    assert values(counts.read()) == [("micro", "ellas", 1)]
+
+
+def test_an_upsert_writes_only_the_partitions_that_change(spark, silver, tmp_path):
+    stored = {"same": "calm", "moves": "left", "stays": "left", "there": "entered"}
+    silver.replace(silver_of(spark, [brewery(key, state=state) for key, state in stored.items()]))
+    incoming = [record("same", state="calm", city="Ford"), record("moves", state="entered")]
+    bronze, before = bronze_of(spark, {1: incoming}), data_files(tmp_path)
+    upsert_silver(bronze, silver)
+    after = data_files(tmp_path)
+    assert {file.parent.name for file in after - before} == {"state=left", "state=entered"}
+    assert dict(values(silver.read(), "id", "state")) == stored | {"moves": "entered"}
+    upsert_silver(bronze, silver)
+    assert data_files(tmp_path) == after
+
+
+def test_compaction_leaves_compact_partitions_alone(spark, silver, tmp_path):
+    silver.append(silver_of(spark, [brewery("a"), brewery("b", state="calm")]))
+    silver.append(silver_of(spark, [brewery("c")]))
+    before = data_files(tmp_path)
+    compaction.compact(silver)
+    after = data_files(tmp_path)
+    assert {file.parent.name for file in after - before} == {"state=north"}
+    assert len(data_files(silver.plain.path)) == 2
+    compaction.compact(silver)
+    assert data_files(tmp_path) == after
+
+
+def test_very_many_changed_partitions_are_replaced_together(spark, silver, monkeypatch):
+    monkeypatch.setattr(versioned, "_MOST_SINGLE_PARTITIONS", 0)
+    for key in "ab":
+        silver.append(silver_of(spark, [brewery(key)]))
+    compaction.compact(silver)
+    assert len(silver.read().inputFiles()) == 1
+    bronze = bronze_of(spark, {1: [record("c")]})
+    assert values(upsert_silver(bronze, silver), "id") == list(zip("abc"))
+    refresh_partitions(bronze, silver)
+    assert values(silver.read(), "id") == [("c",)]

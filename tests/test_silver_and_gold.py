@@ -7,11 +7,13 @@ from lauter.errors import (
     EmptySnapshotError,
     SnapshotNotFoundError,
     TableNotFoundError,
+    UnstorablePlaceError,
 )
+from lauter.operators.queries import conform_schema
 from lauter.plans.gold import run_gold
 from lauter.plans.refresh import Lake
 from lauter.plans.silver import SilverTable, run_silver
-from tests.support import brewery, bronze_of, record, silver_of, values
+from tests.support import add_rows, brewery, bronze_of, record, silver_of, values
 
 RECORDS = [
     record("a", name=" Café Süd ", brewery_type=" Micro ", state=" São Paulo ", latitude="-23.5")
@@ -68,7 +70,7 @@ def test_from_a_snapshot_to_both_marts(spark, lake):
 
 def test_silver_can_spell_all_scripts_in_ascii(spark, lake):
     bronze = bronze_of(spark, {1: [record("a", name="Пиво 🍺", state="Αττική")]})
-    run_silver(bronze, SilverTable(spark, lake.silver.root.path, transliterate=True))
+    run_silver(bronze, SilverTable(spark, lake.silver.plain.path, transliterate=True))
     assert values(lake.silver.read(), "name", "state") == [("Pivo", "attike")]
 
 
@@ -93,6 +95,11 @@ def test_silver_needs_a_snapshot(served):
         ('[{"id":"a"},{"id"', DamagedSnapshotError),
         ('[{"id":"a"}', DamagedSnapshotError),
         ('{"id":"a"}\n{"id"', DamagedSnapshotError),
+        ('[{"id":"a"}]\n[{"id"', DamagedSnapshotError),
+        ('[{"id":"a"}] [{"id":"b"}]', DamagedSnapshotError),
+        ('[\n{"id":"a"}]\n[{"id":"b"}]', DamagedSnapshotError),
+        ('{"id":"a"}{"id":"b"}', DamagedSnapshotError),
+        ('{"id":"a"},{"id":"b"}', DamagedSnapshotError),
         ("<html>", DamagedSnapshotError),
     ],
 )
@@ -119,3 +126,20 @@ def test_silver_refuses_a_snapshot_that_lost_whole_lines(spark, served, tmp_path
 def test_gold_needs_a_silver_table(lake):
     with pytest.raises(TableNotFoundError):
         run_gold(lake.silver, lake.gold)
+
+
+def test_a_place_that_no_folder_can_be_named_after_is_reported(spark, served):
+    bronze = bronze_of(spark, {1: [record("fine"), record("culprit", state="x" * 300)]})
+    with pytest.raises(UnstorablePlaceError, match="culprit"):
+        run_silver(bronze, served.silver)
+
+
+def test_conforming_judges_types_and_numbers_as_silver_does(spark, tmp_path):
+    raw = [("CLOSED", "12d"), (" Micro", " 1.5 ")]
+    rows = (record("a", brewery_type=kind, latitude=latitude) for kind, latitude in raw)
+    add_rows(tmp_path, "bronze_records", rows)
+    conformed = conform_schema(spark, str(tmp_path))
+    assert values(conformed, "brewery_type", "active_status", "latitude") == [
+        (" Micro", "true", 1.5),
+        ("CLOSED", "false", None),
+    ]

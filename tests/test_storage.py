@@ -2,6 +2,7 @@
 
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from lauter.schemas import SILVER_SCHEMA, STATE_KEY
 from lauter.session import preferring
 from lauter.sources.scratch import materialize, scratch_path
 from lauter.sources.tables import read_json, read_table, write_table
-from tests.support import brewery, data_files, executed_plan, settings, silver_of, values
+from tests.support import brewery, data_files, executed_plan, settings, silver_of, stopping, values
 
 STATES = ["01", "1", "a/b", "new york", "50%", "%41", "a+b", "a=b", "{x}*", "tab\t", "ζ", None]
 
@@ -70,7 +71,7 @@ def test_of_two_writers_the_second_is_refused(spark, tmp_path):
     with pytest.raises(FileExistsError):
         table.commit(second)
     assert values(table.read(), "id") == [("a",)]
-    assert table.unused_folders() == [f"{tmp_path}/{name}" for name in second.folders]
+    assert table.unused_folders() == [f"{table.root.path}/{name}" for name in second.folders]
 
 
 @pytest.mark.parametrize("stale", [STATES[::2], STATES[1::2]])
@@ -81,7 +82,7 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path, stale):
     table.replace_partitions(new, [("vale", state) for state in stale])
     kept = {("old", state) for state in STATES if state not in stale}
     assert set(values(table.read(), "id", "state")) == kept | {("new", stale[0])}
-    assert len(data_files(tmp_path)) == len(STATES) + 1
+    assert len(data_files(table.root.path)) == len(STATES) + 1
     assert len(table.unused_folders()) == len(stale)
     assert not set(table.unused_folders()) & set(table.data_paths())
 
@@ -121,3 +122,41 @@ def test_preferred_settings_yield_to_the_session(spark):
     with preferring(spark, {chosen: "99", free: "99"}):
         assert (spark.conf.get(chosen), spark.conf.get(free)) == ("8", "99")
     assert spark.conf.get(free) == "0"
+
+
+def test_preferred_settings_last_until_the_last_job_has_ended(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    first = preferring(spark, {key: "99"})
+    first.__enter__()
+    with preferring(spark, {key: "99"}):
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "99"
+    assert spark.conf.get(key) == "0"
+
+
+def test_plain_readers_find_exactly_the_current_rows(spark, tmp_path):
+    table = SilverTable(spark, str(tmp_path))
+
+    def rows(**states: str):
+        return silver_of(spark, [brewery(key, state=state) for key, state in states.items()])
+
+    def plain_ids() -> str:
+        by_arrow = sorted(pq.read_table(tmp_path)["id"].to_pylist())
+        assert values(spark.read.parquet(str(tmp_path)), "id") == list(zip(by_arrow))
+        return "".join(by_arrow)
+
+    table.replace(rows(a="gone"))
+    table.replace(rows(b="north", c="south"))
+    assert plain_ids() == "bc"
+    northern = data_files(tmp_path / "country=vale/state=north")
+    table.append(rows(d="south", e="west"))
+    assert plain_ids() == "bcde"
+    table.replace_partitions(rows(f="south"), [("vale", "south")])
+    assert plain_ids() == "bef" and northern < data_files(tmp_path)
+    table.replace_partitions(rows(), [("vale", "west")])
+    assert plain_ids() == "bf"
+    with stopping(SilverTable, "_copy"):
+        table.replace(rows(g="east"))
+    assert values(table.read(), "id") == [("g",)]
+    SilverTable(spark, str(tmp_path)).settle()
+    assert plain_ids() == "g"
