@@ -4,10 +4,12 @@ Which record of an id is current follows from its snapshot and its ``seq`` alone
 the best record seen so far in a table, where a late or repeated record simply loses.
 
 Tables suit this better than per-key streaming state. Every snapshot repeats nearly all ids, so
-batches are large, and one columnar scan costs far less than a state lookup for each id.
+batches are large, and one columnar scan costs far less than a state lookup for each id. A small
+batch, such as a few late records, touches only the buckets of its ids.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from lauter.sources.bronze import Bronze, snapshots_in
 from lauter.sources.scratch import materialize
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
-from lauter.streaming.upserts import UpsertTable
+from lauter.streaming.buckets import BucketedTable
 
 _GROUP = schema_of(brewery_type=STRING, country=STRING)
 _ALERT_SCHEMA = schema_of(
@@ -50,19 +52,21 @@ def _current_in(records: DataFrame) -> DataFrame:
     return first_per_key(records.withColumn("complete", is_complete()), ["id"], _current_first())
 
 
-def _current_by_id(bronze: Bronze, path: str, schema: StructType) -> UpsertTable:
-    return UpsertTable(bronze.spark, path, schema, ["id"], _current_first())
+def _current_of(*tables: DataFrame) -> DataFrame:
+    return first_per_key(union_all(tables), ["id"], _current_first())
 
 
 class RecordJob(ABC):
     """A job that keeps its tables and its checkpoint under ``path``.
 
     Records count only if they have an id and ``bronze`` lists their snapshot when they arrive.
+    New tables are divided into ``buckets`` by id.
     """
 
-    def __init__(self, bronze: Bronze, path: str) -> None:
+    def __init__(self, bronze: Bronze, path: str, buckets: int | None = None) -> None:
         self.bronze = bronze
         self.path = path
+        self.buckets = buckets
         self.origin = schema_of(OBJECT_SCHEMA, seq=bronze.seq_type)
 
     def job(self, records: DataFrame) -> DataStreamWriter:
@@ -83,6 +87,9 @@ class RecordJob(ABC):
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Take in a batch of records with their ``last_modified``. It may come a second time."""
 
+    def _table(self, name: str, schema: StructType) -> BucketedTable:
+        return BucketedTable(self.bronze.spark, f"{self.path}/{name}", schema, "id", self.buckets)
+
     def _process(self, records: DataFrame, batch_id: int) -> None:
         listed = Timeline(self.bronze, self.bronze.snapshots()).lookup(*OBJECT_SCHEMA.names)
         self.apply(listed.join(require(records, ["id"]), "object_key"), batch_id)
@@ -95,14 +102,14 @@ class CurrentSilver(RecordJob):
     that an older, complete one cannot bring the id back by arriving late.
     """
 
-    def __init__(self, bronze: Bronze, path: str) -> None:
-        super().__init__(bronze, path)
+    def __init__(self, bronze: Bronze, path: str, buckets: int | None = None) -> None:
+        super().__init__(bronze, path, buckets)
         schema = schema_of(SILVER_SCHEMA, self.origin, complete=BOOLEAN)
-        self._current = _current_by_id(bronze, f"{path}/silver", schema)
+        self._current = self._table("silver", schema)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        cleaned = to_silver(_current_in(records), [*self.origin.names, "complete"])
-        self._current.merge(cleaned, batch_id)
+        arrived = materialize(to_silver(_current_in(records), [*self.origin.names, "complete"]))
+        self._current.rewrite(arrived, partial(_current_of, arrived), batch_id)
 
     def read(self) -> DataFrame:
         """The silver columns, and the ``object_key`` and ``seq`` that they came from."""
@@ -113,11 +120,11 @@ class CurrentSilver(RecordJob):
 class CurrentCounts(RecordJob):
     """The counts by type and country, adjusted for the breweries that each batch touches."""
 
-    def __init__(self, bronze: Bronze, path: str) -> None:
-        super().__init__(bronze, path)
+    def __init__(self, bronze: Bronze, path: str, buckets: int | None = None) -> None:
+        super().__init__(bronze, path, buckets)
         members = schema_of(self.origin, _GROUP, id=STRING, complete=BOOLEAN)
         counts = schema_of(_GROUP, count=BIGINT, active=BIGINT)
-        self._members = _current_by_id(bronze, f"{path}/members", members)
+        self._members = self._table("members", members)
         self._counts = VersionedTable(bronze.spark, f"{path}/counts", counts)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
@@ -128,15 +135,15 @@ class CurrentCounts(RecordJob):
         )
         # The counts go first, because their change is worked out from the members as they were.
         if batch_id > self._counts.note("batch_id", -1):
-            before = self._members.read(only=arrived.select("id"))
-            after = first_per_key(union_all([before, arrived]), ["id"], _current_first())
+            before = self._members.read(only=arrived)
+            after = _current_of(before, arrived)
             counts = (
                 union_all([self._counts.read(), _tally(after, 1), _tally(before, -1)])
                 .groupBy(*TYPE_KEY)
                 .agg(F.sum("count").alias("count"), F.sum("active").alias("active"))
             )
             self._counts.replace(counts.where(F.col("count") > 0), batch_id=batch_id)
-        self._members.merge(arrived, batch_id)
+        self._members.rewrite(arrived, partial(_current_of, arrived), batch_id)
 
     def read(self) -> DataFrame:
         """Per type and country, the ``count`` of breweries and how many are ``active``."""
@@ -152,38 +159,67 @@ def _tally(members: DataFrame, sign: int) -> DataFrame:
 class ClosureAlerts(RecordJob):
     """An alert for every snapshot in which a brewery closed or reopened.
 
-    The alerts of each id in a batch are worked out anew from all its sightings, so a late record
-    can add, correct or withdraw them.
+    A record that is newer than all others of its id is judged against the id's latest status. Only
+    a late one makes the job read the id's history, and add, correct or withdraw its alerts.
     """
 
-    def __init__(self, bronze: Bronze, path: str) -> None:
-        super().__init__(bronze, path)
-        key = ["id", "object_key"]
+    def __init__(self, bronze: Bronze, path: str, buckets: int | None = None) -> None:
+        super().__init__(bronze, path, buckets)
         sightings = schema_of(self.origin, id=STRING, closed=BOOLEAN)
-        self._sightings = UpsertTable(bronze.spark, f"{path}/sightings", sightings, key, ["seq"])
-        self._alerts = UpsertTable(bronze.spark, f"{path}/alerts", _ALERT_SCHEMA, key)
+        self._history = self._table("history", sightings)
+        self._latest = self._table("latest", sightings)
+        self._alerts = self._table("alerts", _ALERT_SCHEMA)
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
-        self._sightings.merge(records.withColumn("closed", is_closed()), batch_id)
-        touched = materialize(records.select("id").distinct())
-        by_id = Window.partitionBy("id").orderBy("last_modified", "object_key")
-        due = (
-            self._sightings.read(only=touched)
-            .where(F.col("closed").isNotNull())
-            .select(
-                "id",
-                "object_key",
-                F.col("last_modified").alias("changed_at"),
-                F.lag("object_key").over(by_id).alias("previous_key"),
-                F.when(F.col("closed"), "closed").otherwise("reopened").alias("event"),
-                (F.col("closed") != F.lag("closed").over(by_id)).alias("changed"),
-            )
-            .where("changed")
-        )
-        # A standing alert that is no longer due comes out of this join without an event.
-        standing = self.read(only=touched).select(*self._alerts.keys)
-        self._alerts.merge(due.join(standing, self._alerts.keys, "full"), batch_id)
+        # The latest sightings are written last, because lateness is judged by them as they were.
+        if batch_id <= self._latest.last_batch():
+            return
+        sightings = records.withColumn("closed", is_closed()).select(*self._latest.columns)
+        arrived = materialize(_first_sightings(sightings))
+        before = self._latest.read(only=arrived)
+        late = materialize(_late_ids(arrived, before))
+        known = materialize(_first_sightings(arrived, before, self._history.read(only=late)))
+        due = materialize(_status_changes(known))
+
+        def corrected(standing: DataFrame) -> DataFrame:
+            return union_all([standing.join(late, "id", "left_anti"), due])
+
+        def advanced(stored: DataFrame) -> DataFrame:
+            typed = known.withColumn("typed", F.isnotnull("closed"))
+            newest = first_per_key(typed, ["id", "typed"], _current_first())
+            return union_all([stored.join(arrived, "id", "left_anti"), newest])
+
+        self._history.append(arrived, batch_id)
+        self._alerts.rewrite(union_all([late, due]), corrected, batch_id)
+        self._latest.rewrite(arrived, advanced, batch_id)
+
+    def read(self) -> DataFrame:
+        """The standing alerts."""
+        return self._alerts.read()
+
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The standing alerts, of all ids or of those in ``only``."""
-        return self._alerts.read(only).where(F.col("event").isNotNull())
+def _first_sightings(*tables: DataFrame) -> DataFrame:
+    return first_per_key(union_all(tables), ["id", "object_key"], ["seq"])
+
+
+def _late_ids(arrived: DataFrame, before: DataFrame) -> DataFrame:
+    """The ids that arrived in a snapshot no newer than one in which they were seen before."""
+    snapshot = F.struct("last_modified", "object_key")
+    seen = before.select("id", snapshot.alias("seen"))
+    return arrived.join(seen, "id").where(snapshot <= F.col("seen")).select("id").distinct()
+
+
+def _status_changes(sightings: DataFrame) -> DataFrame:
+    by_id = Window.partitionBy("id").orderBy("last_modified", "object_key")
+    return (
+        sightings.where(F.col("closed").isNotNull())
+        .select(
+            "id",
+            "object_key",
+            F.col("last_modified").alias("changed_at"),
+            F.lag("object_key").over(by_id).alias("previous_key"),
+            F.when(F.col("closed"), "closed").otherwise("reopened").alias("event"),
+            (F.col("closed") != F.lag("closed").over(by_id)).alias("changed"),
+        )
+        .where("changed")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from lauter.functions.json_text import split_objects, to_json_line
-from lauter.operators.dedup import first_arrivals
+from lauter.operators.dedup import first_arrivals, first_per_key
 from lauter.plans.crawls import HTTP_OK, records_in_response
 from lauter.schemas import (
     BIGINT,
@@ -20,11 +20,14 @@ from lauter.schemas import (
     schema_of,
 )
 from lauter.sources.files import Location
-from lauter.sources.scratch import checkpoint
+from lauter.sources.scratch import checkpoint, materialize
 from lauter.sources.tables import empty_table, read_json
-from lauter.streaming.upserts import UpsertTable
+from lauter.streaming.buckets import BucketedTable
 
-_ORIGIN_SCHEMA = schema_of(_response_id=BIGINT, _position=INT, _crawl_id=BIGINT, _page=BIGINT)
+_ORIGIN_SCHEMA = schema_of(response_id=BIGINT, position=INT, crawl_id=BIGINT, page=BIGINT)
+
+# Ids that differ only in this many low bits share a bucket, so a batch of new ones touches few.
+_ID_RANGE_BITS = 16
 
 _HEALTH_SCHEMA = schema_of(
     crawl_id=BIGINT,
@@ -41,50 +44,64 @@ _HEALTH_SCHEMA = schema_of(
 class ContinuousLanding:
     """Lands the records of readable responses as JSON Lines, and sets the other responses aside.
 
-    Both go through one file sink, into its folders ``kind=record`` and ``kind=quarantine``. The
-    sink's log makes the two appear together and exactly once.
+    Each batch fills the folders ``kind=record`` and ``kind=quarantine`` of ``landed/batch=<id>``.
+    It counts once its response ids are committed, and a replay before that writes the same again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.root = Location(spark, path)
+        ids = schema_of(response_id=BIGINT, id_range=BIGINT)
+        self._seen = BucketedTable(spark, (self.root / "seen").path, ids, "id_range")
 
     def job(self, responses: DataFrame) -> DataStreamWriter:
         """The job for a stream of responses."""
-        origin = {name: F.col(name[1:]) for name in _ORIGIN_SCHEMA.names}
-        is_readable = F.col("kind") == "record"
-        whole_response = F.to_json(
-            F.struct(*RESPONSE_SCHEMA.names), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-        )
-        texts = F.when(is_readable, split_objects("body")).otherwise(F.array(whole_response))
-        line = F.when(is_readable, to_json_line("text", **origin)).otherwise(F.col("text"))
-        kind = F.when(records_in_response().isNull(), "quarantine").otherwise("record")
-        return (
-            first_arrivals(responses, "response_id")
-            .withColumn("kind", kind)
-            .select("*", F.posexplode(texts).alias("index", "text"))
-            .withColumn("position", F.col("index") + 1)
-            .select("kind", line.alias("line"))
-            .writeStream.format("text")
-            .partitionBy("kind")
-            .option("path", (self.root / "landed").path)
-            .option("checkpointLocation", (self.root / "checkpoint").path)
-        )
+        writer = responses.writeStream.foreachBatch(self._apply)
+        return writer.option("checkpointLocation", (self.root / "checkpoint").path)
 
     def records(self) -> DataFrame:
         """The landed records, each with the response and the position that it came from."""
-        lines = self._read("record", schema_of(_ORIGIN_SCHEMA, RAW_SCHEMA))
-        return lines.withColumnsRenamed({name: name[1:] for name in _ORIGIN_SCHEMA.names})
+        lines = self._read("record", schema_of(_ORIGIN_SCHEMA, record=RAW_SCHEMA))
+        return lines.select(*_ORIGIN_SCHEMA.names, "record.*")
 
     def quarantine(self) -> DataFrame:
         """The unreadable responses, whole."""
         return self._read("quarantine", RESPONSE_SCHEMA)
 
+    def _apply(self, responses: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._seen.last_batch():
+            return
+        id_range = F.shiftright("response_id", _ID_RANGE_BITS).alias("id_range")
+        ids = materialize(responses.select("response_id", id_range).distinct())
+        firsts = first_per_key(responses, ["response_id"], ["crawl_id"])
+        fresh = firsts.join(self._seen.read(only=ids), "response_id", "left_anti")
+        writer = _as_lines(fresh).write.mode("overwrite").partitionBy("kind")
+        writer.text((self.root / f"landed/batch={batch_id}").path)
+        self._seen.rewrite(ids, lambda seen: seen.union(ids).distinct(), batch_id)
+
     def _read(self, kind: str, schema: StructType) -> DataFrame:
-        landed = self.root / "landed"
-        if not (landed / f"kind={kind}").exists():
+        landed, last = self.root / "landed", self._seen.last_batch()
+        if last < 0:
             return empty_table(landed.spark, schema)
-        lines = read_json(landed.spark, landed.path, schema_of(schema, kind=STRING))
-        return lines.where(F.col("kind") == kind).select(*schema.names)
+        lines = read_json(landed.spark, landed.path, schema_of(schema, batch=BIGINT, kind=STRING))
+        return lines.where((F.col("kind") == kind) & (F.col("batch") <= last)).select(*schema.names)
+
+
+def _as_lines(responses: DataFrame) -> DataFrame:
+    """The ``kind`` and JSON ``line`` of each record of a readable response, or of another whole."""
+    is_readable = F.col("kind") == "record"
+    whole_response = F.to_json(
+        F.struct(*RESPONSE_SCHEMA.names), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    )
+    texts = F.when(is_readable, split_objects("body")).otherwise(F.array(whole_response))
+    origin = {name: name for name in _ORIGIN_SCHEMA.names}
+    line = F.when(is_readable, to_json_line("text", **origin)).otherwise(F.col("text"))
+    kind = F.when(records_in_response().isNull(), "quarantine").otherwise("record")
+    return (
+        responses.withColumn("kind", kind)
+        .select("*", F.posexplode(texts).alias("index", "text"))
+        .withColumn("position", F.col("index") + 1)
+        .select("kind", line.alias("line"))
+    )
 
 
 class SourceHealth:
@@ -96,11 +113,10 @@ class SourceHealth:
         self.path = path
         self.window = window
         self.alert_percent = alert_percent
-        key = ["crawl_id", "window_start"]
-        self.table = UpsertTable(spark, f"{path}/health", _HEALTH_SCHEMA, key)
+        self.table = BucketedTable(spark, f"{path}/health", _HEALTH_SCHEMA, "crawl_id")
 
     def job(self, responses: DataFrame) -> DataStreamWriter:
-        """The job for a stream of responses. Each batch writes only the windows that it changed."""
+        """The job for a stream of responses. A batch rewrites only the buckets of its crawls."""
         failures = F.col("timeouts") + F.col("errors")
         return (
             first_arrivals(responses.drop("body", "page"), "response_id")
@@ -119,5 +135,10 @@ class SourceHealth:
         )
 
     def _apply(self, windows: DataFrame, batch_id: int) -> None:
-        # The state moves on only if the batch is run, so run it even if the merge is skipped.
-        self.table.merge(checkpoint(windows), batch_id)
+        # The state moves on only if the batch is run, so run it even if the write is skipped.
+        windows = checkpoint(windows)
+
+        def updated(stored: DataFrame) -> DataFrame:
+            return stored.join(windows, ["crawl_id", "window_start"], "left_anti").union(windows)
+
+        self.table.rewrite(windows, updated, batch_id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lauter.errors import DamagedSnapshotError, EmptySnapshotError
 from lauter.plans.gold import GoldMarts, run_gold
 from lauter.plans.silver import SilverTable, run_silver
 from lauter.sources.bronze import Bronze, snapshots_in
@@ -14,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 class SnapshotFollower:
-    """Serves the newest snapshot with records that it has had notice of.
+    """Serves the newest snapshot that it has had notice of, passing over empty and damaged ones.
 
     Silver notes the snapshot it was made from in the same commit as its data, so the served
     snapshot is remembered across stops, and a late older one changes nothing.
@@ -39,12 +40,16 @@ class SnapshotFollower:
     def _apply(self, notices: DataFrame, batch_id: int) -> None:
         served = self.silver.note("snapshot", "")
         fresh = [snapshot for snapshot in snapshots_in(notices) if snapshot.stamp >= served]
-        usable = [snapshot for snapshot in self.bronze.counted(fresh) if snapshot.records]
-        if not usable:
-            log.info("batch %d brought no newer snapshot with records", batch_id)
-            return
-        newest = max(usable, key=lambda snapshot: snapshot.stamp)
-        # The served snapshot comes again when a stop fell between silver and gold.
-        if newest.stamp > served:
-            run_silver(self.bronze, self.silver, newest)
-        run_gold(self.silver, self.gold)
+        for snapshot in sorted(fresh, key=lambda one: one.stamp, reverse=True):
+            try:
+                # The served snapshot comes again when a stop fell after the commit of silver.
+                if snapshot.stamp == served:
+                    self.silver.settle()
+                else:
+                    run_silver(self.bronze, self.silver, snapshot)
+            except (DamagedSnapshotError, EmptySnapshotError) as error:
+                log.warning("passing over %s: %s", snapshot.object_key, error)
+            else:
+                run_gold(self.silver, self.gold)
+                return
+        log.info("batch %d brought no newer usable snapshot", batch_id)

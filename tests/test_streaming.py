@@ -9,21 +9,22 @@ from pyspark.errors import StreamingQueryException
 from lauter.operators.dedup import first_arrivals
 from lauter.plans.gold import GoldMarts
 from lauter.plans.refresh import Lake
-from lauter.schemas import INT, STRING, schema_of
+from lauter.schemas import BIGINT, schema_of
 from lauter.sources.bronze import BronzeTables
 from lauter.sources.catalog import load_table, stream_table
 from lauter.sources.versioned import VersionedTable
 from lauter.streaming import sql
+from lauter.streaming.buckets import BucketedTable
 from lauter.streaming.records import ClosureAlerts, CurrentCounts, CurrentSilver
 from lauter.streaming.responses import ContinuousLanding, SourceHealth
 from lauter.streaming.running import catch_up, follow
 from lauter.streaming.snapshots import SnapshotFollower
-from lauter.streaming.upserts import UpsertTable
 from tests.awkward import write_awkward_tables
 from tests.support import (
     add_rows,
     assert_same,
     bronze_of,
+    data_files,
     record,
     response,
     run_sql,
@@ -175,13 +176,61 @@ def test_a_following_job_picks_up_new_files(spark, tmp_path):
     assert values(health.table.read(), "responses", "timeouts", "alert") == [(2, 1, True)]
 
 
-def test_an_upsert_table_compacts_itself(spark, tmp_path):
-    schema = schema_of(key=STRING, value=INT)
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
-    for batch_id, rows in [(0, [("a", 0)]), (1, [("b", 1)]), (1, [("c", 1)]), (2, [("a", 2)])]:
-        table.merge(spark.createDataFrame(rows, schema), batch_id)
-    assert values(table.read()) == [("a", 2), ("b", 1)]
-    assert all("v00000003" in file for file in table.read().inputFiles())
+def test_a_batch_reads_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), schema_of(id=BIGINT), "id", buckets=16)
+    table.append(spark.range(1000), batch_id=0)
+    before, one = data_files(tmp_path), spark.range(5, 6)
+    reopened = BucketedTable(spark, str(tmp_path), schema_of(id=BIGINT), "id", buckets=3)
+    assert values(reopened.read(one)) == [(5,)] and len(reopened.read(one).inputFiles()) == 1
+    for _ in range(2):
+        reopened.rewrite(one, one.union, batch_id=1)
+    assert (len(before), len(data_files(tmp_path)), table.read().count()) == (16, 17, 1001)
+
+
+@pytest.mark.parametrize("kind", [CurrentSilver, CurrentCounts, ClosureAlerts])
+def test_one_new_record_touches_one_bucket_and_no_history(spark, tmp_path, kind):
+    days = {1: [record(str(n)) for n in range(500)], 2: [record("7", brewery_type="closed")]}
+    _, records = snapshot_rows(days)
+    tables = kind(bronze_of(spark, days), f"{tmp_path}/job")
+
+    def deliver(rows: list[dict]) -> set:
+        add_rows(tmp_path, "bronze_records", rows)
+        catch_up(spark, tables.job(stream_table(spark, str(tmp_path), "bronze_records")))
+        return set(tmp_path.glob("job/*/*/bucket=*/*.parquet"))
+
+    before = deliver(records[:-1])
+    own = f"bucket={spark.sql("SELECT pmod(xxhash64('7'), 8)").first()[0]}"
+    # The files that must not be read are spoilt for the test, and restored afterwards.
+    hidden = {f: f.read_bytes() for f in before if f.parent.name != own or "history" in f.parts}
+    for file in hidden:
+        file.write_bytes(b"?")
+    assert {file.parent.name for file in deliver(records[-1:]) - before} == {own}
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    assert sum("closed" in row for row in values(tables.read())) == 1
+
+
+def test_deep_records_and_clashing_names_land_unchanged(spark, tmp_path):
+    deep = "[" * 500 + "{},{}" + "]" * 500
+    body = f'[{{"name":{deep}}}, {{"id":"a","_page":"home","position":{{}}}}]'
+    add_rows(tmp_path, "api_pages", [response(1, 1, 3, body)])
+    landing = ContinuousLanding(spark, f"{tmp_path}/job")
+    catch_up(spark, landing.job(stream_table(spark, str(tmp_path), "api_pages")))
+    landed = values(landing.records(), "page", "position", "id", "name")
+    assert landed == [(3, 1, None, deep), (3, 2, "a", None)]
+
+
+def test_a_damaged_snapshot_is_passed_over(spark, tmp_path, caplog):
+    lake = Lake.under(spark, str(tmp_path))
+    follower = SnapshotFollower(lake.bronze, lake.silver, lake.gold, f"{tmp_path}/job")
+    lake.bronze.import_tables(bronze_of(spark, {1: [record("a")], 2: [record("b")]}))
+    # The damage is made up for the test.
+    next(tmp_path.glob("bronze/data/*/*breweries_2/part-*")).write_text("")
+    catch_up(spark, follower.job(lake.bronze.notices()))
+    assert follower.served_key() == "breweries_1" and "passing over breweries_2" in caplog.text
+    lake.bronze.import_tables(bronze_of(spark, {3: [record("c")]}))
+    catch_up(spark, follower.job(lake.bronze.notices()))
+    assert follower.served_key() == "breweries_3"
 
 
 def test_copies_of_a_response_are_thinned_out_before_they_reach_its_state(spark, tmp_path):
