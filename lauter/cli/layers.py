@@ -3,11 +3,14 @@
 import logging
 
 from lauter.cli.settings import Commands, Settings
+from lauter.errors import EmptySnapshotError
 from lauter.history.changes import update_change_feed
 from lauter.history.versions import VersionHistory
 from lauter.plans import compaction, incremental
 from lauter.plans import refresh as refreshing
+from lauter.plans.archive import BronzeArchive
 from lauter.plans.backfill import Backfill
+from lauter.plans.evolution import EvolvingTable
 from lauter.plans.gate import QualityGate
 from lauter.plans.gold import run_gold
 from lauter.plans.silver import run_silver
@@ -72,24 +75,43 @@ def refresh_partitions(settings: Settings) -> None:
 def update_counts(settings: Settings) -> None:
     """Move stored counts by type and country on to the newest snapshot; they start from silver."""
     counts = incremental.TypeCounts(settings.spark, settings.folder("to"))
-    incremental.advance_type_counts(counts, settings.bronze(), settings.silver().read())
+    store, table = settings.bronze(), settings.silver()
+    (newest,) = store.counted([store.latest()])
+    if not newest.records:
+        raise EmptySnapshotError(f"{newest.object_key} has no records")
+    incremental.advance_type_counts(counts, store, table.read(), table.transliterate)
 
 
 @commands.taking("silver", "rows-per-file")
 def compact(settings: Settings) -> None:
-    """Rewrite silver into the fewest files."""
+    """Rewrite the silver partitions that have too many or overfull files."""
     compaction.compact(settings.silver(), rows_per_file=settings.options.rows_per_file)
 
 
 @commands.taking("silver")
 def folders(settings: Settings) -> None:
-    """List the folders that silver now consists of, and those it no longer needs."""
+    """List the version folders that silver now uses, and those it no longer needs."""
     table = settings.silver()
     for state, paths in (("current", table.data_paths()), ("unused", table.unused_folders())):
         for path in paths:
             print(state, path)
 
 
+@commands.taking("bronze", "to")
+def archive(settings: Settings) -> None:
+    """Move superseded snapshots into an archive, and list the JSON that bronze no longer needs."""
+    store = settings.bronze()
+    BronzeArchive(store, settings.folder("to")).take_superseded()
+    for path in store.retired_paths():
+        print("unused", path)
+
+
+@commands.taking(*_CRAWL, "to")
+def evolve(settings: Settings) -> None:
+    """Append new crawls to a typed table whose schema grows with the source."""
+    EvolvingTable(settings.spark, settings.folder("to")).append_crawls(settings.responses())
+
+
 @commands.taking("bronze", "to")
 def backfill(settings: Settings) -> None:
     """Replay silver and the counts by type and country for every snapshot."""

@@ -41,10 +41,11 @@ _FOLDERS = {
 _OPTIONS = {
     "connections": {"type": int, "default": 8, "help": "requests to the source at a time"},
     "log-responses": {"metavar": "PATH", "help": "also append a crawl's responses to this table"},
-    "transliterate": {"action": "store_true", "help": "spell all scripts in ASCII, not only Latin"},
+    "transliterate": {"action": "store_true", "help": "spell all scripts in ASCII from now on"},
     "retries": {"type": int, "default": RETRIES, "help": "further attempts at a failed stage"},
     "pause": {"type": float, "default": 300.0, "help": "seconds between attempts"},
     "rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the size of a full file"},
+    "buckets": {"type": int, "help": "parts of new state tables (default: shuffle partitions)"},
     "every": {"metavar": "INTERVAL", "help": "keep running and look this often, e.g. '1 minute'"},
     "save": {"metavar": "PATH", "help": "write the result to the table PATH/NAME; else print it"},
 }

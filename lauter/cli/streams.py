@@ -32,11 +32,11 @@ def stream_responses(settings: Settings) -> None:
     _run(keeper.job(responses), settings)
 
 
-@commands.taking("bronze", "to", "every", names=RECORD_JOBS)
+@commands.taking("bronze", "to", "every", "buckets", names=RECORD_JOBS)
 def stream_records(settings: Settings) -> None:
     """Keep current rows, counts or closure alerts up to date with the records that bronze lands."""
-    bronze = settings.bronze()
-    keeper = RECORD_JOBS[settings.options.name](bronze, settings.folder("to"))
+    bronze, options = settings.bronze(), settings.options
+    keeper = RECORD_JOBS[options.name](bronze, settings.folder("to"), options.buckets)
     _run(keeper.job_on_notices(bronze.notices()), settings)
 
 

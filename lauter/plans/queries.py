@@ -3,18 +3,28 @@
 Each query runs its job on new tables in the session's shared folder and returns what was stored.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lauter.errors import EmptySnapshotError, SnapshotNotFoundError
+from lauter.operators.joins import union_all
 from lauter.plans import gold, incremental
+from lauter.plans.archive import BronzeArchive
 from lauter.plans.backfill import Backfill
 from lauter.plans.bronze import run_bronze
+from lauter.plans.evolution import EvolvingTable, of_kind
 from lauter.plans.gate import QualityGate
 from lauter.plans.refresh import Lake, Run, refresh
 from lauter.plans.silver import SilverTable, clean_snapshot, run_silver
-from lauter.schemas import RECORD_FIELDS
+from lauter.schemas import RECORD_FIELDS, SILVER_SCHEMA, STATE_KEY
 from lauter.sources.bronze import BronzeStore, BronzeTables
 from lauter.sources.catalog import load_table
-from lauter.sources.scratch import scratch_path
+from lauter.sources.scratch import materialize, scratch_path
+from lauter.sources.tables import read_table, write_table
+
+log = logging.getLogger(__name__)
 
 
 def _stored_silver(spark: SparkSession, data_dir: str) -> SilverTable:
@@ -64,7 +74,9 @@ def top_states_active(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both gold tables from partitioned silver, and return them stacked."""
     marts = gold.GoldMarts(spark, scratch_path(spark, "gold"))
-    gold.run_gold(_stored_silver(spark, data_dir), marts)
+    silver = SilverTable(spark, scratch_path(spark, "silver"))
+    write_table(load_table(spark, data_dir, "silver_breweries"), silver.plain.path, STATE_KEY)
+    gold.run_gold(silver, marts)
     return marts.stacked()
 
 
@@ -82,6 +94,34 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_silver(bronze, _stored_silver(spark, data_dir))
 
 
+def silver_plain_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge and replace silver, and return what a plain Parquet reader finds after each."""
+    bronze, silver = BronzeTables.load(spark, data_dir), _stored_silver(spark, data_dir)
+
+    def seen_after(run: int) -> DataFrame:
+        rows = read_table(spark, silver.plain.path, SILVER_SCHEMA)
+        return materialize(rows.select(F.lit(run).alias("run"), "*"))
+
+    seen = [seen_after(1)]
+    for job in (incremental.upsert_silver, run_silver):
+        try:
+            job(bronze, silver)
+        except (EmptySnapshotError, SnapshotNotFoundError) as error:
+            log.warning("silver stays as it is: %s", error)
+        seen.append(seen_after(len(seen) + 1))
+    return union_all(seen)
+
+
+def transliterated_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver with all scripts spelt in ASCII, merge the newest snapshot, and return it."""
+    path = scratch_path(spark, "silver")
+    stored = load_table(spark, data_dir, "silver_breweries")
+    SilverTable(spark, path, transliterate=True).replace(stored)
+    reopened = SilverTable(spark, path)
+    incremental.upsert_silver(BronzeTables.load(spark, data_dir), reopened)
+    return reopened.read()
+
+
 def silver_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the silver partitions that the newest snapshot changes; return what each needed."""
     bronze = BronzeTables.load(spark, data_dir)
@@ -104,3 +144,31 @@ def quality_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last snapshot that passes the quality gate, and return every verdict."""
     gate = QualityGate(BronzeTables.load(spark, data_dir), scratch_path(spark, "gate"))
     return gate.publish(SilverTable(spark, scratch_path(spark, "silver")))
+
+
+def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every superseded JSON snapshot, and return the records restored from the archive."""
+    store = BronzeStore(spark, scratch_path(spark, "bronze"))
+    store.import_tables(BronzeTables.load(spark, data_dir))
+    archive = BronzeArchive(store, scratch_path(spark, "archive"))
+    archive.take_superseded()
+    return archive.restore_all().withColumns(
+        {name: F.col(name)["position"] for name in ("seq", "first_seq")}
+    )
+
+
+def source_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every crawl to a table whose schema grows, and return four discovered values."""
+    table = EvolvingTable(spark, scratch_path(spark, "typed"))
+    table.append_crawls(load_table(spark, data_dir, "api_pages"))
+    owner, tags = table.sent("owner"), F.try_variant_get(table.sent("tags"), "$", "array<variant>")
+    return table.read().select(
+        "response_id",
+        "position",
+        "crawl_id",
+        "id",
+        of_kind(table.sent("verified"), "boolean").alias("verified"),
+        F.array_join(F.transform(tags, lambda tag: of_kind(tag, "string")), "|").alias("tags"),
+        of_kind(F.try_variant_get(owner, "$.id", "variant"), "bigint").alias("owner_id"),
+        of_kind(F.try_variant_get(owner, "$.name", "variant"), "string").alias("owner_name"),
+    )

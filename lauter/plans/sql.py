@@ -165,3 +165,38 @@ judged(step, verdict, serving_key, served_rows) AS (
 SELECT object_key, bronze_rows, silver_rows, verdict, serving_key
 FROM sizes JOIN judged USING (step)
 """
+
+SILVER_PLAIN_PUBLISH = f"""
+WITH {NEWEST_SILVER}, stored AS ({STORED_SILVER})
+SELECT 1 AS run, * FROM stored
+UNION ALL SELECT 2, * FROM (FROM silver UNION ALL FROM stored ANTI JOIN silver USING (id))
+UNION ALL SELECT 3, * FROM silver
+UNION ALL SELECT 3, * FROM stored WHERE NOT EXISTS (FROM records WHERE {IS_NEWEST})
+"""
+
+_FIELDS = ", ".join(RECORD_FIELDS)
+
+BRONZE_ARCHIVE = f"""
+WITH {ALL_SNAPSHOTS}
+SELECT seq, object_key, last_modified, {_FIELDS},
+       first_value(seq) OVER (PARTITION BY {_FIELDS} ORDER BY step, seq) AS first_seq
+FROM records WHERE NOT ({IS_NEWEST})
+"""
+
+SOURCE_SCHEMA_EVOLUTION = f"""
+WITH {RESPONSES},
+sent AS (
+    SELECT response_id, CAST(generate_subscripts(elements, 1) AS INTEGER) AS position, crawl_id,
+           unnest(elements) AS e
+    FROM responses WHERE size > 0
+)
+SELECT response_id, position, crawl_id, e ->> '$.id' AS id,
+       if(json_type(e, '$.verified') = 'BOOLEAN', (e ->> '$.verified') = 'true', NULL) AS verified,
+       CASE WHEN json_type(e, '$.tags') = 'ARRAY' THEN coalesce(array_to_string(
+           [(t ->> '$') FOR t IN json_extract(e, '$.tags[*]') IF json_type(t) = 'VARCHAR'], '|'
+       ), '') END AS tags,
+       CASE WHEN json_type(e, '$.owner.id') LIKE '%BIGINT'
+            THEN TRY_CAST(e ->> '$.owner.id' AS BIGINT) END AS owner_id,
+       if(json_type(e, '$.owner.name') = 'VARCHAR', e ->> '$.owner.name', NULL) AS owner_name
+FROM sent
+"""

@@ -69,6 +69,14 @@ def test_a_failed_job_ends_with_code_1_and_says_why(spark, tmp_path, caplog):
     assert "no finished snapshot" in caplog.text
 
 
+def test_an_empty_snapshot_does_not_empty_the_counts(spark, tmp_path, monkeypatch, caplog):
+    name_layers(monkeypatch, tmp_path)
+    (tmp_path / "bronze").mkdir()
+    (tmp_path / "bronze/breweries_1.json").write_text("[]")
+    assert main(["update-counts", "--to", f"{tmp_path}/counts"]) == 1
+    assert "has no records" in caplog.text
+
+
 def test_every_query_is_described(capsys):
     assert main(["queries"]) == 0
     lines = capsys.readouterr().out.splitlines()
@@ -94,6 +102,8 @@ def test_the_table_commands_work_on_one_lake(spark, tmp_path, monkeypatch, capsy
     assert main(["update-counts", "--to", f"{tmp_path}/update-counts"]) == 0
     places = f"{tmp_path}/known_places.parquet"
     assert main(["validate", "--places", places, "--to", f"{tmp_path}/checks"]) == 0
+    assert main(["archive", "--to", f"{tmp_path}/archive"]) == 0
+    assert main(["evolve", f"--source={tmp_path}/api_pages.parquet", f"--to={tmp_path}/typed"]) == 0
     assert main(["query", "crawl_audit", "--data", str(tmp_path)]) == 0
 
     lake = Lake.under(spark, str(tmp_path))

@@ -33,6 +33,7 @@ NEED_INPUT = {
     "silver_partition_refresh": SnapshotNotFoundError,
     "silver_upsert": SnapshotNotFoundError,
     "top_states_active": SnapshotNotFoundError,
+    "transliterated_silver": SnapshotNotFoundError,
 }
 
 
