@@ -26,7 +26,7 @@ _TOKEN_KINDS = bytes(
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """Per n-gram order and bucket, the log of its probability in the target over that in raw text."""
+    """Per n-gram order and bucket, the log of its probability in target over that in raw text."""
 
     log_ratios: np.ndarray
 
@@ -84,7 +84,8 @@ class Resample:
         """Draw ``k`` documents.
 
         Without ``k``, as many are drawn as are likelier under the target model than under the raw
-        one, but at least ``least_share`` of those with tokens.
+        one, but at least ``least_share`` of those with tokens. Give that share if the target is
+        small: its chance mix of topics leaves many good documents just short of being likelier.
 
         The noise is a hash of seed, id and text, so the draw is the same for any partitioning or
         retry. A null, empty or blank text is never drawn. A null id is an id like any other. Rows

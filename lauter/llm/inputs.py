@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.errors import MissingSettingError
-from lauter.functions.columns import holds
 from lauter.llm.documents import labelled_texts
 from lauter.llm.importance import ImportanceModel, Resample
 from lauter.llm.quality_rules import QualityRules
@@ -33,14 +32,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def resample_like_labelled(
     documents: DataFrame, data_dir: str, most_examples: int = 100_000
 ) -> Resample:
-    """Draw the documents that resemble those of a data folder which are labelled good.
+    """Draw the documents that resemble those of a data folder which are labelled high in quality.
 
-    The target is the documents of high quality that are not toxic, among at most ``most_examples``
-    labelled ones. At least their share is drawn. Without a target, every text with a token is.
+    The target is those among at most ``most_examples`` labelled documents, and at least their share
+    is drawn. Without a target, every text with a token is.
     """
     spark = documents.sparkSession
-    good = (F.col("quality") == 1) & ~holds(F.col("toxic") == 1)
-    labels = corpus_table(spark, data_dir, "labels").select("doc_id", good.alias("good"))
+    labels = _quality_labels(spark, data_dir)
     labelled = labelled_texts(corpus_table(spark, data_dir, "documents"), labels, most_examples)
     share = labelled.agg(F.avg(F.col("good").cast("int"))).first()[0]
     model = ImportanceModel.fit(labelled.where("good"), documents)
@@ -49,6 +47,10 @@ def resample_like_labelled(
 
 def rules_from_labels(spark: SparkSession, data_dir: str) -> QualityRules:
     """The quality rules that the labelled documents of a data folder teach."""
-    good = (F.col("quality") == 1).alias("good")
-    labels = corpus_table(spark, data_dir, "labels").select("doc_id", good)
+    labels = _quality_labels(spark, data_dir)
     return QualityRules.learn(corpus_table(spark, data_dir, "documents"), labels)
+
+
+def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    good = (F.col("quality") == 1).alias("good")
+    return corpus_table(spark, data_dir, "labels").select("doc_id", good)
