@@ -87,7 +87,7 @@ class CaptureIndex:
         return self._find(ranges.withColumn("high", F.concat("low", F.lit(_LAST_CHARACTER))))
 
     def _find(self, ranges: DataFrame) -> DataFrame:
-        """The entries from ``low`` to ``high``. Searches meet at their block, which is read once."""
+        """The entries from ``low`` to ``high``. Searches meet at their block, to read it once."""
         listed = self.spark.read.schema(_RANGE).parquet(f"{self.path}/files").collect()
         files = self.spark.sparkContext.broadcast(sorted(map(tuple, listed)))
         folder = f"{self.path}/blocks"

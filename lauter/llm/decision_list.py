@@ -38,7 +38,7 @@ Rule = tuple[Threshold, ...]
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Conjunctions of thresholds that each pick out the positive class, in the order to try them."""
+    """Conjunctions of thresholds that each pick out the positive class, in their order."""
 
     rules: tuple[Rule, ...] = ()
 
@@ -121,7 +121,8 @@ def _round_number_between(low: float, high: float) -> float:
     """The number with the fewest digits in the middle half of the gap."""
     middle = (low + high) / 2
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next((n for n in rounded if abs(n - middle) <= (high - low) / 4 and n < high), float(low))
+    inside = (one for one in rounded if abs(one - middle) <= (high - low) / 4 and one < high)
+    return next(inside, float(low))
 
 
 def _prune(rule: Rule, examples: Examples, positive: np.ndarray, held_out: np.ndarray) -> Rule:

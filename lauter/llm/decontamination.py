@@ -33,7 +33,7 @@ _ROUNDING = 1e-9
 class Decontaminator:
     """Searches documents for the items of a ``benchmark`` of ``item_id`` and ``text``.
 
-    Words are runs of letters, marks and digits, in lower case. An item of fewer than ``width`` words
+    Words are runs of letters, marks and digits, in lower case. An item of under ``width`` words
     is one shingle and must occur exactly. Documents and items without words match nothing. Texts of
     any length are searched whole. Ids may be null or repeated: a document is its id together with
     its text. Other columns play no part, and with either table empty nothing is found.
@@ -152,7 +152,7 @@ def _shingles(words: Column, width: int) -> Column:
 
 
 def _occurrences(shingles: Column) -> Column:
-    """Sorted shingles as a set, in which the first, second, ... occurrence of each is an element."""
+    """Sorted shingles as a set, in which every further occurrence of one is a new element."""
     return F.transform(
         shingles, lambda one, at: F.xxhash64(one, at - F.array_position(shingles, one))
     )

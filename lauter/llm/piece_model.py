@@ -79,7 +79,7 @@ class PieceModel:
         return encoded
 
     def _best_step(self, word: str, path: list[_Step]) -> _Step:
-        """The best way to spell one more character of ``word``. Of equals, the longer piece wins."""
+        """The best way to spell one more character of ``word``. A tie goes to the longer piece."""
         end = len(path)
         best = (-math.inf, word[end - 1])
         for start in range(end - 1, -1, -1):

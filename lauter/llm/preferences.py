@@ -34,8 +34,9 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["at"] + F.length(turn["role"]) + len(self.before_role + self.after_role)
             end = start + F.length(turn["text"]) + len(self.end_of_turn)
-            extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"].isin(*self.learned_roles), extended).otherwise(state["spans"])
+            span = F.struct(start.alias("start"), end.alias("end"))
+            learned = turn["role"].isin(*self.learned_roles)
+            spans = F.when(learned, F.array_append(state["spans"], span)).otherwise(state["spans"])
             return F.struct((end + len(self.between_turns)).alias("at"), spans.alias("spans"))
 
         empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))

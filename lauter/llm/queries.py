@@ -68,8 +68,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics, whether the quality rules keep it and which learned one holds."""
-    verdicts = rules_from_labels(spark, data_dir).verdicts(corpus_table(spark, data_dir, "documents"))
+    """Every document's statistics, whether the rules keep it and which learned one holds."""
+    documents = corpus_table(spark, data_dir, "documents")
+    verdicts = rules_from_labels(spark, data_dir).verdicts(documents)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
 

@@ -23,8 +23,8 @@ def simhash(features: Column) -> Column:
 class HammingSearch:
     """Finds every pair of fingerprints that differ in at most ``radius`` bits.
 
-    Fingerprints are cut into ``blocks``. Such a pair differs in at most ``radius // blocks`` bits in
-    one of them, so the index lists each block under all values that near to it.
+    Fingerprints are cut into ``blocks``. Such a pair differs in at most ``radius // blocks`` bits
+    in one of them, so the index lists each block under all values that near to it.
     """
 
     radius: int = 17
@@ -68,7 +68,8 @@ class HammingSearch:
             changes = (bits for n in range(reach + 1) for bits in combinations(range(width), n))
             masks = ", ".join(f"{sum(1 << bit for bit in bits)}L" for bits in changes)
             return F.transform(
-                F.expr(f"array({masks})"), lambda mask: block.bitwiseXOR(mask) * self.blocks + number
+                F.expr(f"array({masks})"),
+                lambda mask: block.bitwiseXOR(mask) * self.blocks + number,
             )
 
         widths = (high - low for low, high in self._spans())

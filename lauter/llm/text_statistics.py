@@ -50,7 +50,7 @@ def measure(text: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of each window: of neighbouring words, then of neighbouring pairs, and so on."""
+    """A 64-bit hash of each window: of neighbouring words, then of neighbouring pairs, etc."""
 
     def doubled(width: int, parts: Column) -> Column:
         count = F.greatest(F.size(parts) - width, F.lit(0))

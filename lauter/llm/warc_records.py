@@ -1,4 +1,4 @@
-"""Single records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
+"""Single records of the WARC 1.1 format (ISO 28500), each compressed as one gzip member."""
 
 import gzip
 import hashlib
