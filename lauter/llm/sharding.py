@@ -8,14 +8,20 @@ in turn. A row's place follows from its number, the row count and the seed alone
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import ColumnOrName, let
 from lauter.llm.numbering import numbered
+from lauter.operators.ranking import number_rows
+from lauter.session import shuffle_partitions
+from lauter.sources.scratch import materialize
 
 _ROUNDS = 8
 
+# Shards are written once and read in every epoch, which repays a slow, tight compression.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9}
+
 
 def assign_shards(
     rows: DataFrame, order_by: Sequence[ColumnOrName], shards: int, seed: int = 0
@@ -24,37 +30,42 @@ def assign_shards(
 
     Shards differ by at most one row, and their slots run from 0 without gaps. The result does not
     depend on how the input is stored or partitioned. Null keys are numbered first. Rows that tie in
-    ``order_by`` all get places, shared out among them by one task, so let the key tell different
-    rows apart. The content of other columns plays no part, and an empty table stays empty.
+    ``order_by`` share out their places in no fixed way, so let the key tell different rows apart.
+    The content of other columns plays no part, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    key = F.struct(*order_by).alias("key")
-    numbers = numbered(rows.select(key))
-    firsts = numbers.groupBy("key").agg(F.min("number").alias("first"))
-    number = F.col("first") + F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    keyed = rows.select(F.struct(*order_by).alias("key"), F.struct("*").alias("row"))
+    keys = materialize(
+        numbered(keyed.select("key"))
+        .groupBy("key")
+        .agg(F.min("number").alias("number"), F.count("*").alias("ties"))
+    )
+    size, most_ties = keys.agg(F.sum("ties"), F.max("ties")).fillna(0).first()
+    placed = keyed.join(keys.where("ties = 1"), "key").select("row", "number")
+    if most_ties > 1:
+        placed = placed.union(_told_apart(keyed.join(keys.where("ties > 1"), "key")))
+
+    position = F.col("position")
+    row = (
+        F.col("row")
+        .withField("shard", (position % shards).cast("int"))
+        .withField("slot", _quotient(position, shards))
+    )
     return (
-        rows.select(key, F.struct("*").alias("row"))
-        .join(firsts, "key")
-        .select("row", number.alias("number"))
-        .select("row", permuted(F.col("number"), numbers.count(), seed).alias("position"))
-        .select(
-            F.col("row")
-            .withField("shard", (F.col("position") % shards).cast("int"))
-            .withField("slot", _quotient(F.col("position"), shards))
-            .alias("row")
-        )
+        placed.select("row", permuted(F.col("number"), size, seed).alias("position"))
+        .select(row.alias("row"))
         .select("row.*")
     )
 
 
-def write_shards(sharded: DataFrame, path: str, compression: str = "zstd") -> DataFrame:
+def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     """Store rows in one new folder per shard, and return them as stored.
 
     Many tasks write each shard. Its files in the order of their names hold the rows by ``slot``.
     """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path, compression=compression)
+    ordered.write.options(**_COMPRESSION).partitionBy("shard").parquet(path)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
@@ -75,13 +86,24 @@ def permuted(number: Column, size: int, seed: int) -> Column:
     def encrypt(cell: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), cell, feistel_round)
 
+    def step(cell: Column, _: Column) -> Column:
+        return F.when(cell < size, cell).otherwise(encrypt(cell))
+
     def walk(cell: Column) -> Column:
-        steps = F.array_repeat(cell, height * width - size)
-        walked = F.aggregate(steps, cell, lambda at, _: F.when(at < size, at).otherwise(encrypt(at)))
+        walked = F.aggregate(F.array_repeat(cell, height * width - size), cell, step)
         return F.when(cell < size, cell).otherwise(walked)
 
     return let(encrypt(number.cast("long")), walk)
 
 
+def _told_apart(tied: DataFrame) -> DataFrame:
+    """Count on from the ``number`` that rows share. Many tasks count a large tie."""
+    salt = F.monotonically_increasing_id().alias("salt")
+    stored = materialize(tied.select("row", "number", salt))
+    section = F.col("salt") % shuffle_partitions(tied.sparkSession)
+    counted = number_rows(stored, ["number"], section, ["salt"], "copy")
+    return counted.select("row", (F.col("number") + F.col("copy") - 1).alias("number"))
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
