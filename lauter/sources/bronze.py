@@ -23,7 +23,15 @@ from pyspark.sql.types import DataType
 
 from lauter.errors import DamagedSnapshotError, SnapshotNotFoundError
 from lauter.operators.joins import as_lookup, union_all
-from lauter.schemas import BIGINT, OBJECT_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, STRING, schema_of
+from lauter.schemas import (
+    BIGINT,
+    BOOLEAN,
+    OBJECT_SCHEMA,
+    RAW_SCHEMA,
+    RECORD_FIELDS,
+    STRING,
+    schema_of,
+)
 from lauter.sources.catalog import load_table
 from lauter.sources.files import Location, utc_instant
 from lauter.sources.json_files import read_json_file
@@ -32,14 +40,17 @@ from lauter.sources.tables import empty_table, local_table, read_json
 SNAPSHOT_PREFIX = "breweries_"
 
 _CATALOG_SCHEMA = schema_of(
-    OBJECT_SCHEMA, records=BIGINT, crawl_id=BIGINT, folder=STRING, bytes=BIGINT
+    OBJECT_SCHEMA, records=BIGINT, crawl_id=BIGINT, folder=STRING, bytes=BIGINT, wrapped=BOOLEAN
 )
 _LINE_SCHEMA = schema_of(page=BIGINT, position=BIGINT, record=RAW_SCHEMA)
 
+# Version 0.1 did not wrap a record, but added these two fields to it.
+_UNWRAPPED_LINE_SCHEMA = schema_of(schema_of(_page=BIGINT, _position=BIGINT), RAW_SCHEMA)
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A finished object in bronze. The last four fields are known only where it was catalogued."""
+    """A finished object in bronze. The last five fields are known only where it was catalogued."""
 
     object_key: str
     last_modified: datetime
@@ -47,6 +58,7 @@ class Snapshot:
     crawl_id: int | None = None
     folder: str | None = None
     bytes: int | None = None
+    wrapped: bool | None = None
 
     @property
     def stamp(self) -> str:
@@ -220,7 +232,9 @@ class BronzeStore(Bronze):
     def records(self, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The records, also with their ``crawl_id``, ``page`` and ``position``."""
         scans = [self._read_file(snapshot) for snapshot in snapshots if snapshot.folder is None]
-        scans.append(self._read_folders([one for one in snapshots if one.folder and one.records]))
+        filled = [one for one in snapshots if one.folder and one.records]
+        for wrapped in {one.wrapped for one in filled} or {True}:
+            scans.append(self._read_folders([one for one in filled if one.wrapped == wrapped]))
         arrival = self.seq_type.names
         return union_all(scans).select(
             F.struct(*arrival).alias("seq"), "object_key", *RECORD_FIELDS, "crawl_id", *arrival
@@ -248,8 +262,8 @@ class BronzeStore(Bronze):
         )
         folders = (f"landing={landing}/folder={label}" for label in labels)
         landed = [
-            replace(snapshot, folder=folder, bytes=(self.root / "data" / folder).size())
-            for snapshot, folder in zip(snapshots, folders)
+            replace(one, folder=folder, bytes=(self.root / "data" / folder).size(), wrapped=True)
+            for one, folder in zip(snapshots, folders)
         ]
         entries = (json.dumps(asdict(snapshot), default=datetime.isoformat) for snapshot in landed)
         (self.root / f"catalog/{landing}.json").publish_text("\n".join(entries))
@@ -290,14 +304,17 @@ class BronzeStore(Bronze):
                 raise DamagedSnapshotError(
                     f"{snapshot.object_key} has lost some of its {snapshot.records} records"
                 )
+        wrapped = snapshots[0].wrapped
+        layout = _LINE_SCHEMA if wrapped else _UNWRAPPED_LINE_SCHEMA
         lines = read_json(
             self.spark,
             [(data / snapshot.folder).path for snapshot in snapshots],
-            schema_of(_LINE_SCHEMA, landing=STRING, folder=STRING),
+            schema_of(layout, landing=STRING, folder=STRING),
             basePath=data.path,
         )
         folder = F.concat(F.lit("landing="), "landing", F.lit("/folder="), "folder")
-        records = lines.select("page", "position", "record.*", folder.alias("folder"))
+        columns = ("page", "position", "record.*") if wrapped else layout.names
+        records = lines.select(*columns, folder).toDF("page", "position", *RECORD_FIELDS, "folder")
         return records.join(self._lookup(snapshots), "folder")
 
     def _read_file(self, snapshot: Snapshot) -> DataFrame:

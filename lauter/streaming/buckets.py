@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lauter.errors import TableNotFoundError
 from lauter.schemas import STRING, schema_of
 from lauter.session import shuffle_partitions
 from lauter.sources.versioned import Partition, VersionedTable
@@ -30,6 +31,8 @@ class BucketedTable:
         self.key = key
         self._stored = VersionedTable(spark, path, schema_of(schema, bucket=STRING), ["bucket"])
         self._buckets = self._stored.note("buckets") or buckets or shuffle_partitions(spark)
+        if self.last_batch() >= 0 and not self._stored.note("buckets"):
+            raise TableNotFoundError(f"{path} has no buckets; start the stream in a new folder")
 
     def last_batch(self) -> int:
         """The id of the latest batch that the table holds, or -1."""

@@ -140,3 +140,14 @@ def test_only_the_bodies_of_retried_and_repeated_pages_are_shuffled(spark):
         (row["page"], "[{}]" if row["page"] == 2 else row["body"]) for row in log
     ]
     assert 10_000 < shuffled_bytes(read) < 100_000
+
+
+def test_snapshots_whose_records_are_not_wrapped_stay_readable(store, tmp_path):
+    land(store, response(1, 1, 1, [{"id": "new"}]))
+    folder = "landing=a/folder=0"
+    entry = {"object_key": "breweries_0", "last_modified": START.isoformat(), "folder": folder}
+    (tmp_path / "data" / folder).mkdir(parents=True)
+    (tmp_path / "data" / folder / "part-0").write_text('{"id":"old","_page":2,"_position":3}')
+    (tmp_path / "catalog/a.json").write_text(json.dumps(entry | {"records": 1, "bytes": 1}))
+    stored = store.records(store.snapshots())
+    assert values(stored, "id", "page", "position") == [("new", 1, 1), ("old", 2, 3)]
