@@ -7,6 +7,8 @@ pass the filters like any other, and one of them survives the removal of near du
 table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.llm.decontamination import Decontaminator
@@ -19,6 +21,7 @@ from lauter.llm.inputs import (
 )
 from lauter.llm.jaccard import JaccardJoin
 from lauter.llm.pieces import encode_pieces
+from lauter.session import build_session
 from lauter.sources.scratch import materialize
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data", help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the Parquet table of token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
