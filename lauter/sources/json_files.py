@@ -22,9 +22,9 @@ def read_json_file(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Either each line is blank, an object or an array of objects, or the whole file is one of those.
     An array can only be parsed by one task. That is done once, into a table that many can read.
     """
-    values = _survey(spark.read.text(path))
+    values = _tally(spark.read.text(path))
     spans_lines = values.broken > 0
-    if spans_lines and _survey(spark.read.text(path, wholetext=True)).broken:
+    if spans_lines and _tally(spark.read.text(path, wholetext=True)).broken:
         raise DamagedSnapshotError(f"{path} is not whole JSON")
     records = read_json(spark, path, schema, multiLine=spans_lines).withColumns(
         {"page": F.col("_metadata.file_block_start"), "position": F.monotonically_increasing_id()}
@@ -32,7 +32,7 @@ def read_json_file(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return materialize(records) if spans_lines or values.arrays else records
 
 
-def _survey(texts: DataFrame) -> Row:
+def _tally(texts: DataFrame) -> Row:
     """How many of the texts are ``arrays`` of several objects, and how many are ``broken``."""
     text = F.btrim("value", F.lit(_PADDING))
     alone = count_objects(F.concat(F.lit("["), text, F.lit("]"))) <= 1

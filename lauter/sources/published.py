@@ -43,12 +43,22 @@ class PublishedTable(VersionedTable):
             raise TableNotFoundError(f"there is no table at {self.plain.path}")
         return self.read()
 
+    def read_partitions(
+        self, wanted: Collection[Partition], version: Version | None = None
+    ) -> DataFrame:
+        self._adopt()
+        return super().read_partitions(wanted, version)
+
     def replace_partitions(
         self, rows: DataFrame, stale: Collection[Partition], **notes: Any
     ) -> None:
-        self.settle()
+        self._adopt()
         super().replace_partitions(rows, stale, **notes)
 
+    def annotate(self, **notes: Any) -> None:
+        self._adopt()
+        super().annotate(**notes)
+
     def commit(self, draft: Version, **notes: Any) -> None:
         previous = self.current()
         super().commit(draft, **notes)
@@ -56,13 +66,17 @@ class PublishedTable(VersionedTable):
 
     def settle(self) -> None:
         """Make versions and plain copy agree, after a stop or where only the plain table exists."""
-        if self._is_only_plain():
-            super().commit(self.stage(self.read()))
-            self._receipt(self.current()).publish_text("")
+        self._adopt()
         current = self.current()
         if current.number and not self._receipt(current).exists():
             self._copy(current, Version())
 
+    def _adopt(self) -> None:
+        """Copy a table that is only plain into a first version, which changes can then build on."""
+        if self._is_only_plain():
+            super().commit(self.stage(self.read()))
+            self._receipt(self.current()).publish_text("")
+
     def _is_only_plain(self) -> bool:
         return not self.current().number and (self.plain / "_SUCCESS").exists()
 

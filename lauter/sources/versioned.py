@@ -92,7 +92,8 @@ class VersionedTable:
     ) -> DataFrame:
         """Like ``read``, but no folder of another partition is opened."""
         version = version or self.current()
-        return self.read(Version(version.number, self._select(version, set(wanted).__contains__)))
+        folders = self._select(version, set(wanted).__contains__) if wanted else {}
+        return self.read(Version(version.number, folders))
 
     def partitions(self, version: Version) -> dict[Partition, set[str]]:
         """The partitions of a version, each with the version folders that hold its rows."""
