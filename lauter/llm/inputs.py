@@ -48,7 +48,7 @@ def resample_like_labelled(
 def rules_from_labels(spark: SparkSession, data_dir: str) -> QualityRules:
     """The quality rules that the labelled documents of a data folder teach."""
     labels = _quality_labels(spark, data_dir)
-    return QualityRules.learn(corpus_table(spark, data_dir, "documents"), labels)
+    return QualityRules().learn(corpus_table(spark, data_dir, "documents"), labels)
 
 
 def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

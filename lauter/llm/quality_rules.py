@@ -1,6 +1,6 @@
 """Rejecting documents by readable rules: two fixed ones, then a learned decision list."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,14 +10,13 @@ from lauter.llm.decision_list import DecisionList
 from lauter.llm.documents import labelled_texts
 from lauter.llm.text_statistics import measure
 
-# What the rules may test: each feature is the first count over the second.
+# The rules may test these features, each of which is the first count over the second.
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
 }
@@ -35,22 +34,22 @@ class QualityRules:
     least_words: int = 20
     most_repeated_percent: int = 30
 
-    @classmethod
     def learn(
-        cls, documents: DataFrame, labels: DataFrame, most_examples: int = 20_000
+        self, documents: DataFrame, labels: DataFrame, most_examples: int = 20_000
     ) -> "QualityRules":
-        """Learn rules for the documents that ``labels``, of ``doc_id`` and ``good``, call bad.
+        """These fixed rules, and new ones for the bad documents that they let through.
 
-        Spark measures at most ``most_examples`` labelled documents, picked by a hash of their ids.
-        Only their eight ratios are collected. Without both kinds of label, no rule is learned.
+        ``labels`` has ``doc_id`` and the boolean ``good``. Spark measures at most ``most_examples``
+        labelled documents, picked by a hash of their ids, and only their eight features are
+        collected. Without both kinds of label, no rule is learned.
         """
-        measured = labelled_texts(documents, labels, most_examples).select(
-            "good", F.xxhash64("doc_id", "text").alias("order"), measure(F.col("text"))
-        )
-        features = measured.select("order", "good", *_features().values()).distinct()
-        rows = features.orderBy("order").limit(most_examples).drop("order").collect()
-        good, *columns = np.array(rows, float).reshape(-1, 1 + len(_RATIOS)).T
-        return cls(DecisionList.learn(dict(zip(_RATIOS, columns)), good == 0))
+        example = F.struct(F.xxhash64("doc_id", "text").alias("order"), "good").alias("example")
+        judged = self._judged(labelled_texts(documents, labels, most_examples), example)
+        features = _features()
+        examples = judged.where("not base_failed").select("example.*", *features.values())
+        rows = examples.distinct().orderBy("order").limit(most_examples).drop("order").collect()
+        good, *columns = np.array(rows, float).reshape(-1, 1 + len(features)).T
+        return replace(self, learned=DecisionList.learn(dict(zip(features, columns)), good == 0))
 
     def verdicts(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the counts of ``measure``, ``base_failed``, ``rule`` and ``kept``.
@@ -75,6 +74,9 @@ class QualityRules:
 
 
 def _features() -> dict[str, Column]:
-    return {
+    ratios = {
         name: F.col(count) / F.greatest(total, F.lit(1)) for name, (count, total) in _RATIOS.items()
     }
+    # Unlike the plain share of distinct words, this ratio of logarithms hardly falls with length.
+    variety = F.log1p("n_distinct_words") / F.log1p(F.greatest("n_words", F.lit(1)))
+    return ratios | {"word_variety": variety}

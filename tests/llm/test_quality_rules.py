@@ -88,7 +88,8 @@ def test_nothing_is_learned_from_noise_ties_or_one_class():
 def test_empty_tables_and_unusable_labels_teach_no_rule(spark):
     unusable = [(None, False), (1, None), (2, True), (2, False)]
     labels = table(spark, unusable, "doc_id long, good boolean")
-    assert QualityRules.learn(documents_of(spark, [(1, "a"), (2, "b")]), labels) == QualityRules()
+    documents = documents_of(spark, ((n, " ".join(prose(0, 30))) for n in (None, 1, 2)))
+    assert QualityRules().learn(documents, labels) == QualityRules()
     assert QualityRules().verdicts(documents_of(spark, [])).collect() == []
 
 
@@ -96,7 +97,7 @@ def test_learned_rules_find_the_junk_among_held_out_documents(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     labels = labels.withColumn("good", F.col("quality") == 1)
-    rules = QualityRules.learn(documents, labels.where("doc_id % 4 > 0"))
+    rules = QualityRules().learn(documents, labels.where("doc_id % 4 > 0"))
     held_out = rules.verdicts(documents).join(labels.where("doc_id % 4 = 0"), "doc_id")
     passed = dict(held_out.groupBy("good").agg(F.avg(F.isnull("rule").cast("int"))).collect())
     assert passed[True] > 0.95 and passed[False] < 0.2
