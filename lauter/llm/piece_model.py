@@ -38,7 +38,7 @@ class PieceModel:
         self._scores: dict[str, float] = {}
         self._piece_ids: dict[str, bytes] = {}
         self._byte_ids: dict[int, bytes] = {}
-        self._stay_apart: dict[tuple[str, str], bool] = {}
+        self._borders: dict[str, int] = {}
 
         spellings = []
         for number in range(processor.piece_size()):
@@ -105,13 +105,14 @@ class PieceModel:
         """
         if not self._merges:
             return True
-        verdict = self._stay_apart.get((left, right))
-        if verdict is None:
-            if len(self._stay_apart) > _MOST_REMEMBERED_PAIRS:
-                self._stay_apart.clear()
-            verdict = self._merged(left + right) == ([left, right] if left else [right])
-            self._stay_apart[left, right] = verdict
-        return verdict
+        text = left + right
+        border = self._borders.get(text)
+        if border is None:
+            if len(self._borders) > _MOST_REMEMBERED_PAIRS:
+                self._borders.clear()
+            *before, last = self._merged(text)
+            border = self._borders[text] = len(text) - len(last) if len(before) <= 1 else -1
+        return border == len(left)
 
     def _merged(self, text: str) -> list[str]:
         pieces = list(text)
