@@ -1,7 +1,7 @@
 """An exact Jaccard self-join on word shingles, by grouped prefixes (Bouros et al., VLDB 2012).
 
 1. Documents with the same shingle set become one *node*.
-2. A lossless screen sets aside the nodes that share too little with the whole corpus to have a link.
+2. A lossless screen sets aside the nodes that share too little with the corpus to have a link.
 3. The shingles of the others are ordered from rare to frequent. Linked sets share a shingle of
    their *prefixes*. Nodes with the same size and prefix collapse into a *group*.
 4. Pairs of groups that share a prefix shingle pass a size and a position filter. They are then
@@ -128,12 +128,12 @@ class JaccardJoin:
             "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("id")
         )
         frequencies = postings.groupBy("id").count().where(F.col("count") > 1)
-        ranked = F.sort_array(F.collect_list(F.struct("count", "id")))
+        ranked = F.sort_array(F.collect_set(F.struct("count", "id")))
         return materialize(
             join_groups(postings, frequencies, ["id"])
             .groupBy("node", "size")
             .agg(
-                F.array_distinct(ranked["id"]).alias("shared"),
+                ranked["id"].alias("shared"),
                 (F.sum("count") / F.col("size")).alias("typicality"),
             )
             .where(F.size("shared") >= self._least_overlap())
@@ -151,15 +151,33 @@ class JaccardJoin:
             )
         )
 
+    @cached_property
     def _prefix_entries(self) -> DataFrame:
-        """Each ``token`` of each group's prefix, and the ``rest`` of shingles from there on."""
-        entries = self._groups.select("*", F.posexplode("prefix").alias("position", "token"))
+        """Each ``token`` that a group's prefix shares, and the ``rest`` of shingles from there on.
+
+        The shingles of one passage mostly lie in the very same prefixes. Of such tokens only the
+        first is kept, as a pair that fails the position filter there fails it at the others too.
+        """
+        exploded = self._groups.select("*", F.posexplode("prefix").alias("position", "token"))
         rest = (F.col("shared") - F.col("position")).cast("long").alias("rest")
-        return entries.select("token", "group", "size", rest, "head", "typicality")
+        entries = exploded.select("token", "group", "size", rest, "head", "typicality")
+        firsts = (
+            entries.groupBy("token")
+            .agg(
+                F.count("*").alias("groups"),
+                F.bit_xor("group").alias("digest"),
+                F.bit_xor(F.xxhash64("head")).alias("check"),
+                F.sum("rest").alias("rests"),
+            )
+            .where("groups > 1")
+            .groupBy("digest", "check")
+            .agg(F.max_by("token", "rests").alias("token"))
+        )
+        return materialize(entries.join(firsts, "token", "left_semi"))
 
     def _likely_pairs(self) -> DataFrame:
         """Each node with its group's head, and each head with the leader of each of its tokens."""
-        entries = self._prefix_entries()
+        entries = self._prefix_entries
         leaders = entries.groupBy("token").agg(F.max_by("head", "typicality").alias("leader"))
         between = join_groups(entries, leaders, ["token"]).select("head", "leader")
         within = self._sets.join(self._groups, "group").select("node", "head")
@@ -168,19 +186,23 @@ class JaccardJoin:
     def _candidates(self, members: DataFrame) -> DataFrame:
         """The pairs of nodes in different components whose groups pass the filters.
 
-        A token's entries are matched with its other components first and with their groups next,
-        so the pairs inside one component are never formed.
+        An entry is first held against the best case of each other component under its token, and
+        only then against that component's groups. The pairs inside a component are never formed.
         """
         cells = members.select("group", "component").distinct()
-        entries = join_groups(self._prefix_entries(), cells, ["group"])
+        entries = join_groups(self._prefix_entries, cells, ["group"])
         entries = entries.select("token", "component", "group", "size", "rest")
         a, b = (_suffixed(entries, side, "token") for side in "ab")
         b = b.where(self._suffices(F.col("rest_b"), 2 * F.col("size_b")))
+        best_cases = b.groupBy("token", "component_b").agg(
+            F.min("size_b").alias("size_b"), F.max("rest_b").alias("rest_b")
+        )
         smaller_first = F.struct("size_b", "component_b") < F.struct("size_a", "component_a")
         reachable = self._suffices(F.least("rest_a", "rest_b"), F.col("size_a") + F.col("size_b"))
         pairs = (
-            join_groups(a, b.select("token", "component_b").distinct(), ["token"])
-            .where("component_a != component_b")
+            join_groups(a, best_cases, ["token"])
+            .where((F.col("component_a") != F.col("component_b")) & smaller_first & reachable)
+            .drop("size_b", "rest_b")
             .join(b, ["token", "component_b"])
             .where(smaller_first & reachable)
             .select("group_a", "component_a", "group_b", "component_b")
@@ -205,7 +227,7 @@ class JaccardJoin:
 
     @cached_property
     def _classified(self) -> DataFrame:
-        """Per document, its ``component_id`` and whether it is the one of its class that ``stays``."""
+        """Per document, its ``component_id`` and whether it is the one of these that ``stays``."""
         likely = self._verified(self._likely_pairs()).select("a", "b")
         members = self._sets.select("node", "group", F.col("node").alias("component"))
         members = materialize(_merged(members, likely))
@@ -213,7 +235,8 @@ class JaccardJoin:
         bridges = materialize(self._verified(self._candidates(members)))
         if not bridges.isEmpty():
             for side in "ab":
-                bridges = bridges.join(_suffixed(members, side), F.col(side) == F.col(f"node_{side}"))
+                ends = members.select("node", "component").toDF(side, f"component_{side}")
+                bridges = bridges.join(ends, side)
             members = materialize(_merged(members, bridges.select("component_a", "component_b")))
 
         linked = self._nodes.join(members, "node")
