@@ -12,8 +12,8 @@ import xxhash
 # The working arrays of a task are some twenty times the size of the text that they describe.
 _CHUNK_SIZE = 2 << 20
 
-# The token ids of this many words take about 100 MB in a worker.
-_MOST_REMEMBERED_WORDS = 600_000
+# The token ids of this many words take about 60 MB in a worker.
+_MOST_REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 64
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -2,15 +2,19 @@
 
 import json
 import sys
-from array import array
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lauter.llm.segments import Ragged, Words
 
+_SPACES = b" \n"
+_WORDS_PER_CALL = 256
+
 
 class SharedTokenizer:
     """A tokenizer that tasks can call. Each worker process keeps the words that it has encoded.
@@ -24,45 +28,73 @@ class SharedTokenizer:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._space_endings = _space_endings() if _splits_at_space(json.loads(definition)) else None
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._by_word = _splits_at_space(json.loads(definition))
+        self._space_endings, self._token_bytes = _space_endings(), _token_bytes(tokenizer)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
-        tokenizer, memory = self._shared.value
+        text = Ragged.of_bytes(texts)
+        data, starts = text.values, np.zeros(len(text.values), bool)
+        if self._by_word:
+            spaces = np.flatnonzero((data[2:] == _SPACES[0]) | (data[2:] == _SPACES[1])) + 2
+            starts[spaces] = ~self._space_endings[data[spaces - 2], data[spaces - 1]]
+        _, memory = self._shared.value
+        return Words.starting_at(text, starts).token_ids(self._encode_words, memory)
 
-        def encode_words(words: list[bytes]) -> dict[bytes, bytes]:
-            found = tokenizer.encode_batch_fast(
-                [word.decode() for word in words], add_special_tokens=False
-            )
-            return {word: array("i", one.ids).tobytes() for word, one in zip(words, found)}
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """A call costs more than a word, so words that cannot merge go in as one text.
 
-        text = Ragged.of_bytes(texts)
-        return Words.starting_at(text, self._starts(text.values)).token_ids(encode_words, memory)
+        The sizes of its tokens then tell where each word's ids end.
+        """
+        encoded = {}
+        for some in batched(filter(self._stands_alone, words), _WORDS_PER_CALL):
+            ids = self._ids(b"".join(some))
+            word_ends = np.cumsum(list(map(len, some)))
+            counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
+            packed, ends = ids.tobytes(), (ids.itemsize * counts).tolist()
+            encoded.update(zip(some, (packed[a:b] for a, b in zip(chain([0], ends), ends))))
+        return encoded | {word: self._ids(word).tobytes() for word in words if word not in encoded}
 
-    def _starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data), bool)
-        if self._space_endings is not None:
-            spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-            starts[spaces] = ~self._space_endings[data[spaces - 2], data[spaces - 1]]
-        return starts
+    def _stands_alone(self, word: bytes) -> bool:
+        return (
+            self._by_word
+            and len(word) > 1
+            and word[0] in _SPACES
+            and not self._space_endings.item(word[-2], word[-1])
+        )
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        tokenizer, _ = self._shared.value
+        (found,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(found.ids, np.int32)
 
 
 def _splits_at_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether every token is a run of the text's own bytes that lies within one word."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
             for token in definition.get("added_tokens", ())
         )
     )
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text behind each id. A byte-level vocabulary has a character for each byte."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 def _space_endings() -> np.ndarray:
     """For every two bytes, whether a white-space character in UTF-8 can end with them."""
     table = np.zeros((256, 256), bool)
