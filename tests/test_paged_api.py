@@ -6,7 +6,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from lauter.plans.crawls import summarize_crawls
+from lauter.plans.crawls import summarize_crawls, summarize_pages
 from lauter.sources import paged_api
 from lauter.sources.paged_api import PagedSource, PagedUrl, crawl
 from tests.support import values
@@ -24,7 +24,7 @@ def test_pages_are_read_in_waves_up_to_the_first_empty_one(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/log")) == values(responses)
     assert values(responses, "page") == [(page,) for page in range(1, 17)]
     assert responses.select("response_id").distinct().count() == 16
-    summary = summarize_crawls(responses)
+    summary = summarize_crawls(summarize_pages(responses))
     assert values(summary, "crawl_id", "outcome", "stop_page", "records") == [(7, "ended", 14, 26)]
 
 
@@ -33,7 +33,8 @@ def test_a_page_that_keeps_failing_is_retried_and_fails_the_crawl(spark, tmp_pat
     (tmp_path / "2.json").write_text("<html>")
     responses = crawl(spark, source, crawl_id=1)
     assert responses.where("page = 2").count() == 3
-    assert values(summarize_crawls(responses), "outcome", "stop_page") == [("failed", 2)]
+    summary = summarize_crawls(summarize_pages(responses))
+    assert values(summary, "outcome", "stop_page") == [("failed", 2)]
 
 
 def test_using_the_log_does_not_fetch_again(spark, tmp_path):
