@@ -1,5 +1,6 @@
 """Cutting a task's texts into words, with no Python object for each occurrence of a word."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -128,6 +129,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    _release_memory()
 
 
 def translate(data: np.ndarray, table: bytes) -> np.ndarray:
@@ -160,6 +162,13 @@ def ngram_hashes(words: Ragged, width: int) -> Ragged:
     return Ragged(combined[within_one_text], np.append(0, np.cumsum(sizes)))
 
 
+def _release_memory() -> None:
+    """A worker outlives its task. Its allocators would hold on to their peak while it idles."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _cuts(text: Ragged, starts: np.ndarray) -> np.ndarray:
     starts = starts.copy()
     starts[text.firsts()] = True
