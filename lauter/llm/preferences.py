@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.functions.columns import holds
 from lauter.operators.joins import join_groups
 
 _SIDES = ("chosen", "rejected")
@@ -68,28 +67,22 @@ def format_preferences(
     first, a null text is empty, a null role is the template's ``missing_role`` and null ids are one
     conversation. Texts are never cut or escaped. Other columns are ignored.
     """
-    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
-    forks = (
-        turns.groupBy("conv_id", "turn", F.xxhash64("role", "text"))
-        .agg(F.avg((F.col("side") == "chosen").cast("int")).alias("balance"))
-        .where(F.col("balance").isin(0, 1))
-        .groupBy("conv_id")
-        .agg(F.min("turn").alias("fork"))
-    )
-    diverged = holds(F.col("turn") >= F.col("fork"))
     segment = F.call_function("div", F.greatest("turn", F.lit(0)), F.lit(turns_per_row))
-    part = F.when(diverged, F.col("side")).otherwise("prompt")
-    parts = ("prompt", *_SIDES)
+    turns = _turns(chosen, "chosen", template).union(_turns(rejected, "rejected", template))
+    turns = turns.withColumn("segment", segment)
+    segments = turns.groupBy("conv_id", "segment").agg(*map(_turns_of, _SIDES))
 
-    def turns_of(name: str) -> Column:
-        wanted = F.when(part == name, F.struct("turn", "role", "text"))
-        return F.sort_array(F.collect_set(wanted)).alias(name)
+    agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
+    common = F.array_position(F.array_append(agree, False), False).cast("int") - 1
+    first = segments.where("segment = 0").withColumn("shared", common)
+    later = join_groups(segments.where("segment > 0"), _forks(turns), ["conv_id"], "left")
+    later = later.withColumn("shared", F.when(F.expr("fork < segment"), 0).otherwise(common))
 
+    shared, parts = F.col("shared"), ("prompt", *_SIDES)
+    completions = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
     return (
-        join_groups(turns, forks, ["conv_id"], "left")
-        .where(diverged | (F.col("side") == "chosen"))
-        .groupBy("conv_id", segment.alias("segment"))
-        .agg(*map(turns_of, parts))
+        first.union(later.drop("fork"))
+        .withColumns({"prompt": F.slice("chosen", 1, shared), **completions})
         .select(
             "conv_id",
             "segment",
@@ -108,3 +101,20 @@ def _turns(conversations: DataFrame, side: str, template: ChatTemplate) -> DataF
         F.coalesce("text", F.lit("")).alias("text"),
         F.lit(side).alias("side"),
     )
+
+
+def _turns_of(side: str) -> Column:
+    """Aggregate: the distinct turns of one side, in order."""
+    wanted = F.when(F.col("side") == side, F.struct("turn", "role", "text"))
+    return F.sort_array(F.collect_set(wanted)).alias(side)
+
+
+def _forks(turns: DataFrame) -> DataFrame:
+    """Per conversation, the first segment with a turn of one side alone, found from hashes."""
+    return (
+        turns.groupBy("conv_id", "segment", F.xxhash64("turn", "role", "text"))
+        .agg(F.avg((F.col("side") == "chosen").cast("int")).alias("balance"))
+        .where(F.col("balance").isin(0, 1))
+        .groupBy("conv_id")
+        .agg(F.min("segment").alias("fork"))
+    )
