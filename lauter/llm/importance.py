@@ -100,7 +100,7 @@ class Resample:
         if k <= 0:
             return cls(model, seed, np.inf, keys)
         descending = numbered(keys.select((-F.col("key")).alias("negated")).dropna())
-        last = descending.where(F.col("number") == k - 1).agg(F.max("negated")).first()[0]
+        last = descending.where(F.col("number") < k).agg(F.max("negated")).first()[0]
         return cls(model, seed, -last, keys)
 
     def verdicts(self) -> DataFrame:

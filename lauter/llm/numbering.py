@@ -7,25 +7,24 @@ from lauter.operators.joins import as_lookup
 from lauter.session import shuffle_partitions
 from lauter.sources.scratch import materialize
 
-# Spark's increasing ids hold the row's number within its task in this many low bits.
-_ROW_BITS = 33
-
 
 def numbered(values: DataFrame) -> DataFrame:
-    """The rows of a narrow table with a ``number`` from 0, in ascending order of its columns.
+    """The distinct rows of a narrow table, each with its ``ties`` and the ``number`` of lower rows.
 
     Each range of values is sorted and counted by one task. The ranges are stored, so a lost
     executor cannot make them fall differently between counting and numbering.
     """
     ranges = materialize(
-        values.repartitionByRange(*values.columns)
-        .sortWithinPartitions(*values.columns)
-        .withColumn("_place", F.monotonically_increasing_id())
-    ).withColumn("part", F.shiftright("_place", _ROW_BITS))
-    starts = part_starts(ranges.groupBy("part").agg(F.count("*").alias("size")))
-    number = F.col("first") + F.col("_place") % (1 << _ROW_BITS)
+        values.groupBy(*values.columns)
+        .agg(F.count("*").alias("ties"))
+        .repartitionByRange(*values.columns)
+        .withColumn("part", F.spark_partition_id())
+    )
+    starts = part_starts(ranges.groupBy("part").agg(F.sum("ties").alias("size")))
+    reached = F.sum("ties").over(Window.partitionBy("part").orderBy(*values.columns))
+    number = F.col("first") + reached - F.col("ties")
     lookup = as_lookup(starts, shuffle_partitions(values.sparkSession))
-    return ranges.join(lookup, "part").select(*values.columns, number.alias("number"))
+    return ranges.join(lookup, "part").select(*values.columns, "ties", number.alias("number"))
 
 
 def part_starts(sizes: DataFrame) -> DataFrame:

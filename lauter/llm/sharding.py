@@ -36,11 +36,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     keyed = rows.select(F.struct(*order_by).alias("key"), F.struct("*").alias("row"))
-    keys = materialize(
-        numbered(keyed.select("key"))
-        .groupBy("key")
-        .agg(F.min("number").alias("number"), F.count("*").alias("ties"))
-    )
+    keys = materialize(numbered(keyed.select("key")))
     size, most_ties = keys.agg(F.sum("ties"), F.max("ties")).fillna(0).first()
     placed = keyed.join(keys.where("ties = 1"), "key").select("row", "number")
     if most_ties > 1:

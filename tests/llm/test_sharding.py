@@ -45,8 +45,8 @@ def test_a_position_can_be_computed_among_a_trillion_rows(spark):
 
 def test_rows_are_numbered_in_order_across_tasks(spark):
     with settings(spark, MANY_TASKS):
-        numbers = numbered(spark.range(1000).select((999 - F.col("id")).alias("value")))
-    assert values(numbers) == [(n, n) for n in range(1000)]
+        numbers = numbered(spark.range(1000).select((F.col("id") % 500).alias("value")))
+    assert values(numbers) == [(n, 2, 2 * n) for n in range(500)]
 
 
 def test_a_place_follows_from_the_rank_of_the_key_whatever_the_partitioning(spark):
