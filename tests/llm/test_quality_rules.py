@@ -93,12 +93,13 @@ def test_empty_tables_and_unusable_labels_teach_no_rule(spark):
     assert QualityRules().verdicts(documents_of(spark, [])).collect() == []
 
 
-def test_learned_rules_find_the_junk_among_held_out_documents(spark, data_root):
+def test_learned_rules_find_the_held_out_junk_that_the_fixed_rules_let_through(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     documents, labels = (corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     labels = labels.withColumn("good", F.col("quality") == 1)
     rules = QualityRules().learn(documents, labels.where("doc_id % 4 > 0"))
-    held_out = rules.verdicts(documents).join(labels.where("doc_id % 4 = 0"), "doc_id")
+    let_through = rules.verdicts(documents).where("not base_failed")
+    held_out = let_through.join(labels.where("doc_id % 4 = 0"), "doc_id")
     passed = dict(held_out.groupBy("good").agg(F.avg(F.isnull("rule").cast("int"))).collect())
     assert passed[True] > 0.95 and passed[False] < 0.2
 
