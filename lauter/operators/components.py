@@ -5,7 +5,8 @@ same pick are merged. The graph shrinks by a constant factor per pass whatever i
 finished components cost nothing further.
 
 Before a pass, each task rewires the edges that it holds into stars around their lowest hash. Chains
-that lie within one task then go in a single pass, which saves the many small passes at the end.
+that lie within one task then go in a single pass. The number of tasks shrinks with the graph, which
+saves the many small passes at the end.
 """
 
 import sys
@@ -26,6 +27,9 @@ _ENDS = ("a", "b")
 # A task holds this many Arrow batches at once, which by default is a million edges.
 _BATCHES_IN_MEMORY = 100
 
+# A pass gets at most one task for this many edges. Spread more thinly, few of them would meet.
+_EDGES_PER_TASK = 250_000
+
 # Sending this module along with the tasks spares executors the installation of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -35,14 +39,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two non-null columns of one type. Direction, repeats and loops do not matter.
     """
-    edges = _rewired(edges.toDF(*_ENDS), seed=0)
+    edges = _rewired(_simple(edges.toDF(*_ENDS)), seed=0)
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
+    while (size := edges.count()) or not passes:
         leaders = checkpoint(_pick_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         for end in _ENDS:
             edges = _relabel(edges, end, leaders)
-        edges = _rewired(edges, seed=len(passes))
+        tasks = size // _EDGES_PER_TASK + 1
+        edges = _rewired(_simple(edges).coalesce(tasks), seed=len(passes))
 
     components = passes.pop()
     for leaders in reversed(passes):
@@ -84,11 +89,15 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def _simple(edges: DataFrame) -> DataFrame:
+    """The edges without direction, repeats and loops."""
+    ordered = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
+    return ordered.where(F.col("a") != F.col("b")).distinct()
+
+
 def _rewired(edges: DataFrame, seed: int) -> DataFrame:
     """Stored edges that connect the same nodes, and are never more than before."""
-    ordered = edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS)
-    simple = ordered.where(F.col("a") != F.col("b")).distinct()
-    return materialize(simple.select("*", *_hashes(seed)).mapInArrow(_as_stars, simple.schema))
+    return materialize(edges.select("*", *_hashes(seed)).mapInArrow(_as_stars, edges.schema))
 
 
 def _as_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
