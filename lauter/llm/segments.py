@@ -98,14 +98,17 @@ class Words:
         return Ragged(table[self.codes.values], self.codes.bounds)
 
     def token_ids(
-        self, encode: Callable[[list[bytes]], dict[bytes, bytes]], memory: dict[bytes, bytes]
+        self,
+        encode: Callable[[list[bytes]], dict[bytes, bytes]],
+        memory: dict[bytes, bytes],
+        most_words: int = _MOST_REMEMBERED_WORDS,
     ) -> Ragged:
         """Each text as the token ids of its words.
 
         ``encode`` maps words to their ids, packed as 32-bit integers. It is asked only about words
-        that ``memory`` lacks, which keeps a bounded number of its answers.
+        that ``memory`` lacks, which keeps its answers until they exceed ``most_words``.
         """
-        if len(memory) > _MOST_REMEMBERED_WORDS:
+        if len(memory) > most_words:
             memory.clear()
         packed = list(map(memory.get, self.distinct))
         missing = [code for code, ids in enumerate(packed) if ids is None]

@@ -15,6 +15,9 @@ from lauter.llm.segments import Ragged, Words
 _SPACES = b" \n"
 _WORDS_PER_CALL = 256
 
+# Asking the library is most of the cost. This many of its answers take about 200 MB in a worker.
+_MOST_REMEMBERED_WORDS = 1_300_000
+
 
 class SharedTokenizer:
     """A tokenizer that tasks can call. Each worker process keeps the words that it has encoded.
@@ -40,7 +43,8 @@ class SharedTokenizer:
             spaces = np.flatnonzero((data[2:] == _SPACES[0]) | (data[2:] == _SPACES[1])) + 2
             starts[spaces] = ~self._space_endings[data[spaces - 2], data[spaces - 1]]
         _, memory = self._shared.value
-        return Words.starting_at(text, starts).token_ids(self._encode_words, memory)
+        words = Words.starting_at(text, starts)
+        return words.token_ids(self._encode_words, memory, _MOST_REMEMBERED_WORDS)
 
     def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """A call costs more than a word, so words that cannot merge go in as one text.
