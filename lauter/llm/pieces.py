@@ -6,6 +6,7 @@ only the vocabulary and the model's text normalisation.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,12 @@ from pyspark.sql import functions as F
 
 from lauter.llm.piece_model import WORD_MARK, PieceModel
 from lauter.llm.segments import Ragged, Words, chunks, spell
+from lauter.llm.word_memory import WordMemory
 from lauter.sources.files import Location
 
+# The ids of this many words take about 60 MB in a worker.
+_MOST_REMEMBERED_WORDS = 900_000
+
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
     """Per document: ``doc_id``, its piece ``ids``, their count ``n_tokens`` and ``round_trip``.
@@ -70,19 +75,26 @@ def _share_model(spark: SparkSession, model_path: str) -> Broadcast:
     return spark.sparkContext.broadcast({"file": model_file})
 
 
-def _worker_model(shared: Broadcast) -> tuple[PieceModel, dict[bytes, bytes]]:
+def _worker_model(shared: Broadcast) -> tuple[PieceModel, WordMemory]:
     """The model and its encoded words. A worker keeps them with its copy of the broadcast."""
     state = shared.value
     if "model" not in state:
-        state.update(model=PieceModel(state["file"]), memory={})
+        model = PieceModel(state["file"])
+        memory = WordMemory(partial(_encode_words, model), _MOST_REMEMBERED_WORDS)
+        state.update(model=model, memory=memory)
     return state["model"], state["memory"]
 
 
-def _encode(model: PieceModel, memory: dict[bytes, bytes], texts: pa.Array) -> Ragged:
+def _encode_words(model: PieceModel, words: pa.Array) -> pa.Array:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return pa.array(map(model.encode_words(listed).get, listed), pa.large_binary())
+
+
+def _encode(model: PieceModel, memory: WordMemory, texts: pa.Array) -> Ragged:
     marked = [model.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
     text = Ragged.of_bytes(pa.array(marked, pa.large_binary()))
     words = Words.starting_at(text, _word_starts(text.values, model.lines_stand_alone))
-    ids = words.token_ids(model.encode_words, memory)
+    ids = memory.token_ids(words)
 
     unknown = ids.values == model.unknown_id
     repeated_unknown = unknown & np.roll(unknown, 1)

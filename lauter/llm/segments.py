@@ -1,7 +1,7 @@
 """Cutting a task's texts into words, with no Python object for each occurrence of a word."""
 
 import gc
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,10 +13,6 @@ import xxhash
 # The working arrays of a task are some twenty times the size of the text that they describe.
 _CHUNK_SIZE = 2 << 20
 
-# The token ids of this many words take about 60 MB in a worker.
-_MOST_REMEMBERED_WORDS = 400_000
-_LONGEST_REMEMBERED_WORD = 64
-
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,12 +55,17 @@ class Ragged:
         """The rows as a list column."""
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
 
+    def to_binary(self) -> pa.Array:
+        """Rows of bytes as binary values that share their memory."""
+        buffers = [None, pa.py_buffer(self.bounds), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+
 
 @dataclass(frozen=True)
 class Words:
     """The words of some texts: the ``distinct`` ones, and each text as indexes into them."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: Ragged
 
     @classmethod
@@ -86,40 +87,12 @@ class Words:
 
     @classmethod
     def _encoded(cls, data: np.ndarray, offsets: np.ndarray, bounds: np.ndarray) -> "Words":
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-        encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, Ragged(encoded.indices.to_numpy(), bounds))
+        encoded = Ragged(data, offsets).to_binary().dictionary_encode()
+        return cls(encoded.dictionary, Ragged(encoded.indices.to_numpy(), bounds))
 
     def hashes(self) -> Ragged:
         """Each text as the 64-bit hashes of its words."""
-        table = np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64)
-        return Ragged(table[self.codes.values], self.codes.bounds)
-
-    def token_ids(
-        self,
-        encode: Callable[[list[bytes]], dict[bytes, bytes]],
-        memory: dict[bytes, bytes],
-        most_words: int = _MOST_REMEMBERED_WORDS,
-    ) -> Ragged:
-        """Each text as the token ids of its words.
-
-        ``encode`` maps words to their ids, packed as 32-bit integers. It is asked only about words
-        that ``memory`` lacks, which keeps its answers until they exceed ``most_words``.
-        """
-        if len(memory) > most_words:
-            memory.clear()
-        packed = list(map(memory.get, self.distinct))
-        missing = [code for code, ids in enumerate(packed) if ids is None]
-        encoded = encode([self.distinct[code] for code in missing])
-        for code in missing:
-            word = self.distinct[code]
-            packed[code] = encoded[word]
-            if len(word) <= _LONGEST_REMEMBERED_WORD:
-                memory[word] = packed[code]
-        joined = spell(self.codes, pa.array(packed, pa.large_binary()))
-        return Ragged(joined.values.view(np.int32), joined.bounds // 4)
+        return Ragged(hash_each(self.distinct)[self.codes.values], self.codes.bounds)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -146,6 +119,12 @@ def spell(codes: Ragged, table: pa.Array) -> Ragged:
     return Ragged(parts.values, parts.bounds[codes.bounds])
 
 
+def hash_each(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each binary value."""
+    listed = values.to_numpy(zero_copy_only=False).tolist()
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, listed), np.uint64, len(listed))
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive hashes."""
     count = max(len(hashes) - width + 1, 0)

@@ -2,95 +2,156 @@
 
 import json
 import sys
-from itertools import batched, chain
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lauter.llm.segments import Ragged, Words
+from lauter.llm.word_memory import WordMemory
 
 _SPACES = b" \n"
-_WORDS_PER_CALL = 256
+_STOPS = ",.:;!?"
+_WORDS_PER_CALL = 128
 
-# Asking the library is most of the cost. This many of its answers take about 200 MB in a worker.
-_MOST_REMEMBERED_WORDS = 1_300_000
+# Characters below this one take at most two bytes in UTF-8.
+_THREE_BYTE_CHARACTERS = 0x800
+
+# Asking the library is most of the cost. This many of its answers take about 130 MB in a worker.
+_MOST_REMEMBERED_WORDS = 2_000_000
 
 
 class SharedTokenizer:
     """A tokenizer that tasks can call. Each worker process keeps the words that it has encoded.
 
-    A byte-level tokenizer always splits where white space follows another character. Its texts are
-    cut there, which changes no id. Any other tokenizer is given whole texts. Truncation and padding
-    in the file are ignored, and no special token is added.
+    A byte-level tokenizer always splits where white space follows another character, and between a
+    letter and a stop. Its texts are cut there, which changes no id. Any other tokenizer is given
+    whole texts. Truncation and padding in the file are ignored, and no special token is added.
     """
 
     def __init__(self, spark: SparkSession, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
-        self._by_word = _splits_at_space(json.loads(definition))
-        self._space_endings, self._token_bytes = _space_endings(), _token_bytes(tokenizer)
+        kind = _WordEncoder if _splits_into_words(json.loads(definition)) else _TextEncoder
+        self._shared = spark.sparkContext.broadcast({"encoder": kind(tokenizer)})
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text has none."""
+        state = self._shared.value
+        if "memory" not in state:
+            state["memory"] = WordMemory(state["encoder"].encode, _MOST_REMEMBERED_WORDS)
         text = Ragged.of_bytes(texts)
-        data, starts = text.values, np.zeros(len(text.values), bool)
-        if self._by_word:
-            spaces = np.flatnonzero((data[2:] == _SPACES[0]) | (data[2:] == _SPACES[1])) + 2
-            starts[spaces] = ~self._space_endings[data[spaces - 2], data[spaces - 1]]
-        _, memory = self._shared.value
-        words = Words.starting_at(text, starts)
-        return words.token_ids(self._encode_words, memory, _MOST_REMEMBERED_WORDS)
-
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """A call costs more than a word, so words that cannot merge go in as one text.
-
-        The sizes of its tokens then tell where each word's ids end.
-        """
-        encoded = {}
-        for some in batched(filter(self._stands_alone, words), _WORDS_PER_CALL):
-            ids = self._ids(b"".join(some))
-            word_ends = np.cumsum(list(map(len, some)))
-            counts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-            packed, ends = ids.tobytes(), (ids.itemsize * counts).tolist()
-            encoded.update(zip(some, (packed[a:b] for a, b in zip(chain([0], ends), ends))))
-        return encoded | {word: self._ids(word).tobytes() for word in words if word not in encoded}
-
-    def _stands_alone(self, word: bytes) -> bool:
-        return (
-            self._by_word
-            and len(word) > 1
-            and word[0] in _SPACES
-            and not self._space_endings.item(word[-2], word[-1])
-        )
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        tokenizer, _ = self._shared.value
-        (found,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(found.ids, np.int32)
-
-
-def _splits_at_space(definition: dict) -> bool:
+        words = Words.starting_at(text, state["encoder"].word_starts(text.values))
+        return state["memory"].token_ids(words)
+
+
+class _TextEncoder:
+    """Treats each text as one word, which is right for any tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte of some texts, whether they may be cut before it."""
+        return np.zeros(len(data), bool)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, packed as 32-bit integers."""
+        ids = [_ids(self._tokenizer, word).tobytes() for word in words.to_pylist()]
+        return pa.array(ids, pa.large_binary())
+
+
+class _WordEncoder(_TextEncoder):
+    """Cuts texts for a byte-level tokenizer, and encodes many words in each call."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer)
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = [c for c in map(chr, range(_THREE_BYTE_CHARACTERS)) if len(split(f"a{c}")) == 1]
+        self._plain_word = rf"\A [{''.join(letters)}]+\z"
+        self._ends_letter = _endings(letters)
+        self._ends_space = _endings(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
+        self._is_stop = _endings(_STOPS)[0]
+        self._token_bytes = _token_bytes(tokenizer)
+
+    def word_starts(self, data: np.ndarray) -> np.ndarray:
+        starts = np.zeros(len(data), bool)
+        spaces = np.flatnonzero((data[2:] == _SPACES[0]) | (data[2:] == _SPACES[1])) + 2
+        before = data[spaces - 1]
+        starts[spaces] = ~self._ends_space[data[spaces - 2], before]
+        stops = spaces[self._is_stop[before]] - 1
+        starts[stops] = self._ends_letter[data[stops - 2], data[stops - 1]]
+        return starts
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """Words that begin with a space and do not end in one can be joined without merging."""
+        text = Ragged.of_bytes(words)
+        data, ends = text.values, text.bounds[1:]
+        spaced = np.isin(data[text.bounds[:-1]], list(_SPACES))
+        joinable = spaced & ~self._ends_space[data[ends - 2], data[ends - 1]]
+        plain = pc.match_substring_regex(words.cast(pa.large_string()), self._plain_word)
+        plain = plain.to_numpy(zero_copy_only=False)
+        kinds = [np.flatnonzero(kind) for kind in (plain, joinable & ~plain, ~joinable)]
+        encoded = [
+            self._encode_joined(words.take(kinds[0]), self._unsplitting()),
+            self._encode_joined(words.take(kinds[1]), self._tokenizer),
+            super().encode(words.take(kinds[2])),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(kinds)))
+
+    def _unsplitting(self) -> Tokenizer:
+        """The same model without the search for splits, of which a run of letters has none."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
+
+    def _encode_joined(self, words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+        """The sizes of the tokens tell where each word's ids end, unless one spans two words."""
+        text = Ragged.of_bytes(words)
+        cuts = [*text.bounds[:-1:_WORDS_PER_CALL], len(text.values)]
+        runs = [_ids(tokenizer, text.values[a:b].tobytes()) for a, b in pairwise(cuts)]
+        ids = np.concatenate([np.zeros(0, np.int32), *runs])
+        borders = np.append(0, np.cumsum(self._token_bytes[ids]))
+        bounds = np.searchsorted(borders, text.bounds)
+        if not np.array_equal(borders[bounds], text.bounds):
+            return super().encode(words)
+        return Ragged(ids.view(np.uint8), bounds * ids.itemsize).to_binary()
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (found,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+    return np.array(found.ids, np.int32)
+
+
+def _splits_into_words(definition: dict) -> bool:
     """Whether every token is a run of the text's own bytes that lies within one word."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and "merges" in model
+        and not any(map(model.get, options))
         and all(symbol in model["vocab"] for symbol in ByteLevel.alphabet())
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", ())
-        )
+        and all(map(_is_a_marker, definition.get("added_tokens", ())))
     )
 
 
+def _is_a_marker(token: dict) -> bool:
+    """Whether an added token can neither span a cut nor lie inside a run of letters."""
+    content = token["content"]
+    spans_cut = any(character.isspace() or character in _STOPS for character in content)
+    return not (token["lstrip"] or token["rstrip"] or spans_cut or content.isalpha())
+
+
 def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """The bytes of text behind each id. A byte-level vocabulary has a character for each byte."""
     sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
@@ -99,10 +160,10 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
-def _space_endings() -> np.ndarray:
-    """For every two bytes, whether a white-space character in UTF-8 can end with them."""
+def _endings(characters: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether one of the characters can end with them in UTF-8."""
     table = np.zeros((256, 256), bool)
-    for character in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+    for character in characters:
         *before, last = character.encode()
         table[before[-1] if before else slice(None), last] = True
     return table

@@ -10,6 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from lauter.llm.inputs import BYTE_LEVEL_TOKENIZER, corpus_table, tokenizer_path
 from lauter.llm.queries import stored_token_ids
@@ -20,6 +22,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_clashing
 from tests.support import data_files, executed_plan, values
 
 END = 7
+FRAGMENTS = [" ", "\n", " the", " voilà", "я", "日", "×", "7", "'s", ". ", ", ", "!", "<|endoftext|>"]
 ROWS = [
     (None, "no id"),
     (-1, "twice"),
@@ -83,6 +86,23 @@ def test_encoding_word_by_word_changes_no_id(tokenizers, texts):
     assert [ids.tolist() for ids in shared.encode(pa.array(texts))] == expected
 
 
+@settings(max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1))
+def test_cutting_before_stops_changes_no_id(tokenizers, texts):
+    library, shared = tokenizers
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in shared.encode(pa.array(texts))] == expected
+
+
+def test_a_merge_across_words_is_not_applied(spark):
+    # A made-up vocabulary whose only merge would join a word to the space after it.
+    vocabulary = {token: n for n, token in enumerate([*ByteLevel.alphabet(), "aĠ"])}
+    library = Tokenizer(BPE(vocabulary, [("a", "Ġ")]))
+    library.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    (ids,) = SharedTokenizer(spark, library.to_str()).encode(pa.array(["la ba ca da"]))
+    assert ids.tolist() == library.encode("la ba ca da").ids
+
+
 def test_odd_rows_are_stored_whole(store, library):
     assert values(store.read()) == expected_rows(library, ROWS, END)
 
