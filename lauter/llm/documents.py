@@ -1,8 +1,11 @@
 """Picking documents by what a narrow table says about them, without moving their texts."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.session import preferring
 from lauter.sources.scratch import materialize
 
 # These two tell documents apart even where ids are null or repeated.
@@ -11,6 +14,25 @@ IDENTITY = ("doc_id", "text_hash")
 # This many rows of a few numbers make a hash table of some fifty megabytes.
 _MOST_BROADCAST_DOCUMENTS = 500_000
 
+# Spark's default batches of thousands of rows are meant for rows far smaller than documents.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCHES = {_ARROW_BATCH_BYTES: "4m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs inside this block read texts, and hand them to Python, a few megabytes at a time."""
+    return preferring(spark, _SMALL_BATCHES)
+
+
+def keep_arrow_batches_small(spark: SparkSession) -> None:
+    """Give the session small Arrow batches from now on, unless it has chosen a size.
+
+    A lazy result is computed after any ``small_batches`` block has ended. Its batches lie outside
+    the heap, where the default size costs some hundred megabytes for each running task.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, _SMALL_BATCHES[_ARROW_BATCH_BYTES])
+
 
 def identified(documents: DataFrame) -> DataFrame:
     """Only the ``doc_id``, ``text_hash`` and ``text`` of the documents."""

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import holds
+from lauter.llm.documents import small_batches
 from lauter.llm.numbering import numbered
 from lauter.llm.segments import Ragged, Words, chunks, ngram_hashes
 from lauter.sources.scratch import materialize
@@ -94,7 +95,8 @@ class Resample:
         weighed = documents.select(
             "doc_id", model.log_weight(F.col("text")).alias("log_weight"), _noise(seed).alias("key")
         )
-        keys = materialize(weighed.withColumn("key", F.col("log_weight") + F.col("key")))
+        with small_batches(documents.sparkSession):
+            keys = materialize(weighed.withColumn("key", F.col("log_weight") + F.col("key")))
         size, likelier = keys.agg(F.count("key"), F.count_if(F.col("log_weight") > 0)).first()
         k = min(max(likelier, round(least_share * size)) if k is None else k, size)
         if k <= 0:
@@ -146,7 +148,8 @@ def _bucket_counts(table: DataFrame, orders: int, buckets: int) -> np.ndarray:
         yield pa.record_batch([used, counts.flat[used]], ["cell", "count"])
 
     partial_counts = table.select("text").mapInArrow(count, "cell long, count long")
-    summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
+    with small_batches(table.sparkSession):
+        summed = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     totals = np.zeros((orders, buckets))
     totals.flat[summed["cell"].to_numpy()] = summed["count"].to_numpy()
     return totals

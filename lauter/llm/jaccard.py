@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lauter.llm.documents import IDENTITY, identified, join_listed
+from lauter.llm.documents import IDENTITY, identified, join_listed, small_batches
 from lauter.llm.segments import chunks
 from lauter.llm.shingles import shingle_sets
 from lauter.operators.components import connected_components
@@ -87,7 +87,8 @@ class JaccardJoin:
         """Per document, what identifies its set."""
         describe = partial(_describe, self._threshold)
         added = "digest long, check long, size long, spare long"
-        return materialize(self._shingled(identified(self._documents), describe, added))
+        with small_batches(self._documents.sparkSession):
+            return materialize(self._shingled(identified(self._documents), describe, added))
 
     @cached_property
     def _nodes(self) -> DataFrame:
@@ -122,9 +123,12 @@ class JaccardJoin:
         Shingles of one node alone would lead the order and match nothing, so they are left out.
         """
         wanted = self._screened().select("first.doc_id", "first.text_hash", "node")
-        texts = join_listed(self._documents.select("doc_id", "text"), wanted, "inner")
-        whole = self._shingled(texts.select("node", "text"), _whole_sets, "shingles array<long>")
-        postings = materialize(whole).select(
+        with small_batches(wanted.sparkSession):
+            texts = join_listed(self._documents.select("doc_id", "text"), wanted, "inner")
+            whole = materialize(
+                self._shingled(texts.select("node", "text"), _whole_sets, "shingles array<long>")
+            )
+        postings = whole.select(
             "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("id")
         )
         frequencies = postings.groupBy("id").count().where(F.col("count") > 1)

@@ -20,8 +20,11 @@ from lauter.llm.segments import Ragged, Words, chunks, spell
 from lauter.llm.word_memory import WordMemory
 from lauter.sources.files import Location
 
-# The ids of this many words take about 60 MB in a worker.
-_MOST_REMEMBERED_WORDS = 900_000
+# The ids of this many words take about 33 MB in a worker.
+_MOST_REMEMBERED_WORDS = 500_000
+
+# The search makes Python objects for every new word of a chunk, so its chunks are small.
+_CHUNK_BYTES = 512 << 10
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -38,7 +41,7 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, memory = _worker_model(shared)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size=_CHUNK_BYTES):
             texts = chunk["text"].fill_null("")
             ids = _encode(model, memory, texts)
             same = pc.equal(_decode(model, ids), texts)

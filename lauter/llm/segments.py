@@ -95,13 +95,15 @@ class Words:
         return Ragged(hash_each(self.distinct)[self.codes.values], self.codes.bounds)
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose texts, or lists, are a few megabytes together."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _CHUNK_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts, or lists, have about this ``size`` together."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         sizes = measure(values).fill_null(0).to_numpy()
-        numbers = (np.cumsum(sizes) - sizes) // _CHUNK_SIZE
+        numbers = (np.cumsum(sizes) - sizes) // size
         starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)

@@ -17,23 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.llm.documents import small_batches
 from lauter.llm.numbering import part_starts
 from lauter.llm.segments import Ragged, chunks
 from lauter.llm.tokenizing import SharedTokenizer
 from lauter.operators.joins import as_lookup
-from lauter.session import preferring
 from lauter.sources.files import Location
 from lauter.sources.scratch import materialize
 
 _TOKENS = "doc_id long, part int, begin long, end long, ids array<int>"
 _PARTS = "part int, size long, first long"
 
-# Spark's default batches of thousands of rows are meant for rows far smaller than documents.
-_SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-}
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -88,7 +82,7 @@ class TokenStore:
             .withColumn("part", F.spark_partition_id())
             .mapInArrow(encode, _TOKENS)
         )
-        with preferring(self.spark, _SMALL_BATCHES):
+        with small_batches(self.spark):
             tokens.write.options(**layout.options()).parquet(f"{self.path}/tokens")
         sizes = self._tokens().groupBy("part").agg(F.max("end").alias("size"))
         part_starts(sizes).write.parquet(f"{self.path}/parts")
@@ -125,7 +119,7 @@ class TokenStore:
     def checksums(self) -> DataFrame:
         """Like ``read``, with ``ids_crc32`` of the ids as little-endian 32-bit numbers instead."""
         schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-        with preferring(self.spark, _SMALL_BATCHES):
+        with small_batches(self.spark):
             return materialize(self.read().mapInArrow(_checksums, schema))
 
     def _placed(self, tokens: DataFrame) -> DataFrame:
