@@ -5,6 +5,8 @@ supplies labels and the benchmark. All but the last return the rows that they ke
 with every column. Null, empty and blank texts go in the first stage. Rows that repeat or have no id
 pass the filters like any other, and one of them survives the removal of near duplicates. An empty
 table stays empty.
+
+The first and the last stage lower the session's size of Arrow batches, unless it has chosen one.
 """
 
 import argparse
@@ -12,6 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.llm.decontamination import Decontaminator
+from lauter.llm.documents import keep_arrow_batches_small
 from lauter.llm.inputs import (
     PIECE_MODEL,
     corpus_table,
@@ -27,6 +30,7 @@ from lauter.sources.scratch import materialize
 
 def keep_resampled(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling draws towards the well-labelled ones."""
+    keep_arrow_batches_small(spark)
     return resample_like_labelled(docs, sf_dir).keep(docs)
 
 
@@ -47,6 +51,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each document into SentencePiece ids, and check that they decode to its text."""
+    keep_arrow_batches_small(spark)
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL))
 
 
