@@ -146,9 +146,10 @@ class JaccardJoin:
 
     @cached_property
     def _groups(self) -> DataFrame:
-        """One row per size and prefix, with its most typical node as ``head``."""
+        """One row per size and prefix: how many ``members``, and the most typical as ``head``."""
         return materialize(
             self._sets.groupBy("group", "size", self._prefix().alias("prefix")).agg(
+                F.count("*").alias("members"),
                 F.max_by("node", "typicality").alias("head"),
                 F.max("typicality").alias("typicality"),
                 F.max(F.size("shared")).alias("shared"),
@@ -157,27 +158,29 @@ class JaccardJoin:
 
     @cached_property
     def _prefix_entries(self) -> DataFrame:
-        """Each ``token`` that a group's prefix shares, and the ``rest`` of shingles from there on.
+        """Per group, each ``token`` in several nodes' prefixes and the ``rest`` from there on.
+
+        The nodes may all be of one group, whose members can be linked without its head.
 
         The shingles of one passage mostly lie in the very same prefixes. Of such tokens only the
         first is kept, as a pair that fails the position filter there fails it at the others too.
         """
         exploded = self._groups.select("*", F.posexplode("prefix").alias("position", "token"))
         rest = (F.col("shared") - F.col("position")).cast("long").alias("rest")
-        entries = exploded.select("token", "group", "size", rest, "head", "typicality")
+        entries = exploded.select("token", "group", "size", rest, "head", "typicality", "members")
         firsts = (
             entries.groupBy("token")
             .agg(
-                F.count("*").alias("groups"),
+                F.sum("members").alias("nodes"),
                 F.bit_xor("group").alias("digest"),
                 F.bit_xor(F.xxhash64("head")).alias("check"),
                 F.sum("rest").alias("rests"),
             )
-            .where("groups > 1")
+            .where("nodes > 1")
             .groupBy("digest", "check")
             .agg(F.max_by("token", "rests").alias("token"))
         )
-        return materialize(entries.join(firsts, "token", "left_semi"))
+        return materialize(entries.drop("members").join(firsts, "token", "left_semi"))
 
     def _likely_pairs(self) -> DataFrame:
         """Each node with its group's head, and each head with the leader of each of its tokens."""

@@ -46,6 +46,25 @@ def test_links_and_classes_are_those_of_all_pairs(spark, threshold, width):
     assert values(join.links()) == [(a, b, float(s)) for a, b, s in links if {a, b} <= named]
 
 
+def test_sets_with_one_prefix_are_linked_also_where_the_most_typical_one_differs(spark):
+    endings = [prose(20, 20)] * 3 + [prose(21, 20)] * 2
+    texts = [
+        " ".join([*prose(body, 60), f"own{body}x{n}", *ending])
+        for body in range(10)
+        for n, ending in enumerate(endings)
+    ]
+    lowest = [5 * body + first for body in range(10) for first in (0, 0, 0, 3, 3)]
+    join = JaccardJoin(documents_of(spark, enumerate(texts)))
+    assert values(join.classes(), "doc_id", "component_id") == list(enumerate(lowest))
+    assert [n for n, in values(join.one_of_each_class(), "doc_id")] == sorted(set(lowest))
+
+
+def test_a_lone_edit_of_one_word_is_a_link(spark):
+    words = prose(3, 100)
+    texts = [" ".join(words), " ".join([*words[:50], "changed", *words[51:]])]
+    assert values(JaccardJoin(documents_of(spark, enumerate(texts))).links()) == [(0, 1, 91 / 101)]
+
+
 def test_odd_rows_have_defined_classes(spark):
     long_words = prose(1, 200_000)
     rows = [
