@@ -9,6 +9,9 @@ that hold it, so a template that many items share proves little. Any other weigh
 
 A window can reach the threshold only if that share of its shingles occurs in items of its size. One
 narrow pass over all positions finds those windows, and only they are fingerprinted.
+
+A document shorter than an item may leave out its template, which moves the fingerprint far and the
+similarity little. So the radius does not apply to it: it finds its items by their rare shingles.
 """
 
 from dataclasses import dataclass
@@ -102,14 +105,43 @@ class Decontaminator:
             .withColumn("fingerprint", simhash(F.col("shingles")))
         )
         fingerprints = items.select("item", "size", simhash(F.col("shingles")).alias("fingerprint"))
+        short = F.size("shingles") < F.col("size") - width + 1
         scored = (
-            self.search.join(windows, fingerprints, "size")
+            self.search.join(windows.where(~short), fingerprints, "size")
+            .unionByName(self._join_by_rare_shingles(windows.where(short), items, fingerprints))
             .join(items.select("item", "weights"), "item")
             .withColumn("similarity", _similarity(F.col("shingles"), F.col("weights")))
             .drop("shingles", "weights")
         )
         return materialize(scored).where(F.col("similarity") >= self.threshold - _ROUNDING)
 
+    def _join_by_rare_shingles(
+        self, windows: DataFrame, items: DataFrame, fingerprints: DataFrame
+    ) -> DataFrame:
+        """Each window with every ``item`` that it may match, whatever their ``distance``.
+
+        An item's shingles that weigh under the threshold times their mean cannot reach the
+        threshold together, so a matching window holds one of the others.
+        """
+        weights = F.col("weights")
+        least = _total(weights) / F.size(weights) * (self.threshold - 2 * _ROUNDING)
+        rare = (
+            items.withColumn("least", least)
+            .select("item", "size", "least", F.explode(weights).alias("occurrence", "weight"))
+            .where(F.col("weight") >= F.col("least"))
+        )
+        key = ["text_hash", "size", "start"]
+        pairs = (
+            windows.select(*key, F.explode(_occurrences(F.col("shingles"))).alias("occurrence"))
+            .join(rare, ["size", "occurrence"])
+            .select(*key, "item")
+            .distinct()
+            .join(fingerprints.select("item", F.col("fingerprint").alias("listed")), "item")
+        )
+        distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("listed")))
+        joined = windows.join(pairs, key).withColumn("distance", distance)
+        return joined.drop("fingerprint", "listed")
+
     def _promising_spans(self, documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
         """Per document and item ``size``, each run ``low`` to ``high`` of starts worth a look."""
         known = items.select("size", F.explode("shingles").alias("shingle")).distinct()
@@ -117,16 +149,17 @@ class Decontaminator:
             known = F.broadcast(known)
         last = F.size("words") - width
         positions = F.when(last >= 0, F.sequence(F.lit(0), last))
-        length = F.col("size") - width + 1
+        length = F.least("size", "n_words") - width + 1
         needed = F.greatest(F.ceil(length * (self.threshold - 2 * _ROUNDING)), F.lit(1)).cast("int")
         return (
             identified(documents)
             .select(*IDENTITY, _words().alias("words"))
+            .withColumn("n_words", F.size("words"))
             .withColumn("at", F.explode(positions))
             .withColumn("shingle", _shingle_at(F.col("words"), F.col("at"), width))
-            .select(*IDENTITY, "at", "shingle")
+            .select(*IDENTITY, "n_words", "at", "shingle")
             .join(known, "shingle")
-            .groupBy(*IDENTITY, "size")
+            .groupBy(*IDENTITY, "n_words", "size")
             .agg(F.sort_array(F.collect_set("at")).alias("hits"))
             .select(*IDENTITY, "size", F.inline(_dense_runs(F.col("hits"), length, needed)))
         )
@@ -175,13 +208,16 @@ def _weighted(items: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _total(weights: Column) -> Column:
+    return F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, one: total + one)
+
+
 def _similarity(shingles: Column, weights: Column) -> Column:
     """The weight that a window shares with an item, over the weight of their union."""
 
     def of(shared: Column) -> Column:
         common = F.aggregate(shared, F.lit(0.0), lambda total, one: total + weights[one])
-        whole = F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, one: total + one)
-        return common / (whole + (F.size(shingles) - F.size(shared)))
+        return common / (_total(weights) + (F.size(shingles) - F.size(shared)))
 
     return let(F.array_intersect(F.map_keys(weights), _occurrences(shingles)), of)
 

@@ -60,6 +60,20 @@ def test_all_windows_that_are_similar_enough_are_found(spark):
     assert values(found, "doc_id", "item_id", "first_word", F.round("similarity", 9)) == expected
 
 
+def test_a_short_document_that_leaves_out_the_template_of_an_item_is_found(spark):
+    templates = [prose(1000, 24), prose(1001, 120)]
+    items = [templates[n % 2] + prose(n, 60) for n in range(120)]
+    documents = [item[-60:] for item in items[:20]]
+    documents += [item[-size:] for item in items[:2] for size in range(44, 84, 3)]
+    documents += [*templates, items[0][:-30], items[1][:-30]]
+    texts = [[" ".join(words) for words in side] for side in (documents, items)]
+    decontaminator = Decontaminator(benchmark_of(spark, enumerate(texts[1])))
+    found = decontaminator.matches(documents_of(spark, enumerate(texts[0])))
+    expected = list(best_windows(documents, items))
+    assert [match[:2] for match in expected[:20]] == [(n, n) for n in range(20)]
+    assert values(found, "doc_id", "item_id", "first_word", F.round("similarity", 9)) == expected
+
+
 @pytest.mark.parametrize("search", [HammingSearch(), HammingSearch(3, 4), HammingSearch(5, 2)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, search):
     chance = random.Random(1)
