@@ -17,11 +17,12 @@ _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _BORDER = rf"\}}{_SPACE},{_SPACE}\{{"
 _UP_TO_COMMA = rf'(?:{_STRING}|[^",]++)++'
+_BRACKET_OR_RUN = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++|".*+)++'
 _FLAT_OBJECT = rf'\A\{{(?:{_STRING}|[^"\[{{]++)*+\z'
 _FLAT_MEMBER = rf"({_STRING}){_SPACE}:{_SPACE}(?=(.))(?:{_STRING}|[^,}}]++)"
 _MEMBER = rf"(?s)\A({_STRING}){_SPACE}:{_SPACE}((.).*)"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Spark's parser ignores whatever follows the first value. So a page is parsed with a second page
 # behind it, and is whole only if the parser gets there. No source can know this field's name.
@@ -39,10 +40,21 @@ def count_objects(text: ColumnOrName) -> Column:
         objects, end = F.get(pages, 0), F.get(F.get(pages, 1), 0)
         return F.when(end[_END_FIELD] & F.forall(objects, F.isnotnull), F.array_size(objects))
 
-    parsed = F.from_json(both, f"array<array<struct<{_END_FIELD}: boolean>>>", _STRICT)
+    parsed = F.from_json(both, f"array<array<struct<{_END_FIELD}: boolean>>>", STRICT)
     return let(parsed, length_if_whole)
 
 
+def depth_steps(line: ColumnOrName) -> Column:
+    """In order: 1 for each opening bracket, -1 for each closing one, 0 for each run of other text.
+
+    Brackets in strings are other text. A valid string never spans lines, so each line stands alone.
+    """
+    return F.transform(
+        F.regexp_extract_all(line, F.lit(_BRACKET_OR_RUN), 0),
+        lambda piece: F.when(piece.isin("[", "{"), 1).when(piece.isin("]", "}"), -1).otherwise(0),
+    )
+
+
 def split_objects(text: ColumnOrName) -> Column:
     """The elements of a valid JSON array of objects, each exactly as it was written.
 

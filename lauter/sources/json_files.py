@@ -4,12 +4,14 @@ Spark's JSON reader ignores whatever follows the first value of a line or file.
 checked to consist of whole values alone.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lauter.errors import DamagedSnapshotError
-from lauter.functions.json_text import count_objects
+from lauter.functions.json_text import STRICT, count_objects, depth_steps
 from lauter.sources.scratch import materialize
 from lauter.sources.tables import read_json
 
@@ -22,14 +24,50 @@ def read_json_file(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Either each line is blank, an object or an array of objects, or the whole file is one of those.
     An array can only be parsed by one task. That is done once, into a table that many can read.
     """
-    values = _tally(spark.read.text(path))
+    lines, damaged = spark.read.text(path), DamagedSnapshotError(f"{path} is not whole JSON")
+    values = _tally(lines)
     spans_lines = values.broken > 0
-    if spans_lines and _tally(spark.read.text(path, wholetext=True)).broken:
-        raise DamagedSnapshotError(f"{path} is not whole JSON")
-    records = read_json(spark, path, schema, multiLine=spans_lines).withColumns(
+    if spans_lines and not _closes_only_at_end(lines):
+        raise damaged
+    records = read_json(spark, path, schema, multiLine=spans_lines, **STRICT).withColumns(
         {"page": F.col("_metadata.file_block_start"), "position": F.monotonically_increasing_id()}
     )
-    return materialize(records) if spans_lines or values.arrays else records
+    try:
+        return materialize(records) if spans_lines or values.arrays else records
+    except (Py4JJavaError, PySparkException) as error:
+        if "MALFORMED_RECORD_IN_PARSING" in str(error):
+            raise damaged from error
+        raise
+
+
+def _closes_only_at_end(lines: DataFrame) -> bool:
+    """Whether some bracket is open from the start of a file's text up to its end, and none after.
+
+    Each split of the file counts depths from its own start, and gives one row to be added up here.
+    What lies between the brackets is left for the parser to judge.
+    """
+    steps = lines.select(
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        depth_steps(F.btrim("value", F.lit(_PADDING))).alias("steps"),
+    ).select("split", "line", F.posexplode("steps").alias("at", "step"))
+    in_order = Window.partitionBy("split").orderBy("line", "at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    splits = (
+        steps.withColumn("depth", F.sum("step").over(so_far))
+        .groupBy("split", "depth")
+        .agg(F.count("*").alias("times"), F.sum("step").alias("change"))
+        .groupBy("split")
+        .agg(F.min("depth"), F.min_by("times", "depth"), F.sum("change"))
+    )
+    depth = closings = 0
+    for _, lowest, times, change in sorted(splits.collect()):
+        if depth + lowest < 0:
+            return False
+        if depth + lowest == 0:
+            closings += times
+        depth += change
+    return depth == 0 and closings == 1
 
 
 def _tally(texts: DataFrame) -> Row:
