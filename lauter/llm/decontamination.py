@@ -8,7 +8,8 @@ Each occurrence of a shingle counts. In an item it weighs one over the number of
 that hold it, so a template that many items share proves little. Any other weighs 1.
 
 A window can reach the threshold only if that share of its shingles occurs in items of its size. One
-narrow pass over all positions finds those windows, and only they are fingerprinted.
+narrow pass over all positions finds those windows, and only they are fingerprinted. They are cut
+from short passages, so a document is split and held once, however many of them it has.
 
 A document shorter than an item may leave out its template, which moves the fingerprint far and the
 similarity little. So the radius does not apply to it: it finds its items by their rare shingles.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.functions.columns import let
-from lauter.llm.documents import IDENTITY, identified, join_listed
+from lauter.llm.documents import IDENTITY, identified, join_listed, small_batches
 from lauter.llm.simhash import HammingSearch, simhash
 from lauter.operators.joins import join_groups, union_all
 from lauter.sources.scratch import materialize
@@ -28,6 +29,9 @@ from lauter.sources.scratch import materialize
 # This many pairs of a shingle and a size make a hash table of some fifty megabytes.
 _MOST_BROADCAST_SHINGLES = 1_000_000
 
+# A task holds all windows of a span at once, so a longer run of them becomes several spans.
+_WINDOWS_PER_SPAN = 64
+
 # Keeps the rounding of sums from deciding a match that is exactly at the threshold.
 _ROUNDING = 1e-9
 
@@ -72,10 +76,11 @@ class Decontaminator:
             .withColumn("width", F.least("size", F.lit(self.width)))
         )
         widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [self.width]
-        found = union_all(
-            self._matching_windows(documents, items.where(F.col("width") == width), width)
-            for width in widths
-        )
+        with small_batches(documents.sparkSession):
+            found = union_all(
+                self._matching_windows(documents, items.where(F.col("width") == width), width)
+                for width in widths
+            )
         merit = F.struct("similarity", (-F.col("start")).alias("earliness"), "size", "distance")
         return (
             found.join(items.select("item", "item_id"), "item")
@@ -94,15 +99,9 @@ class Decontaminator:
     def _matching_windows(self, documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
         items = materialize(_weighted(items.dropDuplicates(["item"]), width))
         spans = self._promising_spans(documents, items, width)
-        start, last_start = F.col("start"), F.greatest(F.size("words") - F.col("size"), F.lit(0))
+        suspects = join_listed(identified(documents), spans, "inner", entries=F.size("spans"))
         windows = materialize(
-            join_listed(identified(documents), spans, "inner")
-            .select(*IDENTITY, "size", "low", "high", _words().alias("words"))
-            .withColumn("start", F.explode(F.sequence("low", "high")))
-            .where(start <= last_start)
-            .select(*IDENTITY, "size", "start", F.slice("words", start + 1, "size").alias("words"))
-            .select(*IDENTITY, "size", "start", _shingles(F.col("words"), width).alias("shingles"))
-            .withColumn("fingerprint", simhash(F.col("shingles")))
+            _windows(suspects, width).withColumn("fingerprint", simhash(F.col("shingles")))
         )
         fingerprints = items.select("item", "size", simhash(F.col("shingles")).alias("fingerprint"))
         short = F.size("shingles") < F.col("size") - width + 1
@@ -143,7 +142,7 @@ class Decontaminator:
         return joined.drop("fingerprint", "listed")
 
     def _promising_spans(self, documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
-        """Per document and item ``size``, each run ``low`` to ``high`` of starts worth a look."""
+        """Per document, its ``spans``: an item ``size`` and starts ``low`` to ``high`` to try."""
         known = items.select("size", F.explode("shingles").alias("shingle")).distinct()
         if known.count() <= _MOST_BROADCAST_SHINGLES:
             known = F.broadcast(known)
@@ -151,6 +150,7 @@ class Decontaminator:
         positions = F.when(last >= 0, F.sequence(F.lit(0), last))
         length = F.least("size", "n_words") - width + 1
         needed = F.greatest(F.ceil(length * (self.threshold - 2 * _ROUNDING)), F.lit(1)).cast("int")
+        last_start = F.greatest(F.col("n_words") - F.col("size"), F.lit(0))
         return (
             identified(documents)
             .select(*IDENTITY, _words().alias("words"))
@@ -161,10 +161,35 @@ class Decontaminator:
             .join(known, "shingle")
             .groupBy(*IDENTITY, "n_words", "size")
             .agg(F.sort_array(F.collect_set("at")).alias("hits"))
-            .select(*IDENTITY, "size", F.inline(_dense_runs(F.col("hits"), length, needed)))
+            .select("*", F.inline(_dense_runs(F.col("hits"), length, needed)))
+            .select(*IDENTITY, "size", "low", F.least("high", last_start).alias("high"))
+            .where("low <= high")
+            .withColumn("low", F.explode(F.sequence("low", "high", F.lit(_WINDOWS_PER_SPAN))))
+            .withColumn("high", F.least("high", F.col("low") + (_WINDOWS_PER_SPAN - 1)))
+            .groupBy(*IDENTITY)
+            .agg(F.collect_list(F.struct("size", "low", "high")).alias("spans"))
         )
 
 
+def _windows(suspects: DataFrame, width: int) -> DataFrame:
+    """The ``size``, ``start`` and sorted ``shingles`` of each window in the ``spans`` of a text."""
+    words = F.col("words")
+
+    def with_passage(span: Column) -> Column:
+        last = F.least(span["high"] + span["size"], F.size(words)) - width
+        positions = F.sequence(span["low"], last)
+        hashes = F.transform(positions, lambda at: _shingle_at(words, at, width))
+        return span.withField("passage", hashes)
+
+    window = F.slice("passage", F.col("start") - F.col("low") + 1, F.col("size") - width + 1)
+    return (
+        suspects.select(*IDENTITY, "spans", _words().alias("words"))
+        .select(*IDENTITY, F.inline(F.transform("spans", with_passage)))
+        .withColumn("start", F.explode(F.sequence("low", "high")))
+        .select(*IDENTITY, "size", "start", F.sort_array(window).alias("shingles"))
+    )
+
+
 def _words() -> Column:
     text = F.lower(F.coalesce("text", F.lit("")))
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.session import preferring
@@ -39,13 +39,17 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
-def join_listed(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+def join_listed(
+    documents: DataFrame, listed: DataFrame, how: str, entries: Column | None = None
+) -> DataFrame:
     """Join documents to a list that has their ``IDENTITY`` and at most a few more numbers.
 
     The list is stored and counted. A short one is broadcast; a long one is joined by a shuffle.
+    Where a row holds an array of such numbers, ``entries`` says for how many rows it counts.
     """
     listed = materialize(listed)
-    if listed.count() <= _MOST_BROADCAST_DOCUMENTS:
+    size = listed.count() if entries is None else listed.agg(F.sum(entries)).first()[0] or 0
+    if size <= _MOST_BROADCAST_DOCUMENTS:
         listed = F.broadcast(listed)
     same_id = documents["doc_id"].eqNullSafe(listed["doc_id"])
     same_text = F.xxhash64(documents["text"]) == listed["text_hash"]

@@ -74,6 +74,29 @@ def test_a_short_document_that_leaves_out_the_template_of_an_item_is_found(spark
     assert values(found, "doc_id", "item_id", "first_word", F.round("similarity", 9)) == expected
 
 
+def test_a_long_document_with_thousands_of_windows_is_searched_whole(spark):
+    first, last = prose(1, 20), prose(2, 30)
+    text = " ".join(prose(3, 200_000) + first * 150 + last)
+    benchmark = benchmark_of(spark, enumerate([" ".join(first), " ".join(last)]))
+    found = Decontaminator(benchmark).matches(documents_of(spark, [(7, text)]))
+    assert values(found, "item_id", "first_word", "similarity") == [
+        (0, 200_000, 1.0),
+        (1, 203_000, 1.0),
+    ]
+
+
+def test_the_best_window_is_found_anywhere_in_a_long_run_of_similar_ones(spark):
+    item = prose(1, 60)
+    similar = item[1:] * 3
+    documents = [similar[:start] + item + similar[: start % 3] for start in range(60, 132)]
+    texts = enumerate(" ".join(words) for words in documents)
+    decontaminator = Decontaminator(benchmark_of(spark, [(0, " ".join(item))]))
+    found = decontaminator.matches(documents_of(spark, texts))
+    expected = list(best_windows(documents, [item]))
+    assert [match[2] for match in expected] == list(range(60, 132))
+    assert values(found, "doc_id", "item_id", "first_word", F.round("similarity", 9)) == expected
+
+
 @pytest.mark.parametrize("search", [HammingSearch(), HammingSearch(3, 4), HammingSearch(5, 2)])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(spark, search):
     chance = random.Random(1)
