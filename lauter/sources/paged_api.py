@@ -19,7 +19,8 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lauter import __version__
@@ -130,10 +131,12 @@ def crawl(
         fetched = spark.range(first, first + tasks, numPartitions=tasks).mapInArrow(
             lambda starts: source.read_from(starts, crawl_id), _WAVE_SCHEMA
         )
-        responses = store_table(fetched, f"{folder}/wave={wave}")
+        seen = Observation()
+        watched = fetched.observe(seen, F.bool_or("ends_crawl").alias("end"))
+        responses = store_table(watched, f"{folder}/wave={wave}")
         if log_path:
             responses.drop("ends_crawl").write.mode("append").parquet(log_path)
-        if not responses.where("ends_crawl").isEmpty():
+        if seen.get["end"]:
             return read_table(spark, folder, RESPONSE_SCHEMA)
 
 

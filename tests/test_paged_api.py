@@ -28,6 +28,18 @@ def test_pages_are_read_in_waves_up_to_the_first_empty_one(spark, tmp_path):
     assert values(summary, "crawl_id", "outcome", "stop_page", "records") == [(7, "ended", 14, 26)]
 
 
+def test_a_wave_takes_one_job(spark, tmp_path):
+    source = source_of(tmp_path, [1] * 9 + [0] * 3, connections=2, pages_per_task=2)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "three waves")
+    try:
+        crawl(spark, source, crawl_id=1)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("three waves")) == 3
+
+
 def test_a_page_that_keeps_failing_is_retried_and_fails_the_crawl(spark, tmp_path):
     source = source_of(tmp_path, [2, 2, 2, 2, 0, 0], connections=2, attempts=3)
     (tmp_path / "2.json").write_text("<html>")
