@@ -1,6 +1,8 @@
 """Profiles of raw values. Rows are counted per value first, so a common value is looked at once."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,15 @@ from lauter.functions.listings import clean_place
 from lauter.functions.text import is_ascii
 from lauter.operators.summaries import commonest, count_by
 from lauter.schemas import CITY_KEY, RECORD_FIELDS
+from lauter.session import preferring, shuffle_partitions
+from lauter.sources.scratch import materialize
+
+# This many short values, if all are different, make a hash table of some two hundred megabytes.
+_CELLS_PER_TASK = 1_000_000
+
+# Counts take about ten times as much room in memory as in a compressed shuffle.
+_SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def profile_columns(
@@ -20,10 +31,8 @@ def profile_columns(
     def rows_where(condition: Column) -> Column:
         return F.when(condition, F.col("count")).otherwise(0)
 
-    return (
-        _value_counts(rows, keys, fields)
-        .groupBy(*keys, "field")
-        .agg(
+    with _value_counts(rows, keys, fields) as counts:
+        profile = counts.groupBy(*keys, "field").agg(
             F.sum("count").alias("records"),
             F.sum(rows_where(value.isNull())).alias("nulls"),
             F.sum(rows_where(F.trim(value) == "")).alias("blanks"),
@@ -33,25 +42,38 @@ def profile_columns(
             commonest("value", "count").alias("top_value"),
             F.max(rows_where(value.isNotNull())).alias("top_count"),
         )
-    )
+        return materialize(profile)
 
 
 def spelling_variants(records: DataFrame, fields: Sequence[str] = CITY_KEY) -> DataFrame:
     """Per cleaned place name: how many raw spellings it merges, and the commonest, for display."""
     # The filter comes last. Before the aggregate, Spark would push it down and clean every row.
-    return (
-        _value_counts(records, [], fields)
-        .groupBy("field", clean_place("value").alias("cleaned"))
-        .agg(
+    with _value_counts(records, [], fields) as counts:
+        variants = counts.groupBy("field", clean_place("value").alias("cleaned")).agg(
             F.sum("count").alias("records"),
             F.count(clean_place("value")).alias("spellings"),
             commonest("value", "count").alias("display_spelling"),
             F.max("count").alias("display_records"),
         )
-        .where(F.col("spellings") > 0)
-    )
+        return materialize(variants.where(F.col("spellings") > 0))
+
 
+@contextmanager
+def _value_counts(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The ``count`` of each ``field`` and ``value`` per group, to be computed inside the block.
 
-def _value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    cells = rows.unpivot(list(keys), list(fields), "field", "value")
-    return count_by(cells, [*keys, "field", "value"])
+    Fields like ids have a value per row, so a whole file split or a fixed part of the table is too
+    much for one hash table. The tasks that count, and those that add up, grow in number instead.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(rows.count() * len(fields) / _CELLS_PER_TASK)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    # The number of their split keeps very common rows from all meeting in one task.
+    shares = rows.select(*keys, *fields, F.spark_partition_id().alias("_split"))
+    shares = shares.repartition(tasks, *shares.columns)
+    cells = shares.unpivot(list(keys), list(fields), "field", "value")
+    partitions = str(max(tasks, shuffle_partitions(spark)))
+    with preferring(spark, _SMALL_PARTITIONS | {_INITIAL_PARTITIONS: partitions}):
+        yield count_by(cells, [*keys, "field", "value"])
