@@ -15,6 +15,7 @@ from lauter.errors import SnapshotNotFoundError, VerificationError
 from lauter.operators.joins import join_groups, union_all
 from lauter.schemas import OBJECT_SCHEMA, RAW_SCHEMA, RECORD_FIELDS, schema_of
 from lauter.sources.bronze import BronzeStore, Snapshot, naming_damage
+from lauter.sources.scratch import reusing
 from lauter.sources.timeline import Timeline
 from lauter.sources.versioned import VersionedTable
 
@@ -47,10 +48,7 @@ class BronzeArchive:
         if not superseded:
             return []
         keys, known = [snapshot.object_key for snapshot in superseded], self.keys()
-        with naming_damage(superseded):
-            times = Timeline(self.store, superseded).lookup(*OBJECT_SCHEMA.names)
-            records = self.store.records(superseded).join(times, "object_key")
-            records = records.withColumn("digest", _digest())
+        with naming_damage(superseded), reusing(self._digested(superseded)) as records:
             distinct = records.select(*self.contents.schema.names).distinct()
             self.contents.append(distinct.join(self.contents.read(), "digest", "left_anti"))
             draft = self.entries.stage(records.where(~F.col("object_key").isin(known)))
@@ -75,6 +73,12 @@ class BronzeArchive:
         firsts = entries.groupBy("digest").agg(first.alias("first_seq"))
         return _restored(entries, self.contents.read().join(firsts, "digest"))
 
+    def _digested(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        times = Timeline(self.store, snapshots).lookup(*OBJECT_SCHEMA.names)
+        records = self.store.records(snapshots).join(times, "object_key")
+        columns = ("seq", *OBJECT_SCHEMA.names, *RECORD_FIELDS)
+        return records.select(*columns, _digest().alias("digest"))
+
     def _entries_of(self, keys: Sequence[str]) -> DataFrame:
         return self.entries.read_partitions([(key,) for key in keys])
 
@@ -86,8 +90,8 @@ def _restored(entries: DataFrame, contents: DataFrame) -> DataFrame:
 
 def _verify(original: DataFrame, restored: DataFrame) -> None:
     sides = (
-        rows.select("object_key", "seq", _digest().alias("digest"), F.lit(sign).alias("sign"))
-        for rows, sign in ((original, 1), (restored, -1))
+        rows.select("object_key", "seq", "digest", F.lit(sign).alias("sign"))
+        for rows, sign in ((original, 1), (restored.withColumn("digest", _digest()), -1))
     )
     balances = union_all(sides).groupBy("object_key", "seq", "digest").sum("sign")
     mismatch = balances.where(F.col("sum(sign)") != 0).first()

@@ -3,9 +3,12 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import MissingSettingError
@@ -40,6 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
         return store_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
+@contextmanager
+def reusing(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all jobs inside a ``with`` block.
+
+    Until the block ends they lie on the executors' disks, not in memory, and each job frees its
+    shuffles to make room. What a lost executor held is computed again from its source.
+    """
+    try:
+        with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+            yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's part of the shared folder, registered as its checkpoint directory."""
     context = spark.sparkContext

@@ -1,8 +1,9 @@
 """The archive of superseded snapshots."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from lauter.errors import SnapshotNotFoundError, VerificationError
+from lauter.errors import DamagedSnapshotError, SnapshotNotFoundError, VerificationError
 from lauter.plans.archive import BronzeArchive
 from lauter.sources.bronze import BronzeStore
 from tests.support import bronze_of, record, stopping, values
@@ -46,3 +47,67 @@ def test_a_snapshot_that_would_not_restore_stays_in_bronze(spark, archive, monke
     with pytest.raises(VerificationError):
         archive.take_superseded()
     assert len(archive.store.objects()) == 4 and archive.keys() == []
+
+
+def test_each_record_is_read_from_bronze_once(spark, archive, monkeypatch):
+    archive.store.import_tables(bronze_of(spark, DAYS))
+    records, reads = archive.store.records, spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(name):
+        reads.add(1)
+        return name
+
+    name = noted.asNondeterministic()("name")
+    monkeypatch.setattr(archive.store, "records", lambda of: records(of).withColumn("name", name))
+    archive.take_superseded()
+    assert reads.value == 6
+
+
+@pytest.mark.parametrize(
+    "table, damage",
+    [
+        ("contents", lambda rows: rows.withColumn("city", F.nullif("city", F.lit("")))),
+        ("contents", lambda rows: rows.union(rows)),
+        ("entries", lambda rows: rows.where("id IS NOT NULL")),
+        ("entries", lambda rows: rows.union(rows)),
+    ],
+    ids=["altered content", "repeated content", "lost entry", "repeated entry"],
+)
+def test_a_faulty_write_is_refused_and_nothing_stays_cached(
+    spark, archive, monkeypatch, table, damage
+):
+    archive.store.import_tables(bronze_of(spark, DAYS))
+    stage, cached = getattr(archive, table).stage, spark.sparkContext._jsc.getPersistentRDDs
+    monkeypatch.setattr(getattr(archive, table), "stage", lambda rows: stage(damage(rows)))
+    before = set(cached())
+    with pytest.raises(VerificationError):
+        archive.take_superseded()
+    assert len(archive.store.objects()) == 4 and set(cached()) <= before
+
+
+def test_damaged_json_is_named_and_stays_in_bronze(spark, archive, tmp_path):
+    archive.store.import_tables(bronze_of(spark, DAYS))
+    (folder,) = tmp_path.glob("bronze/data/*/*breweries_3")
+    # A cut-off line, made up for this test.
+    (folder / "part-cut.txt").write_text('{"page": 1, "record": {"id": ')
+    with pytest.raises(DamagedSnapshotError, match="breweries_3"):
+        archive.take_superseded()
+    assert len(archive.store.objects()) == 4 and archive.keys() == []
+
+
+def test_records_without_values_and_rows_that_come_twice_are_all_restored(spark, archive):
+    bronze = bronze_of(spark, {1: [{}, record(""), {}], 2: [record(None), {}], 3: []})
+    bronze.rows = bronze.rows.union(bronze.rows)
+    archive.store.import_tables(bronze)
+    archive.take_superseded()
+    once = [
+        (100_000, None, None, 100_000),
+        (100_001, "", "Kiln", 100_001),
+        (100_002, None, None, 100_000),
+        (200_000, None, "Kiln", 200_000),
+        (200_001, None, None, 100_000),
+    ]
+    restored = archive.restore_all().withColumn("first", F.col("first_seq.position"))
+    assert values(restored, "seq.position", "id", "name", "first") == sorted(once * 2)
+    assert archive.contents.read().count() == 3
