column_profile: count values where they are read

Symptom: Profiling 73 MB of records shuffled 439 MB.
Evidence: On 990,736 records, 214 MB of that was whole rows, moved only to keep the counting tasks small. Scattering them also left more partial counts to send (225 MB).
Fix: Read small splits and divide their Parquet columns between tasks, under the same limit of cells per task, so only counts are shuffled. Splits too large for that are still shuffled first. place_spelling_variants shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 558 s, shuffle 4.70 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.71 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 3560 -> 2803 s, shuffle 29.31 -> 11.17 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.28 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 920 -> 746 s, shuffle 4.59 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.68 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.functions.listings import clean_place
 from lauter.functions.text import is_ascii
+from lauter.operators.joins import union_all
 from lauter.operators.summaries import commonest, count_by
 from lauter.schemas import CITY_KEY, RECORD_FIELDS
 from lauter.session import preferring, shuffle_partitions
@@ -17,8 +18,12 @@ from lauter.sources.scratch import materialize
 # This many short values, if all are different, make a hash table of some two hundred megabytes.
 _CELLS_PER_TASK = 1_000_000
 
-# Counts take about ten times as much room in memory as in a compressed shuffle.
-_SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+# Scans of different Parquet fields have only the keys and the file footers to read again.
+_MOST_PARQUET_SCANS = 8
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
+# Counts take up to fifteen times as much room in memory as in a compressed shuffle.
+_SMALL_PARTITIONS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10m"}
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -66,14 +71,34 @@ def _value_counts(
 
     Fields like ids have a value per row, so a whole file split or a fixed part of the table is too
     much for one hash table. The tasks that count, and those that add up, grow in number instead.
+    They count the rows where they are read, each task some fields of one split. Only if the splits
+    are too large for that are whole rows shuffled first.
     """
     spark = rows.sparkSession
-    needed = math.ceil(rows.count() * len(fields) / _CELLS_PER_TASK)
-    tasks = max(needed, spark.sparkContext.defaultParallelism)
-    # The number of their split keeps very common rows from all meeting in one task.
-    shares = rows.select(*keys, *fields, F.spark_partition_id().alias("_split"))
-    shares = shares.repartition(tasks, *shares.columns)
-    cells = shares.unpivot(list(keys), list(fields), "field", "value")
-    partitions = str(max(tasks, shuffle_partitions(spark)))
-    with preferring(spark, _SMALL_PARTITIONS | {_INITIAL_PARTITIONS: partitions}):
-        yield count_by(cells, [*keys, "field", "value"])
+    cores = spark.sparkContext.defaultParallelism
+    with preferring(spark, _SMALL_SPLITS):
+        placed = rows.select(*keys, *fields, F.spark_partition_id().alias("_split"))
+        sizes = count_by(placed, ["_split"]).agg(F.sum("count"), F.max("count"))
+        total, largest_split = sizes.fillna(0).first()
+        tasks = max(math.ceil(total * len(fields) / _CELLS_PER_TASK), cores)
+        cells_per_task = min(_CELLS_PER_TASK, total * len(fields) // cores)
+        fields_per_task = cells_per_task // max(largest_split, 1)
+        if fields_per_task * _most_scans(rows) >= len(fields):
+            scans = math.ceil(len(fields) / fields_per_task)
+            cells = union_all(_cells(rows, keys, fields[first::scans]) for first in range(scans))
+        else:
+            # The number of their split keeps very common rows from all meeting in one task.
+            cells = _cells(placed.repartition(tasks, *placed.columns), keys, fields)
+        partitions = str(max(tasks, shuffle_partitions(spark)))
+        with preferring(spark, _SMALL_PARTITIONS | {_INITIAL_PARTITIONS: partitions}):
+            yield count_by(cells, [*keys, "field", "value"])
+
+
+def _cells(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(keys), list(fields), "field", "value")
+
+
+def _most_scans(rows: DataFrame) -> int:
+    """How many scans may share the fields. Unlike Parquet, JSON would be parsed whole by each."""
+    files = rows.inputFiles()
+    return _MOST_PARQUET_SCANS if files and all(file.endswith(".parquet") for file in files) else 1

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.quality import profiles
-from tests.support import executed_plan, values
+from lauter.quality.queries import column_profile
+from lauter.quality.sql import COLUMN_PROFILE
+from lauter.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from lauter.sources.catalog import load_table
+from lauter.sources.tables import read_json
+from tests.support import add_rows, assert_same, executed_plan, record, run_sql, values
 
 
 @pytest.fixture
@@ -39,3 +44,46 @@ def test_counts_from_many_tasks_add_up(rows):
     ]
     variants = profiles.spelling_variants(rows, ["city"])
     assert values(variants) == [("city", "ford", 3000, 2, "Förd", 2000)]
+
+
+@pytest.fixture
+def data_dir(spark, tmp_path, monkeypatch):
+    """A file of ten odd records for each core. Results are not stored, so they keep their plan."""
+    odd = [
+        record("a", object_key="one", city="Förd"),
+        record("a", object_key="two", city=" "),
+        record("", object_key="one", name=None),
+        record(None, object_key=None, city=""),
+    ]
+    for number in range(spark.sparkContext.defaultParallelism):
+        add_rows(tmp_path, "bronze_records", [*odd, *odd, {}, record(f"{number:04d}")])
+    monkeypatch.setattr(profiles, "materialize", lambda result: result)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("cells, scans", [(150, 1), (80, 2), (79, 3), (20, 8)])
+def test_tasks_share_the_fields_of_a_split_and_shuffle_only_counts(
+    spark, data_dir, monkeypatch, cells, scans
+):
+    monkeypatch.setattr(profiles, "_CELLS_PER_TASK", cells)
+    plan = executed_plan(column_profile(spark, data_dir))
+    schemas = re.findall(r"FileScan parquet \[object_key#\d+,(.*?)\]", plan)
+    read = [re.findall(r"(\w+)#", schema) for schema in schemas]
+    assert plan.count("Exchange") == 2 and len(read) == scans
+    assert sorted(field for fields in read for field in fields) == sorted(RECORD_FIELDS)
+    assert max(map(len, read)) * 10 <= cells
+
+
+@pytest.mark.parametrize("cells", [150, 40, 19])
+def test_odd_rows_count_the_same_however_the_work_is_shared(spark, data_dir, monkeypatch, cells):
+    monkeypatch.setattr(profiles, "_CELLS_PER_TASK", cells)
+    assert_same(column_profile(spark, data_dir), run_sql(data_dir, COLUMN_PROFILE))
+
+
+@pytest.mark.parametrize("cells, shuffles", [(150, 2), (80, 3)])
+def test_the_fields_of_json_are_parsed_together(spark, data_dir, monkeypatch, cells, shuffles):
+    monkeypatch.setattr(profiles, "_CELLS_PER_TASK", cells)
+    load_table(spark, data_dir, "bronze_records").write.json(f"{data_dir}/json")
+    records = read_json(spark, f"{data_dir}/json", RECORD_SCHEMA)
+    plan = executed_plan(profiles.profile_columns(records))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == shuffles
